@@ -3,6 +3,7 @@
 Only the files that hold an affected row are rewritten, and all changes appear together.
 """
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from starload.operators.keys import assign_keys
 from starload.sources.scratch import cached
 from starload.sources.table import FILE_TAG, Table
 
+log = logging.getLogger(__name__)
+
 _ACTION = "_action"
 _KEY = "_merge_key"
 _STORED = "_stored"
@@ -48,6 +51,7 @@ def merge(
     """
     with cached(_classify(table, changes, key, update, delete_where, surrogate_key)) as effective:
         counts, tags = _count(effective, key)
+        log.info("%s: inserting %d, updating %d and deleting %d rows", table.name, *counts)
         if not any(counts):
             return counts
         inserted = effective.where(F.col(_ACTION) == "inserted").select(*table.schema.names)
@@ -69,6 +73,15 @@ def merge(
     return counts
 
 
+def describe_merge(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The rows after a merge, with their ``old`` values of ``columns`` and the ``merge_action``."""
+    earlier = before.select(key, F.struct(*columns).alias("old"))
+    actions = {"inserted": F.isnull("old"), "updated": F.col("old") != F.struct(*columns)}
+    return after.join(earlier, key, "left").withColumn(
+        "merge_action", first_label(actions, "unchanged")
+    )
+
+
 def replace_rows(
     table: Table,
     key: Sequence[str],

@@ -107,3 +107,20 @@ CHANGE_FEEDS = {
 }
 
 SOURCE_SCHEMAS = OPERATIONAL_TABLES | CHANGE_FEEDS
+
+# Child table, its column, and the table whose id that column names. None is enforced.
+FOREIGN_KEYS = (
+    ("dist_centers", "distributor_id", "distributors"),
+    ("dist_centers", "principal_id", "brand_principals"),
+    ("app_users", "dist_center_id", "dist_centers"),
+    ("user_roles", "user_id", "app_users"),
+    ("shops", "rso_id", "app_users"),
+    ("distributor_shops", "shop_id", "shops"),
+    ("distributor_shops", "dist_center_id", "dist_centers"),
+    ("distributor_shops", "induction_rso_id", "app_users"),
+    ("shop_orders", "distributor_shop_id", "distributor_shops"),
+    ("shop_orders", "dist_center_id", "dist_centers"),
+    ("shop_orders", "shop_id", "shops"),
+    ("shop_orders", "delivery_agent_id", "app_users"),
+    ("shop_order_transactions", "shop_order_id", "shop_orders"),
+)
