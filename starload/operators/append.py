@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starload.functions.text import TextMode
-from starload.operators.joins import fetch, having, lacking
+from starload.operators.joins import batch_filter, having, lacking
 from starload.operators.keys import assign_keys
 from starload.sources.frames import conform
 from starload.sources.scratch import cached
@@ -60,7 +60,7 @@ def append_new(
     if target.exists:
         stored = target.read()
         if small_batch and not is_text:
-            stored = fetch(stored, new_ids, business_id)
+            stored = batch_filter(new_ids, business_id)(stored)
         new_ids = lacking(new_ids, id_set(stored, compared), _ID, by=compared)
 
     with cached(new_ids):

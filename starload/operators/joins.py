@@ -9,7 +9,7 @@ In all of them ``key`` names the key columns of the table, and ``by`` says how t
 values from ``rows`` if they have no columns of those names. Null keys match nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,18 +48,20 @@ def flag(rows: DataFrame, table: DataFrame, key: Key, by: By = None, *, name: st
     return lookup(rows, marked, key, by).withColumn(name, F.isnotnull(name))
 
 
-def fetch(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose numeric ``key`` occurs in a batch.
+def batch_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a large table to the rows whose numeric ``key`` is in ``batch``.
 
-    The batch is measured first. Its range of keys goes to the scan, which skips the files outside
-    it, and a batch of checked size is broadcast, so that the table is not shuffled.
+    The batch is measured once. Its range of keys goes to the table's scan, which skips the files
+    outside it, and a batch of checked size is broadcast, so that the table is not shuffled.
     """
-    ids = wanted.select(key)
+    ids = batch.select(key).where(F.isnotnull(key))
     count, low, high = ids.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(low, high))
-    if count <= MAX_BROADCAST_IDS:
-        return in_range.join(F.broadcast(ids), key, "left_semi")
-    return having(in_range, ids.distinct(), key)
+
+    def narrow(table: DataFrame) -> DataFrame:
+        in_range = table.where(F.col(key).between(low, high))
+        return having(in_range, F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids.distinct(), key)
+
+    return narrow
 
 
 def _join(rows: DataFrame, table: DataFrame, key: Key, by: By, how: str) -> DataFrame:

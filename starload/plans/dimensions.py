@@ -54,11 +54,15 @@ def agent_rows(source: Source) -> DataFrame:
     )
 
 
-def shop_rows(source: Source, rules: Rules) -> DataFrame:
-    """Every shop. Its officer's name comes from all current accounts, whatever their role."""
+def with_officer_name(shops: DataFrame, source: Source) -> DataFrame:
+    """Add ``rso_name``, from all current accounts, whatever their role."""
     names = source["app_users"].select("id", full_name().alias("rso_name"))
+    return lookup(shops, names, "id", by="rso_id")
+
+
+def shop_rows(source: Source, rules: Rules) -> DataFrame:
     return (
-        lookup(shops_with_sign_up(source, rules), names, "id", by="rso_id")
+        with_officer_name(shops_with_sign_up(source, rules), source)
         .withColumnsRenamed({"id": "shop_id", "created_date": "induction_date"})
         .withColumns({"sector_number": F.lit(0), "sign_up": yes_no("signed_up")})
         .select(*DIM_SHOP.columns)

@@ -10,10 +10,13 @@ from starload.plans.rules import Rules
 from starload.sources.operational import Source
 
 
+def officer_grants(source: Source, rules: Rules) -> DataFrame:
+    return source["user_roles"].where(F.col("role_id") == rules.officer_role)
+
+
 def officer_ids(source: Source, rules: Rules) -> DataFrame:
     """``user_id`` of everyone granted the sales officer role, once each."""
-    grants = source["user_roles"].where(F.col("role_id") == rules.officer_role)
-    return grants.select("user_id").distinct()
+    return officer_grants(source, rules).select("user_id").distinct()
 
 
 def officers(source: Source, rules: Rules) -> DataFrame:

@@ -1,6 +1,6 @@
 """The rows that belong in each fact. These read, but never write."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import attach
@@ -41,13 +41,22 @@ def payment_rows(payments: DataFrame, warehouse: Warehouse, rules: Rules) -> Dat
     A payment gets one row per different name among the agents who hold its badge. Copies of
     payments and of names are removed before the joins, so no join makes rows only to drop them.
     """
-    paid = payments.where(rules.is_paid()).drop("synced_at").distinct()
+    paid = payments.where(can_load(rules)).drop("synced_at").distinct()
     of_order = attach(paid, warehouse.keys(FACT_SHOP_ORDERS), "shop_order_id")
-    names = badge_names(warehouse.read(DIM_DELIVERY_AGENT), rules)
-    collected = attach(of_order, names, "badge", by=rules.key("delivery_qr_code"))
+    collected = with_collectors(of_order, warehouse.read(DIM_DELIVERY_AGENT), rules)
     return in_payment_fact_terms(collected).select(*FACT_SHOP_TRANSACTIONS.columns)
 
 
+def can_load(rules: Rules) -> Column:
+    """True for a payment that is paid and names an order and a badge, known yet or not."""
+    return rules.is_paid() & F.isnotnull("shop_order_id") & F.isnotnull("delivery_qr_code")
+
+
+def with_collectors(payments: DataFrame, agents: DataFrame, rules: Rules) -> DataFrame:
+    """One row per payment and ``delivery_agent_name`` among the agents who hold its badge."""
+    return attach(payments, badge_names(agents, rules), "badge", by=rules.key("delivery_qr_code"))
+
+
 def in_payment_fact_terms(payments: DataFrame) -> DataFrame:
     defaults = {name: F.lit(value) for name, value in PAYMENT_DEFAULTS.items()}
     return payments.withColumnsRenamed(PAYMENT_COLUMN_NAMES).withColumns(defaults)

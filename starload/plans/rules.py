@@ -19,6 +19,7 @@ class Rules:
         paid_status: the status of a payment whose money has arrived.
         text_mode: how codes, names and statuses are compared.
         placeholder_national_ids: what staff type when they have no identity card to copy from.
+        credit_days: how long a shop has to pay an order in full.
     """
 
     excluded_distributors: tuple[str, ...] = ("%Tech%", "%zzjunk%", "%Test Distributor%")
@@ -26,6 +27,7 @@ class Rules:
     paid_status: str = "Paid"
     text_mode: TextMode = TextMode.RELAXED
     placeholder_national_ids: tuple[str, ...] = ("N000-000000-0",)
+    credit_days: int = 14
 
     def key(self, text: ColumnOrName) -> Column:
         """The value by which text is joined and grouped."""

@@ -1,0 +1,10 @@
+-- The centres that have a real distributor and a principal.
+WITH centers AS (
+  SELECT c.id, c.dist_center_name, c.principal_id, d.distributor_name, d.city, p.principal_name
+  FROM dist_centers c
+  JOIN distributors d ON d.id = c.distributor_id
+  JOIN brand_principals p ON p.id = c.principal_id
+  WHERE NOT regexp_matches(lower(d.distributor_name), 'tech|zzjunk|test distributor')
+)
+SELECT id AS dist_center_id, dist_center_name, distributor_name, city, principal_name
+FROM centers

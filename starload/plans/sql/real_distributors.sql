@@ -1,0 +1,4 @@
+-- The distributors that pass every exclusion pattern.
+SELECT id, distributor_name, city
+FROM distributors
+WHERE NOT regexp_matches(lower(distributor_name), 'tech|zzjunk|test distributor')

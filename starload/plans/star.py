@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from starload.operators.joins import lookup
+from starload.sources.catalog import CatalogTable
 from starload.sources.frames import BIGINT, DOUBLE, INT, MONEY, TEXT, TIME, schema_of
 from starload.sources.jdbc import Database, JdbcTable
 from starload.sources.scratch import scratch_path
@@ -183,6 +185,11 @@ class Warehouse:
         """One Parquet table per subfolder."""
         return cls(spark, lambda table: Table(spark, f"{folder}/{table.name}", table.schema))
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, database: str) -> Self:
+        """Tables of an existing database in Spark's catalog."""
+        return cls(spark, lambda table: CatalogTable(spark, database, table.name, table.schema))
+
     @classmethod
     def in_database(cls, spark: SparkSession, database: Database, prefix: str = "") -> Self:
         """Tables of a relational database; ``prefix`` can name a schema, as in ``'dwh.'``."""
@@ -215,6 +222,14 @@ class Warehouse:
             rows = lookup(rows, self.keys(parent), parent.surrogate_key)
         return rows.select(*[name for name in rows.columns if name != LOAD_RUN], LOAD_RUN)
 
+    def row_counts(self) -> DataFrame:
+        """``table_name`` and ``rows_stored`` of every table."""
+        counts = [
+            self.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_stored")
+            for table in STAR_TABLES
+        ]
+        return reduce(DataFrame.union, counts)
+
     def next_run(self) -> int:
         """One more than the last run that stored a row."""
         return 1 + max(self.open(table).highest(LOAD_RUN) for table in STAR_TABLES)

@@ -14,6 +14,7 @@ BOOLEAN = T.BooleanType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 MONEY = T.DecimalType(19, 4)
+MONEY_TOTAL = T.DecimalType(29, 4)
 TEXT = T.StringType()
 TIME = T.TimestampNTZType()
 
