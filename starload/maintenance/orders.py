@@ -10,7 +10,7 @@ from starload.functions.columns import any_of
 from starload.operators.history import apply_latest
 from starload.operators.merge import MergeCounts, describe_merge, merge
 from starload.operators.update import update_from
-from starload.plans.facts import ORDER_COLUMN_NAMES
+from starload.plans.facts import order_rows, resolve_orders
 from starload.plans.loads import Run
 from starload.plans.replay import FIRST_LOAD, ORDER_STEPS, TWO_RUNS, Replay
 from starload.plans.star import FACT_SHOP_ORDERS, LOAD_RUN
@@ -31,10 +31,10 @@ def backfill_keys(run: Run) -> int:
     fact = run.warehouse.open(FACT_SHOP_ORDERS)
     gaps = F.struct(*[F.isnull(key).alias(key) for key in DIMENSION_KEYS])
     incomplete = fact.read().where(any_of(map(F.isnull, DIMENSION_KEYS)))
-    incomplete = incomplete.select(F.col("shop_order_id").alias("id"), gaps.alias("gap"))
-    orders = run.source["shop_orders"].join(incomplete, "id")
-    found = run.warehouse.with_keys(orders, *FACT_SHOP_ORDERS.points_to).select(
-        F.col("id").alias("shop_order_id"),
+    incomplete = incomplete.select("shop_order_id", gaps.alias("gap"))
+    orders = order_rows(run.source["shop_orders"]).join(incomplete, "shop_order_id")
+    found = resolve_orders(orders, run.warehouse).select(
+        "shop_order_id",
         *[F.when(F.col("gap")[key], F.col(key)).alias(key) for key in DIMENSION_KEYS],
     )
     count = update_from(fact, found, "shop_order_id", DIMENSION_KEYS)
@@ -51,10 +51,10 @@ def edited_orders(source: Source) -> DataFrame:
 
 def merge_edits(run: Run) -> MergeCounts:
     """Bring the order fact up to date: insert new orders, apply edits, remove deleted orders."""
-    orders = run.warehouse.with_keys(edited_orders(run.source), *FACT_SHOP_ORDERS.points_to)
+    orders = resolve_orders(order_rows(edited_orders(run.source)), run.warehouse)
     return merge(
         run.warehouse.open(FACT_SHOP_ORDERS),
-        orders.withColumnsRenamed(ORDER_COLUMN_NAMES).withColumn(LOAD_RUN, F.lit(run.number)),
+        orders.withColumn(LOAD_RUN, F.lit(run.number)),
         ["shop_order_id"],
         update=EDITABLE,
         delete_where=F.col("is_deleted"),

@@ -1,21 +1,28 @@
 """Incremental loading: append the rows whose business id is not stored yet."""
 
-import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from starload.functions.text import TextMode
-from starload.operators.joins import batch_filter, having, lacking
+from starload.operators.batches import IdBatch
+from starload.operators.joins import lacking
 from starload.operators.keys import assign_keys
 from starload.sources.frames import conform
 from starload.sources.scratch import cached
 from starload.sources.target import Target
 
-log = logging.getLogger(__name__)
 
-_ID = "_compared_id"
+class _NewRows(NamedTuple):
+    """The unstored rows of a batch, a cheap DataFrame of just their ids, and their number."""
+
+    rows: DataFrame
+    ids: DataFrame
+    count: int
 
 
 def append_new(
@@ -23,65 +30,89 @@ def append_new(
     batch: DataFrame,
     business_id: str,
     *,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
     surrogate_key: str | None = None,
     text_mode: TextMode = TextMode.RELAXED,
     unique_ids: bool = False,
-    batch_ids: DataFrame | None = None,
     small_batch: bool = False,
 ) -> int:
-    """Append the rows of ``batch`` whose id ``target`` lacks, and return their number.
+    """Append the rows of ``batch`` whose id ``target`` lacks, and return how many were stored.
 
     The stored ids are the only state, so a late row is found however old its id, and offering a
     batch again adds nothing. Within a batch nothing is de-duplicated, and a null id is always
-    new. Columns are matched by name. Nothing is written unless there are new rows.
-
-    New ids are found from the id columns alone. Only then are whole rows read, and only those of
-    new ids are shuffled. ``batch`` must therefore give the same rows each time it is read.
+    new. Columns are matched by name, and nothing is written unless there are rows to store. The
+    batch is read more than once and must give the same rows each time.
 
     Args:
-        surrogate_key: a column that the batch lacks, to be numbered on from the highest stored.
+        prepare: turns new rows into the target's, so that its joins are spent on those alone. It
+            may drop or multiply rows, unless there is a surrogate key.
+        surrogate_key: a column to add, numbered on from the highest value stored.
         text_mode: how ids are compared if they are text.
-        unique_ids: promises that no id repeats much, which saves reducing them to distinct ones.
-        batch_ids: a cheaper DataFrame with the business id of every row of the batch.
-        small_batch: for a batch of numeric ids that is small beside the table, as in a stream:
-            look its ids up instead of shuffling all the stored ones.
+        unique_ids: promises that no stored id repeats much, which saves making them distinct.
+        small_batch: says that the batch is small beside the table, as in a stream, so that its
+            ids are looked up instead of being compared with all the stored ones.
+
+    Raises:
+        SchemaMismatch: the rows to store have other columns than the target.
     """
-    if target.schema is not None:
-        expected = StructType([field for field in target.schema if field.name != surrogate_key])
-        batch = conform(batch, expected, f"batch for {target.name}")
-    is_text = isinstance(batch.schema[business_id].dataType, StringType)
-    compared = text_mode.key(business_id) if is_text else F.col(business_id)
-
-    def id_set(rows: DataFrame, value) -> DataFrame:
-        ids = rows.select(value.alias(_ID))
-        return ids if unique_ids else ids.distinct()
-
-    new_ids = (batch if batch_ids is None else batch_ids).select(business_id)
-    if target.exists:
-        stored = target.read()
-        if small_batch and not is_text:
-            stored = batch_filter(new_ids, business_id)(stored)
-        new_ids = lacking(new_ids, id_set(stored, compared), _ID, by=compared)
-
-    with cached(new_ids):
-        count = new_ids.count()
-        if count:
-            if target.exists:
-                # Inside a struct a null id matches itself.
-                wrapped = F.struct(compared.alias(_ID))
-                batch = having(batch, id_set(new_ids, wrapped), _ID, by=wrapped)
-            _append(target, batch, new_ids, count, surrogate_key)
-    log.debug("%s: appended %d rows", target.name, count)
-    return count
-
-
-def _append(
-    target: Target, rows: DataFrame, ids: DataFrame, count: int, surrogate_key: str | None
-) -> None:
-    if surrogate_key is None:
-        target.append(rows.hint("rebalance"))
+    if prepare is None:
+        batch = _conformed(batch, target, surrogate_key)
+    with _new_rows(target, batch, business_id, text_mode, unique_ids, small_batch) as new:
+        if new.count == 0:
+            return 0
+        rows = _conformed(prepare(new.rows), target, surrogate_key) if prepare else new.rows
+        if surrogate_key:
+            highest = target.highest(surrogate_key)
+            rows = assign_keys(
+                rows, surrogate_key, business_id, after=highest, ids=new.ids, row_count=new.count
+            )
+            target.append(rows, marks={surrogate_key: highest + new.count})
+        elif prepare:
+            return target.append_counted(rows)
+        else:
+            # A few new rows from each of many input files would otherwise make as many tiny ones.
+            target.append(rows if new.rows is batch else rows.hint("rebalance"))
+        return new.count
+
+
+def _conformed(rows: DataFrame, target: Target, surrogate_key: str | None) -> DataFrame:
+    if target.schema is None:
+        return rows
+    expected = StructType([field for field in target.schema if field.name != surrogate_key])
+    return conform(rows, expected, f"batch for {target.name}")
+
+
+@contextmanager
+def _new_rows(
+    target: Target,
+    batch: DataFrame,
+    business_id: str,
+    text_mode: TextMode,
+    unique_ids: bool,
+    small_batch: bool,
+) -> Iterator[_NewRows]:
+    """Compare the id columns alone first, so that whole rows are moved only if they are new."""
+    ids, id_type = batch.select(business_id), batch.schema[business_id].dataType
+    if not target.exists:
+        yield _NewRows(batch, ids, ids.count())
         return
-    (business_id,) = ids.columns
-    highest = target.highest(surrogate_key)
-    keyed = assign_keys(rows, surrogate_key, business_id, after=highest, ids=ids, row_count=count)
-    target.append(keyed, marks={surrogate_key: highest + count})
+
+    stored, is_numbered = target.read(), isinstance(id_type, IntegralType)
+    if small_batch and is_numbered:
+        offered = IdBatch(batch, business_id)
+        stored = offered.pick(stored)
+        if stored.isEmpty():
+            yield _NewRows(batch, ids, offered.row_count)
+            return
+
+    compared = text_mode.key(business_id) if isinstance(id_type, StringType) else F.col(business_id)
+    stored_ids = stored.select(compared.alias(business_id))
+    if not unique_ids:
+        stored_ids = stored_ids.distinct()
+    with cached(lacking(ids, stored_ids, business_id, by=compared)) as new_ids:
+        new = IdBatch(new_ids, business_id)
+        if is_numbered and new.id_count == new.row_count:
+            yield _NewRows(new.pick(batch), new_ids, new.row_count)
+        else:
+            unstored = lacking(batch, stored_ids, business_id, by=compared)
+            yield _NewRows(unstored, new_ids, new.row_count)

@@ -1,0 +1,38 @@
+"""Finding the rows of a batch in a table that is far larger."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starload.operators.joins import having
+
+# At most 2**20 whole numbers, 8 MiB of them, are ever broadcast.
+BROADCAST_BITS = 20
+
+
+class IdBatch:
+    """The whole-number ids in column ``key`` of a batch, measured once.
+
+    ``row_count`` counts the batch's rows and ``id_count`` those with an id that is not null.
+    """
+
+    def __init__(self, batch: DataFrame, key: str):
+        self._key = key
+        self._ids = batch.select(key).where(F.isnotnull(key))
+        measures = batch.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
+        self.row_count, self.id_count, self._low, self._high = measures
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the ids, found without shuffling the others.
+
+        The range of the ids goes to the scan, which skips the files outside it. Ids that are too
+        many to broadcast are cut into a bounded number of blocks, and only the rows in an occupied
+        block go on to a join.
+        """
+        key = self._key
+        in_range = table.where(F.col(key).between(self._low, self._high))
+        if self.id_count <= 2**BROADCAST_BITS:
+            return having(in_range, F.broadcast(self._ids), key)
+        block = F.shiftright(key, max(0, (self._high - self._low).bit_length() - BROADCAST_BITS + 1))
+        occupied = self._ids.select(block.alias("block")).distinct()
+        near = having(in_range, F.broadcast(occupied), "block", by=block)
+        return having(near, self._ids.distinct(), key)

@@ -91,7 +91,8 @@ def replace_rows(
 ) -> None:
     """Take out ``outdated``, rows picked from ``table.read_tagged()``, and add others instead."""
     tags = outdated.agg(F.collect_set(FILE_TAG)).first()[0] if table.exists else ()
-    _exchange(table, tags, key, outdated, replacements, marks)
+    if tags or marks or not replacements.isEmpty():
+        _exchange(table, tags, key, outdated, replacements, marks)
 
 
 def _classify(

@@ -71,27 +71,33 @@ def cumulate(
 
     The rows are read several times, so pass stored ones. Or pass an ``outline``: a cheaper
     DataFrame of the same rows, with only the columns that the order, groups and figures use.
-    Rows that tie in the order stay in one slice, so end it with a unique column.
+    Rows that tie in the order stay in one slice, so end it with a unique column. Rows that are
+    counted as too few to share out make a single slice.
     """
     outline = rows if outline is None else outline
     row_count = outline.count() if row_count is None else row_count
     slices = task_count(rows.sparkSession, row_count)
+    if slices == 1:
+        together = rows.repartition(1).withColumn(_SLICE, F.spark_partition_id())
+        return _within_slices(together, figures, order_by, group_by).drop(_SLICE)
+
     position = [*group_by, *order_by]
     cuts = _cut_points(outline.select(*position), row_count, slices)
-    slice_number = _slice_number(F.struct(*position), cuts, slices)
+    rows, outline = (_with_slice(side, position, cuts, slices) for side in (rows, outline))
+    own = _within_slices(rows.repartitionById(slices, F.col(_SLICE)), figures, order_by, group_by)
+    return _carry_in(own, outline, cuts, figures, group_by).drop(_SLICE)
+
 
+def _within_slices(
+    rows: DataFrame, figures: Mapping[str, Running], order_by: Sequence[str], group_by: Sequence[str]
+) -> DataFrame:
     within = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
-    own = {
-        name: figure.aggregate(figure.value).over(
-            within.rowsBetween(Window.unboundedPreceding, figure.frame_end)
-        )
-        for name, figure in figures.items()
-    }
-    sliced = rows.withColumn(_SLICE, slice_number).repartitionById(slices, F.col(_SLICE))
-    result = sliced.withColumns(own)
-    if slices > 1:
-        result = _carry_in(result, outline.withColumn(_SLICE, slice_number), cuts, figures, group_by)
-    return result.drop(_SLICE)
+
+    def so_far(figure: Running) -> Column:
+        frame = within.rowsBetween(Window.unboundedPreceding, figure.frame_end)
+        return figure.aggregate(figure.value).over(frame)
+
+    return rows.withColumns({name: so_far(figure) for name, figure in figures.items()})
 
 
 def _cut_points(positions: DataFrame, row_count: int, slices: int) -> Column:
@@ -100,27 +106,25 @@ def _cut_points(positions: DataFrame, row_count: int, slices: int) -> Column:
     The cuts come from a sample, which decides how even the slices are but not any result. They
     are fixed here, once, so a repeated task puts its rows in the same slices again.
     """
-    cuts = "[]"
-    if slices > 1:
-        sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
-        ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
-        step = F.size("sample") / slices
-        chosen = F.transform(
-            F.sequence(F.lit(1), F.lit(slices - 1)),
-            lambda number: F.get("sample", (number * step).cast("int")),
-        )
-        cuts = ordered.select(F.to_json(F.array_distinct(chosen), _EXACT_TIMES)).first()[0]
+    sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
+    step = F.size("sample") / slices
+    chosen = F.transform(
+        F.sequence(F.lit(1), F.lit(slices - 1)),
+        lambda number: F.get("sample", (number * step).cast("int")),
+    )
+    cuts = ordered.select(F.to_json(chosen, _EXACT_TIMES)).first()[0]
     return F.from_json(F.lit(cuts), ArrayType(positions.schema), _EXACT_TIMES)
 
 
-def _slice_number(position: Column, cuts: Column, slices: int) -> Column:
-    """The number of cuts before ``position``, by binary search."""
-    steps = [2**power for power in reversed(range(max(1, (slices - 1).bit_length())))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _with_slice(rows: DataFrame, position: Sequence[str], cuts: Column, slices: int) -> DataFrame:
+    """Add the number of cuts before each row, by a binary search with one projection per step."""
+    here, passed = F.struct(*position), F.col(_SLICE)
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for power in reversed(range((slices - 1).bit_length())):
+        is_beyond = F.get(cuts, passed + (2**power - 1)) < here
+        rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, 2**power).otherwise(0))
+    return rows
 
 
 def _carry_in(
@@ -130,20 +134,25 @@ def _carry_in(
     figures: Mapping[str, Running],
     group_by: Sequence[str],
 ) -> DataFrame:
-    """Combine each slice's own figures with the totals of the same group in earlier slices."""
-    last = F.get(cuts, F.col(_SLICE))
-    continues = last.isNotNull() & all_of(F.col(name).eqNullSafe(last[name]) for name in group_by)
-    totals = (
-        outline.where(continues)
-        .groupBy(_SLICE, *group_by)
-        .agg(*[figure.aggregate(figure.value).alias(name) for name, figure in figures.items()])
+    """Combine each slice's own figures with the totals of the same group in earlier slices.
+
+    Only the group in which a cut falls can continue, so one row per slice is broadcast.
+    """
+    cut = F.get(cuts, F.col(_SLICE))
+    continues = all_of(F.col(name).eqNullSafe(cut[name]) for name in group_by)
+    totals = outline.groupBy(_SLICE).agg(
+        *[
+            figure.aggregate(F.when(continues, figure.value)).alias(name)
+            for name, figure in figures.items()
+        ]
     )
-    group = F.struct(*group_by, (F.col(_SLICE) >= 0).alias("sliced"))
-    so_far = Window.partitionBy(group).orderBy(_SLICE)
+    cut_group = [cut[name].alias(name) for name in group_by]
+    so_far = Window.partitionBy(F.struct(cut.isNull(), *cut_group)).orderBy(_SLICE)
     carried = [figure.aggregate(name).over(so_far).alias(name) for name, figure in figures.items()]
-    next_slice = F.struct((F.col(_SLICE) + 1).alias(_SLICE), *group_by)
-    # Only the last group of a slice can continue, so this has at most one row per slice.
-    handover = totals.select(next_slice.alias("_into"), F.struct(*carried).alias("_carried"))
+    handover = totals.select(
+        F.struct((F.col(_SLICE) + 1).alias(_SLICE), *cut_group).alias("_into"),
+        F.struct(*carried).alias("_carried"),
+    )
     combined = {
         name: figure.combine(F.col(name), F.col("_carried")[name])
         for name, figure in figures.items()

@@ -62,7 +62,8 @@ def missing_or_different(stored: Column, wanted: Column) -> Column:
 
 
 def _values_per_key(mapping: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    return mapping.groupBy(key).agg(
+    offers = mapping.where(F.isnotnull(key) & any_of(map(F.isnotnull, columns)))
+    return offers.groupBy(key).agg(
         F.struct(*[F.min(name).alias(name) for name in columns]).alias("_mapped"),
         any_of(F.min(name) != F.max(name) for name in columns).alias("_ambiguous"),
     )

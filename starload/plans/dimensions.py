@@ -7,16 +7,9 @@ from starload.functions.columns import yes_no
 from starload.functions.dates import date_key
 from starload.functions.text import full_name
 from starload.operators.joins import attach, lookup
-from starload.plans.entities import officers, shops_with_sign_up
+from starload.plans.entities import officers, with_sign_up
 from starload.plans.rules import Rules
-from starload.plans.star import (
-    DIM_DELIVERY_AGENT,
-    DIM_DIST_CENTER,
-    DIM_DISTRIBUTOR_SHOP,
-    DIM_SHOP,
-    DIM_USER,
-    Warehouse,
-)
+from starload.plans.star import DIM_DISTRIBUTOR_SHOP, DIM_SHOP, DIM_USER, Warehouse
 from starload.sources.operational import Source
 
 
@@ -30,28 +23,24 @@ def loadable_centers(source: Source, rules: Rules) -> DataFrame:
     return centers.withColumnRenamed("id", "dist_center_id")
 
 
-def center_rows(source: Source, rules: Rules) -> DataFrame:
-    return loadable_centers(source, rules).select(*DIM_DIST_CENTER.columns)
-
-
 def officer_rows(source: Source, rules: Rules) -> DataFrame:
+    """The sales officers under the dimension's column names, with their signup date key."""
     names = {"id": "user_id", "created_date": "signup_date", "last_login": "last_login_date"}
-    return (
-        officers(source, rules)
-        .withColumnsRenamed(names)
-        .withColumn("signup_date_key", date_key("signup_date"))
-        .select(*DIM_USER.columns)
-    )
+    renamed = officers(source, rules).withColumnsRenamed(names)
+    return renamed.withColumn("signup_date_key", date_key("signup_date"))
 
 
 def agent_rows(source: Source) -> DataFrame:
     """Every user attached to a centre, also to one that the centre dimension leaves out."""
     centers = source["dist_centers"].select("id", "dist_center_name")
-    return (
-        attach(source["app_users"], centers, "id", by="dist_center_id")
-        .withColumnRenamed("id", "agent_id")
-        .select(*DIM_DELIVERY_AGENT.columns)
-    )
+    agents = attach(source["app_users"], centers, "id", by="dist_center_id")
+    return agents.withColumnRenamed("id", "agent_id")
+
+
+def shop_rows(source: Source) -> DataFrame:
+    """Every shop under the dimension's column names. The source knows no sectors."""
+    shops = source["shops"].withColumnsRenamed({"id": "shop_id", "created_date": "induction_date"})
+    return shops.withColumn("sector_number", F.lit(0))
 
 
 def with_officer_name(shops: DataFrame, source: Source) -> DataFrame:
@@ -60,27 +49,25 @@ def with_officer_name(shops: DataFrame, source: Source) -> DataFrame:
     return lookup(shops, names, "id", by="rso_id")
 
 
-def shop_rows(source: Source, rules: Rules) -> DataFrame:
-    return (
-        with_officer_name(shops_with_sign_up(source, rules), source)
-        .withColumnsRenamed({"id": "shop_id", "created_date": "induction_date"})
-        .withColumns({"sector_number": F.lit(0), "sign_up": yes_no("signed_up")})
-        .select(*DIM_SHOP.columns)
-    )
+def with_shop_attributes(shops: DataFrame, source: Source, rules: Rules) -> DataFrame:
+    """Add ``rso_name`` and ``sign_up``, which depend on all the source's users and shops."""
+    flagged = with_sign_up(shops, source, rules).withColumn("sign_up", yes_no("signed_up"))
+    return with_officer_name(flagged, source)
+
+
+def record_rows(source: Source) -> DataFrame:
+    """Every record in the centres' customer books."""
+    return source["distributor_shops"].withColumnRenamed("id", "distributor_shop_id")
 
 
-def distributor_shop_rows(source: Source, warehouse: Warehouse) -> DataFrame:
-    """Every record in the centres' customer books, resolved against the stored dimensions."""
+def resolve_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the centre key, shop key and officer's name from the stored dimensions, or nulls."""
     names = warehouse.read(DIM_USER).select("user_id", full_name().alias("rso_name"))
-    records = warehouse.with_keys(source["distributor_shops"], *DIM_DISTRIBUTOR_SHOP.points_to)
-    return (
-        lookup(records, names, "user_id", by="induction_rso_id")
-        .withColumnRenamed("id", "distributor_shop_id")
-        .select(*DIM_DISTRIBUTOR_SHOP.columns)
-    )
+    keyed = warehouse.with_keys(records, *DIM_DISTRIBUTOR_SHOP.points_to)
+    return lookup(keyed, names, "user_id", by="induction_rso_id")
 
 
 def current_shop_keys(source: Source, warehouse: Warehouse) -> DataFrame:
     """The ``shop_key`` that each distributor shop should have, if its shop is stored."""
-    linked = attach(source["distributor_shops"], warehouse.keys(DIM_SHOP), "shop_id")
-    return linked.select(F.col("id").alias("distributor_shop_id"), "shop_key")
+    linked = attach(record_rows(source), warehouse.keys(DIM_SHOP), "shop_id")
+    return linked.select("distributor_shop_id", "shop_key")

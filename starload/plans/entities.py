@@ -79,10 +79,10 @@ def signed_up_codes(source: Source, rules: Rules) -> DataFrame:
     return shops_of_users(source, rules).select(rules.key("shop_code").alias("shop_code")).distinct()
 
 
-def shops_with_sign_up(source: Source, rules: Rules) -> DataFrame:
-    """All shops with the boolean ``signed_up``, which registrations under one code share."""
+def with_sign_up(shops: DataFrame, source: Source, rules: Rules) -> DataFrame:
+    """Add the boolean ``signed_up``, which all registrations under one code share."""
     codes = signed_up_codes(source, rules)
-    return flag(source["shops"], codes, "shop_code", by=rules.key("shop_code"), name="signed_up")
+    return flag(shops, codes, "shop_code", by=rules.key("shop_code"), name="signed_up")
 
 
 def with_current_links(source: Source) -> Source:

@@ -29,22 +29,14 @@ PAYMENT_COLUMN_NAMES = {
 PAYMENT_DEFAULTS = {"modified_or_actual_status": "Paid", "wallet_transaction_id": 0}
 
 
-def order_rows(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Every order. One whose centre, shop or distributor shop is not stored has a null key."""
-    keyed = warehouse.with_keys(orders, *FACT_SHOP_ORDERS.points_to)
-    return keyed.withColumnsRenamed(ORDER_COLUMN_NAMES).select(*FACT_SHOP_ORDERS.columns)
+def order_rows(orders: DataFrame) -> DataFrame:
+    """Orders under the fact's column names."""
+    return orders.withColumnsRenamed(ORDER_COLUMN_NAMES)
 
 
-def payment_rows(payments: DataFrame, warehouse: Warehouse, rules: Rules) -> DataFrame:
-    """The paid payments whose order and collecting agent are stored.
-
-    A payment gets one row per different name among the agents who hold its badge. Copies of
-    payments and of names are removed before the joins, so no join makes rows only to drop them.
-    """
-    paid = payments.where(can_load(rules)).drop("synced_at").distinct()
-    of_order = attach(paid, warehouse.keys(FACT_SHOP_ORDERS), "shop_order_id")
-    collected = with_collectors(of_order, warehouse.read(DIM_DELIVERY_AGENT), rules)
-    return in_payment_fact_terms(collected).select(*FACT_SHOP_TRANSACTIONS.columns)
+def resolve_orders(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the keys of an order's own centre, shop and distributor shop; null if not stored."""
+    return warehouse.with_keys(orders, *FACT_SHOP_ORDERS.points_to)
 
 
 def can_load(rules: Rules) -> Column:
@@ -52,11 +44,19 @@ def can_load(rules: Rules) -> Column:
     return rules.is_paid() & F.isnotnull("shop_order_id") & F.isnotnull("delivery_qr_code")
 
 
+def payment_rows(payments: DataFrame) -> DataFrame:
+    """Payments under the fact's column names, with its fixed values."""
+    defaults = {name: F.lit(value) for name, value in PAYMENT_DEFAULTS.items()}
+    return payments.withColumnsRenamed(PAYMENT_COLUMN_NAMES).withColumns(defaults)
+
+
 def with_collectors(payments: DataFrame, agents: DataFrame, rules: Rules) -> DataFrame:
-    """One row per payment and ``delivery_agent_name`` among the agents who hold its badge."""
+    """One row per payment and different ``delivery_agent_name`` among its badge's holders."""
     return attach(payments, badge_names(agents, rules), "badge", by=rules.key("delivery_qr_code"))
 
 
-def in_payment_fact_terms(payments: DataFrame) -> DataFrame:
-    defaults = {name: F.lit(value) for name, value in PAYMENT_DEFAULTS.items()}
-    return payments.withColumnsRenamed(PAYMENT_COLUMN_NAMES).withColumns(defaults)
+def resolve_payments(payments: DataFrame, warehouse: Warehouse, rules: Rules) -> DataFrame:
+    """The fact's rows for the payments whose order and agent are stored, without copies."""
+    of_order = attach(payments, warehouse.keys(FACT_SHOP_ORDERS), "shop_order_id")
+    collected = with_collectors(of_order, warehouse.read(DIM_DELIVERY_AGENT), rules)
+    return collected.select(*FACT_SHOP_TRANSACTIONS.columns).distinct()

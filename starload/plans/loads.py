@@ -1,7 +1,9 @@
 """The steps that write to the warehouse."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,8 @@ class Run:
     small_batch: bool = False
 
     def load_centers(self) -> int:
-        return self._load(star.DIM_DIST_CENTER, dimensions.center_rows(self.source, self.rules))
+        centers = dimensions.loadable_centers(self.source, self.rules)
+        return self._load(star.DIM_DIST_CENTER, centers)
 
     def load_officers(self) -> int:
         return self._load(star.DIM_USER, dimensions.officer_rows(self.source, self.rules))
@@ -41,13 +44,13 @@ class Run:
         return self._load(star.DIM_DELIVERY_AGENT, dimensions.agent_rows(self.source))
 
     def load_shops(self) -> int:
-        rows = dimensions.shop_rows(self.source, self.rules)
-        return self._load(star.DIM_SHOP, rows, one_per_row_of="shops")
+        describe = partial(dimensions.with_shop_attributes, source=self.source, rules=self.rules)
+        return self._load(star.DIM_SHOP, dimensions.shop_rows(self.source), describe)
 
     def load_distributor_shops(self) -> int:
         """Needs the centres, officers and shops."""
-        rows = dimensions.distributor_shop_rows(self.source, self.warehouse)
-        return self._load(star.DIM_DISTRIBUTOR_SHOP, rows, one_per_row_of="distributor_shops")
+        resolve = partial(dimensions.resolve_records, warehouse=self.warehouse)
+        return self._load(star.DIM_DISTRIBUTOR_SHOP, dimensions.record_rows(self.source), resolve)
 
     def repair_shop_keys(self) -> int:
         """Fill missing shop keys and correct those whose link has moved. None is ever cleared."""
@@ -59,26 +62,34 @@ class Run:
 
     def load_orders(self) -> int:
         """Needs the centres, shops and distributor shops."""
-        rows = facts.order_rows(self.source["shop_orders"], self.warehouse)
-        return self._load(star.FACT_SHOP_ORDERS, rows, one_per_row_of="shop_orders")
+        orders = facts.order_rows(self.source["shop_orders"])
+        resolve = partial(facts.resolve_orders, warehouse=self.warehouse)
+        return self._load(star.FACT_SHOP_ORDERS, orders, resolve)
 
     def load_payments(self) -> int:
         """Needs the agents and orders. A payment that lacks either is tried again next run."""
-        payments = self.source["shop_order_transactions"]
-        rows = facts.payment_rows(payments, self.warehouse, self.rules)
-        return self._load(star.FACT_SHOP_TRANSACTIONS, rows)
-
-    def _load(self, table: StarTable, rows: DataFrame, one_per_row_of: str | None = None) -> int:
-        ids = None
-        if one_per_row_of:
-            ids = self.source[one_per_row_of].withColumnRenamed("id", table.business_id)
+        paid = self.source["shop_order_transactions"].where(facts.can_load(self.rules))
+        resolve = partial(facts.resolve_payments, warehouse=self.warehouse, rules=self.rules)
+        return self._load(star.FACT_SHOP_TRANSACTIONS, facts.payment_rows(paid), resolve)
+
+    def _load(
+        self,
+        table: StarTable,
+        rows: DataFrame,
+        complete: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> int:
+        """Append the unstored ``rows``, after ``complete`` has added the columns they lack."""
+
+        def as_stored(rows: DataFrame) -> DataFrame:
+            return rows.select(*table.columns, F.lit(self.number).alias(LOAD_RUN))
+
         count = append_new(
             self.warehouse.open(table),
-            rows.withColumn(LOAD_RUN, F.lit(self.number)),
+            rows if complete else as_stored(rows),
             table.business_id,
+            prepare=complete and (lambda new: as_stored(complete(new))),
             surrogate_key=table.surrogate_key,
             unique_ids=True,
-            batch_ids=ids,
             small_batch=self.small_batch,
         )
         log.info("run %d: appended %d rows to %s", self.number, count, table.name)

@@ -18,7 +18,7 @@ from starload.plans import dimensions, entities, facts
 from starload.plans.loads import Run
 from starload.plans.replay import FIRST_LOAD, Replay
 from starload.plans.rules import DEFAULT_RULES, Rules
-from starload.plans.star import DIM_SHOP, FACT_SHOP_ORDERS
+from starload.plans.star import DIM_DIST_CENTER, DIM_SHOP, FACT_SHOP_ORDERS
 from starload.sources.operational import SourceLike, open_source
 from starload.sources.schemas import OPERATIONAL_TABLES
 
@@ -31,7 +31,8 @@ def real_distributors(spark: SparkSession, source: SourceLike, rules: Rules = DE
 
 def flattened_centers(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The centres that have both a real distributor and a principal, with their details."""
-    return dimensions.center_rows(open_source(spark, source), rules)
+    centers = dimensions.loadable_centers(open_source(spark, source), rules)
+    return centers.select(*DIM_DIST_CENTER.columns)
 
 
 def officer_grants(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -68,13 +69,16 @@ def signed_up_codes(spark: SparkSession, source: SourceLike, rules: Rules = DEFA
 
 def shop_code_matches(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every shop and whether its code is one of those."""
-    shops = entities.shops_with_sign_up(open_source(spark, source), rules)
+    source = open_source(spark, source)
+    shops = entities.with_sign_up(source["shops"], source, rules)
     return shops.select("id", "shop_code", "signed_up")
 
 
 def sign_up_flags(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 'Yes' or 'No' that a load would store for each shop today."""
-    return dimensions.shop_rows(open_source(spark, source), rules).select("shop_id", "sign_up")
+    source = open_source(spark, source)
+    shops = dimensions.with_shop_attributes(dimensions.shop_rows(source), source, rules)
+    return shops.select("shop_id", "sign_up")
 
 
 def unlinked_records(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -94,7 +98,7 @@ def moved_links(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def order_measures(spark: SparkSession, source: SourceLike) -> DataFrame:
     """What the order fact copies from each order, under the fact's column names."""
-    orders = open_source(spark, source)["shop_orders"].withColumnsRenamed(facts.ORDER_COLUMN_NAMES)
+    orders = facts.order_rows(open_source(spark, source)["shop_orders"])
     return orders.select(*[name for name in FACT_SHOP_ORDERS.columns if name in orders.columns])
 
 
@@ -133,7 +137,7 @@ def complete_payments(spark: SparkSession, source: SourceLike, rules: Rules = DE
 def payment_defaults(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each paid payment's own status beside the fixed values that the fact adds to it."""
     paid = entities.paid_payments(open_source(spark, source), rules, "order_status")
-    return facts.in_payment_fact_terms(paid)
+    return facts.payment_rows(paid)
 
 
 def payment_collectors(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:

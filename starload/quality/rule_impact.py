@@ -11,7 +11,7 @@ from starload.functions.money import or_zero, total
 from starload.functions.text import TextMode
 from starload.operators.joins import flag, lookup
 from starload.plans.dimensions import loadable_centers
-from starload.plans.entities import agents, badge_names, paid_payments, shops_with_sign_up
+from starload.plans.entities import agents, badge_names, paid_payments, with_sign_up
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.operational import Source, SourceLike, open_source
 
@@ -72,7 +72,7 @@ def _figures(source: Source, rules: Rules) -> list[DataFrame]:
     rows_in_fact = F.when(F.col("has_order"), F.col("names"))
     return [
         loadable_centers(source, rules).agg(F.count("*").alias("centers")),
-        shops_with_sign_up(source, rules).agg(F.count_if("signed_up").alias("signed_up_shops")),
+        with_sign_up(source["shops"], source, rules).agg(F.count_if("signed_up").alias("signed_up_shops")),
         paid.agg(
             F.count("*").alias("paid_payments"),
             F.count(rows_in_fact).alias("loaded_payments"),

@@ -11,10 +11,15 @@ from starload.functions.money import or_zero
 from starload.functions.text import normalise
 from starload.operators.joins import lookup
 from starload.plans.entities import payments_once
-from starload.sources.frames import BOOLEAN, DOUBLE, INT, TEXT, schema_of, small_frame
+from starload.sources.frames import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, schema_of, small_frame
 from starload.sources.operational import Source, SourceLike, open_source
 from starload.sources.schemas import FOREIGN_KEYS, OPERATIONAL_TABLES
 
+# Every operational column under a number, which is cheaper to shuffle than its names.
+COLUMNS = dict(
+    enumerate((table, field) for table, schema in OPERATIONAL_TABLES.items() for field in schema)
+)
+
 
 def source_column_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Exact counts of rows, nulls and different values for every operational column.
@@ -23,55 +28,65 @@ def source_column_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     their greatest length. Each table is scanned once.
     """
     source = open_source(spark, source)
-    columns = [(table, field) for table, schema in OPERATIONAL_TABLES.items() for field in schema]
-    catalogue = small_frame(
-        spark,
-        [(at, table, field.name, field.dataType == TEXT) for at, (table, field) in enumerate(columns)],
-        schema_of(column=INT, table_name=TEXT, column_name=TEXT, is_text=BOOLEAN),
-    )
-
-    def cells(table: str) -> DataFrame:
-        fields = OPERATIONAL_TABLES[table].fields
-        values = source[table].select(F.posexplode(F.array(*map(_as_text, fields))))
-        number = F.col("pos") + columns.index((table, fields[0]))
-        return values.select(number.alias("column"), F.col("col").alias("value"))
-
-    values = reduce(DataFrame.union, map(cells, OPERATIONAL_TABLES)).groupBy("column", "value").count()
-    is_text = F.col("column").isin([at for at, (_, field) in enumerate(columns) if field.dataType == TEXT])
-    spellings = values.groupBy("column", F.when(is_text, normalise("value")).alias("compared")).agg(
-        F.sum("count").alias("rows"),
-        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("nulls"),
-        F.count("value").alias("spellings"),
-        F.max(F.length("value")).alias("longest"),
+    cells = reduce(DataFrame.union, (_cells(source, table) for table in OPERATIONAL_TABLES))
+    is_null = F.isnull("text") & F.isnull("number") & F.isnull("time")
+    spellings = (
+        cells.groupBy(*cells.columns)
+        .count()
+        .groupBy("column", normalise("text").alias("compared"))
+        .agg(
+            F.sum("count").alias("rows"),
+            F.sum(F.when(is_null, F.col("count"))).alias("nulls"),
+            F.count_if(~is_null).alias("values"),
+            F.max(F.length("text")).alias("longest"),
+        )
     )
-
-    def for_text(figure: Column) -> Column:
-        return F.when(F.col("is_text"), or_zero(figure))
-
     figures = spellings.groupBy("column").agg(
         F.sum("rows").alias("rows"),
         F.sum("nulls").alias("nulls"),
-        F.sum("spellings").alias("spellings"),
+        F.sum("values").alias("values"),
         F.sum(F.when(F.col("compared") == "", F.col("rows"))).alias("blanks"),
         F.count("compared").alias("compared"),
         F.max("longest").alias("longest"),
     )
-    return catalogue.join(figures, "column", "left").select(
+    declared = small_frame(
+        spark,
+        [(at, table, field.name, field.dataType == TEXT) for at, (table, field) in COLUMNS.items()],
+        schema_of(column=INT, table_name=TEXT, column_name=TEXT, is_text=BOOLEAN),
+    )
+
+    def for_text(figure: str) -> Column:
+        return F.when(F.col("is_text"), or_zero(figure))
+
+    return declared.join(figures, "column", "left").select(
         "table_name",
         "column_name",
         or_zero("rows").alias("row_count"),
         or_zero("nulls").alias("null_count"),
-        or_zero("spellings").alias("distinct_count"),
-        for_text(F.col("blanks")).alias("blank_count"),
-        for_text(F.col("compared")).alias("normalised_distinct_count"),
-        for_text(F.col("longest")).alias("max_length"),
+        or_zero("values").alias("distinct_count"),
+        for_text("blanks").alias("blank_count"),
+        for_text("compared").alias("normalised_distinct_count"),
+        for_text("longest").alias("max_length"),
     )
 
 
-def _as_text(field: StructField) -> Column:
-    """A text that is the same for equal values only. Adding 0 makes -0.0 read as 0.0."""
-    value = F.col(field.name)
-    return (value + 0.0 if field.dataType == DOUBLE else value).cast("string")
+def _cells(source: Source, table: str) -> DataFrame:
+    """One row per value: its ``column``, and itself as ``number``, ``time`` or else ``text``."""
+
+    def slots(field: StructField) -> str:
+        number, time, text = "bigint(NULL)", "CAST(NULL AS timestamp_ntz)", "string(NULL)"
+        if field.dataType in (INT, BIGINT):
+            number = f"bigint({field.name})"
+        elif field.dataType == TIME:
+            time = field.name
+        else:
+            # Adding 0 makes -0.0 read as 0.0.
+            text = f"string({field.name}{' + 0' if field.dataType == DOUBLE else ''})"
+        return f"{number}, {time}, {text}"
+
+    cells = [f"{at}, {slots(field)}" for at, (name, field) in COLUMNS.items() if name == table]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column, number, time, text)"
+    return source[table].selectExpr(stacked)
 
 
 def source_orphan_report(spark: SparkSession, source: SourceLike) -> DataFrame:

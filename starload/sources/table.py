@@ -58,6 +58,8 @@ class Table(Target):
     def read_since(self, version: int) -> DataFrame:
         """The rows added after ``version`` to a table that is only appended to."""
         known = set(self._describe(version)[1]) if version else set()
+        if not known.issubset(self.files):
+            raise UnreadableTable(f"{self.name} has been rewritten since version {version}")
         return self._read([file for file in self.files if file not in known])
 
     def read_tagged(self) -> DataFrame:
@@ -71,6 +73,13 @@ class Table(Target):
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         self._commit(rows, retired=(), marks=marks or {})
 
+    def append_counted(self, rows: DataFrame) -> int:
+        # Counting the written files reads only their footers.
+        if rows.isEmpty():
+            return 0
+        self.append(rows)
+        return self.read_since(self.version - 1).count()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, retired=self.files, marks={})
@@ -103,6 +112,17 @@ class Table(Target):
             self.rewrite(tags, lambda rows: revise(rows).select(*rows.columns))
         return count
 
+    def compact(self, order_by: str, small_bytes: int = 32 * 2**20) -> int:
+        """Merge the small files that frequent appends leave into ranges; return their number."""
+        if len(self.files) < 2:
+            return 0
+        small = self.read_tagged().where(F.col("_metadata.file_size") < small_bytes)
+        tags = small.agg(F.collect_set(FILE_TAG)).first()[0]
+        if len(tags) < 2:
+            return 0
+        self.rewrite(tags, lambda rows: rows.sort(order_by))
+        return len(tags)
+
     def unused_files(self) -> list[str]:
         """Data files of earlier versions and unfinished writes, for a retention job to remove."""
         if "data" not in self._folder.names():

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from starload.errors import UnreadableTable
 from starload.sources.frames import conform, empty_frame
+from starload.sources.scratch import cached
 
 CHANGED = "_changed"
 
@@ -40,6 +41,14 @@ class Target(ABC):
         if it can.
         """
 
+    def append_counted(self, rows: DataFrame) -> int:
+        """Add rows of unknown number, if there are any, and return that number."""
+        with cached(rows):
+            count = rows.count()
+            if count:
+                self.append(rows)
+        return count
+
     def update(self, revise: Revision, columns: Sequence[str]) -> int:
         """Store the revised ``columns`` of every changed row, or of none. Returns their number."""
         raise NotImplementedError(f"{self.name} can only be appended to")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starload.functions.dates import moment
 from starload.functions.money import as_total
 from starload.operators.append import append_new
-from starload.operators.joins import batch_filter
+from starload.operators.batches import IdBatch
 from starload.operators.merge import replace_rows
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.terms import dated_receipts, orders_with_terms, with_paid_in_time
@@ -48,15 +48,15 @@ def watch_unpaid_orders(
         append_new(dues, new_dues, ORDER, unique_ids=True, small_batch=True)
         append_new(receipts, new_receipts, "id", unique_ids=True, small_batch=True)
 
-        mentioned = batch_filter(new_dues.select(ORDER).union(new_receipts.select(ORDER)), ORDER)
+        mentioned = IdBatch(new_dues.select(ORDER).union(new_receipts.select(ORDER)), ORDER)
         short = (
-            with_paid_in_time(mentioned(dues.read()), mentioned(receipts.read()))
+            with_paid_in_time(mentioned.pick(dues.read()), mentioned.pick(receipts.read()))
             .withColumn("shortfall", as_total(F.col("order_amount_to_pay") - F.col("paid_in_time")))
             .where(F.col("shortfall") > 0)
             .select(*SHORTFALLS.names)
         )
         shortfalls = job.table("shortfalls", SHORTFALLS)
-        replace_rows(shortfalls, [ORDER], mentioned(shortfalls.read_tagged()), short)
+        replace_rows(shortfalls, [ORDER], mentioned.pick(shortfalls.read_tagged()), short)
 
     streams = {"shop_orders": orders, "shop_order_transactions": payments.where(rules.is_paid())}
     return job.start_on_tables("unpaid_orders", streams, handle)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.operators.batches import IdBatch
 from starload.operators.history import latest
-from starload.operators.joins import attach, batch_filter, having
+from starload.operators.joins import attach, having
 from starload.operators.merge import replace_rows
 from starload.operators.update import update_from
 from starload.plans.star import DIM_DISTRIBUTOR_SHOP, DIM_SHOP, Warehouse
@@ -25,13 +26,13 @@ def repair_shop_keys(job: StreamJob, edits: DataFrame, warehouse: Warehouse) ->
 
     def handle(batch: DataFrame) -> None:
         dimension, winners = warehouse.open(DIM_DISTRIBUTOR_SHOP), winning_edits(job)
-        edited = batch_filter(batch, RECORD)
+        edited = IdBatch(batch, RECORD)
         usable = attach(batch, warehouse.keys(DIM_SHOP), "shop_id")
-        usable = having(usable, edited(dimension.read()), RECORD).select(*WINNING_EDITS.names)
-        contenders = usable.union(edited(winners.read()))
-        outdated = edited(winners.read_tagged())
+        usable = having(usable, edited.pick(dimension.read()), RECORD).select(*WINNING_EDITS.names)
+        contenders = usable.union(edited.pick(winners.read()))
+        outdated = edited.pick(winners.read_tagged())
         replace_rows(winners, [RECORD], outdated, latest(contenders, RECORD, ["shop_key"]))
-        update_from(dimension, edited(winners.read()), RECORD, ["shop_key"])
+        update_from(dimension, edited.pick(winners.read()), RECORD, ["shop_key"])
 
     return job.start("shop_keys", edits, handle)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.operators.joins import batch_filter, having, lacking
+from starload.operators.batches import IdBatch
+from starload.operators.joins import having, lacking
 from starload.operators.merge import replace_rows
 from starload.plans.facts import can_load
 from starload.plans.loads import Run
@@ -52,7 +53,7 @@ def load_payments(
         loads.load_payments()
 
         # Payments leave the waiting table only after they are in the fact, so none can be lost.
-        known = batch_filter(arrived, "shop_order_id")(warehouse.keys(FACT_SHOP_ORDERS))
+        known = IdBatch(arrived, "shop_order_id").pick(warehouse.keys(FACT_SHOP_ORDERS))
         early = lacking(lacking(arrived, known, "shop_order_id"), waiting.read(), "id")
         replace_rows(waiting, ["id"], released, early.distinct())
 

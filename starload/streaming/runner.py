@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from starload.sources.operational import Source
 from starload.sources.schemas import SOURCE_SCHEMAS
-from starload.sources.scratch import cached
 from starload.sources.table import Table
 
+_TABLE = "_table"
+
 
 def read_stream(
     spark: SparkSession, landing: str, name: str, max_files_per_batch: int | None = None
@@ -60,14 +61,10 @@ class StreamJob:
         self, name: str, streams: Mapping[str, DataFrame], handle: Callable[[Source], None]
     ) -> StreamingQuery:
         """Follow operational tables under one checkpoint; each batch comes as a small source."""
-        tagged = [rows.select(F.struct("*").alias(table)) for table, rows in streams.items()]
+        tagged = [rows.withColumn(_TABLE, F.lit(table)) for table, rows in streams.items()]
         together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
         def handle_batch(batch: DataFrame) -> None:
-            def rows_of(table: str) -> DataFrame:
-                return batch.where(F.isnotnull(table)).select(f"{table}.*")
-
-            with cached(batch):
-                handle(Source(self.spark, rows_of))
+            handle(Source(self.spark, lambda table: batch.where(F.col(_TABLE) == table)))
 
         return self.start(name, together, handle_batch)
