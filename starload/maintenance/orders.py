@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.columns import any_of
-from starload.operators.history import apply_latest
-from starload.operators.merge import MergeCounts, describe_merge, merge
+from starload.functions.text import full_name
+from starload.operators.joins import lacking
+from starload.operators.merge import MergeCounts, describe_merge, merge, replace_rows
 from starload.operators.update import update_from
+from starload.plans.entities import EDITABLE, edited_orders
 from starload.plans.facts import order_rows, resolve_orders
 from starload.plans.loads import Run
 from starload.plans.replay import FIRST_LOAD, ORDER_STEPS, TWO_RUNS, Replay
-from starload.plans.star import FACT_SHOP_ORDERS, LOAD_RUN
+from starload.plans.star import FACT_SHOP_ORDERS, FACT_SHOP_TRANSACTIONS, LOAD_RUN
 from starload.sources.operational import Source, SourceLike, open_source
 from starload.sources.table import output_table
 
 log = logging.getLogger(__name__)
 
 DIMENSION_KEYS = [dimension.surrogate_key for dimension in FACT_SHOP_ORDERS.points_to]
-EDITABLE = ["order_status", "net_sales", "amount_paid", "order_delivery_date"]
 
 
 def backfill_keys(run: Run) -> int:
@@ -42,17 +43,29 @@ def backfill_keys(run: Run) -> int:
     return count
 
 
-def edited_orders(source: Source) -> DataFrame:
-    """Every order as its latest edit left it, with the boolean ``is_deleted``."""
-    orders = source["shop_orders"].withColumn("is_deleted", F.lit(False))
-    edits = source["shop_order_changes"]
-    return apply_latest(orders, edits, "shop_order_id", ["is_deleted", *EDITABLE])
+def agent_names(source: Source) -> DataFrame:
+    """The ``delivery_agent_name`` that belongs to each ``delivery_agent_id``."""
+    account = F.col("id").alias("delivery_agent_id")
+    return source["app_users"].select(account, full_name().alias("delivery_agent_name"))
+
+
+def update_agent_names(run: Run) -> int:
+    """Replace the agent names typed on stored orders by the names on the agents' accounts."""
+    fact, names = run.warehouse.open(FACT_SHOP_ORDERS), agent_names(run.source)
+    columns = ["delivery_agent_name"]
+    count = update_from(fact, names, "delivery_agent_id", columns, run.rules.text_mode)
+    log.info("run %d: updated the agent name of %d orders", run.number, count)
+    return count
 
 
 def merge_edits(run: Run) -> MergeCounts:
-    """Bring the order fact up to date: insert new orders, apply edits, remove deleted orders."""
+    """Bring the order fact up to date: insert new orders, apply edits, remove deleted orders.
+
+    The payments of a removed order then leave the payment fact, and are held back like any others
+    without an order. Refresh from a source with its edits applied, or the order is loaded again.
+    """
     orders = resolve_orders(order_rows(edited_orders(run.source)), run.warehouse)
-    return merge(
+    counts = merge(
         run.warehouse.open(FACT_SHOP_ORDERS),
         orders.withColumn(LOAD_RUN, F.lit(run.number)),
         ["shop_order_id"],
@@ -60,6 +73,10 @@ def merge_edits(run: Run) -> MergeCounts:
         delete_where=F.col("is_deleted"),
         surrogate_key=FACT_SHOP_ORDERS.surrogate_key,
     )
+    payments = run.warehouse.open(FACT_SHOP_TRANSACTIONS)
+    orphans = lacking(payments.read_tagged(), run.warehouse.keys(FACT_SHOP_ORDERS), "shop_order_key")
+    replace_rows(payments, ["shop_transaction_id"], orphans, replacements=payments.read().limit(0))
+    return counts
 
 
 def replay_key_backfill(

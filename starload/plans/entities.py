@@ -9,6 +9,9 @@ from starload.operators.joins import flag, having
 from starload.plans.rules import Rules
 from starload.sources.operational import Source
 
+# The columns of an order that an edit replaces.
+EDITABLE = ["order_status", "net_sales", "amount_paid", "order_delivery_date"]
+
 
 def officer_grants(source: Source, rules: Rules) -> DataFrame:
     return source["user_roles"].where(F.col("role_id") == rules.officer_role)
@@ -97,3 +100,16 @@ def with_current_statuses(source: Source) -> Source:
     payments, edits = source.require("shop_order_transactions", "payment_status_changes")
     edited = apply_latest(payments, edits, "shop_transaction_id", ["order_status"])
     return source.replacing(shop_order_transactions=edited)
+
+
+def edited_orders(source: Source) -> DataFrame:
+    """Every order as its latest edit left it, with the boolean ``is_deleted``."""
+    orders = source["shop_orders"].withColumn("is_deleted", F.lit(False))
+    edits = source["shop_order_changes"]
+    return apply_latest(orders, edits, "shop_order_id", ["is_deleted", *EDITABLE])
+
+
+def with_all_edits(source: Source) -> Source:
+    """The source with all three change feeds applied, and so without its deleted orders."""
+    remaining = edited_orders(source).where(~F.col("is_deleted"))
+    return with_current_statuses(with_current_links(source)).replacing(shop_orders=remaining)

@@ -23,29 +23,39 @@ from starload.sources.operational import SourceLike, open_source
 from starload.sources.schemas import OPERATIONAL_TABLES
 
 
-def real_distributors(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def real_distributors(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The distributors whose name passes every exclusion pattern."""
     distributors = open_source(spark, source)["distributors"]
     return distributors.where(rules.is_real_distributor()).select("id", "distributor_name", "city")
 
 
-def flattened_centers(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def flattened_centers(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The centres that have both a real distributor and a principal, with their details."""
     centers = dimensions.loadable_centers(open_source(spark, source), rules)
     return centers.select(*DIM_DIST_CENTER.columns)
 
 
-def officer_grants(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def officer_grants(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every grant of the sales officer role, repeated ones and those to unknown users included."""
     return entities.officer_grants(open_source(spark, source), rules)
 
 
-def officer_accounts(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def officer_accounts(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The accounts with at least one such grant, once each."""
     return entities.officers(open_source(spark, source), rules).select("id", "user_name")
 
 
-def signup_date_keys(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def signup_date_keys(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each officer's signup time and the date key made of it."""
     officers = dimensions.officer_rows(open_source(spark, source), rules)
     return officers.select("user_id", "signup_date", "signup_date_key")
@@ -62,19 +72,25 @@ def shop_officers(spark: SparkSession, source: SourceLike) -> DataFrame:
     return dimensions.with_officer_name(source["shops"], source).select("id", "rso_id", "rso_name")
 
 
-def signed_up_codes(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def signed_up_codes(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The different shop codes, as compared, of the shops whose owner has an account."""
     return entities.signed_up_codes(open_source(spark, source), rules)
 
 
-def shop_code_matches(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def shop_code_matches(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every shop and whether its code is one of those."""
     source = open_source(spark, source)
     shops = entities.with_sign_up(source["shops"], source, rules)
     return shops.select("id", "shop_code", "signed_up")
 
 
-def sign_up_flags(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sign_up_flags(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The 'Yes' or 'No' that a load would store for each shop today."""
     source = open_source(spark, source)
     shops = dimensions.with_shop_attributes(dimensions.shop_rows(source), source, rules)
@@ -102,14 +118,18 @@ def order_measures(spark: SparkSession, source: SourceLike) -> DataFrame:
     return orders.select(*[name for name in FACT_SHOP_ORDERS.columns if name in orders.columns])
 
 
-def order_shop_keys(spark: SparkSession, source: SourceLike, loaded_at: date = FIRST_LOAD) -> DataFrame:
+def order_shop_keys(
+    spark: SparkSession, source: SourceLike, loaded_at: date = FIRST_LOAD
+) -> DataFrame:
     """The shop key that each order finds in a shop dimension loaded at ``loaded_at``, if any."""
     source = open_source(spark, source)
     warehouse = Replay([loaded_at]).perform(spark, source, Run.load_shops)
     return warehouse.with_keys(source["shop_orders"].select("id", "shop_id"), DIM_SHOP)
 
 
-def unloaded_orders(spark: SparkSession, source: SourceLike, loaded_at: date = FIRST_LOAD) -> DataFrame:
+def unloaded_orders(
+    spark: SparkSession, source: SourceLike, loaded_at: date = FIRST_LOAD
+) -> DataFrame:
     """The orders absent from an order fact loaded at ``loaded_at``, which the next run adds."""
     source = open_source(spark, source)
     loaded = source.as_of(loaded_at)["shop_orders"]
@@ -122,32 +142,45 @@ def distinct_payments(spark: SparkSession, source: SourceLike) -> DataFrame:
     return entities.payments_once(payments, *payments.columns[1:])
 
 
-def paid_attempts(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def paid_attempts(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The payment rows whose status reads as paid, in its various spellings."""
     payments = open_source(spark, source)["shop_order_transactions"]
     return payments.where(rules.is_paid()).select("id", "order_status", "amount")
 
 
-def complete_payments(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def complete_payments(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The payment rows that can ever load: paid, and naming both an order and a badge."""
     payments = open_source(spark, source)["shop_order_transactions"]
     return payments.where(facts.can_load(rules)).select("id", "shop_order_id", "delivery_qr_code")
 
 
-def payment_defaults(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def payment_defaults(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each paid payment's own status beside the fixed values that the fact adds to it."""
     paid = entities.paid_payments(open_source(spark, source), rules, "order_status")
     return facts.payment_rows(paid)
 
 
-def payment_collectors(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def payment_collectors(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each paid payment with every different name among the agents who hold its badge."""
     source = open_source(spark, source)
     paid = entities.paid_payments(source, rules, "delivery_qr_code")
     return facts.with_collectors(paid, entities.agents(source), rules)
 
 
-def payment_order_keys(spark: SparkSession, source: SourceLike, loaded_at: date = FIRST_LOAD, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def payment_order_keys(
+    spark: SparkSession,
+    source: SourceLike,
+    loaded_at: date = FIRST_LOAD,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     """The paid payments whose order is in an order fact loaded at ``loaded_at``, with its key."""
     source = open_source(spark, source)
     warehouse = Replay([loaded_at]).perform(spark, source, Run.load_orders)
@@ -155,7 +188,9 @@ def payment_order_keys(spark: SparkSession, source: SourceLike, loaded_at: date
     return attach(paid, warehouse.keys(FACT_SHOP_ORDERS), "shop_order_id")
 
 
-def rows_arrived_since(spark: SparkSession, source: SourceLike, loaded_at: date = FIRST_LOAD) -> DataFrame:
+def rows_arrived_since(
+    spark: SparkSession, source: SourceLike, loaded_at: date = FIRST_LOAD
+) -> DataFrame:
     """Per operational table, the rows that a run at ``loaded_at`` did not see: the next batch."""
     source = open_source(spark, source)
     is_new = F.col("synced_at") >= moment(loaded_at)
@@ -164,3 +199,29 @@ def rows_arrived_since(spark: SparkSession, source: SourceLike, loaded_at: date
         for name in OPERATIONAL_TABLES
     ]
     return reduce(DataFrame.union, counts).withColumn("is_empty", F.col("new_rows") == 0)
+
+
+STAGES = (
+    real_distributors,
+    flattened_centers,
+    officer_grants,
+    officer_accounts,
+    signup_date_keys,
+    user_names,
+    shop_officers,
+    signed_up_codes,
+    shop_code_matches,
+    sign_up_flags,
+    unlinked_records,
+    moved_links,
+    order_measures,
+    order_shop_keys,
+    unloaded_orders,
+    distinct_payments,
+    paid_attempts,
+    complete_payments,
+    payment_defaults,
+    payment_collectors,
+    payment_order_keys,
+    rows_arrived_since,
+)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from starload.functions.dates import month_of
 from starload.functions.money import or_zero, total
 from starload.functions.text import non_blank, normalise
-from starload.maintenance.orders import EDITABLE
 from starload.operators.history import latest
 from starload.operators.joins import flag, lookup
+from starload.plans.entities import EDITABLE
 from starload.sources.operational import Source, SourceLike, open_source
 from starload.sources.table import output_table
 

@@ -11,7 +11,7 @@ from starload.functions.money import or_zero
 from starload.functions.text import normalise
 from starload.operators.joins import lookup
 from starload.plans.entities import payments_once
-from starload.sources.frames import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, schema_of, small_frame
+from starload.sources.frames import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, TIME, schema_of, small_frame
 from starload.sources.operational import Source, SourceLike, open_source
 from starload.sources.schemas import FOREIGN_KEYS, OPERATIONAL_TABLES
 

@@ -1,11 +1,12 @@
 """Tables in a Spark catalog as load targets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starload.sources.target import Target
+from starload.sources.target import CHANGED, Revision, Target
 
 
 def qualified_name(database: str, table: str) -> str:
@@ -15,12 +16,17 @@ def qualified_name(database: str, table: str) -> str:
 
 
 class CatalogTable(Target):
-    """A table in a named database. Its writes are as atomic as the catalog's format makes them."""
+    """A Parquet table in a named database, which any SQL client of the catalog can read.
+
+    An append is as atomic as the cluster's output committer. An update writes the whole table to a
+    new folder of the database and then points the catalog at it; the old folder stays.
+    """
 
     def __init__(
         self, spark: SparkSession, database: str, table: str, schema: StructType | None = None
     ):
         self.spark, self.name, self.schema = spark, qualified_name(database, table), schema
+        self._database, self._table = database, table
         self.exists = spark.catalog.tableExists(self.name)
         if self.exists:
             self.schema = self.read().schema
@@ -30,5 +36,15 @@ class CatalogTable(Target):
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         rows = self._accept(rows)
-        rows.write.mode("append").saveAsTable(self.name)
+        rows.write.saveAsTable(self.name, format="parquet", mode="append")
         self.exists, self.schema = True, rows.schema
+
+    def update(self, revise: Revision, columns: Sequence[str]) -> int:
+        revised = revise(self.read())
+        count = revised.where(CHANGED).count()
+        if count:
+            home = self.spark.catalog.getDatabase(self._database).locationUri
+            folder = f"{home}/{self._table}-{uuid4().hex}"
+            revised.select(*self.schema.names).write.parquet(folder)
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {folder!r}")
+        return count

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starload.sources.schemas import SOURCE_SCHEMAS
+from tests.builders import executed_plan
 
 
 def sample_folder(scale: str) -> str:
@@ -31,6 +33,15 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No row passes through Python, no join pairs everything, and no window spans a table."""
+    plan = executed_plan(result)
+    for operator in ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin"):
+        assert operator not in plan, f"the plan has {operator}"
+    unpartitioned = r"windowspecdefinition\((specifiedwindowframe|[^ ,]+ (ASC|DESC))"
+    assert not re.search(unpartitioned, plan), "the plan has a window without partitions"
+
+
 def _columns(table: pa.Table) -> list[str]:
     return [f"{field.name} {field.type}" for field in table.schema]
 
