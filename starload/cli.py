@@ -184,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "follow arriving files", rules)
     stream.add_argument("job", choices=jobs.STREAMS)
     stream.add_argument("--landing", required=True, help="folder with a subfolder per table")
-    stream.add_argument("--state", required=True, help="folder for checkpoints and the job's tables")
+    stream.add_argument("--state", required=True, help="folder for checkpoints and result tables")
     stream.add_argument("--warehouse", help=LOCATION_HELP)
     stream.add_argument("--warehouse-settings", type=Path, help=settings_help)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")

@@ -15,7 +15,7 @@ TRAILING_MONTHS = 3
 def shop_sketches(orders: DataFrame) -> DataFrame:
     """Per centre and month, the exact order count and a HyperLogLog sketch of the shops."""
     return (
-        orders.where("dist_center_id IS NOT NULL AND shop_id IS NOT NULL AND order_date IS NOT NULL")
+        orders.dropna(subset=["dist_center_id", "shop_id", "order_date"])
         .groupBy("dist_center_id", month_of("order_date").alias("order_month"))
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg("shop_id", SKETCH_BITS).alias("shops"))
     )
@@ -37,7 +37,8 @@ def active_shops_from(sketches: DataFrame) -> DataFrame:
             F.hll_union_agg("shops").alias("active_shops_3m"),
         )
         .where(F.isnotnull("order_count"))
-        .withColumns({name: F.hll_sketch_estimate(name) for name in ("active_shops", "active_shops_3m")})
+        .withColumn("active_shops", F.hll_sketch_estimate("active_shops"))
+        .withColumn("active_shops_3m", F.hll_sketch_estimate("active_shops_3m"))
     )
 
 

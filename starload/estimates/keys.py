@@ -34,7 +34,8 @@ def approx_hot_join_keys(spark: SparkSession, source: SourceLike, percent: float
     columns = [
         source[table]
         .where(F.isnotnull(column))
-        .select(F.lit(f"{table}.{column}").alias("source_column"), normalise(column).alias("key_value"))
+        .select(normalise(column).alias("key_value"))
+        .withColumn("source_column", F.lit(f"{table}.{column}"))
         for table, column in TEXT_JOIN_KEYS
     ]
     values = reduce(DataFrame.union, columns)
@@ -69,7 +70,8 @@ def approx_loaded_order_screen(
     ``is_loaded`` is the truth, to judge the summary by.
     """
     orders = open_source(spark, source)["shop_orders"].select(
-        F.col("id").alias("shop_order_id"), (F.col("synced_at") < moment(loaded_at)).alias("is_loaded")
+        F.col("id").alias("shop_order_id"),
+        (F.col("synced_at") < moment(loaded_at)).alias("is_loaded"),
     )
     summary = publish(build_filter(orders.where("is_loaded"), "shop_order_id"), summary_table)
     return might_contain(orders, summary, "shop_order_id", "maybe_loaded")

@@ -63,7 +63,9 @@ def _owner(rules: Rules) -> Column:
 def _ties(shops: DataFrame, rules: Rules) -> DataFrame:
     """Each shop's usable ``code`` and ``owner``, tagged so that one never equals the other."""
     code = F.when(F.rtrim("shop_code") != "", F.concat(F.lit("code "), rules.key("shop_code")))
-    return shops.select(F.col("id").alias("shop_id"), code.alias("code"), _owner(rules).alias("owner"))
+    return shops.select(
+        F.col("id").alias("shop_id"), code.alias("code"), _owner(rules).alias("owner")
+    )
 
 
 def _holdings(shops: DataFrame) -> DataFrame:

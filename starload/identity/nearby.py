@@ -16,7 +16,7 @@ AXES = ("x", "y", "z")
 def nearby_duplicate_shops(
     spark: SparkSession, source: SourceLike, radius_m: float = 100.0
 ) -> DataFrame:
-    """Every pair of shops within ``radius_m`` of each other whose names are two edits apart or less.
+    """Every pair of shops within ``radius_m`` of each other with names at most two edits apart.
 
     Space is cut into cubes. A shop lives in one and visits those that its radius reaches into, and
     different names are matched cube by cube. Shops are paired only once their names have matched,

@@ -20,7 +20,7 @@ RECORD = "distributor_shop_id"
 def link_versions(records: DataFrame, edits: DataFrame) -> DataFrame:
     """One row per distributor shop and link, valid from its edit until the next different one."""
     first = records.select(F.col("id").alias(RECORD), "shop_id")
-    later = _relinks(first, edits).select(RECORD, "shop_id", F.col("changed_at").alias("valid_from"))
+    later = _relinks(first, edits).selectExpr(RECORD, "shop_id", "changed_at AS valid_from")
     opened = materialize(first.unionByName(later, allowMissingColumns=True))
     versions = cumulate(opened, {"number": running_count()}, ["valid_from"], [RECORD])
     successors = versions.select(

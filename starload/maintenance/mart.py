@@ -24,7 +24,8 @@ def mart_rows(source: Source, rules: Rules) -> DataFrame:
     Unlike the payment fact this has one row per payment even if agents share the badge, so its
     amounts can be summed.
     """
-    paid = paid_payments(source, rules, "shop_order_id", "amount", "created_date", "delivery_qr_code")
+    details = ["shop_order_id", "amount", "created_date", "delivery_qr_code"]
+    paid = paid_payments(source, rules, *details)
     orders = source["shop_orders"].select("id", "order_date", "shop_id", "dist_center_id")
     shops = source["shops"].select("id", "shop_name", "area")
     centers = loadable_centers(source, rules).select("dist_center_id", *CENTER_DETAILS)

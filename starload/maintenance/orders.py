@@ -74,7 +74,8 @@ def merge_edits(run: Run) -> MergeCounts:
         surrogate_key=FACT_SHOP_ORDERS.surrogate_key,
     )
     payments = run.warehouse.open(FACT_SHOP_TRANSACTIONS)
-    orphans = lacking(payments.read_tagged(), run.warehouse.keys(FACT_SHOP_ORDERS), "shop_order_key")
+    remaining = run.warehouse.keys(FACT_SHOP_ORDERS)
+    orphans = lacking(payments.read_tagged(), remaining, "shop_order_key")
     replace_rows(payments, ["shop_transaction_id"], orphans, replacements=payments.read().limit(0))
     return counts
 

@@ -56,6 +56,7 @@ def replay_confirmations(
         load_confirmed(source.as_of(cutoff), table, run, rules)
 
     edits = latest(source["payment_status_changes"], "shop_transaction_id", ["order_status"])
-    verdicts = edits.select("shop_transaction_id", rules.is_paid().eqNullSafe(True).alias("still_paid"))
+    still_paid = rules.is_paid().eqNullSafe(True).alias("still_paid")
+    verdicts = edits.select("shop_transaction_id", still_paid)
     # A payment that was never edited was loaded on its own status, which still stands.
     return table.read().join(verdicts, "shop_transaction_id", "left").fillna({"still_paid": True})

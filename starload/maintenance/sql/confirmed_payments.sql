@@ -15,7 +15,8 @@ WITH runs AS (
   QUALIFY row_number() OVER (PARTITION BY t.id, load_run ORDER BY e.changed_at DESC, e.id DESC) = 1
 )
 SELECT s.id AS shop_transaction_id, s.shop_order_id, s.amount AS amount_paid, s.load_run,
-       s.status AS transaction_status, coalesce(lower(rtrim(z.status, ' ')) = 'paid', false) AS still_paid
+       s.status AS transaction_status,
+       coalesce(lower(rtrim(z.status, ' ')) = 'paid', false) AS still_paid
 FROM seen s
 JOIN shop_orders o ON o.id = s.shop_order_id AND o.synced_at < s.cutoff
 JOIN badges b ON b.code = lower(rtrim(s.delivery_qr_code, ' ')) AND b.known_at < s.cutoff

@@ -53,8 +53,7 @@ def payment_anomaly_scores(
     for party, column in PARTIES.items():
         judged = lookup(judged, _habits(payments, party, column), column)
     reasons = [
-        F.greatest(*[_reason(f"{habit}_for_{party}", _deviation(habit, party, overall)) for party in PARTIES])
-        for habit in HABITS
+        F.greatest(*[_deviation(habit, party, overall) for party in PARTIES]) for habit in HABITS
     ]
     for name in ODDITIES:
         reasons.append(_reason(name, F.when(F.col(name), -math.log(overall[name] or 1))))
@@ -102,7 +101,7 @@ def _habits(payments: DataFrame, party: str, column: str) -> DataFrame:
 
 
 def _deviation(habit: str, party: str, overall: Row) -> Column:
-    """Half the squared z-score of a payment among the party's other payments."""
+    """A reason worth half the squared z-score of a payment among the party's other payments."""
     value = F.col(f"{habit}_value")
     others = F.col(f"{party}.{habit}_count") - 1 + PRIOR_PAYMENTS
 
@@ -112,7 +111,7 @@ def _deviation(habit: str, party: str, overall: Row) -> Column:
 
     usual = mean("sum", value)
     variance = F.greatest(mean("squares", value * value) - usual * usual, F.lit(0.01))
-    return F.pow(value - usual, 2) / (2 * variance)
+    return _reason(f"{habit}_for_{party}", F.pow(value - usual, 2) / (2 * variance))
 
 
 def _reason(name: str, surprise: Column) -> Column:

@@ -57,7 +57,8 @@ class DeliveryTimeModel:
                 .agg((_median(F.col("residual")) * weight).alias("effect"))
             )
             orders = _add_effects(orders, store(effects, f"{path}/effects/stage={stage}"), factors)
-        Folder(orders.sparkSession, path).publish_text(TYPICAL_HOURS_FILE, json.dumps(typical_hours))
+        folder = Folder(orders.sparkSession, path)
+        folder.publish_text(TYPICAL_HOURS_FILE, json.dumps(typical_hours))
         return cls.load(orders.sparkSession, path)
 
     @classmethod

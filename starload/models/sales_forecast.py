@@ -48,7 +48,8 @@ def forecast_sales(history: DataFrame, start: date, days: int) -> DataFrame:
         .withColumn("weekday", F.weekday("sales_date"))
         .join(by_weekday, ["dist_center_id", "weekday"], "left")
         .join(common, "weekday", "left")
-        .select("dist_center_id", "sales_date", (F.col("per_week") * blended).alias("forecast_sales"))
+        .withColumn("forecast_sales", F.col("per_week") * blended)
+        .select("dist_center_id", "sales_date", "forecast_sales")
     )
 
 
@@ -59,5 +60,8 @@ def center_sales_forecast(
     daily = materialize(daily_center_sales(open_source(spark, source)["shop_orders"]))
     forecast = forecast_sales(daily.where(F.col("sales_date") < start), start, days)
     return forecast.join(daily, ["dist_center_id", "sales_date"], "left").select(
-        "dist_center_id", "sales_date", as_total("net_sales").alias("actual_sales"), "forecast_sales"
+        "dist_center_id",
+        "sales_date",
+        as_total("net_sales").alias("actual_sales"),
+        "forecast_sales",
     )

@@ -47,7 +47,8 @@ def _best_zoning(positions: DataFrame, grid: int) -> Zoning:
     if count == 0 or grid == 1:
         return _measure(positions, F.lit(0))
     cells = _band("lat", south, north, grid) * grid + _band("lon", west, east, grid)
-    starts = [_measure(positions, cells), _measure(positions, _nearest(_k_means(positions, grid**2)))]
+    clusters = _nearest(_k_means(positions, grid**2))
+    starts = [_measure(positions, cells), _measure(positions, clusters)]
     zoning = min(starts, key=lambda start: start.cost)
     while positions.where(_nearest(zoning.means) != zoning.zone).count() > MAX_MISPLACED * count:
         moved = _measure(positions, _nearest(zoning.means))
@@ -77,11 +78,11 @@ def _measure(positions: DataFrame, zone: Column) -> Zoning:
 
 
 def _nearest(centres: Centres) -> Column:
-    def measured(entry: Column) -> Column:
-        north, east = (F.col(axis) - entry["value"][axis] for axis in ("lat", "lon"))
-        return F.struct((north * north + east * east).alias("distance"), entry["key"].alias("zone"))
-
-    return F.array_min(F.transform(F.map_entries(_literal(centres)), measured))["zone"]
+    distances = ", ".join(
+        f"(pow(lat - {lat!r}D, 2) + pow(lon - {lon!r}D, 2) AS distance, {zone} AS zone)"
+        for zone, (lat, lon) in centres.items()
+    )
+    return F.expr(f"array_min(array({distances})).zone")
 
 
 def _literal(centres: Centres) -> Column:

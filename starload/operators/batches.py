@@ -32,7 +32,8 @@ class IdBatch:
         in_range = table.where(F.col(key).between(self._low, self._high))
         if self.id_count <= 2**BROADCAST_BITS:
             return having(in_range, F.broadcast(self._ids), key)
-        block = F.shiftright(key, max(0, (self._high - self._low).bit_length() - BROADCAST_BITS + 1))
+        span_bits = (self._high - self._low).bit_length()
+        block = F.shiftright(key, max(0, span_bits - BROADCAST_BITS + 1))
         occupied = self._ids.select(block.alias("block")).distinct()
         near = having(in_range, F.broadcast(occupied), "block", by=block)
         return having(near, self._ids.distinct(), key)

@@ -46,6 +46,11 @@ def flag(rows: DataFrame, table: DataFrame, key: Key, by: By = None, *, name: st
     return lookup(rows, marked, key, by).withColumn(name, F.isnotnull(name))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """For rows made by ``explode``, whose size Spark takes to be that of the rows before it."""
+    return rows.hint("merge")
+
+
 def _join(rows: DataFrame, table: DataFrame, key: Key, by: By, how: str) -> DataFrame:
     key = _listed(key)
     names = [f"_join_key_{position}" for position in range(len(key))]

@@ -73,7 +73,9 @@ def merge(
     return counts
 
 
-def describe_merge(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def describe_merge(
+    before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
     """The rows after a merge, with their ``old`` values of ``columns`` and the ``merge_action``."""
     earlier = before.select(key, F.struct(*columns).alias("old"))
     actions = {"inserted": F.isnull("old"), "updated": F.col("old") != F.struct(*columns)}
@@ -104,7 +106,8 @@ def _classify(
     surrogate_key: str | None,
 ) -> DataFrame:
     """The changes that have an effect, each with its action, its file and the row to store."""
-    stored_rows = table.read_tagged().select(F.struct(*key).alias(_KEY), F.struct("*").alias(_STORED))
+    whole_row = F.struct("*").alias(_STORED)
+    stored_rows = table.read_tagged().select(F.struct(*key).alias(_KEY), whole_row)
     stored = F.col(_STORED)
     is_new = stored.isNull()
     doomed = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
@@ -116,7 +119,9 @@ def _classify(
     def value(name: str) -> Column:
         if name == surrogate_key:
             return stored[name]
-        return F.col(name) if name in update else F.when(is_new, F.col(name)).otherwise(stored[name])
+        if name in update:
+            return F.col(name)
+        return F.when(is_new, F.col(name)).otherwise(stored[name])
 
     return (
         changes.withColumn(_KEY, F.struct(*key))

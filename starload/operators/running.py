@@ -89,9 +89,12 @@ def cumulate(
 
 
 def _within_slices(
-    rows: DataFrame, figures: Mapping[str, Running], order_by: Sequence[str], group_by: Sequence[str]
+    rows: DataFrame,
+    figures: Mapping[str, Running],
+    order_by: Sequence[str],
+    group_by: Sequence[str],
 ) -> DataFrame:
-    within = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
+    within = Window.partitionBy(*group_by, _SLICE).orderBy(*order_by)
 
     def so_far(figure: Running) -> Column:
         frame = within.rowsBetween(Window.unboundedPreceding, figure.frame_end)

@@ -12,6 +12,6 @@ def fill_days(daily: DataFrame, day: str, group_by: Sequence[str] = ()) -> DataF
     ``daily`` has one row per group and day, neither of them null, and otherwise only numbers.
     """
     spans = daily.groupBy(*group_by).agg(F.min(day).alias("first"), F.max(day).alias("last"))
-    days = spans.select(*group_by, "first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("offset"))
+    days = spans.selectExpr("*", "explode(sequence(0, datediff(last, first))) AS offset")
     days = days.select(*group_by, F.date_add("first", "offset").alias(day))
     return days.join(daily, [*group_by, day], "left").fillna(0)

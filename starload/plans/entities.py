@@ -79,7 +79,8 @@ def shops_of_users(source: Source, rules: Rules) -> DataFrame:
 
 def signed_up_codes(source: Source, rules: Rules) -> DataFrame:
     """Each ``shop_code`` under which some registration has an owner with an account."""
-    return shops_of_users(source, rules).select(rules.key("shop_code").alias("shop_code")).distinct()
+    code = rules.key("shop_code").alias("shop_code")
+    return shops_of_users(source, rules).select(code).distinct()
 
 
 def with_sign_up(shops: DataFrame, source: Source, rules: Rules) -> DataFrame:

@@ -83,11 +83,14 @@ class Run:
         def as_stored(rows: DataFrame) -> DataFrame:
             return rows.select(*table.columns, F.lit(self.number).alias(LOAD_RUN))
 
+        def prepare(new_rows: DataFrame) -> DataFrame:
+            return as_stored(complete(new_rows))
+
         count = append_new(
             self.warehouse.open(table),
             rows if complete else as_stored(rows),
             table.business_id,
-            prepare=complete and (lambda new: as_stored(complete(new))),
+            prepare=prepare if complete else None,
             surrogate_key=table.surrogate_key,
             unique_ids=True,
             small_batch=self.small_batch,

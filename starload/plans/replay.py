@@ -101,7 +101,9 @@ def payments(spark: SparkSession, source: SourceLike, replay: Replay = TWO_RUNS)
     return replay.perform(spark, source, *PAYMENT_STEPS).read_resolved(star.FACT_SHOP_TRANSACTIONS)
 
 
-def shop_key_repair(spark: SparkSession, source: SourceLike, replay: Replay = TWO_RUNS) -> DataFrame:
+def shop_key_repair(
+    spark: SparkSession, source: SourceLike, replay: Replay = TWO_RUNS
+) -> DataFrame:
     """Each distributor shop's master shop before and after a repair from the link edits."""
     source = open_source(spark, source)
     warehouse = replay.perform(spark, source, *DISTRIBUTOR_SHOP_STEPS)

@@ -1,7 +1,8 @@
 -- The centre dimension after two runs.
 WITH runs AS (
   SELECT * FROM (VALUES (1, TIMESTAMP '-infinity', TIMESTAMP '2025-07-01'),
-                        (2, TIMESTAMP '2025-07-01', TIMESTAMP 'infinity')) r(load_run, opens, cutoff)
+                        (2, TIMESTAMP '2025-07-01', TIMESTAMP 'infinity')
+  ) r(load_run, opens, cutoff)
 ), centers AS (
   SELECT c.id, c.dist_center_name, c.principal_id, d.distributor_name, d.city, p.principal_name,
          greatest(c.synced_at, d.synced_at, p.synced_at) AS loadable_at

@@ -1,7 +1,8 @@
 -- The sales officer dimension after two runs.
 WITH runs AS (
   SELECT * FROM (VALUES (1, TIMESTAMP '-infinity', TIMESTAMP '2025-07-01'),
-                        (2, TIMESTAMP '2025-07-01', TIMESTAMP 'infinity')) r(load_run, opens, cutoff)
+                        (2, TIMESTAMP '2025-07-01', TIMESTAMP 'infinity')
+  ) r(load_run, opens, cutoff)
 ), officers AS (
   SELECT u.*, greatest(u.synced_at, g.granted_at) AS loadable_at
   FROM app_users u

@@ -1,7 +1,8 @@
 -- The payment fact after two runs.
 WITH runs AS (
   SELECT * FROM (VALUES (1, TIMESTAMP '-infinity', TIMESTAMP '2025-07-01'),
-                        (2, TIMESTAMP '2025-07-01', TIMESTAMP 'infinity')) r(load_run, opens, cutoff)
+                        (2, TIMESTAMP '2025-07-01', TIMESTAMP 'infinity')
+  ) r(load_run, opens, cutoff)
 ), agents AS (
   SELECT u.id, lower(rtrim(u.qr_code, ' ')) AS badge, u.first_name || ' ' || u.last_name AS name,
          greatest(u.synced_at, c.synced_at) AS loadable_at

@@ -1,7 +1,8 @@
 -- The shop dimension after two runs.
 WITH runs AS (
   SELECT * FROM (VALUES (1, TIMESTAMP '-infinity', TIMESTAMP '2025-07-01'),
-                        (2, TIMESTAMP '2025-07-01', TIMESTAMP 'infinity')) r(load_run, opens, cutoff)
+                        (2, TIMESTAMP '2025-07-01', TIMESTAMP 'infinity')
+  ) r(load_run, opens, cutoff)
 ), signed_codes AS (
   SELECT lower(rtrim(s.shop_code, ' ')) AS code, min(greatest(s.synced_at, u.synced_at)) AS since
   FROM shops s

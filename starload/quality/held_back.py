@@ -20,8 +20,12 @@ def held_back_payments(
 ) -> DataFrame:
     """Replace the list of held-back payments, each with what it is waiting for, and return it."""
     source = open_source(spark, source)
-    users = flag(source["app_users"], source["dist_centers"], "id", by="dist_center_id", name="is_agent")
-    holders = users.groupBy(rules.key("qr_code").alias("badge")).agg(F.bool_or("is_agent").alias("has_agent"))
+    users, centers = source.require("app_users", "dist_centers")
+    holders = (
+        flag(users, centers, "id", by="dist_center_id", name="is_agent")
+        .groupBy(rules.key("qr_code").alias("badge"))
+        .agg(F.bool_or("is_agent").alias("has_agent"))
+    )
 
     details = ["shop_order_id", "delivery_qr_code", "amount", "created_date"]
     paid = paid_payments(source, rules, *details)

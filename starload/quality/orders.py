@@ -41,7 +41,9 @@ def with_problems(source: Source) -> DataFrame:
     return checked.withColumn("accepted", F.col("problems") == "")
 
 
-def validate_orders(spark: SparkSession, source: SourceLike, output: str | None = None) -> DataFrame:
+def validate_orders(
+    spark: SparkSession, source: SourceLike, output: str | None = None
+) -> DataFrame:
     """Sort the orders into sound ones and a quarantine, and return the verdict on each.
 
     Both are sections of one table and are published together, so every order is in exactly one.

@@ -20,7 +20,7 @@ from starload.sources.scratch import materialize
 def payment_fanout_audit(
     spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each badge that several agents hold, and the money that the fact repeats under their names."""
+    """Each badge that several agents hold, and the money that the fact repeats because of it."""
     source = open_source(spark, source)
     # Inside a struct the null name is counted like any other.
     name = F.struct(rules.key(full_name()))

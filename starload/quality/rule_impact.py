@@ -32,10 +32,13 @@ def excluded_center_impact(
         "no_name": F.isnull("distributor_name"),
     }
     for pattern in rules.excluded_distributors:
-        label, matches = pattern.strip("%").lower(), rules.text_mode.like("distributor_name", pattern)
+        label = pattern.strip("%").lower()
+        matches = rules.text_mode.like("distributor_name", pattern)
         reasons[label] = reasons[label] | matches if label in reasons else matches
     excluded = centers.select(
-        F.col("id").alias("dist_center_id"), "distributor_name", first_label(reasons).alias("reason")
+        F.col("id").alias("dist_center_id"),
+        "distributor_name",
+        first_label(reasons).alias("reason"),
     ).where(F.isnotnull("reason"))
 
     dependants = {
@@ -60,7 +63,8 @@ def text_match_mode_impact(
         for part in _figures(source, replace(rules, text_mode=mode))
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.groupBy("text_mode").agg(*[or_zero(F.sum(name)).alias(name) for name in MODE_FIGURES])
+    totals = [or_zero(F.sum(name)).alias(name) for name in MODE_FIGURES]
+    return stacked.groupBy("text_mode").agg(*totals)
 
 
 def _figures(source: Source, rules: Rules) -> list[DataFrame]:
@@ -70,9 +74,10 @@ def _figures(source: Source, rules: Rules) -> list[DataFrame]:
     paid = lookup(paid, names, "badge", by=rules.key("delivery_qr_code"))
     paid = flag(paid, source["shop_orders"], "id", by="shop_order_id", name="has_order")
     rows_in_fact = F.when(F.col("has_order"), F.col("names"))
+    shops = with_sign_up(source["shops"], source, rules)
     return [
         loadable_centers(source, rules).agg(F.count("*").alias("centers")),
-        with_sign_up(source["shops"], source, rules).agg(F.count_if("signed_up").alias("signed_up_shops")),
+        shops.agg(F.count_if("signed_up").alias("signed_up_shops")),
         paid.agg(
             F.count("*").alias("paid_payments"),
             F.count(rows_in_fact).alias("loaded_payments"),

@@ -7,7 +7,8 @@ WITH checked AS (
     if(c.id IS NULL, 'unknown_center', NULL),
     if(d.id IS NULL, 'unknown_distributor_shop', NULL),
     if(o.dist_center_id IS NOT NULL AND rtrim(o.invoice_number, ' ') <> ''
-       AND o.id > min(o.id) OVER (PARTITION BY o.dist_center_id, lower(rtrim(o.invoice_number, ' '))),
+       AND o.id > min(o.id)
+                    OVER (PARTITION BY o.dist_center_id, lower(rtrim(o.invoice_number, ' '))),
        'repeated_invoice', NULL)) AS problems
   FROM shop_orders o
   LEFT JOIN dist_centers c ON c.id = o.dist_center_id

@@ -4,7 +4,8 @@ WITH order_edits AS (
   FROM shop_order_changes
   QUALIFY row_number() OVER (PARTITION BY shop_order_id ORDER BY changed_at DESC, id DESC) = 1
 )
-SELECT o.dist_center_id, date_trunc('month', o.order_date)::DATE AS order_month, count(*) AS order_count,
+SELECT o.dist_center_id, date_trunc('month', o.order_date)::DATE AS order_month,
+       count(*) AS order_count,
        count(*) FILTER (e.is_deleted) AS deleted_orders,
        count(*) FILTER (NOT e.is_deleted AND lower(rtrim(e.order_status, ' '))
                         IS DISTINCT FROM lower(rtrim(o.order_status, ' '))) AS stale_status,

@@ -88,7 +88,8 @@ def receivables_aging(
     receipts = (
         paid_payments(source, rules, "shop_order_id", "amount", "created_date")
         .where("shop_order_id IS NOT NULL AND amount IS NOT NULL AND created_date IS NOT NULL")
-        .select("shop_order_id", snapshot("created_date").alias("since"), (-F.col("amount")).alias("change"))
+        .withColumns({"since": snapshot("created_date"), "change": -F.col("amount")})
+        .select("shop_order_id", "since", "change")
     )
     moves = (
         dues.unionByName(receipts, allowMissingColumns=True)

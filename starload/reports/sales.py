@@ -15,7 +15,9 @@ from starload.sources.operational import SourceLike, open_source
 HIERARCHY = ["principal_name", "distributor_name", "dist_center_id", "order_month"]
 
 
-def sales_rollup(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def sales_rollup(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Orders, shops and sales by principal, distributor, centre and month, with subtotals.
 
     ``depth`` is the number of those that a row is grouped by. Orders of centres that are not in

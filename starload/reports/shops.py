@@ -21,7 +21,9 @@ from starload.sources.scratch import materialize
 CLASS_LIMITS = {"A": 80, "B": 95}
 
 
-def rso_scorecard(spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def rso_scorecard(
+    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Per sales officer: shops looked after, shops enrolled, and the orders of those enrolled."""
     source = open_source(spark, source)
     assigned = source["shops"].groupBy(F.col("rso_id").alias("user_id"))

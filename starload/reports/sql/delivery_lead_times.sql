@@ -1,6 +1,7 @@
 -- The delivery service of each centre and month.
 WITH grouped AS (
-  SELECT dist_center_id, date_trunc('month', order_date)::DATE AS order_month, count(*) AS order_count,
+  SELECT dist_center_id, date_trunc('month', order_date)::DATE AS order_month,
+         count(*) AS order_count,
          count(*) FILTER (order_delivery_date IS NULL) AS undelivered,
          count(*) FILTER (order_delivery_date < order_date) AS misdated,
          count(*) FILTER (order_delivery_date >= order_date) AS delivered,

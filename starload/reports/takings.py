@@ -43,8 +43,9 @@ def payment_mix_monthly(
 ) -> DataFrame:
     """Attempts, success rate and share of paid money per month, payment type and provider."""
     payments = open_source(spark, source)["shop_order_transactions"]
+    details = ["created_date", "payment_type", "mfi_type", "order_status", "amount"]
     mix = materialize(
-        payments_once(payments, "created_date", "payment_type", "mfi_type", "order_status", "amount")
+        payments_once(payments, *details)
         .groupBy(
             month_of("created_date").alias("payment_month"),
             normalise("payment_type").alias("payment_type"),

@@ -18,8 +18,9 @@ def qualified_name(database: str, table: str) -> str:
 class CatalogTable(Target):
     """A Parquet table in a named database, which any SQL client of the catalog can read.
 
-    An append is as atomic as the cluster's output committer. An update writes the whole table to a
-    new folder of the database and then points the catalog at it; the old folder stays.
+    A missing table with a declared schema is created at once, so that clients find it even while
+    it is empty. An append is as atomic as the cluster's output committer. An update writes the
+    whole table to a new folder of the database and then points the catalog at it.
     """
 
     def __init__(
@@ -30,6 +31,9 @@ class CatalogTable(Target):
         self.exists = spark.catalog.tableExists(self.name)
         if self.exists:
             self.schema = self.read().schema
+        elif schema is not None:
+            spark.catalog.createTable(self.name, source="parquet", schema=schema)
+            self.exists = True
 
     def read(self) -> DataFrame:
         return self._accept(self.spark.table(self.name)) if self.exists else self._no_rows()

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -18,6 +19,7 @@ from starload.sources.target import CHANGED, Revision, Target
 MISSING_TABLE_STATES = frozenset({"42S02", "S0002", "42P01", "42X05", "42704"})
 
 DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+PROBES_PER_SCAN = 24
 STAGING_ATTEMPTS = 3
 
 
@@ -80,14 +82,42 @@ class Database:
         return True
 
     def _pieces(self, spark: SparkSession, relation: str, column: str) -> list[str] | None:
-        low, high = self.numbers(spark, f"SELECT MIN({column}), MAX({column}) FROM {relation}")
-        span, count = high - low + 1, self.connections
-        cuts = sorted({low + span * piece // count for piece in range(1, count)} - {low})
+        cuts = self._even_cuts(spark, relation, column)
         if not cuts:
             return None
-        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in zip(cuts, cuts[1:])]
+        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
         return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 
+    def _even_cuts(self, spark: SparkSession, relation: str, column: str) -> list[int]:
+        """Values that give each connection about as many rows, however the values cluster.
+
+        The database counts the rows below evenly spaced probes, and then below more probes wherever
+        two neighbours still have too many rows between them. Evenly spread values take one scan.
+        """
+
+        def count_where(condition: str) -> str:
+            return f"SUM(CASE WHEN {condition} THEN CAST(1 AS DECIMAL(19)) END)"
+
+        extent = f"MIN({column}), MAX({column}), {count_where(f'{column} IS NOT NULL')}"
+        low, high, total = self.numbers(spark, f"SELECT {extent} FROM {relation}")
+        per_piece, below = total / self.connections, {low: 0, high + 1: total}
+        while crowded := [
+            (start, end)
+            for start, end in pairwise(sorted(below))
+            if end - start > 1 and below[end] - below[start] > per_piece / 2
+        ]:
+            parts = max(2, PROBES_PER_SCAN // len(crowded))
+            spaced = {a + (b - a) * part // parts for a, b in crowded for part in range(parts)}
+            probes = sorted(spaced - set(below))
+            counts = ", ".join(count_where(f"{column} < {probe}") for probe in probes)
+            below.update(zip(probes, self.numbers(spark, f"SELECT {counts} FROM {relation}")))
+
+        def nearest(rows: float) -> int:
+            return min(sorted(below), key=lambda cut: abs(below[cut] - rows))
+
+        cuts = {nearest(piece * per_piece) for piece in range(1, self.connections)}
+        return sorted(cut for cut in cuts if 0 < below[cut] < total)
+
     def _options(self) -> dict[str, str]:
         return {**DEFAULT_OPTIONS, **self.options}
 

@@ -4,15 +4,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.errors import StarloadError
 from starload.sources.folder import Folder
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+# This process's own subfolder, per Spark application and shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,10 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder, which lasts as long as this application."""
-    context = spark.sparkContext
-    if context not in _application_folders:
-        _application_folders[context] = Folder(spark, shared_folder(spark)).make_temporary("work")
-    return f"{_application_folders[context]}/{label}-{uuid4().hex}"
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, shared).make_temporary("work")
+    return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

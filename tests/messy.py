@@ -35,7 +35,8 @@ AMOUNTS = ["0", "0.0001", "-100", "100", "100", "250.5", "50000", "100000", "123
 NAMES = ["Ann", "ann ", "ANN", " Ann", "Änn", "", "Bo", "بدر"]
 BADGES = ["QR-1", "QR-1", "qr-1 ", "QR-2", "QR-3", "QR-4", " QR-4", "QR-5", "", "  "]
 STATUSES = ["Paid", "Paid", "Paid", "paid ", "PAID", " Paid", "Paid\t", "Pending", "Failed"]
-SHOP_NAMES = ["Ali Store", "ali store ", "Ali Stores", "Alí Stor", "Al", "A", "", " ", "بدر", "بدور"]
+SHOP_NAMES = ["Ali Store", "ali store ", "Ali Stores", "Alí Stor", "Al", "A", "", " "]
+SHOP_NAMES += ["بدر", "بدور"]
 DISTRIBUTOR_NAMES = ["Good", "good ", "Fine", "Téch", "Test-Distributor", "Sound"]
 DISTRIBUTOR_NAMES += ["BIOTECHNICA", "a\nzzjunk", "My Test Distributor", "Tech zzjunk", None]
 PLACES = [(31.5, 74.3), (0, 0), (0, 0.0004), (-10, 179.9997), (-10, -180), (89.9997, 5), (90, -120)]

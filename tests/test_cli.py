@@ -22,7 +22,8 @@ def run(spark, tmp_path):
 def test_refresh_maintain_compact_and_check(spark, run, tmp_path, capsys):
     assert run("refresh --source ~/first --warehouse ~/dwh --exclude Good") == 0
     assert "fact_shop_transactions|changed  |3" in capsys.readouterr().out
-    assert bag(Table(spark, tmp_path / "dwh/dim_dist_center").read(), "dist_center_id") == bag([(2,)])
+    centers = Table(spark, tmp_path / "dwh/dim_dist_center").read()
+    assert bag(centers, "dist_center_id") == bag([(2,)])
 
     assert run("maintain upsert_shops --source ~/next --warehouse ~/dwh") == 0
     assert run("compact --warehouse ~/dwh --list-unused") == 0
@@ -50,7 +51,8 @@ def test_reports_take_the_rules_and_publish_their_result(spark, run, tmp_path):
 
 
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
-    spark.read.parquet(f"{tmp_path}/first/shop_orders.parquet").write.parquet(f"{tmp_path}/in/shop_orders")
+    orders = spark.read.parquet(f"{tmp_path}/first/shop_orders.parquet")
+    orders.write.parquet(f"{tmp_path}/in/shop_orders")
     assert run("stream load_orders --landing ~/in --state ~/state") == 1
     assert run("stream load_orders --landing ~/in --state ~/state --warehouse ~/dwh") == 0
     assert Table(spark, tmp_path / "dwh/fact_shop_orders").read().count() == 3

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from starload import Database, Source, Warehouse, refresh
 from starload.errors import IncompleteWrite
@@ -35,7 +36,7 @@ def user_tables(spark, database: Database) -> int:
     return database.numbers(spark, "SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'")[0]
 
 
-@pytest.mark.parametrize("connections", [1, 2, 7])
+@pytest.mark.parametrize("connections", [1, 2, 3, 7])
 def test_an_extract_returns_every_row_once_and_exactly(spark, database, connections):
     rows = [
         (-(2**63), Decimal("-999999999999999.9999"), datetime(1900, 1, 1), ""),
@@ -47,16 +48,26 @@ def test_an_extract_returns_every_row_once_and_exactly(spark, database, connecti
     database.write(frame(spark, "id bigint, m decimal(19,4), t timestamp_ntz, s string", rows), "t")
     query = 'SELECT "id" AS "k", "m", "t", "s" FROM t'
     extracted = replace(database, connections=connections).extract(spark, query, split_on="k")
-    assert extracted.rdd.getNumPartitions() == connections
+    different_ids = 3
+    assert extracted.rdd.getNumPartitions() == min(connections, different_ids)
     assert bag(extracted) == bag(rows)
     assert database.extract(spark, f"{query} WHERE 1 = 0", split_on="k").isEmpty()
 
 
+def test_pieces_are_even_although_the_ids_are_clustered(spark, database):
+    ids = [-(2**62), *range(600), *range(2**50, 2**50 + 299)]
+    database.write(frame(spark, "id bigint", zip(ids)), "t")
+    extracted = database.extract(spark, "SELECT * FROM t", split_on="id")
+    sizes = [size for _, size in extracted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([300] * 3, abs=150)
+
+
 def test_appending_matches_columns_by_name_and_leaves_no_staging_table(spark, database):
     database.execute(spark, 'CREATE TABLE t ("n" BIGINT, "id" BIGINT)')
+    columns = "id bigint, n bigint"
     batches = [[(1, 10)], [(1, 11), (2, None)], [(2, 20)]]
     added = [
-        append_new(JdbcTable(spark, database, "t", "id"), frame(spark, "id long, n long", rows), "id")
+        append_new(JdbcTable(spark, database, "t", "id"), frame(spark, columns, rows), "id")
         for rows in batches
     ]
     assert added == [1, 1, 0]
@@ -72,7 +83,9 @@ def test_a_batch_that_the_database_rejects_leaves_no_rows(spark, database):
 
 
 @pytest.mark.parametrize("faulty_attempts", [1, 3])
-def test_rows_doubled_by_a_repeated_task_never_arrive(spark, database, monkeypatch, faulty_attempts):
+def test_rows_doubled_by_a_repeated_task_never_arrive(
+    spark, database, monkeypatch, faulty_attempts
+):
     database.execute(spark, 'CREATE TABLE t ("id" BIGINT)')
     write, repeats = Database.write, iter([2] * faulty_attempts)
 

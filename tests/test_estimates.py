@@ -27,7 +27,8 @@ def test_active_shops_are_counted_once_across_orders_months_and_centers(spark):
         (scope, month) for center, month, _ in visits for scope in (center, None)
     }
     for scope, first_day, order_count, monthly, trailing in found:
-        ages = [(first_day.month - m, shops) for center, m, shops in visits if scope in (center, None)]
+        in_scope = [(month, shops) for center, month, shops in visits if scope in (center, None)]
+        ages = [(first_day.month - month, shops) for month, shops in in_scope]
         now = [shop for age, shops in ages if age == 0 for shop in shops]
         lately = {shop for age, shops in ages if 0 <= age <= 2 for shop in shops}
         assert order_count == len(now)
@@ -53,7 +54,8 @@ def test_quantiles_are_real_amounts_near_the_true_rank(spark, messy_folder, tabl
     for row in found:
         amounts = groups[row.payment_month, row.payment_type]
         count, slack = len(amounts), 0.002 * len(amounts) + 1
-        assert (row.payment_count, row.min_amount, row.max_amount) == (count, amounts[0], amounts[-1])
+        assert row.payment_count == count
+        assert (row.min_amount, row.max_amount) == (amounts[0], amounts[-1])
         for name, quantile in QUANTILES.items():
             first, last = bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name])
             assert first <= last and first - slack <= quantile * count <= last + slack
@@ -67,7 +69,8 @@ def test_the_order_screen_is_small_and_misses_no_loaded_order(spark, tmp_path, l
     ]
     source = source_of(spark, shop_orders=orders)
     screened = approx_loaded_order_screen(spark, source, date(2024, 2, 1), tmp_path)
-    passed = mapping(screened.where("maybe_loaded").groupBy("is_loaded").count(), "is_loaded", "count")
+    counts = screened.where("maybe_loaded").groupBy("is_loaded").count()
+    passed = mapping(counts, "is_loaded", "count")
     assert passed.get(True, 0) == loaded
     assert passed.get(False, 0) <= 200
     assert screened.dropna().count() == len(orders)

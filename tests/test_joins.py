@@ -49,7 +49,8 @@ def test_a_batch_picks_exactly_its_rows_however_many_ids_it_has(spark, monkeypat
 
 def test_the_latest_edit_wins_with_its_nulls(spark):
     rows = frame(spark, "id bigint, v string", [(1, "own"), (2, "own"), (3, "own")])
-    edits = [(9, 1, 1, "early"), (5, 1, 2, "tied"), (6, 1, 2, "won"), (7, 2, 1, None), (8, 4, 1, "x")]
+    edits = [(9, 1, 1, "early"), (5, 1, 2, "tied"), (6, 1, 2, "won")]
+    edits += [(7, 2, 1, None), (8, 4, 1, "unknown row")]
     edits = frame(spark, "id bigint, row_id bigint, changed_at int, v string", edits * 2)
     edited = apply_latest(rows, edits, "row_id", ["v"])
     assert mapping(edited, "id", "v") == {1: "won", 2: None, 3: "own"}

@@ -39,12 +39,14 @@ def test_late_orders_get_higher_risks_without_their_outcome_being_seen(spark, sa
 
     risks = pytest.approx(dict(zip(scored.shop_order_id, scored.risk)), abs=1e-6)
     later = "order_date >= '2025-07-01'"
-    orders = blanked(sample["shop_orders"], later, "amount_paid", "order_status", "order_delivery_date")
+    outcomes = ["amount_paid", "order_status", "order_delivery_date"]
+    orders = blanked(sample["shop_orders"], later, *outcomes)
     payments = sample["shop_order_transactions"].where("created_date < '2025-07-01'")
     blind = sample.replacing(shop_orders=orders, shop_order_transactions=payments)
     assert mapping(late_payment_risk(spark, blind), "shop_order_id", "risk") == risks
     stored = LatePaymentModel.load(spark, str(tmp_path))
-    assert mapping(stored.score(orders.where(f"{later} AND order_amount_to_pay > 0")), "id", "risk") == risks
+    rescored = stored.score(orders.where(f"{later} AND order_amount_to_pay > 0"))
+    assert mapping(rescored, "id", "risk") == risks
 
 
 def test_delivery_estimates_beat_the_median_without_seeing_outcomes(spark, sample, tmp_path):
@@ -134,8 +136,8 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark):
     # Badges and tills are made up for this test.
     def payment(at: int, party: int, amount: int, hour: int = 12) -> dict:
         place = {"shop_order_id": party, "delivery_qr_code": f"QR-{party}", "till_id": f"T{party}"}
-        made = {"amount": amount, "created_date": datetime(2024, 5, 1, hour), "order_status": "Paid"}
-        return {"id": at, **place, **made}
+        made = {"created_date": datetime(2024, 5, 1, hour), "order_status": "Paid"}
+        return {"id": at, "amount": amount, **place, **made}
 
     usual = [payment(at, at % 2, 100 ** (1 + at % 2) + at, 10 + at % 5) for at in range(3, 300)]
     planted = [payment(0, 0, 10_000), payment(1, 1, 10_000, hour=3), payment(2, 7, 1_000)]
@@ -154,7 +156,7 @@ SOUND_OUTPUT = {
     late_payment_risk: "risk BETWEEN 0 AND 1",
     delivery_time_estimate: "predicted_hours BETWEEN 0 AND 1e9",
     center_sales_forecast: "forecast_sales BETWEEN 0 AND 1e30",
-    suggest_shop_links: "IF(suggested_shop_id IS NULL, confidence IS NULL, confidence BETWEEN 0 AND 1)",
+    suggest_shop_links: "nvl2(suggested_shop_id, confidence BETWEEN 0 AND 1, confidence IS NULL)",
     payment_anomaly_scores: "anomaly_score BETWEEN 0 AND 1e9",
     shop_delivery_zones: "zone_lat BETWEEN -90 AND 90",
 }
@@ -171,4 +173,5 @@ def test_messy_tables_give_sound_predictions_and_empty_ones_none(spark, messy_fo
 @pytest.mark.parametrize("model", [late_payment_risk, delivery_time_estimate])
 def test_an_order_without_any_history_still_gets_a_prediction(spark, model):
     orders = [{"id": 1, "order_date": "2025-08-01", "order_amount_to_pay": 5}]
-    assert model(spark, source_of(spark, shop_orders=orders)).where(SOUND_OUTPUT[model]).count() == 1
+    found = model(spark, source_of(spark, shop_orders=orders))
+    assert found.where(SOUND_OUTPUT[model]).count() == 1

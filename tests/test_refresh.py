@@ -69,7 +69,8 @@ def test_repair_fills_and_moves_shop_keys_and_touches_nothing_else(days):
 
 def test_stored_orders_miss_later_shops_edits_and_deletions(days):
     assert mapping(days.first.fact_shop_orders, "shop_order_id", "shop_id")[12] is None
-    assert bag(days.second.fact_shop_orders.where("load_run = 1")) == bag(days.first.fact_shop_orders)
+    loaded_first = days.second.fact_shop_orders.where("load_run = 1")
+    assert bag(loaded_first) == bag(days.first.fact_shop_orders)
 
 
 def test_a_late_row_with_a_small_id_gets_the_next_key(days):
@@ -100,7 +101,8 @@ def test_a_repeated_refresh_writes_nothing(spark, days):
 
 
 def test_the_rules_are_parameters(spark, tmp_path):
-    rules = Rules(("Go%", "%tech%"), officer_role=9, paid_status="Pending", text_mode=TextMode.EXACT)
+    patterns = ("Go%", "%tech%")
+    rules = Rules(patterns, officer_role=9, paid_status="Pending", text_mode=TextMode.EXACT)
     warehouse = Warehouse.in_folder(spark, tmp_path)
     report = refresh(source_of(spark, **FIRST_DAY), warehouse, rules)
     assert counts(report) == [1, 0, 4, 4, 5, 0, 3, 1]
@@ -120,7 +122,8 @@ def test_a_failed_step_stops_the_run_and_a_restart_completes_it(spark, tmp_path,
     assert counts(refresh(source, warehouse)) == [0] * 6 + FIRST_DAY_COUNTS[6:]
     for table in star.STAR_TABLES:
         unbroken = getattr(days.first, table.name)
-        assert bag(warehouse.read_resolved(table).drop("load_run")) == bag(unbroken.drop("load_run"))
+        restarted = warehouse.read_resolved(table)
+        assert bag(restarted.drop("load_run")) == bag(unbroken.drop("load_run"))
 
 
 def test_a_source_with_wrong_columns_is_refused_before_any_write(spark, tmp_path):

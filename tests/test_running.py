@@ -16,7 +16,9 @@ def test_running_figures_match_a_plain_loop(spark, count, partitions):
     times = [None, *(datetime(2024, 3, 10, 2) + timedelta(microseconds=at) for at in range(4))]
     groups = ["hot"] * 12 + [None] * 6 + ["", 'q"\n', "é"] + list("abcdefg")
     amounts = [None, -5, 0, 3, 8]
-    rows = [(draw.choice(groups), draw.choice(times), at, draw.choice(amounts)) for at in range(count)]
+    rows = [
+        (draw.choice(groups), draw.choice(times), at, draw.choice(amounts)) for at in range(count)
+    ]
     figures = {
         "n": running_count(),
         "sum": running_sum("v"),

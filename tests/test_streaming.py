@@ -62,7 +62,8 @@ class Rig:
 def paid(payment_id: int, at: str | None = "2024-03-10 02:30", **columns) -> dict:
     """A paid payment on a badge that is made up for these tests. It arrives when it is made."""
     usual = {"order_status": "Paid", "amount": 10, "delivery_qr_code": "SAME"}
-    return {"id": payment_id, "created_date": at, "synced_at": at or "2024-03-10", **usual, **columns}
+    times = {"created_date": at, "synced_at": at or "2024-03-10"}
+    return {"id": payment_id, **times, **usual, **columns}
 
 
 def test_orders_load_once_with_lasting_keys(spark, tmp_path):
@@ -85,7 +86,8 @@ def test_payments_wait_for_their_order(spark, tmp_path, stop_after):
     later += [paid(5, shop_order_id=8), paid(6, shop_order_id=1, order_status="Failed")]
     rig.deliver([{"id": 2}], later, stop_after=stop_after)
     fact = rig.warehouse.read_resolved(FACT_SHOP_TRANSACTIONS)
-    assert bag(fact, "shop_transaction_id", "shop_order_id") == bag([(1, 1), (2, 2), (4, 1), (4, 1)])
+    expected = [(1, 1), (2, 2), (4, 1), (4, 1)]
+    assert bag(fact, "shop_transaction_id", "shop_order_id") == bag(expected)
     assert bag(waiting_payments(rig.job).read(), "id") == bag([(3,), (5,)])
 
 
@@ -96,7 +98,8 @@ def test_the_latest_usable_link_edit_wins_in_any_order(spark, tmp_path):
 
     rig = Rig(spark, tmp_path, "repair_shop_keys", Run.load_shops, Run.load_distributor_shops)
     rig.deliver([edit(1, 1, 2, 5), edit(2, 2, 2, 5), edit(3, 3, None, 9), edit(4, 77, 2, 1)])
-    later = [edit(5, 1, 3, 4), edit(6, 2, 3, 5), edit(7, 3, 4, 1), edit(8, 4, 99, 1), edit(2, 2, 2, 5)]
+    later = [edit(5, 1, 3, 4), edit(6, 2, 3, 5), edit(7, 3, 4, 1), edit(8, 4, 99, 1)]
+    later += [edit(2, 2, 2, 5)]
     rig.deliver(later, stop_after="winning_edits")
     links = links_with_their_edits(rig.job, rig.warehouse)
     expected = [(1, 2, 1), (2, 3, 6), (3, 4, 7), (4, 1, None), (5, 1, None)]
@@ -130,7 +133,8 @@ def test_alerts_are_raised_corrected_and_withdrawn(spark, tmp_path):
         return mapping(unpaid_alerts(rig.job, date(2024, 4, 1)), "shop_order_id", "shortfall")
 
     rig = Rig(spark, tmp_path, "unpaid_order_alerts")
-    early = [paid(1, shop_order_id=1), paid(2, shop_order_id=3, amount=20), paid(3, shop_order_id=4)]
+    early = [paid(1, shop_order_id=1), paid(2, shop_order_id=3, amount=20)]
+    early += [paid(3, shop_order_id=4)]
     rig.deliver([order(1), order(2), order(3), order(5, "2024-03-18")], early)
     assert alerts() == {1: 10, 2: 20}
 
@@ -150,9 +154,11 @@ def test_a_late_payment_joins_earlier_bursts(spark, tmp_path, stop_after):
         return datetime(2024, 3, 10, hour, 0, 0, microsecond)
 
     rig = Rig(spark, tmp_path, "collection_rounds")
-    early = [paid(1, at(0)), paid(2, at(4)), paid(3, at(6, 1)), paid(4, at(5), delivery_qr_code=" ")]
+    early = [paid(1, at(0)), paid(2, at(4)), paid(3, at(6, 1))]
+    early += [paid(4, at(5), delivery_qr_code=" ")]
     rig.deliver(early)
     assert collection_rounds(rig.job).read().count() == 3
-    rig.deliver([*early, paid(5, at(2), delivery_qr_code="same ", amount=None)], stop_after=stop_after)
+    bridge = paid(5, at(2), delivery_qr_code="same ", amount=None)
+    rig.deliver([*early, bridge], stop_after=stop_after)
     expected = [("same", at(0), at(4), 3, 20), ("same", at(6, 1), at(6, 1), 1, 10)]
     assert bag(collection_rounds(rig.job).read()) == bag(expected)

@@ -36,7 +36,7 @@ def warehouse(spark, first_day_folder, tmp_path) -> Warehouse:
 
 
 def test_backfill_fills_null_keys_only(spark, warehouse):
-    moved = [{**order, "shop_id": 0, "distributor_shop_id": 2} for order in FIRST_DAY["shop_orders"]]
+    moved = [order | {"shop_id": 0, "distributor_shop_id": 2} for order in FIRST_DAY["shop_orders"]]
     run = Run(source_of(spark, **{**NEXT_DAY, "shop_orders": moved}), warehouse, 2)
     run.load_shops()
     before = warehouse.read(FACT_SHOP_ORDERS).drop("shop_key", "distributor_shop_key")
@@ -72,7 +72,8 @@ def test_merging_edits_leaves_a_sound_star_that_a_refresh_does_not_undo(spark, w
     source = source_of(spark, **NEXT_DAY, shop_order_changes=edits)
     assert merge_edits(Run(source, warehouse, 2)) == (1, 1, 1)
     assert Run(with_all_edits(source), warehouse, 3).load_orders() == 0
-    stored = bag(warehouse.read(FACT_SHOP_ORDERS), "shop_order_key", "shop_order_id", "order_status")
+    orders = warehouse.read(FACT_SHOP_ORDERS)
+    stored = bag(orders, "shop_order_key", "shop_order_id", "order_status")
     assert stored == bag([(2, 12, "Cancelled"), (3, 13, "Pending"), (4, 10, None)])
     assert check_integrity(warehouse).where("violations > 0").collect() == []
 
@@ -119,9 +120,12 @@ def test_every_order_is_stored_whole_as_accepted_or_in_quarantine(spark, messy_f
 def test_exporting_a_month_again_replaces_that_month_alone(spark, tmp_path):
     def export(amount: int, days: list, months=None) -> dict:
         paid = {"shop_order_id": 11, "order_status": "Paid", "delivery_qr_code": "SHARED"}
-        rows = [{**paid, "id": at, "amount": amount, "created_date": day} for at, day in enumerate(days)]
+        rows = [
+            {**paid, "id": at, "amount": amount, "created_date": day} for at, day in enumerate(days)
+        ]
         source = source_of(spark, **{**FIRST_DAY, "shop_order_transactions": rows})
-        return mapping(export_payment_mart(spark, source, tmp_path, months), "payment_month", "amount_paid")
+        mart = export_payment_mart(spark, source, tmp_path, months)
+        return mapping(mart, "payment_month", "amount_paid")
 
     may, june, july = (date(2024, month, 1) for month in (5, 6, 7))
     export(1, ["2024-05-31", "2024-06-01", None, "2024-07-04"])
