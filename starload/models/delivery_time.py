@@ -27,6 +27,7 @@ FACTORS = {
 # the stage's number gets half of its measured effect.
 STAGES = ((("center",), 2), (("weekday", "hour", "size"), 20))
 
+MAX_HOURS = 365 * 24
 TYPICAL_HOURS_FILE = "typical_hours.json"
 
 
@@ -90,8 +91,10 @@ def delivery_time_estimate(
     return scored.select(F.col("id").alias("shop_order_id"), "actual_hours", "predicted_hours")
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1_000)
+def _median(hours: Column) -> Column:
+    """The median from counts per tenth of an hour, so bounded in size and free of row order."""
+    clipped = F.least(F.greatest(hours, F.lit(-MAX_HOURS)), F.lit(MAX_HOURS))
+    return F.median(F.rint(clipped * 10)) / 10
 
 
 def _level(factor: str) -> Column:

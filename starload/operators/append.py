@@ -1,8 +1,13 @@
-"""Incremental loading: append the rows whose business id is not stored yet."""
+"""Incremental loading: append the rows whose business id is not stored yet.
+
+The stored ids are the only state, so a late row is found however old its id, and offering a batch
+again adds nothing. New ids are worked out from as few columns as possible, and only then are whole
+rows picked from the batch. The batch must therefore give the same rows each time it is read.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,103 +21,126 @@ from starload.sources.frames import conform
 from starload.sources.scratch import cached
 from starload.sources.target import Target
 
+Transform = Callable[[DataFrame], DataFrame]
 
-class _NewRows(NamedTuple):
-    """The unstored rows of a batch, a cheap DataFrame of just their ids, and their number."""
 
-    rows: DataFrame
-    ids: DataFrame
-    count: int
+@dataclass(frozen=True)
+class BusinessId:
+    """The column that tells whether a row is stored, and how to compare it.
+
+    Attributes:
+        text_mode: how ids are compared if they are text.
+        rarely_repeats: promises that no stored id is hot, which saves making the ids distinct.
+        small_batch: says that batches are small beside the table, as in a stream, so that their
+            ids are looked up instead of being compared with all the stored ones.
+    """
+
+    column: str
+    text_mode: TextMode = TextMode.RELAXED
+    rarely_repeats: bool = False
+    small_batch: bool = False
 
 
 def append_new(
     target: Target,
     batch: DataFrame,
-    business_id: str,
+    business_id: BusinessId | str,
     *,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    complete: Transform | None = None,
     surrogate_key: str | None = None,
-    text_mode: TextMode = TextMode.RELAXED,
-    unique_ids: bool = False,
-    small_batch: bool = False,
 ) -> int:
-    """Append the rows of ``batch`` whose id ``target`` lacks, and return how many were stored.
+    """Append the rows of ``batch`` whose id ``target`` lacks, and return their number.
 
-    The stored ids are the only state, so a late row is found however old its id, and offering a
-    batch again adds nothing. Within a batch nothing is de-duplicated, and a null id is always
-    new. Columns are matched by name, and nothing is written unless there are rows to store. The
-    batch is read more than once and must give the same rows each time.
+    Within a batch nothing is de-duplicated, and a null id is always new. Columns are matched by
+    name, and nothing is written unless there are new rows.
 
     Args:
-        prepare: turns new rows into the target's, so that its joins are spent on those alone. It
-            may drop or multiply rows, unless there is a surrogate key.
+        complete: gives new rows the target's columns, so that its lookups are spent on those
+            alone. It must return one row for each.
         surrogate_key: a column to add, numbered on from the highest value stored.
-        text_mode: how ids are compared if they are text.
-        unique_ids: promises that no stored id repeats much, which saves making them distinct.
-        small_batch: says that the batch is small beside the table, as in a stream, so that its
-            ids are looked up instead of being compared with all the stored ones.
 
     Raises:
         SchemaMismatch: the rows to store have other columns than the target.
     """
-    if prepare is None:
+    business_id = BusinessId(business_id) if isinstance(business_id, str) else business_id
+    column = business_id.column
+    if complete is None:
         batch = _conformed(batch, target, surrogate_key)
-    with _new_rows(target, batch, business_id, text_mode, unique_ids, small_batch) as new:
-        if new.count == 0:
+    with _new_rows(target, batch, business_id, lambda rows: rows.select(column)) as new:
+        count = new.count()
+        if count == 0:
             return 0
-        rows = _conformed(prepare(new.rows), target, surrogate_key) if prepare else new.rows
+        rows = _conformed(complete(new.rows), target, surrogate_key) if complete else new.rows
         if surrogate_key:
-            highest = target.highest(surrogate_key)
+            last = target.highest(surrogate_key)
             rows = assign_keys(
-                rows, surrogate_key, business_id, after=highest, ids=new.ids, row_count=new.count
+                rows, surrogate_key, column, after=last, ids=new.ids, row_count=count
             )
-            target.append(rows, marks={surrogate_key: highest + new.count})
-        elif prepare:
-            return target.append_counted(rows)
+            target.append(rows, marks={surrogate_key: last + count})
         else:
             # A few new rows from each of many input files would otherwise make as many tiny ones.
             target.append(rows if new.rows is batch else rows.hint("rebalance"))
-        return new.count
+        return count
 
 
-def _conformed(rows: DataFrame, target: Target, surrogate_key: str | None) -> DataFrame:
-    if target.schema is None:
-        return rows
-    expected = StructType([field for field in target.schema if field.name != surrogate_key])
-    return conform(rows, expected, f"batch for {target.name}")
+def append_derived(
+    target: Target, batch: DataFrame, business_id: BusinessId, derive: Transform
+) -> int:
+    """Append what ``derive`` makes of the unstored rows, and return how many rows that is.
+
+    It may drop a row, which then stays new for the next batch, or make several of it.
+    """
+
+    def ids_of(rows: DataFrame) -> DataFrame:
+        return derive(rows).select(business_id.column).distinct()
+
+    with _new_rows(target, batch, business_id, ids_of) as new:
+        return 0 if new.is_empty() else target.append_counted(derive(new.rows))
+
+
+@dataclass(frozen=True)
+class _NewRows:
+    """The rows of a batch to go on with, and a cheaper DataFrame of just their ids."""
+
+    rows: DataFrame
+    ids: DataFrame
+    known_count: int | None = None
+
+    def count(self) -> int:
+        return self.ids.count() if self.known_count is None else self.known_count
+
+    def is_empty(self) -> bool:
+        return self.ids.isEmpty() if self.known_count is None else self.known_count == 0
 
 
 @contextmanager
 def _new_rows(
-    target: Target,
-    batch: DataFrame,
-    business_id: str,
-    text_mode: TextMode,
-    unique_ids: bool,
-    small_batch: bool,
+    target: Target, batch: DataFrame, business_id: BusinessId, ids_of: Transform
 ) -> Iterator[_NewRows]:
-    """Compare the id columns alone first, so that whole rows are moved only if they are new."""
-    ids, id_type = batch.select(business_id), batch.schema[business_id].dataType
-    if not target.exists:
-        yield _NewRows(batch, ids, ids.count())
+    column = business_id.column
+    id_type = batch.schema[column].dataType
+    stored = target.read() if target.exists else None
+    if stored is not None and business_id.small_batch and isinstance(id_type, IntegralType):
+        overlap = IdBatch(batch, column).pick(stored)
+        stored = None if overlap.isEmpty() else overlap
+    if stored is None:
+        yield _NewRows(batch, ids_of(batch))
         return
 
-    stored, is_numbered = target.read(), isinstance(id_type, IntegralType)
-    if small_batch and is_numbered:
-        offered = IdBatch(batch, business_id)
-        stored = offered.pick(stored)
-        if stored.isEmpty():
-            yield _NewRows(batch, ids, offered.row_count)
-            return
-
-    compared = text_mode.key(business_id) if isinstance(id_type, StringType) else F.col(business_id)
-    stored_ids = stored.select(compared.alias(business_id))
-    if not unique_ids:
+    is_text = isinstance(id_type, StringType)
+    compared = business_id.text_mode.key(column) if is_text else F.col(column)
+    stored_ids = stored.select(compared.alias(column))
+    if not business_id.rarely_repeats:
         stored_ids = stored_ids.distinct()
-    with cached(lacking(ids, stored_ids, business_id, by=compared)) as new_ids:
-        new = IdBatch(new_ids, business_id)
-        if is_numbered and new.id_count == new.row_count:
-            yield _NewRows(new.pick(batch), new_ids, new.row_count)
-        else:
-            unstored = lacking(batch, stored_ids, business_id, by=compared)
-            yield _NewRows(unstored, new_ids, new.row_count)
+    unstored = lacking(batch, stored_ids, column, by=compared)
+    with cached(ids_of(unstored)) as new_ids:
+        new = IdBatch(new_ids, column)
+        can_pick = isinstance(id_type, IntegralType) and new.id_count == new.row_count
+        yield _NewRows(new.pick(batch) if can_pick else unstored, new_ids, new.row_count)
+
+
+def _conformed(rows: DataFrame, target: Target, surrogate_key: str | None) -> DataFrame:
+    if target.schema is None:
+        return rows
+    expected = StructType([field for field in target.schema if field.name != surrogate_key])
+    return conform(rows, expected, f"batch for {target.name}")

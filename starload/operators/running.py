@@ -77,24 +77,27 @@ def cumulate(
     outline = rows if outline is None else outline
     row_count = outline.count() if row_count is None else row_count
     slices = task_count(rows.sparkSession, row_count)
+    if slices == 1 and group_by:
+        return _windowed(rows, figures, order_by, group_by)
     if slices == 1:
         together = rows.repartition(1).withColumn(_SLICE, F.spark_partition_id())
-        return _within_slices(together, figures, order_by, group_by).drop(_SLICE)
+        return _windowed(together, figures, order_by, [_SLICE]).drop(_SLICE)
 
     position = [*group_by, *order_by]
     cuts = _cut_points(outline.select(*position), row_count, slices)
     rows, outline = (_with_slice(side, position, cuts, slices) for side in (rows, outline))
-    own = _within_slices(rows.repartitionById(slices, F.col(_SLICE)), figures, order_by, group_by)
+    sliced = rows.repartitionById(slices, F.col(_SLICE))
+    own = _windowed(sliced, figures, order_by, [*group_by, _SLICE])
     return _carry_in(own, outline, cuts, figures, group_by).drop(_SLICE)
 
 
-def _within_slices(
+def _windowed(
     rows: DataFrame,
     figures: Mapping[str, Running],
     order_by: Sequence[str],
-    group_by: Sequence[str],
+    partition_by: Sequence[str],
 ) -> DataFrame:
-    within = Window.partitionBy(*group_by, _SLICE).orderBy(*order_by)
+    within = Window.partitionBy(*partition_by).orderBy(*order_by)
 
     def so_far(figure: Running) -> Column:
         frame = within.rowsBetween(Window.unboundedPreceding, figure.frame_end)

@@ -1,14 +1,12 @@
 """The steps that write to the warehouse."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starload.operators.append import append_new
+from starload.operators.append import BusinessId, Transform, append_derived, append_new
 from starload.operators.update import update_from
 from starload.plans import dimensions, facts, star
 from starload.plans.rules import DEFAULT_RULES, Rules
@@ -18,6 +16,10 @@ from starload.sources.operational import Source
 log = logging.getLogger(__name__)
 
 
+def _as_it_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Run:
     """One pass from a source into a warehouse. Each step returns the rows that it affected.
@@ -68,32 +70,32 @@ class Run:
 
     def load_payments(self) -> int:
         """Needs the agents and orders. A payment that lacks either is tried again next run."""
+        fact = star.FACT_SHOP_TRANSACTIONS
         paid = self.source["shop_order_transactions"].where(facts.can_load(self.rules))
-        resolve = partial(facts.resolve_payments, warehouse=self.warehouse, rules=self.rules)
-        return self._load(star.FACT_SHOP_TRANSACTIONS, facts.payment_rows(paid), resolve)
-
-    def _load(
-        self,
-        table: StarTable,
-        rows: DataFrame,
-        complete: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> int:
-        """Append the unstored ``rows``, after ``complete`` has added the columns they lack."""
 
-        def as_stored(rows: DataFrame) -> DataFrame:
-            return rows.select(*table.columns, F.lit(self.number).alias(LOAD_RUN))
+        def resolve(payments: DataFrame) -> DataFrame:
+            return self._stamped(fact, facts.resolve_payments(payments, self.warehouse, self.rules))
 
-        def prepare(new_rows: DataFrame) -> DataFrame:
-            return as_stored(complete(new_rows))
+        target = self.warehouse.open(fact)
+        count = append_derived(target, facts.payment_rows(paid), self._id_of(fact), resolve)
+        return self._logged(fact, count)
 
+    def _load(self, table: StarTable, rows: DataFrame, add_columns: Transform = _as_it_is) -> int:
         count = append_new(
             self.warehouse.open(table),
-            rows if complete else as_stored(rows),
-            table.business_id,
-            prepare=prepare if complete else None,
+            rows,
+            self._id_of(table),
+            complete=lambda new_rows: self._stamped(table, add_columns(new_rows)),
             surrogate_key=table.surrogate_key,
-            unique_ids=True,
-            small_batch=self.small_batch,
         )
+        return self._logged(table, count)
+
+    def _id_of(self, table: StarTable) -> BusinessId:
+        return BusinessId(table.business_id, rarely_repeats=True, small_batch=self.small_batch)
+
+    def _stamped(self, table: StarTable, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*table.columns, f"{self.number} AS {LOAD_RUN}")
+
+    def _logged(self, table: StarTable, count: int) -> int:
         log.info("run %d: appended %d rows to %s", self.number, count, table.name)
         return count

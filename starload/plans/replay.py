@@ -6,14 +6,16 @@ be repeated, to rebuild a lost table or to see what a load schedule does to the
 """
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.append import append_new
+from starload.operators.append import BusinessId, append_new
 from starload.plans import star
 from starload.plans.entities import with_current_links, with_current_statuses
 from starload.plans.loads import Run
@@ -26,14 +28,31 @@ from starload.sources.table import output_table
 
 FIRST_LOAD = date(2025, 7, 1)
 
+Step = Callable[[Run], int]
+
+
+def together(*steps: Step) -> Step:
+    """One step that runs loads side by side, for those that do not read each other's tables."""
+
+    def perform(run: Run) -> int:
+        in_this_job_group = [inheritable_thread_target(run.source.spark)(step) for step in steps]
+        with ThreadPoolExecutor(len(steps)) as pool:
+            counts = [pool.submit(step, run) for step in in_this_job_group]
+        return sum(count.result() for count in counts)
+
+    return perform
+
+
 DISTRIBUTOR_SHOP_STEPS = (
-    Run.load_centers,
-    Run.load_officers,
-    Run.load_shops,
+    together(Run.load_centers, Run.load_officers, Run.load_shops),
     Run.load_distributor_shops,
 )
 ORDER_STEPS = (*DISTRIBUTOR_SHOP_STEPS, Run.load_orders)
-PAYMENT_STEPS = (*ORDER_STEPS, Run.load_agents, Run.load_payments)
+PAYMENT_STEPS = (
+    *DISTRIBUTOR_SHOP_STEPS,
+    together(Run.load_orders, Run.load_agents),
+    Run.load_payments,
+)
 
 
 @dataclass(frozen=True)
@@ -49,9 +68,7 @@ class Replay:
     warehouse: WarehouseLike = None
     rules: Rules = DEFAULT_RULES
 
-    def perform(
-        self, spark: SparkSession, source: SourceLike, *steps: Callable[[Run], int]
-    ) -> Warehouse:
+    def perform(self, spark: SparkSession, source: SourceLike, *steps: Step) -> Warehouse:
         source, warehouse = open_source(spark, source), open_warehouse(spark, self.warehouse)
         for number, cutoff in enumerate(self.cutoffs, start=1):
             run = Run(source.as_of(cutoff), warehouse, number, self.rules)
@@ -156,8 +173,9 @@ def order_keys(
     source = open_source(spark, source)
     schema = schema_of(shop_order_id=BIGINT, load_run=INT, shop_order_key=BIGINT)
     table = output_table(spark, output, schema)
+    order_id = BusinessId("shop_order_id", rarely_repeats=True)
     for number, cutoff in enumerate(cutoffs, start=1):
         seen = source.as_of(cutoff)["shop_orders"]
         batch = seen.select(F.col("id").alias("shop_order_id"), F.lit(number).alias(LOAD_RUN))
-        append_new(table, batch, "shop_order_id", surrogate_key="shop_order_key", unique_ids=True)
+        append_new(table, batch, order_id, surrogate_key="shop_order_key")
     return table.read()

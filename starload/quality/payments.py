@@ -10,7 +10,7 @@ from starload.functions.text import full_name, non_blank
 from starload.operators.joins import attach, having
 from starload.plans.entities import agents, paid_payments, payments_once, with_known_order
 from starload.plans.loads import Run
-from starload.plans.replay import Replay
+from starload.plans.replay import Replay, together
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.star import FACT_SHOP_TRANSACTIONS, WarehouseLike, open_warehouse
 from starload.sources.operational import SourceLike, open_source
@@ -138,7 +138,7 @@ def source_warehouse_reconciliation(
     """Reconcile a warehouse's payment fact with the source; without one, that of a trial load."""
     source = open_source(spark, source)
     if warehouse is None:
-        steps = (Run.load_agents, Run.load_orders, Run.load_payments)
+        steps = (together(Run.load_agents, Run.load_orders), Run.load_payments)
         warehouse = Replay(cutoffs=(None,), rules=rules).perform(spark, source, *steps)
     fact = open_warehouse(spark, warehouse).read(FACT_SHOP_TRANSACTIONS)
     return reconcile(paid_payments(source, rules, "created_date", "amount"), fact)

@@ -54,8 +54,8 @@ class Source:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            schema = SOURCE_SCHEMAS[name]
-            self._opened[name] = conform(self._read(name), schema, name, allow_extra=True)
+            rows = conform(self._read(name), SOURCE_SCHEMAS[name], name, allow_extra=True)
+            self._opened.setdefault(name, rows)
         return self._opened[name]
 
     def require(self, *names: str) -> list[DataFrame]:

@@ -42,11 +42,10 @@ class Target(ABC):
         """
 
     def append_counted(self, rows: DataFrame) -> int:
-        """Add rows of unknown number, if there are any, and return that number."""
+        """Add rows of unknown number and return that number."""
         with cached(rows):
             count = rows.count()
-            if count:
-                self.append(rows)
+            self.append(rows)
         return count
 
     def update(self, revise: Revision, columns: Sequence[str]) -> int:

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.dates import moment
 from starload.functions.money import as_total
-from starload.operators.append import append_new
 from starload.operators.batches import IdBatch
 from starload.operators.merge import replace_rows
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.terms import dated_receipts, orders_with_terms, with_paid_in_time
 from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TIME, schema_of
 from starload.sources.operational import Source
-from starload.streaming.runner import StreamJob
+from starload.streaming.runner import StreamJob, append_once
 
 ORDER = "shop_order_id"
 
@@ -45,8 +44,8 @@ def watch_unpaid_orders(
         dues, receipts = job.table("dues", DUES), job.table("receipts", RECEIPTS)
         new_dues = orders_with_terms(batch, rules).select(*DUES.names)
         new_receipts = dated_receipts(batch, rules)
-        append_new(dues, new_dues, ORDER, unique_ids=True, small_batch=True)
-        append_new(receipts, new_receipts, "id", unique_ids=True, small_batch=True)
+        append_once(dues, new_dues, ORDER)
+        append_once(receipts, new_receipts, "id")
 
         mentioned = IdBatch(new_dues.select(ORDER).union(new_receipts.select(ORDER)), ORDER)
         short = (

@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from starload.functions.dates import HOUR, plus_seconds
 from starload.functions.money import as_total
 from starload.functions.text import non_blank
-from starload.operators.append import append_new
 from starload.operators.joins import attach
 from starload.operators.merge import replace_rows
 from starload.operators.sessions import join_sessions, to_fragments
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from starload.sources.table import Table
-from starload.streaming.runner import StreamJob
+from starload.streaming.runner import StreamJob, append_once
 
 LONGEST_PAUSE = 2 * HOUR
 
@@ -38,7 +37,7 @@ def track_collection_rounds(
 
     def handle(batch: DataFrame) -> None:
         scans, result = job.table("scans", SCANS), collection_rounds(job)
-        append_new(scans, batch.distinct(), "id", unique_ids=True, small_batch=True)
+        append_once(scans, batch.distinct(), "id")
         folded = result.marks.get(_FOLDED, 0)
         if scans.version > folded:
             _fold_in(result, scans.read_since(folded), scans.version)

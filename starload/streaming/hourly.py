@@ -12,13 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starload.functions.dates import HOUR, from_instant, seconds_between, to_instant
 from starload.functions.money import total
 from starload.functions.text import normalise
-from starload.operators.append import append_new
 from starload.operators.merge import merge
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from starload.sources.schemas import SOURCE_SCHEMAS
 from starload.sources.table import Table
-from starload.streaming.runner import StreamJob
+from starload.streaming.runner import StreamJob, append_once
 
 TIMELY_HOURS = 72
 
@@ -68,8 +67,7 @@ def set_untimely_aside(
     """Keep the paid payments that the totals leave out in :func:`set_aside_payments`."""
 
     def handle(batch: DataFrame) -> None:
-        table = set_aside_payments(job)
-        append_new(table, batch.distinct(), "id", unique_ids=True, small_batch=True)
+        append_once(set_aside_payments(job), batch.distinct(), "id")
 
     return job.start("set_aside", payments.where(rules.is_paid() & ~_is_timely()), handle)
 
