@@ -62,7 +62,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse.in_folder(spark, options.warehouse)
     for declared in STAR_TABLES:
         table = warehouse.open(declared)
-        log.info("%s: merged %d small files", declared.name, table.compact(declared.business_id))
+        log.info("%s: merged %d small files", declared.name, table.compact())
         if options.list_unused:
             for path in table.unused_files():
                 print(path)

@@ -66,7 +66,7 @@ def append_new(
     column = business_id.column
     if complete is None:
         batch = _conformed(batch, target, surrogate_key)
-    with _new_rows(target, batch, business_id, lambda rows: rows.select(column)) as new:
+    with _new_rows(target, batch, business_id) as new:
         count = new.count()
         if count == 0:
             return 0
@@ -90,11 +90,7 @@ def append_derived(
 
     It may drop a row, which then stays new for the next batch, or make several of it.
     """
-
-    def ids_of(rows: DataFrame) -> DataFrame:
-        return derive(rows).select(business_id.column).distinct()
-
-    with _new_rows(target, batch, business_id, ids_of) as new:
+    with _new_rows(target, batch, business_id, derive) as new:
         return 0 if new.is_empty() else target.append_counted(derive(new.rows))
 
 
@@ -115,17 +111,24 @@ class _NewRows:
 
 @contextmanager
 def _new_rows(
-    target: Target, batch: DataFrame, business_id: BusinessId, ids_of: Transform
+    target: Target, batch: DataFrame, business_id: BusinessId, derive: Transform | None = None
 ) -> Iterator[_NewRows]:
     column = business_id.column
     id_type = batch.schema[column].dataType
-    stored = target.read() if target.exists else None
-    if stored is not None and business_id.small_batch and isinstance(id_type, IntegralType):
-        overlap = IdBatch(batch, column).pick(stored)
-        stored = None if overlap.isEmpty() else overlap
-    if stored is None:
+
+    def ids_of(rows: DataFrame) -> DataFrame:
+        return derive(rows).select(column).distinct() if derive else rows.select(column)
+
+    if not target.exists:
         yield _NewRows(batch, ids_of(batch))
         return
+    stored = target.read()
+    if business_id.small_batch and isinstance(id_type, IntegralType):
+        offered = IdBatch(batch, column)
+        stored = offered.pick(stored)
+        if stored.isEmpty():
+            yield _NewRows(batch, ids_of(batch), None if derive else offered.row_count)
+            return
 
     is_text = isinstance(id_type, StringType)
     compared = business_id.text_mode.key(column) if is_text else F.col(column)

@@ -65,16 +65,17 @@ class Run:
     def load_orders(self) -> int:
         """Needs the centres, shops and distributor shops."""
         orders = facts.order_rows(self.source["shop_orders"])
-        resolve = partial(facts.resolve_orders, warehouse=self.warehouse)
+        resolve = partial(facts.resolve_orders, warehouse=self._keys_for(orders))
         return self._load(star.FACT_SHOP_ORDERS, orders, resolve)
 
     def load_payments(self) -> int:
         """Needs the agents and orders. A payment that lacks either is tried again next run."""
         fact = star.FACT_SHOP_TRANSACTIONS
         paid = self.source["shop_order_transactions"].where(facts.can_load(self.rules))
+        warehouse = self._keys_for(paid)
 
         def resolve(payments: DataFrame) -> DataFrame:
-            return self._stamped(fact, facts.resolve_payments(payments, self.warehouse, self.rules))
+            return self._stamped(fact, facts.resolve_payments(payments, warehouse, self.rules))
 
         target = self.warehouse.open(fact)
         count = append_derived(target, facts.payment_rows(paid), self._id_of(fact), resolve)
@@ -90,6 +91,9 @@ class Run:
         )
         return self._logged(table, count)
 
+    def _keys_for(self, rows: DataFrame) -> Warehouse:
+        return self.warehouse.narrowed_to(rows) if self.small_batch else self.warehouse
+
     def _id_of(self, table: StarTable) -> BusinessId:
         return BusinessId(table.business_id, rarely_repeats=True, small_batch=self.small_batch)
 

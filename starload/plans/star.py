@@ -1,13 +1,14 @@
 """The tables of the warehouse: five dimensions and two facts."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
+from starload.operators.batches import IdBatch
 from starload.operators.joins import lookup
 from starload.sources.catalog import CatalogTable
 from starload.sources.frames import BIGINT, DOUBLE, INT, MONEY, TEXT, TIME, schema_of
@@ -17,6 +18,7 @@ from starload.sources.table import Table
 from starload.sources.target import Target
 
 LOAD_RUN = "load_run"
+LARGE_TABLE_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -173,12 +175,13 @@ STAR_TABLES = (
 )
 
 
+@dataclass(frozen=True)
 class Warehouse:
     """The place where the star is stored. It expects one writer per table at a time."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[StarTable], Target]):
-        self.spark = spark
-        self._open_table = open_table
+    spark: SparkSession
+    open: Callable[[StarTable], Target]
+    _batch: DataFrame | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -199,15 +202,23 @@ class Warehouse:
 
         return cls(spark, open_table)
 
-    def open(self, table: StarTable) -> Target:
-        return self._open_table(table)
+    def narrowed_to(self, batch: DataFrame) -> Self:
+        """The same warehouse, but taking from a large table only the keys that ``batch`` names.
+
+        A small batch can then get its keys without the large table being shuffled.
+        """
+        return replace(self, _batch=batch)
 
     def read(self, table: StarTable) -> DataFrame:
         return self.open(table).read()
 
     def keys(self, table: StarTable) -> DataFrame:
         """The business id and surrogate key of every stored row."""
-        return self.read(table).select(table.business_id, table.surrogate_key)
+        stored = self.open(table)
+        keys = stored.read().select(table.business_id, table.surrogate_key)
+        if self._batch is None or stored.highest(table.surrogate_key) < LARGE_TABLE_KEYS:
+            return keys
+        return IdBatch(self._batch, table.business_id).pick(keys)
 
     def with_keys(self, rows: DataFrame, *tables: StarTable) -> DataFrame:
         """Add the surrogate keys for the business ids in ``rows``; null for ids not stored."""

@@ -180,7 +180,7 @@ class JdbcTable(Target):
 
     def update(self, revise: Revision, columns: Sequence[str]) -> int:
         if self._row_id is None:
-            return super().update(revise, columns)
+            raise ValueError(f"{self.name} needs a row_id to be updated by")
         changed = revise(self.read()).where(CHANGED).select(self._row_id, *columns)
         if changed.isEmpty():
             return 0

@@ -39,7 +39,7 @@ class Table(Target):
         self.marks: dict[str, int] = {}
         self.version = self._newest_version()
         if self.exists:
-            stored_schema, self.files, self.marks = self._describe(self.version)
+            stored_schema, self.files, self.marks = self._describe()
             if schema is not None and schema.simpleString() != stored_schema.simpleString():
                 raise SchemaMismatch(f"{self.name} is stored as {stored_schema.simpleString()}")
             self.schema = stored_schema
@@ -55,13 +55,6 @@ class Table(Target):
         """The rows of one named subfolder; see :meth:`replace_sections`."""
         return self._read(self._files_of([section]))
 
-    def read_since(self, version: int) -> DataFrame:
-        """The rows added after ``version`` to a table that is only appended to."""
-        known = set(self._describe(version)[1]) if version else set()
-        if not known.issubset(self.files):
-            raise UnreadableTable(f"{self.name} has been rewritten since version {version}")
-        return self._read([file for file in self.files if file not in known])
-
     def read_tagged(self) -> DataFrame:
         """The rows with ``FILE_TAG``, a number that tells :meth:`rewrite` where each is stored."""
         tag = F.crc32("_metadata.file_name") if self.files else F.lit(None).cast("long")
@@ -74,9 +67,10 @@ class Table(Target):
         self._commit(rows, retired=(), marks=marks or {})
 
     def append_counted(self, rows: DataFrame) -> int:
+        before = set(self.files)
         self.append(rows)
         # Counting the written files reads only their footers.
-        return self.read_since(self.version - 1).count()
+        return self._read([file for file in self.files if file not in before]).count()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -110,15 +104,15 @@ class Table(Target):
             self.rewrite(tags, lambda rows: revise(rows).select(*rows.columns))
         return count
 
-    def compact(self, order_by: str, small_bytes: int = 32 * 2**20) -> int:
-        """Merge the small files that frequent appends leave into ranges; return their number."""
+    def compact(self, small_bytes: int = 32 * 2**20) -> int:
+        """Merge small files into ranges of the first column, and return how many there were."""
         if len(self.files) < 2:
             return 0
         small = self.read_tagged().where(F.col("_metadata.file_size") < small_bytes)
         tags = small.agg(F.collect_set(FILE_TAG)).first()[0]
         if len(tags) < 2:
             return 0
-        self.rewrite(tags, lambda rows: rows.sort(order_by))
+        self.rewrite(tags, lambda rows: rows.sort(rows.columns[0]))
         return len(tags)
 
     def unused_files(self) -> list[str]:
@@ -133,12 +127,12 @@ class Table(Target):
             raise UnreadableTable(f"{self.name} holds {min(foreign)}, which is no part of a table")
         return max((int(name.split(".")[0]) for name in self._folder.names("versions")), default=0)
 
-    def _describe(self, version: int) -> tuple[StructType, list[str], dict[str, int]]:
+    def _describe(self) -> tuple[StructType, list[str], dict[str, int]]:
         try:
-            listing = json.loads(self._folder.read_text(_version_file(version)))
+            listing = json.loads(self._folder.read_text(_version_file(self.version)))
             return StructType.fromJson(listing["schema"]), listing["files"], listing["marks"]
         except (ValueError, KeyError) as error:
-            raise UnreadableTable(f"version {version} of {self.name} is damaged") from error
+            raise UnreadableTable(f"version {self.version} of {self.name} is damaged") from error
 
     def _files_of(self, sections: Collection[str]) -> list[str]:
         folders = {f"{SECTION}={section}" for section in sections}

@@ -48,9 +48,13 @@ class Target(ABC):
             self.append(rows)
         return count
 
+    @abstractmethod
     def update(self, revise: Revision, columns: Sequence[str]) -> int:
         """Store the revised ``columns`` of every changed row, or of none. Returns their number."""
-        raise NotImplementedError(f"{self.name} can only be appended to")
+
+    def compact(self) -> int:
+        """Merge small files, unless something else manages them, and return how many there were."""
+        return 0
 
     def highest(self, column: str) -> int:
         """The greatest stored value of a whole-number column; 0 if there is none."""

@@ -14,7 +14,7 @@ from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.terms import dated_receipts, orders_with_terms, with_paid_in_time
 from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TIME, schema_of
 from starload.sources.operational import Source
-from starload.streaming.runner import StreamJob, append_once
+from starload.streaming.runner import StreamJob, Written, append_once
 
 ORDER = "shop_order_id"
 
@@ -40,7 +40,7 @@ def watch_unpaid_orders(
     late corrects or withdraws an alert, and a refund can raise one.
     """
 
-    def handle(batch: Source) -> None:
+    def handle(batch: Source) -> Written:
         dues, receipts = job.table("dues", DUES), job.table("receipts", RECEIPTS)
         new_dues = orders_with_terms(batch, rules).select(*DUES.names)
         new_receipts = dated_receipts(batch, rules)
@@ -56,6 +56,7 @@ def watch_unpaid_orders(
         )
         shortfalls = job.table("shortfalls", SHORTFALLS)
         replace_rows(shortfalls, [ORDER], mentioned.pick(shortfalls.read_tagged()), short)
+        return [dues, receipts, shortfalls]
 
     streams = {"shop_orders": orders, "shop_order_transactions": payments.where(rules.is_paid())}
     return job.start_on_tables("unpaid_orders", streams, handle)

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.functions.dates import HOUR, plus_seconds
+from starload.functions.dates import HOUR, day_of, plus_seconds
 from starload.functions.money import as_total
 from starload.functions.text import non_blank
 from starload.operators.joins import attach
 from starload.operators.merge import replace_rows
 from starload.operators.sessions import join_sessions, to_fragments
 from starload.plans.rules import DEFAULT_RULES, Rules
-from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
+from starload.sources.frames import BIGINT, INT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from starload.sources.table import Table
-from starload.streaming.runner import StreamJob, append_once
+from starload.streaming.runner import StreamJob, Written, append_once
 
 LONGEST_PAUSE = 2 * HOUR
 
-SCANS = schema_of(id=BIGINT, qr_code=TEXT, created_date=TIME, amount=MONEY)
+SCANS = schema_of(id=BIGINT, qr_code=TEXT, created_date=TIME, amount=MONEY, version=INT)
 COLLECTION_ROUNDS = schema_of(
     qr_code=TEXT, round_start=TIME, round_end=TIME, payment_count=BIGINT, collected=MONEY_TOTAL
 )
@@ -31,21 +31,23 @@ def track_collection_rounds(
 ) -> StreamingQuery:
     """Keep :func:`collection_rounds` current. A late payment extends or joins earlier ones.
 
-    Each payment is first stored once in a table of scans. The result records up to which version
-    it includes that table, so no payment is counted twice or missed, wherever a batch stops.
+    Each payment is first stored once in a table of scans, under that table's version. The result
+    records the version up to which it includes them, so no payment is counted twice or missed,
+    wherever a batch stops.
     """
 
-    def handle(batch: DataFrame) -> None:
-        scans, result = job.table("scans", SCANS), collection_rounds(job)
-        append_once(scans, batch.distinct(), "id")
+    def handle(batch: DataFrame) -> Written:
+        stored, result = job.table("scans", SCANS), collection_rounds(job)
+        append_once(stored, batch.distinct().withColumn("version", F.lit(stored.version + 1)), "id")
         folded = result.marks.get(_FOLDED, 0)
-        if scans.version > folded:
-            _fold_in(result, scans.read_since(folded), scans.version)
+        if stored.version > folded:
+            _fold_in(result, stored.read().where(F.col("version") > folded), stored.version)
+        return [stored, result]
 
     scans = (
         payments.where(rules.is_paid())
         .withColumn("qr_code", non_blank("delivery_qr_code"))
-        .select(*SCANS.names)
+        .select("id", "qr_code", "created_date", "amount")
         .dropna(subset=["qr_code", "created_date"])
     )
     return job.start("collection_rounds", scans, handle)
@@ -56,13 +58,11 @@ def collection_rounds(job: StreamJob) -> Table:
 
 
 def _fold_in(result: Table, scans: DataFrame, version: int) -> None:
-    reach = scans.groupBy("qr_code").agg(
-        plus_seconds(F.min("created_date"), -LONGEST_PAUSE).alias("earliest"),
-        plus_seconds(F.max("created_date"), LONGEST_PAUSE).alias("latest"),
-    )
-    nearby = attach(result.read_tagged(), reach, "qr_code").where(
-        "round_end >= earliest AND round_start <= latest"
-    )
+    active = scans.groupBy("qr_code").agg(F.collect_set(day_of("created_date")).alias("days"))
+    first_day = day_of(plus_seconds("round_start", -LONGEST_PAUSE))
+    last_day = day_of(plus_seconds("round_end", LONGEST_PAUSE))
+    within_reach = F.exists("days", lambda day: day.between(first_day, last_day))
+    nearby = attach(result.read_tagged(), active, "qr_code").where(within_reach)
     counted = scans.withColumns({"payment_count": F.lit(1), "collected": F.col("amount")})
     parts = to_fragments(counted, "qr_code", "created_date", LONGEST_PAUSE, _SUMS)
     parts = parts.union(nearby.select(*COLLECTION_ROUNDS.names))

@@ -17,7 +17,7 @@ from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from starload.sources.schemas import SOURCE_SCHEMAS
 from starload.sources.table import Table
-from starload.streaming.runner import StreamJob, append_once
+from starload.streaming.runner import StreamJob, Written, append_once
 
 TIMELY_HOURS = 72
 
@@ -55,8 +55,10 @@ def total_by_hour(
     )
     key, figures = HOURLY_TOTALS.names[:2], HOURLY_TOTALS.names[2:]
 
-    def handle(changed: DataFrame) -> None:
-        merge(hourly_totals(job), changed, key, update=figures)
+    def handle(changed: DataFrame) -> Written:
+        table = hourly_totals(job)
+        merge(table, changed, key, update=figures)
+        return [table]
 
     return job.start("hourly_totals", totals, handle, output_mode="update")
 
@@ -66,8 +68,10 @@ def set_untimely_aside(
 ) -> StreamingQuery:
     """Keep the paid payments that the totals leave out in :func:`set_aside_payments`."""
 
-    def handle(batch: DataFrame) -> None:
-        append_once(set_aside_payments(job), batch.distinct(), "id")
+    def handle(batch: DataFrame) -> Written:
+        table = set_aside_payments(job)
+        append_once(table, batch.distinct(), "id")
+        return [table]
 
     return job.start("set_aside", payments.where(rules.is_paid() & ~_is_timely()), handle)
 

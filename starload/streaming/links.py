@@ -11,7 +11,7 @@ from starload.operators.update import update_from
 from starload.plans.star import DIM_DISTRIBUTOR_SHOP, DIM_SHOP, Warehouse
 from starload.sources.frames import BIGINT, TIME, schema_of
 from starload.sources.table import Table
-from starload.streaming.runner import StreamJob
+from starload.streaming.runner import StreamJob, Written
 
 RECORD = "distributor_shop_id"
 WINNING_EDITS = schema_of(distributor_shop_id=BIGINT, changed_at=TIME, id=BIGINT, shop_key=BIGINT)
@@ -24,7 +24,7 @@ def repair_shop_keys(job: StreamJob, edits: DataFrame, warehouse: Warehouse) ->
     winning edit is remembered, so an older one that arrives later changes nothing.
     """
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame) -> Written:
         dimension, winners = warehouse.open(DIM_DISTRIBUTOR_SHOP), winning_edits(job)
         edited = IdBatch(batch, RECORD)
         usable = attach(batch, warehouse.keys(DIM_SHOP), "shop_id")
@@ -33,6 +33,7 @@ def repair_shop_keys(job: StreamJob, edits: DataFrame, warehouse: Warehouse) ->
         outdated = edited.pick(winners.read_tagged())
         replace_rows(winners, [RECORD], outdated, latest(contenders, RECORD, ["shop_key"]))
         update_from(dimension, edited.pick(winners.read()), RECORD, ["shop_key"])
+        return [dimension, winners]
 
     return job.start("shop_keys", edits, handle)
 

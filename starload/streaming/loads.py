@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.operators.batches import IdBatch
 from starload.operators.joins import having, lacking
 from starload.operators.merge import replace_rows
 from starload.plans.facts import can_load
 from starload.plans.loads import Run
 from starload.plans.rules import DEFAULT_RULES, Rules
-from starload.plans.star import FACT_SHOP_ORDERS, Warehouse
+from starload.plans.star import FACT_SHOP_ORDERS, FACT_SHOP_TRANSACTIONS, Warehouse
 from starload.sources.operational import Source
 from starload.sources.schemas import SOURCE_SCHEMAS
 from starload.sources.table import FILE_TAG, Table
-from starload.streaming.runner import StreamJob
+from starload.streaming.runner import StreamJob, Written
 
 ORDERS = "shop_orders"
 PAYMENTS = "shop_order_transactions"
@@ -23,8 +22,9 @@ def load_orders(job: StreamJob, orders: DataFrame, warehouse: Warehouse) -> Stre
     """Append arriving orders to the order fact, keyed by the dimensions as they then stand."""
     run = warehouse.next_run()
 
-    def handle(batch: Source) -> None:
+    def handle(batch: Source) -> Written:
         Run(batch, warehouse, run, small_batch=True).load_orders()
+        return [warehouse.open(FACT_SHOP_ORDERS)]
 
     return job.start_on_tables("orders", {ORDERS: orders}, handle)
 
@@ -43,7 +43,7 @@ def load_payments(
     """
     run = warehouse.next_run()
 
-    def handle(batch: Source) -> None:
+    def handle(batch: Source) -> Written:
         waiting = waiting_payments(job)
         arrived = batch[PAYMENTS]
         released = having(waiting.read_tagged(), batch[ORDERS], "id", by="shop_order_id")
@@ -53,9 +53,10 @@ def load_payments(
         loads.load_payments()
 
         # Payments leave the waiting table only after they are in the fact, so none can be lost.
-        known = IdBatch(arrived, "shop_order_id").pick(warehouse.keys(FACT_SHOP_ORDERS))
+        known = warehouse.narrowed_to(arrived).keys(FACT_SHOP_ORDERS)
         early = lacking(lacking(arrived, known, "shop_order_id"), waiting.read(), "id")
         replace_rows(waiting, ["id"], released, early.distinct())
+        return [waiting, warehouse.open(FACT_SHOP_ORDERS), warehouse.open(FACT_SHOP_TRANSACTIONS)]
 
     paid = payments.where(can_load(rules))
     return job.start_on_tables("payments", {ORDERS: orders, PAYMENTS: paid}, handle)

@@ -1,6 +1,6 @@
 """Reading operational tables as streams and handling them batch by batch."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,7 +12,11 @@ from pyspark.sql.types import StructType
 from starload.operators.append import BusinessId, append_new
 from starload.sources.operational import Source
 from starload.sources.schemas import SOURCE_SCHEMAS
+from starload.sources.scratch import cached
 from starload.sources.table import Table
+from starload.sources.target import Target
+
+Written = Sequence[Target]
 
 _TABLE = "_table"
 
@@ -43,6 +47,7 @@ class StreamJob:
     spark: SparkSession
     folder: str
     interval: str | None = None
+    compact_every: int = 50
 
     def table(self, name: str, schema: StructType) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema)
@@ -51,26 +56,38 @@ class StreamJob:
         self,
         name: str,
         rows: DataFrame,
-        handle: Callable[[DataFrame], None],
+        handle: Callable[[DataFrame], Written],
         output_mode: str = "append",
     ) -> StreamingQuery:
+        """Hand each batch of ``rows`` to ``handle``, which returns the tables that it writes to.
+
+        Every batch adds small files to those, so they are merged from time to time.
+        """
+
+        def handle_cached(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                written = handle(batch)
+            if (batch_id + 1) % self.compact_every == 0:
+                for table in written:
+                    table.compact()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _batch_id: handle(batch))
+            .foreachBatch(handle_cached)
             .start()
         )
 
     def start_on_tables(
-        self, name: str, streams: Mapping[str, DataFrame], handle: Callable[[Source], None]
+        self, name: str, streams: Mapping[str, DataFrame], handle: Callable[[Source], Written]
     ) -> StreamingQuery:
         """Follow operational tables under one checkpoint; each batch comes as a small source."""
         tagged = [rows.withColumn(_TABLE, F.lit(table)) for table, rows in streams.items()]
         together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
-        def handle_batch(batch: DataFrame) -> None:
-            handle(Source(self.spark, lambda table: batch.where(F.col(_TABLE) == table)))
+        def handle_batch(batch: DataFrame) -> Written:
+            return handle(Source(self.spark, lambda table: batch.where(F.col(_TABLE) == table)))
 
         return self.start(name, together, handle_batch)

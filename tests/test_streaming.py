@@ -29,7 +29,7 @@ class Rig:
 
     def __init__(self, spark, folder: Path, name: str, *loads):
         self.name, self.landing = name, folder / "landing"
-        self.job = StreamJob(spark, str(folder / "state"))
+        self.job = StreamJob(spark, str(folder / "state"), compact_every=1)
         self.warehouse = Warehouse.in_folder(spark, folder / "warehouse")
         for load in loads:
             load(Run(source_of(spark, **FIRST_DAY), self.warehouse))
@@ -59,6 +59,11 @@ class Rig:
             query.awaitTermination()
 
 
+@pytest.fixture(autouse=True)
+def every_table_counts_as_large(monkeypatch):
+    monkeypatch.setattr("starload.plans.star.LARGE_TABLE_KEYS", 1)
+
+
 def paid(payment_id: int, at: str | None = "2024-03-10 02:30", **columns) -> dict:
     """A paid payment on a badge that is made up for these tests. It arrives when it is made."""
     usual = {"order_status": "Paid", "amount": 10, "delivery_qr_code": "SAME"}
@@ -73,6 +78,7 @@ def test_orders_load_once_with_lasting_keys(spark, tmp_path):
     stored = rig.warehouse.read_resolved(FACT_SHOP_ORDERS)
     expected = [(1, 5, 2), (2, 7, None), (3, 1, None)]
     assert bag(stored, "shop_order_key", "shop_order_id", "shop_id") == bag(expected)
+    assert len(rig.warehouse.open(FACT_SHOP_ORDERS).files) == 1
 
 
 @pytest.mark.parametrize("stop_after", ["fact_shop_orders", "waiting_payments"])
@@ -162,3 +168,8 @@ def test_a_late_payment_joins_earlier_bursts(spark, tmp_path, stop_after):
     rig.deliver([*early, bridge], stop_after=stop_after)
     expected = [("same", at(0), at(4), 3, 20), ("same", at(6, 1), at(6, 1), 1, 10)]
     assert bag(collection_rounds(rig.job).read()) == bag(expected)
+
+    day_before = datetime(2024, 3, 9, 22)
+    rig.deliver([bridge, paid(6, day_before)])
+    expected[0] = ("same", day_before, at(4), 4, 30)
+    assert bag(collection_rounds(rig.job).read()) == bag(expected)

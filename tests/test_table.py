@@ -27,14 +27,11 @@ def test_changes_outlive_the_object_and_leave_earlier_reads_alone(spark, tmp_pat
     table = Table(spark, path)
     table.append(spark.range(2))
     before = table.read()
-    table.append(spark.range(2, 3))
+    assert table.append_counted(spark.range(2, 3)) == 1
     assert ids(Table(spark, path)) == [0, 1, 2]
-    assert bag(table.read_since(1)) == bag([(2,)])
     table.replace(spark.range(7, 8))
     assert ids(Table(spark, path)) == [7]
     assert bag(before) == bag([(0,), (1,)])
-    with pytest.raises(UnreadableTable):
-        table.read_since(1)
 
 
 def test_a_write_whose_task_fails_leaves_no_rows(spark, tmp_path):
@@ -89,9 +86,9 @@ def test_compaction_keeps_rows_and_marks(spark, tmp_path):
     table = Table(spark, tmp_path)
     for number in range(3):
         table.append(spark.range(number, number + 1, numPartitions=1), marks={"id": 9})
-    assert table.compact("id") == 3
+    assert table.compact() == 3
     assert (ids(table), len(table.files), table.highest("id")) == ([0, 1, 2], 1, 9)
-    assert table.compact("id") == 0
+    assert table.compact() == 0
     assert len(table.unused_files()) == 3
 
 
