@@ -14,6 +14,7 @@ from starload.errors import AmbiguousChange
 from starload.functions.columns import first_label
 from starload.operators.joins import lacking
 from starload.operators.keys import assign_keys
+from starload.operators.running import task_count
 from starload.sources.scratch import cached
 from starload.sources.table import FILE_TAG, Table
 
@@ -54,20 +55,23 @@ def merge(
         log.info("%s: inserting %d, updating %d and deleting %d rows", table.name, *counts)
         if not any(counts):
             return counts
-        inserted = effective.where(F.col(_ACTION) == "inserted").select(*table.schema.names)
-        updated = effective.where(F.col(_ACTION) == "updated").select(*table.schema.names)
-        marks = {}
+
+        def rows_for(action: str) -> DataFrame:
+            return effective.where(F.col(_ACTION) == action).select(*table.schema.names)
+
+        def in_ranges(rows: DataFrame, count: int) -> DataFrame:
+            return rows.repartitionByRange(task_count(table.spark, count), *key)
+
         if surrogate_key:
-            (business_id,) = key
-            highest = table.highest(surrogate_key)
-            marks[surrogate_key] = highest + counts.inserted
+            (business_id,), last = key, table.highest(surrogate_key)
+            unkeyed = rows_for("inserted").drop(surrogate_key)
             inserted = assign_keys(
-                inserted.drop(surrogate_key),
-                surrogate_key,
-                business_id,
-                after=highest,
-                row_count=counts.inserted,
+                unkeyed, surrogate_key, business_id, after=last, row_count=counts.inserted
             )
+            marks = {surrogate_key: last + counts.inserted}
+        else:
+            inserted, marks = in_ranges(rows_for("inserted"), counts.inserted), {}
+        updated = in_ranges(rows_for("updated"), counts.updated)
         outdated = effective.where(F.col(_ACTION) != "inserted")
         _exchange(table, tags, key, outdated, updated.unionByName(inserted), marks)
     return counts
@@ -94,7 +98,7 @@ def replace_rows(
     """Take out ``outdated``, rows picked from ``table.read_tagged()``, and add others instead."""
     tags = outdated.agg(F.collect_set(FILE_TAG)).first()[0] if table.exists else ()
     if tags or marks or not replacements.isEmpty():
-        _exchange(table, tags, key, outdated, replacements, marks)
+        _exchange(table, tags, key, outdated, replacements.hint("rebalance"), marks)
 
 
 def _classify(
@@ -157,7 +161,6 @@ def _exchange(
     gone = outdated.select(F.struct(*key).alias(_KEY))
 
     def exchange(rows: DataFrame) -> DataFrame:
-        kept = lacking(rows, gone, _KEY, by=F.struct(*key))
-        return kept.unionByName(replacements.hint("rebalance"))
+        return lacking(rows, gone, _KEY, by=F.struct(*key)).unionByName(replacements)
 
     table.rewrite(tags, exchange, marks)

@@ -18,25 +18,27 @@ from starload.plans import dimensions, entities, facts
 from starload.plans.loads import Run
 from starload.plans.replay import FIRST_LOAD, Replay
 from starload.plans.rules import DEFAULT_RULES, Rules
-from starload.plans.star import DIM_DIST_CENTER, DIM_SHOP, FACT_SHOP_ORDERS
+from starload.plans.star import DIM_SHOP, FACT_SHOP_ORDERS
 from starload.sources.operational import SourceLike, open_source
 from starload.sources.schemas import OPERATIONAL_TABLES
 
 
-def real_distributors(
+def records_of_real_distributors(
     spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The distributors whose name passes every exclusion pattern."""
-    distributors = open_source(spark, source)["distributors"]
-    return distributors.where(rules.is_real_distributor()).select("id", "distributor_name", "city")
+    """The distributor shops whose distributor's name passes every exclusion pattern."""
+    source = open_source(spark, source)
+    centers = source["dist_centers"].select("id", "distributor_id")
+    distributors = source["distributors"].select("id", "distributor_name")
+    records = attach(source["distributor_shops"], centers, "id", by="dist_center_id")
+    records = attach(records, distributors, "id", by="distributor_id")
+    return records.where(rules.is_real_distributor()).select("id", "shop_name", "distributor_name")
 
 
-def flattened_centers(
-    spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The centres that have both a real distributor and a principal, with their details."""
-    centers = dimensions.loadable_centers(open_source(spark, source), rules)
-    return centers.select(*DIM_DIST_CENTER.columns)
+def users_with_center(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The accounts whose centre exists, with its name. Only these can collect payments."""
+    agents = dimensions.agent_rows(open_source(spark, source))
+    return agents.select("agent_id", "dist_center_id", "dist_center_name")
 
 
 def officer_grants(
@@ -202,8 +204,8 @@ def rows_arrived_since(
 
 
 STAGES = (
-    real_distributors,
-    flattened_centers,
+    records_of_real_distributors,
+    users_with_center,
     officer_grants,
     officer_accounts,
     signup_date_keys,

@@ -73,12 +73,13 @@ class Database:
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
         """False only if the database says so; any other failure is raised."""
-        try:
-            self.numbers(spark, f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
-        except Py4JJavaError as error:
-            if error.java_exception.getSQLState() in MISSING_TABLE_STATES:
-                return False
-            raise
+        with self._statement(spark) as runner:
+            try:
+                runner.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in MISSING_TABLE_STATES:
+                    return False
+                raise
         return True
 
     def _pieces(self, spark: SparkSession, relation: str, column: str) -> list[str] | None:

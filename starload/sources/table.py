@@ -79,7 +79,10 @@ class Table(Target):
     def replace_sections(
         self, rows: DataFrame, section: Column, only: Collection[str] | None = None
     ) -> None:
-        """Write one subfolder per value of ``section``, in place of all or ``only`` those named."""
+        """Write one subfolder per value of ``section``, in place of all or ``only`` those named.
+
+        No other change keeps rows in their sections, so do not mix the two on one table.
+        """
         retired = self.files if only is None else self._files_of(only)
         self._commit(rows, retired, marks={}, section=section)
 
