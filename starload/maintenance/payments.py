@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.append import BusinessId, append_new
+from starload.operators.append import append_new
 from starload.operators.history import latest
 from starload.operators.joins import having
 from starload.plans.entities import badges, paid_payments, with_current_statuses, with_known_order
@@ -39,7 +39,7 @@ def load_confirmed(source: Source, target: Target, run: int, rules: Rules = DEFA
     loadable = having(paid, badges(source, rules), "badge", by=rules.key("delivery_qr_code"))
     batch = loadable.drop("delivery_qr_code").withColumnsRenamed(PAYMENT_COLUMN_NAMES)
     batch = batch.withColumn(LOAD_RUN, F.lit(run))
-    return append_new(target, batch, BusinessId("shop_transaction_id", rarely_repeats=True))
+    return append_new(target, batch, "shop_transaction_id")
 
 
 def replay_confirmations(

@@ -3,18 +3,21 @@
 The stored ids are the only state, so a late row is found however old its id, and offering a batch
 again adds nothing. New ids are worked out from as few columns as possible, and only then are whole
 rows picked from the batch. The batch must therefore give the same rows each time it is read.
+
+``small_batch`` says that a batch holds only recent rows, as in a stream. Its range of ids is then
+measured first, and stored files outside that range are skipped.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from starload.functions.text import TextMode
-from starload.operators.batches import IdBatch
+from starload.operators.id_sets import IdSet
 from starload.operators.joins import lacking
 from starload.operators.keys import assign_keys
 from starload.sources.frames import conform
@@ -24,30 +27,15 @@ from starload.sources.target import Target
 Transform = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class BusinessId:
-    """The column that tells whether a row is stored, and how to compare it.
-
-    Attributes:
-        text_mode: how ids are compared if they are text.
-        rarely_repeats: promises that no stored id is hot, which saves making the ids distinct.
-        small_batch: says that batches are small beside the table, as in a stream, so that their
-            ids are looked up instead of being compared with all the stored ones.
-    """
-
-    column: str
-    text_mode: TextMode = TextMode.RELAXED
-    rarely_repeats: bool = False
-    small_batch: bool = False
-
-
 def append_new(
     target: Target,
     batch: DataFrame,
-    business_id: BusinessId | str,
+    business_id: str,
     *,
     complete: Transform | None = None,
     surrogate_key: str | None = None,
+    text_mode: TextMode = TextMode.RELAXED,
+    small_batch: bool = False,
 ) -> int:
     """Append the rows of ``batch`` whose id ``target`` lacks, and return their number.
 
@@ -58,88 +46,98 @@ def append_new(
         complete: gives new rows the target's columns, so that its lookups are spent on those
             alone. It must return one row for each.
         surrogate_key: a column to add, numbered on from the highest value stored.
+        text_mode: how ids are compared if they are text.
 
     Raises:
         SchemaMismatch: the rows to store have other columns than the target.
     """
-    business_id = BusinessId(business_id) if isinstance(business_id, str) else business_id
-    column = business_id.column
     if complete is None:
         batch = _conformed(batch, target, surrogate_key)
-    with _new_rows(target, batch, business_id) as new:
-        count = new.count()
-        if count == 0:
+    with _new_rows(target, batch, business_id, text_mode, small_batch) as new:
+        if new.count == 0:
             return 0
         rows = _conformed(complete(new.rows), target, surrogate_key) if complete else new.rows
         if surrogate_key:
             last = target.highest(surrogate_key)
             rows = assign_keys(
-                rows, surrogate_key, column, after=last, ids=new.ids, row_count=count
+                rows, surrogate_key, business_id, after=last, ids=new.ids, row_count=new.count
             )
-            target.append(rows, marks={surrogate_key: last + count})
+            target.append(rows, marks={surrogate_key: last + new.count})
         else:
             # A few new rows from each of many input files would otherwise make as many tiny ones.
-            target.append(rows if new.rows is batch else rows.hint("rebalance"))
-        return count
+            target.append(rows.hint("rebalance") if target.exists and not small_batch else rows)
+        return new.count
 
 
 def append_derived(
-    target: Target, batch: DataFrame, business_id: BusinessId, derive: Transform
+    target: Target,
+    batch: DataFrame,
+    business_id: str,
+    derive: Transform,
+    *,
+    small_batch: bool = False,
 ) -> int:
     """Append what ``derive`` makes of the unstored rows, and return how many rows that is.
 
-    It may drop a row, which then stays new for the next batch, or make several of it.
+    It may drop a row, which then stays new for the next batch, or make several of it. Ids must be
+    whole numbers and never null.
     """
-    with _new_rows(target, batch, business_id, derive) as new:
-        return 0 if new.is_empty() else target.append_counted(derive(new.rows))
+    if not target.exists:
+        rows = derive(batch)
+        return 0 if rows.isEmpty() else target.append_counted(rows)
+    stored = _stored(target, batch, business_id, small_batch)
+    with IdSet.kept(batch, business_id, without=stored) as unstored:
+        # Rows that are dropped every time lie all over the batch, so they are screened out first.
+        # Asking only for ids lets Spark prune every column that does not decide which rows stay.
+        loadable = derive(unstored.pick(batch)).select(business_id).distinct()
+        with IdSet.kept(loadable, business_id) as new:
+            return target.append_counted(derive(new.pick(batch))) if new.size else 0
 
 
-@dataclass(frozen=True)
-class _NewRows:
-    """The rows of a batch to go on with, and a cheaper DataFrame of just their ids."""
+class _NewRows(NamedTuple):
+    """The unstored rows of a batch, a cheap DataFrame with the id of each, and their number."""
 
     rows: DataFrame
     ids: DataFrame
-    known_count: int | None = None
+    count: int
 
-    def count(self) -> int:
-        return self.ids.count() if self.known_count is None else self.known_count
-
-    def is_empty(self) -> bool:
-        return self.ids.isEmpty() if self.known_count is None else self.known_count == 0
+    @classmethod
+    def counted(cls, rows: DataFrame, business_id: str) -> Self:
+        return cls(rows, rows.select(business_id), rows.count())
 
 
 @contextmanager
 def _new_rows(
-    target: Target, batch: DataFrame, business_id: BusinessId, derive: Transform | None = None
+    target: Target, batch: DataFrame, business_id: str, text_mode: TextMode, small_batch: bool
 ) -> Iterator[_NewRows]:
-    column = business_id.column
-    id_type = batch.schema[column].dataType
-
-    def ids_of(rows: DataFrame) -> DataFrame:
-        return derive(rows).select(column).distinct() if derive else rows.select(column)
-
+    id_type = batch.schema[business_id].dataType
     if not target.exists:
-        yield _NewRows(batch, ids_of(batch))
-        return
-    stored = target.read()
-    if business_id.small_batch and isinstance(id_type, IntegralType):
-        offered = IdBatch(batch, column)
-        stored = offered.pick(stored)
-        if stored.isEmpty():
-            yield _NewRows(batch, ids_of(batch), None if derive else offered.row_count)
-            return
-
-    is_text = isinstance(id_type, StringType)
-    compared = business_id.text_mode.key(column) if is_text else F.col(column)
-    stored_ids = stored.select(compared.alias(column))
-    if not business_id.rarely_repeats:
-        stored_ids = stored_ids.distinct()
-    unstored = lacking(batch, stored_ids, column, by=compared)
-    with cached(ids_of(unstored)) as new_ids:
-        new = IdBatch(new_ids, column)
-        can_pick = isinstance(id_type, IntegralType) and new.id_count == new.row_count
-        yield _NewRows(new.pick(batch) if can_pick else unstored, new_ids, new.row_count)
+        yield _NewRows.counted(batch, business_id)
+    elif isinstance(id_type, IntegralType):
+        stored = _stored(target, batch, business_id, small_batch)
+        with IdSet.kept(batch, business_id, without=stored) as new:
+            yield _rows_of(new, batch, business_id)
+    else:
+        compared = text_mode.key(business_id) if id_type == StringType() else F.col(business_id)
+        stored = target.read().select(compared.alias(business_id)).distinct()
+        with cached(lacking(batch, stored, business_id, by=compared)) as unstored:
+            yield _NewRows.counted(unstored, business_id)
+
+
+def _rows_of(new: IdSet, batch: DataFrame, business_id: str) -> _NewRows:
+    rows = new.pick(batch)
+    if new.is_regular:
+        return _NewRows(rows, new.ids(), new.size)
+    if new.has_null:
+        rows = rows.union(batch.where(F.isnull(business_id)))
+    return _NewRows.counted(rows, business_id)
+
+
+def _stored(target: Target, batch: DataFrame, business_id: str, small_batch: bool) -> DataFrame:
+    if not small_batch:
+        return target.read()
+    low, high = batch.agg(F.min(business_id), F.max(business_id)).first()
+    return target.read().where(F.col(business_id).between(low, high))
 
 
 def _conformed(rows: DataFrame, target: Target, surrogate_key: str | None) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starload.operators.append import BusinessId, Transform, append_derived, append_new
+from starload.operators.append import Transform, append_derived, append_new
 from starload.operators.update import update_from
 from starload.plans import dimensions, facts, star
 from starload.plans.rules import DEFAULT_RULES, Rules
@@ -77,26 +77,29 @@ class Run:
         def resolve(payments: DataFrame) -> DataFrame:
             return self._stamped(fact, facts.resolve_payments(payments, warehouse, self.rules))
 
-        target = self.warehouse.open(fact)
-        count = append_derived(target, facts.payment_rows(paid), self._id_of(fact), resolve)
+        count = append_derived(
+            self.warehouse.open(fact),
+            facts.payment_rows(paid),
+            fact.business_id,
+            resolve,
+            small_batch=self.small_batch,
+        )
         return self._logged(fact, count)
 
     def _load(self, table: StarTable, rows: DataFrame, add_columns: Transform = _as_it_is) -> int:
         count = append_new(
             self.warehouse.open(table),
             rows,
-            self._id_of(table),
+            table.business_id,
             complete=lambda new_rows: self._stamped(table, add_columns(new_rows)),
             surrogate_key=table.surrogate_key,
+            small_batch=self.small_batch,
         )
         return self._logged(table, count)
 
     def _keys_for(self, rows: DataFrame) -> Warehouse:
         return self.warehouse.narrowed_to(rows) if self.small_batch else self.warehouse
 
-    def _id_of(self, table: StarTable) -> BusinessId:
-        return BusinessId(table.business_id, rarely_repeats=True, small_batch=self.small_batch)
-
     def _stamped(self, table: StarTable, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*table.columns, f"{self.number} AS {LOAD_RUN}")
 

@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.append import BusinessId, append_new
+from starload.operators.append import append_new
 from starload.plans import star
 from starload.plans.entities import with_current_links, with_current_statuses
 from starload.plans.loads import Run
@@ -173,9 +173,8 @@ def order_keys(
     source = open_source(spark, source)
     schema = schema_of(shop_order_id=BIGINT, load_run=INT, shop_order_key=BIGINT)
     table = output_table(spark, output, schema)
-    order_id = BusinessId("shop_order_id", rarely_repeats=True)
     for number, cutoff in enumerate(cutoffs, start=1):
         seen = source.as_of(cutoff)["shop_orders"]
         batch = seen.select(F.col("id").alias("shop_order_id"), F.lit(number).alias(LOAD_RUN))
-        append_new(table, batch, order_id, surrogate_key="shop_order_key")
+        append_new(table, batch, "shop_order_id", surrogate_key="shop_order_key")
     return table.read()

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
-from starload.operators.batches import IdBatch
+from starload.operators.id_sets import IdSet
 from starload.operators.joins import lookup
 from starload.sources.catalog import CatalogTable
 from starload.sources.frames import BIGINT, DOUBLE, INT, MONEY, TEXT, TIME, schema_of
@@ -218,7 +218,7 @@ class Warehouse:
         keys = stored.read().select(table.business_id, table.surrogate_key)
         if self._batch is None or stored.highest(table.surrogate_key) < LARGE_TABLE_KEYS:
             return keys
-        return IdBatch(self._batch, table.business_id).pick(keys)
+        return IdSet.of(self._batch, table.business_id).pick(keys)
 
     def with_keys(self, rows: DataFrame, *tables: StarTable) -> DataFrame:
         """Add the surrogate keys for the business ids in ``rows``; null for ids not stored."""

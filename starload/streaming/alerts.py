@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.dates import moment
 from starload.functions.money import as_total
-from starload.operators.batches import IdBatch
+from starload.operators.append import append_new
+from starload.operators.id_sets import IdSet
 from starload.operators.merge import replace_rows
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.terms import dated_receipts, orders_with_terms, with_paid_in_time
 from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TIME, schema_of
 from starload.sources.operational import Source
-from starload.streaming.runner import StreamJob, Written, append_once
+from starload.streaming.runner import StreamJob, Written
 
 ORDER = "shop_order_id"
 
@@ -44,10 +45,10 @@ def watch_unpaid_orders(
         dues, receipts = job.table("dues", DUES), job.table("receipts", RECEIPTS)
         new_dues = orders_with_terms(batch, rules).select(*DUES.names)
         new_receipts = dated_receipts(batch, rules)
-        append_once(dues, new_dues, ORDER)
-        append_once(receipts, new_receipts, "id")
+        append_new(dues, new_dues, ORDER, small_batch=True)
+        append_new(receipts, new_receipts, "id", small_batch=True)
 
-        mentioned = IdBatch(new_dues.select(ORDER).union(new_receipts.select(ORDER)), ORDER)
+        mentioned = IdSet.of(new_dues.select(ORDER).union(new_receipts.select(ORDER)), ORDER)
         short = (
             with_paid_in_time(mentioned.pick(dues.read()), mentioned.pick(receipts.read()))
             .withColumn("shortfall", as_total(F.col("order_amount_to_pay") - F.col("paid_in_time")))

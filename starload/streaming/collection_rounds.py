@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starload.functions.dates import HOUR, day_of, plus_seconds
 from starload.functions.money import as_total
 from starload.functions.text import non_blank
+from starload.operators.append import append_new
 from starload.operators.joins import attach
 from starload.operators.merge import replace_rows
 from starload.operators.sessions import join_sessions, to_fragments
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.frames import BIGINT, INT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from starload.sources.table import Table
-from starload.streaming.runner import StreamJob, Written, append_once
+from starload.streaming.runner import StreamJob, Written
 
 LONGEST_PAUSE = 2 * HOUR
 
@@ -38,7 +39,8 @@ def track_collection_rounds(
 
     def handle(batch: DataFrame) -> Written:
         stored, result = job.table("scans", SCANS), collection_rounds(job)
-        append_once(stored, batch.distinct().withColumn("version", F.lit(stored.version + 1)), "id")
+        stamped = batch.distinct().withColumn("version", F.lit(stored.version + 1))
+        append_new(stored, stamped, "id", small_batch=True)
         folded = result.marks.get(_FOLDED, 0)
         if stored.version > folded:
             _fold_in(result, stored.read().where(F.col("version") > folded), stored.version)

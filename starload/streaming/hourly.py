@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from starload.functions.dates import HOUR, from_instant, seconds_between, to_instant
 from starload.functions.money import total
 from starload.functions.text import normalise
+from starload.operators.append import append_new
 from starload.operators.merge import merge
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from starload.sources.schemas import SOURCE_SCHEMAS
 from starload.sources.table import Table
-from starload.streaming.runner import StreamJob, Written, append_once
+from starload.streaming.runner import StreamJob, Written
 
 TIMELY_HOURS = 72
 
@@ -70,7 +71,7 @@ def set_untimely_aside(
 
     def handle(batch: DataFrame) -> Written:
         table = set_aside_payments(job)
-        append_once(table, batch.distinct(), "id")
+        append_new(table, batch.distinct(), "id", small_batch=True)
         return [table]
 
     return job.start("set_aside", payments.where(rules.is_paid() & ~_is_timely()), handle)

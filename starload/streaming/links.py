@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.operators.batches import IdBatch
 from starload.operators.history import latest
+from starload.operators.id_sets import IdSet
 from starload.operators.joins import attach, having
 from starload.operators.merge import replace_rows
 from starload.operators.update import update_from
@@ -26,7 +26,7 @@ def repair_shop_keys(job: StreamJob, edits: DataFrame, warehouse: Warehouse) ->
 
     def handle(batch: DataFrame) -> Written:
         dimension, winners = warehouse.open(DIM_DISTRIBUTOR_SHOP), winning_edits(job)
-        edited = IdBatch(batch, RECORD)
+        edited = IdSet.of(batch, RECORD)
         usable = attach(batch, warehouse.keys(DIM_SHOP), "shop_id")
         usable = having(usable, edited.pick(dimension.read()), RECORD).select(*WINNING_EDITS.names)
         contenders = usable.union(edited.pick(winners.read()))

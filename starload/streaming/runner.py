@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starload.operators.append import BusinessId, append_new
 from starload.sources.operational import Source
 from starload.sources.schemas import SOURCE_SCHEMAS
 from starload.sources.scratch import cached
@@ -31,11 +30,6 @@ def read_stream(
     return reader.parquet(f"{landing}/{name}")
 
 
-def append_once(table: Table, batch: DataFrame, id_column: str) -> None:
-    """Add a batch to a job's table, without the rows that an earlier batch or attempt added."""
-    append_new(table, batch, BusinessId(id_column, rarely_repeats=True, small_batch=True))
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job keeps its checkpoints and tables, and how often it runs a batch.

@@ -2,17 +2,15 @@ import pytest
 
 from starload import Table, TextMode
 from starload.errors import SchemaMismatch
-from starload.operators.append import BusinessId, append_derived, append_new
+from starload.operators.append import append_derived, append_new
 from tests.builders import bag, files_under, frame, mapping
 
-ID = BusinessId("id")
-
 
 @pytest.mark.parametrize("small_batch", [False, True])
 def test_repeats_within_a_batch_stay_and_null_ids_are_always_new(spark, tmp_path, small_batch):
-    table, business_id = Table(spark, tmp_path), BusinessId("id", small_batch=small_batch)
+    table = Table(spark, tmp_path)
     counts = [
-        append_new(table, frame(spark, "id bigint", zip(ids)), business_id)
+        append_new(table, frame(spark, "id bigint", zip(ids)), "id", small_batch=small_batch)
         for ids in ([1, None], [1, 2, 2, None], [3, None], [0, 1, 2, 4, 4])
     ]
     assert counts == [2, 3, 2, 3]
@@ -24,7 +22,7 @@ def test_text_ids_follow_the_text_mode(spark, tmp_path, mode, added):
     table = Table(spark, tmp_path)
     append_new(table, frame(spark, "id string", zip(["a", ""])), "id")
     batch = frame(spark, "id string", zip(["a", "A ", " a", "  "]))
-    assert append_new(table, batch, BusinessId("id", mode)) == added
+    assert append_new(table, batch, "id", text_mode=mode) == added
 
 
 def test_columns_are_matched_by_name(spark, tmp_path):
@@ -56,14 +54,14 @@ def test_nothing_is_written_without_new_rows(spark, tmp_path):
     append_new(table, spark.range(3), "id")
     written = files_under(tmp_path)
     assert append_new(table, spark.range(3), "id") == 0
-    assert append_derived(table, spark.range(9), ID, lambda new: new.where("id < 3")) == 0
+    assert append_derived(table, spark.range(9), "id", lambda new: new.where("id < 3")) == 0
     assert files_under(tmp_path) == written
 
 
 def test_derived_rows_are_counted_as_stored(spark, tmp_path):
     table = Table(spark, tmp_path)
     append_new(table, spark.range(3), "id")
-    assert append_derived(table, spark.range(5), ID, lambda new: new.union(new)) == 4
+    assert append_derived(table, spark.range(5), "id", lambda new: new.union(new)) == 4
 
 
 def test_keys_continue_from_the_highest_stored_whoever_stored_it(spark, tmp_path):
@@ -73,3 +71,12 @@ def test_keys_continue_from_the_highest_stored_whoever_stored_it(spark, tmp_path
     append_new(Table(spark, tmp_path), spark.range(2), "id", surrogate_key="key")
     stored = Table(spark, tmp_path).read()
     assert mapping(stored, "id", "key") == {5: 1, 6: 2, 4: 3, 7: 4, 0: 50, 1: 51}
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_many_new_rows_with_narrow_ids_get_consecutive_keys(spark, tmp_path, copies):
+    table = Table(spark, tmp_path)
+    for ids in ([7], list(range(300)) * copies):
+        append_new(table, frame(spark, "id int", zip(ids)), "id", surrogate_key="key")
+    in_key_order = [7, *sorted([at for at in range(300) if at != 7] * copies)]
+    assert mapping(table.read(), "key", "id") == dict(enumerate(in_key_order, start=1))

@@ -1,11 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starload.operators import batches
-from starload.operators.batches import IdBatch
 from starload.operators.history import apply_latest, as_of_join
 from starload.operators.joins import attach, flag, having, lacking, lookup
-from starload.sources.scratch import materialize
 from tests.builders import bag, executed_plan, frame, mapping, settings
 
 AS_IF_LARGE = {
@@ -37,16 +34,6 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, join):
     assert "skew=true" in executed_plan(result)
 
 
-@pytest.mark.parametrize("broadcast_bits", [20, 2])
-def test_a_batch_picks_exactly_its_rows_however_many_ids_it_has(spark, monkeypatch, broadcast_bits):
-    monkeypatch.setattr(batches, "BROADCAST_BITS", broadcast_bits)
-    wanted = [-(2**63), -5, 3, 3, 40, 2**63 - 1]
-    table = materialize(frame(spark, "id bigint", zip([*set(wanted), -4, 4, 41, None])))
-    picked = IdBatch(frame(spark, "id bigint", zip([*wanted, None])), "id").pick(table)
-    assert bag(picked) == bag(zip(set(wanted)))
-    assert "GreaterThanOrEqual(id" in executed_plan(picked)
-
-
 def test_the_latest_edit_wins_with_its_nulls(spark):
     rows = frame(spark, "id bigint, v string", [(1, "own"), (2, "own"), (3, "own")])
     edits = [(9, 1, 1, "early"), (5, 1, 2, "tied"), (6, 1, 2, "won")]
