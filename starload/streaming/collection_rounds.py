@@ -13,6 +13,7 @@ from starload.operators.merge import replace_rows
 from starload.operators.sessions import join_sessions, to_fragments
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.frames import BIGINT, INT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
+from starload.sources.scratch import cached
 from starload.sources.table import Table
 from starload.streaming.runner import StreamJob, Written
 
@@ -60,14 +61,23 @@ def collection_rounds(job: StreamJob) -> Table:
 
 
 def _fold_in(result: Table, scans: DataFrame, version: int) -> None:
-    active = scans.groupBy("qr_code").agg(F.collect_set(day_of("created_date")).alias("days"))
+    counted = scans.withColumns({"payment_count": F.lit(1), "collected": F.col("amount")})
+    fragments = to_fragments(counted, "qr_code", "created_date", LONGEST_PAUSE, _SUMS)
+    with cached(_within_reach(result.read_tagged(), scans)) as nearby:
+        parts = fragments.union(nearby.select(*COLLECTION_ROUNDS.names))
+        merged = (
+            join_sessions(parts, "qr_code", LONGEST_PAUSE, _SUMS)
+            .withColumn("collected", as_total("collected"))
+            .toDF(*COLLECTION_ROUNDS.names)
+        )
+        replace_rows(result, ["qr_code", "round_start"], nearby, merged, marks={_FOLDED: version})
+
+
+def _within_reach(stored: DataFrame, scans: DataFrame) -> DataFrame:
+    """The stored rows that lie within a pause of a day on which their badge has a new scan."""
+    scan_day = F.unix_date(day_of("created_date"))
+    active = scans.groupBy("qr_code").agg(F.collect_set(scan_day).alias("days"))
     first_day = day_of(plus_seconds("round_start", -LONGEST_PAUSE))
     last_day = day_of(plus_seconds("round_end", LONGEST_PAUSE))
-    within_reach = F.exists("days", lambda day: day.between(first_day, last_day))
-    nearby = attach(result.read_tagged(), active, "qr_code").where(within_reach)
-    counted = scans.withColumns({"payment_count": F.lit(1), "collected": F.col("amount")})
-    parts = to_fragments(counted, "qr_code", "created_date", LONGEST_PAUSE, _SUMS)
-    parts = parts.union(nearby.select(*COLLECTION_ROUNDS.names))
-    merged = join_sessions(parts, "qr_code", LONGEST_PAUSE, _SUMS).toDF(*COLLECTION_ROUNDS.names)
-    merged = merged.withColumn("collected", as_total("collected"))
-    replace_rows(result, ["qr_code", "round_start"], nearby, merged, marks={_FOLDED: version})
+    reach = F.sequence(F.unix_date(first_day), F.unix_date(last_day))
+    return attach(stored, active, "qr_code").where(F.arrays_overlap(reach, "days")).drop("days")
