@@ -80,8 +80,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = jobs.run_report(options.job, _source(spark, options), _rules(options), options.output)
-    result.show()
+    source, rules = _source(spark, options), _rules(options)
+    jobs.run_report(options.job, source, rules, options.output, options.set).show()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -180,6 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     report = add("report", _report, "run a report, audit or model", source, rules)
     report.add_argument("job", choices=jobs.REPORTS, metavar="job", help=", ".join(jobs.REPORTS))
     report.add_argument("--output", help="folder of the table to publish the result in")
+    report.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
 
     stream = add("stream", _stream, "follow arriving files", rules)
     stream.add_argument("job", choices=jobs.STREAMS)

@@ -1,6 +1,7 @@
 """The jobs that can be run by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from inspect import signature
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from starload.identity.chains import shop_identity_groups, signup_link_distance
 from starload.identity.nearby import nearby_duplicate_shops
 from starload.maintenance.calendar import signup_calendar
 from starload.maintenance.links import orders_with_link_in_force, shop_link_history
-from starload.maintenance.mart import export_payment_mart
+from starload.maintenance.mart import UNDATED, export_payment_mart
 from starload.maintenance.orders import backfill_keys, merge_edits, update_agent_names
 from starload.maintenance.shops import upsert_shops
 from starload.models.anomalies import payment_anomaly_scores
@@ -103,10 +104,34 @@ STREAMS = {
 }
 
 
-def run_report(name: str, source: Source, rules: Rules, output: str | None = None) -> DataFrame:
-    """Run one of ``REPORTS``, and publish its result as the table at ``output`` if given."""
+def _parse_months(text: str) -> list[date | None]:
+    return [None if month == UNDATED else date.fromisoformat(month) for month in text.split(",")]
+
+
+# How to read a job's parameter from text, by its declared type.
+PARAMETER_PARSERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    str | None: str,
+    Collection[date | None] | None: _parse_months,
+}
+
+
+def run_report(
+    name: str,
+    source: Source,
+    rules: Rules,
+    output: str | None = None,
+    assignments: Sequence[str] = (),
+) -> DataFrame:
+    """Run one of ``REPORTS``, and publish its result as the table at ``output`` if given.
+
+    ``assignments`` set the job's own parameters, as in ``top=5`` or ``start=2026-03-01``.
+    """
     job = REPORTS[name]
     settings = _accepted_by(job, rules=rules, output=output)
+    settings.update(_parse_assignment(job, assignment) for assignment in assignments)
     result = job(source.spark, source, **settings)
     return publish(result, output) if output and "output" not in settings else result
 
@@ -127,3 +152,15 @@ def start_stream(
 
 def _accepted_by(job: Callable, **settings) -> dict:
     return {name: value for name, value in settings.items() if name in signature(job).parameters}
+
+
+def _parse_assignment(job: Callable, assignment: str) -> tuple[str, object]:
+    parsers = {
+        parameter.name: PARAMETER_PARSERS[parameter.annotation]
+        for parameter in signature(job).parameters.values()
+        if parameter.annotation in PARAMETER_PARSERS
+    }
+    name, _, text = assignment.partition("=")
+    if name not in parsers:
+        raise StarloadError(f"{job.__name__} takes {', '.join(parsers) or 'nothing'}, not {name}")
+    return name, parsers[name](text)

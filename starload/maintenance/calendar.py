@@ -10,7 +10,6 @@ from starload.operators.series import fill_days
 from starload.plans.entities import officer_ids
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.operational import SourceLike, open_source
-from starload.sources.scratch import materialize
 from starload.sources.table import publish
 
 
@@ -25,7 +24,7 @@ def signup_calendar(
         .groupBy(day_of("created_date").alias("calendar_date"))
         .agg(F.count("*").alias("signups"), F.count_if("is_officer").alias("officer_signups"))
     )
-    days = materialize(fill_days(daily, "calendar_date"))
+    days = fill_days(daily, "calendar_date")
     to_date = {"officers_to_date": running_sum("officer_signups")}
     calendar = cumulate(days, to_date, ["calendar_date"]).select(
         date_key("calendar_date").alias("date_key"),

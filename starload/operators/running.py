@@ -23,7 +23,7 @@ MAX_ROWS_PER_TASK = 5_000_000
 SAMPLES_PER_SLICE = 64
 
 _SLICE = "_slice"
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_LOSSLESS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
@@ -83,12 +83,10 @@ def cumulate(
         together = rows.repartition(1).withColumn(_SLICE, F.spark_partition_id())
         return _windowed(together, figures, order_by, [_SLICE]).drop(_SLICE)
 
-    position = [*group_by, *order_by]
-    cuts = _cut_points(outline.select(*position), row_count, slices)
-    rows, outline = (_with_slice(side, position, cuts, slices) for side in (rows, outline))
-    sliced = rows.repartitionById(slices, F.col(_SLICE))
+    cuts = _Cuts(outline.select(*group_by, *order_by), row_count, slices)
+    sliced = cuts.with_slice(rows).repartitionById(slices, F.col(_SLICE))
     own = _windowed(sliced, figures, order_by, [*group_by, _SLICE])
-    return _carry_in(own, outline, cuts, figures, group_by).drop(_SLICE)
+    return _carry_in(own, cuts.with_slice(outline), cuts.slice_end(), figures, group_by)
 
 
 def _windowed(
@@ -106,37 +104,45 @@ def _windowed(
     return rows.withColumns({name: so_far(figure) for name, figure in figures.items()})
 
 
-def _cut_points(positions: DataFrame, row_count: int, slices: int) -> Column:
-    """A constant array with the last position of every slice but the final one.
+class _Cuts:
+    """The last position of every slice but the final one.
 
     The cuts come from a sample, which decides how even the slices are but not any result. They
-    are fixed here, once, so a repeated task puts its rows in the same slices again.
+    are fixed once, as constants, so a repeated task puts its rows in the same slices again.
     """
-    sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
-    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
-    step = F.size("sample") / slices
-    chosen = F.transform(
-        F.sequence(F.lit(1), F.lit(slices - 1)),
-        lambda number: F.get("sample", (number * step).cast("int")),
-    )
-    cuts = ordered.select(F.to_json(chosen, _EXACT_TIMES)).first()[0]
-    return F.from_json(F.lit(cuts), ArrayType(positions.schema), _EXACT_TIMES)
-
 
-def _with_slice(rows: DataFrame, position: Sequence[str], cuts: Column, slices: int) -> DataFrame:
-    """Add the number of cuts before each row, by a binary search with one projection per step."""
-    here, passed = F.struct(*position), F.col(_SLICE)
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for power in reversed(range((slices - 1).bit_length())):
-        is_beyond = F.get(cuts, passed + (2**power - 1)) < here
-        rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, 2**power).otherwise(0))
-    return rows
+    def __init__(self, positions: DataFrame, row_count: int, slices: int):
+        sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+        ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
+        step = F.size("sample") / slices
+        chosen = F.transform(
+            F.sequence(F.lit(1), F.lit(slices - 1)),
+            lambda number: F.to_json(F.get("sample", (number * step).cast("int")), _LOSSLESS),
+        )
+        self._schema, self._as_json = positions.schema, ordered.select(chosen).first()[0]
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts before each row, by a binary search that finds one bit a step."""
+        position, bits_so_far = F.struct(*self._schema.names), F.col(_SLICE)
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for power in reversed(range(len(self._as_json).bit_length())):
+            midpoints = self._array(self._as_json[2**power - 1 :: 2 ** (power + 1)])
+            is_beyond = F.get(midpoints, bits_so_far) < position
+            rows = rows.withColumn(_SLICE, 2 * bits_so_far + F.when(is_beyond, 1).otherwise(0))
+        return rows
+
+    def slice_end(self) -> Column:
+        """The cut that ends a row's slice; null in the final slice."""
+        return F.get(self._array(self._as_json), F.col(_SLICE))
+
+    def _array(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._schema), _LOSSLESS)
 
 
 def _carry_in(
     rows: DataFrame,
     outline: DataFrame,
-    cuts: Column,
+    cut: Column,
     figures: Mapping[str, Running],
     group_by: Sequence[str],
 ) -> DataFrame:
@@ -144,7 +150,6 @@ def _carry_in(
 
     Only the group in which a cut falls can continue, so one row per slice is broadcast.
     """
-    cut = F.get(cuts, F.col(_SLICE))
     continues = all_of(F.col(name).eqNullSafe(cut[name]) for name in group_by)
     totals = outline.groupBy(_SLICE).agg(
         *[
@@ -166,5 +171,5 @@ def _carry_in(
     return (
         rows.join(F.broadcast(handover), F.struct(_SLICE, *group_by) == F.col("_into"), "left")
         .withColumns(combined)
-        .drop("_into", "_carried")
+        .drop(_SLICE, "_into", "_carried")
     )

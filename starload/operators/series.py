@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.sources.scratch import materialize
+
 
 def fill_days(daily: DataFrame, day: str, group_by: Sequence[str] = ()) -> DataFrame:
     """Give each group a row for every ``day`` from its first to its last, with 0 on new days.
 
     ``daily`` has one row per group and day, neither of them null, and otherwise only numbers.
     """
+    daily = materialize(daily)
     spans = daily.groupBy(*group_by).agg(F.min(day).alias("first"), F.max(day).alias("last"))
     days = spans.selectExpr("*", "explode(sequence(0, datediff(last, first))) AS offset")
     days = days.select(*group_by, F.date_add("first", "offset").alias(day))

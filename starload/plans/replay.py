@@ -26,6 +26,7 @@ from starload.sources.frames import BIGINT, INT, schema_of
 from starload.sources.operational import SourceLike, open_source
 from starload.sources.table import output_table
 
+# When the warehouse is taken to have been filled first, unless a job is told otherwise.
 FIRST_LOAD = date(2025, 7, 1)
 
 Step = Callable[[Run], int]

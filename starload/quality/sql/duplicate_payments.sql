@@ -5,7 +5,7 @@ WITH paid AS (
   WHERE lower(rtrim(order_status, ' ')) = 'paid'
 )
 SELECT id AS shop_transaction_id, first_value(id) OVER w AS original_id, shop_order_id, amount,
-       floor((epoch_us(created_date) - epoch_us(first_value(created_date) OVER w)) / 1e6)::BIGINT
+       (epoch_us(created_date) - epoch_us(first_value(created_date) OVER w)) // 1000000
          AS gap_seconds
 FROM paid
 WHERE shop_order_id IS NOT NULL AND amount IS NOT NULL AND rtrim(transaction_id, ' ') <> ''

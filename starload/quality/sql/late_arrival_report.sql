@@ -15,7 +15,7 @@ WITH arrivals AS (
 SELECT table_name, sync_date, count(*) AS row_count, count(*) - count(lag_us) AS undated_rows,
        count(*) FILTER (lag_us > 24 * 3600e6) AS over_one_day,
        count(*) FILTER (lag_us > 720 * 3600e6) AS over_thirty_days,
-       floor(max(lag_us) / 1e6)::BIGINT AS max_lag_seconds,
+       floor(max(lag_us) * 0.000001)::BIGINT AS max_lag_seconds,
        count(*) FILTER (id < high_id) AS below_high_id
 FROM marked
 GROUP BY 1, 2

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.functions.dates import HOUR, from_instant, seconds_between, to_instant
+from starload.functions.dates import EPOCH, HOUR, from_instant, moment, seconds_between, to_instant
 from starload.functions.money import total
 from starload.functions.text import normalise
 from starload.operators.append import append_new
@@ -87,4 +87,6 @@ def set_aside_payments(job: StreamJob) -> Table:
 
 def _is_timely() -> Column:
     delay = F.abs(seconds_between("created_date", "synced_at"))
-    return F.isnotnull("created_date") & (delay <= TIMELY_HOURS * HOUR)
+    # Spark's watermark starts in 1970 and would drop anything older without a trace.
+    is_plausible = F.col("created_date") > moment(EPOCH)
+    return F.isnotnull("created_date") & is_plausible & (delay <= TIMELY_HOURS * HOUR)

@@ -20,14 +20,9 @@ Written = Sequence[Target]
 _TABLE = "_table"
 
 
-def read_stream(
-    spark: SparkSession, landing: str, name: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """The Parquet files that arrive in ``<landing>/<name>``, with the table's declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(f"{landing}/{name}")
+    return spark.readStream.schema(SOURCE_SCHEMAS[name]).parquet(f"{landing}/{name}")
 
 
 @dataclass(frozen=True)

@@ -50,6 +50,18 @@ def test_reports_take_the_rules_and_publish_their_result(spark, run, tmp_path):
     assert Table(spark, tmp_path / "c").read().isEmpty()
 
 
+def test_a_jobs_own_parameters_can_be_set(spark, run, tmp_path):
+    export = "report export_payment_mart --source ~/first --output ~/mart"
+    for months, payments in [("2024-01-01", 0), ("2024-01-01,undated", 2)]:
+        assert run(f"{export} --set months={months}") == 0
+        assert Table(spark, tmp_path / "mart").read().count() == payments
+    assert run(f"{export} --set month=2024-01-01") == 1
+
+    settings = "--set loaded_at=2024-02-01 --set summary_table=~/summary"
+    assert run(f"report approx_loaded_order_screen --source ~/first {settings}") == 0
+    assert Table(spark, tmp_path / "summary").exists
+
+
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     orders = spark.read.parquet(f"{tmp_path}/first/shop_orders.parquet")
     orders.write.parquet(f"{tmp_path}/in/shop_orders")

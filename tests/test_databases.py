@@ -9,7 +9,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from starload import Database, Source, Warehouse, refresh
+from starload import Database, Source, Table, Warehouse, refresh
+from starload.cli import main
 from starload.errors import IncompleteWrite
 from starload.operators.append import append_new
 from starload.plans.star import DIM_DISTRIBUTOR_SHOP, FACT_SHOP_ORDERS
@@ -120,6 +121,20 @@ def test_sources_can_be_databases(spark, database, catalog_database):
     assert bag(Source.from_catalog(spark, catalog_database)["app_users"]) == bag(users)
 
 
+def test_the_command_line_reads_from_both_kinds(spark, database, catalog_database, tmp_path):
+    users = source_of(spark, **FIRST_DAY)["app_users"]
+    database.write(users, "accounts")
+    CatalogTable(spark, catalog_database, "app_users").append(users)
+    (tmp_path / "settings.json").write_text('{"connections": 2}')
+    (tmp_path / "queries.json").write_text('{"app_users": "SELECT * FROM accounts"}')
+    files = [f"--source-{name}={tmp_path}/{name}.json" for name in ("settings", "queries")]
+    for number, location in enumerate([database.url, f"catalog:{catalog_database}"]):
+        output = f"{tmp_path}/{number}"
+        arguments = ["report", "user_names", "--source", location, "--output", output, *files]
+        assert main(arguments, spark) == 0
+        assert Table(spark, output).read().count() == users.count()
+
+
 @pytest.mark.parametrize("kind", ["relational", "catalog"])
 def test_the_whole_refresh_runs_into_a_database(spark, database, catalog_database, kind):
     warehouse = {

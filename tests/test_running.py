@@ -39,6 +39,22 @@ def test_running_figures_match_a_plain_loop(spark, count, partitions):
     assert found == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "ascending",
+    [
+        "double('-inf'), -1e-320, 0.1D + 0.2D, double('inf'), double('nan')",
+        "NULL, -9999999999999999999999999.9999, 0.0001, 0.0002, 9999999999999999999999999.9999",
+        "NULL, date'0001-01-01', date'1582-10-10', date'1900-01-01', date'9999-12-31'",
+        "NULL, timestamp_ntz'0001', timestamp_ntz'1582-10-10', timestamp_ntz'9999-12-31 23:59:59'",
+    ],
+    ids=["doubles", "decimals", "dates", "times"],
+)
+def test_extreme_values_make_exact_cuts(spark, ascending):
+    value = f"get(array({ascending}), int(id * size(array({ascending})) / 1000)) AS v"
+    rows = spark.range(1_000).selectExpr("id", value)
+    assert cumulate(rows, {"n": running_count()}, ["v", "id"]).where("n != id + 1").isEmpty()
+
+
 def test_one_group_with_one_time_is_still_spread_over_all_tasks(spark):
     rows = spark.range(8_000).selectExpr("id", "1 AS g", "0 AS t")
     numbered = cumulate(rows, {"n": running_count()}, ["t", "id"], ["g"])

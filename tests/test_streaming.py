@@ -116,7 +116,7 @@ def test_hourly_totals_count_timely_payments_once(spark, tmp_path):
     rig = Rig(spark, tmp_path, "hourly_collections")
     first, undated = paid(1, payment_type="Cash"), paid(2, None)
     ahead = paid(3, "2024-03-16 02:00", synced_at="2024-03-13 02:00", amount=None)
-    rig.deliver([first, first, undated, ahead])
+    rig.deliver([first, first, undated, ahead, paid(7, "1970-01-01")])
     just_in_time = paid(4, "2024-03-10 02:00", synced_at="2024-03-13 02:00", payment_type="CASH ")
     too_late = paid(5, "2024-03-10 02:00", synced_at="2024-03-13 02:00:00.000001")
     rig.deliver([first, just_in_time, too_late, paid(6, "2025-01-01")], stop_after="hourly_totals")
@@ -128,7 +128,7 @@ def test_hourly_totals_count_timely_payments_once(spark, tmp_path):
             (datetime(2025, 1, 1), None, 1, 10, 10),
         ]
     )
-    assert bag(set_aside_payments(rig.job).read(), "id") == bag([(2,), (5,)])
+    assert bag(set_aside_payments(rig.job).read(), "id") == bag([(2,), (5,), (7,)])
 
 
 def test_alerts_are_raised_corrected_and_withdrawn(spark, tmp_path):
