@@ -67,7 +67,7 @@ def approx_loaded_order_screen(
     """Store a summary of the order ids loaded at ``loaded_at``, and screen every order with it.
 
     An order whose ``maybe_loaded`` is false is certainly new and needs no check against the fact.
-    ``is_loaded`` is the truth, to judge the summary by.
+    ``is_loaded`` is the truth, to measure the summary against.
     """
     orders = open_source(spark, source)["shop_orders"].select(
         F.col("id").alias("shop_order_id"),

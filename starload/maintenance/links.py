@@ -60,7 +60,7 @@ def orders_with_link_in_force(spark: SparkSession, source: SourceLike) -> DataFr
     records = source["distributor_shops"].select("id", F.col("shop_id").alias("first_link"))
     edits = having(source["shop_link_changes"], records, "id", by=RECORD)
     orders = source["shop_orders"].select("id", RECORD, "shop_id", "order_date")
-    events = edits.select(RECORD, "changed_at", "id", "shop_id")
+    events = edits.select(RECORD, "changed_at", "id", "shop_id").distinct()
     dated = as_of_join(orders, events, RECORD, time="order_date", row_id="id", name="edit")
 
     linked = F.when(F.isnull("edit"), F.col("first_link")).otherwise(F.col("edit.shop_id"))

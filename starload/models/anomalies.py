@@ -40,7 +40,7 @@ def payment_anomaly_scores(
 
     The score adds up surprises, each a negative log-likelihood: of the amount and the hour, for
     whichever of the agent, till and shop they suit least, and of any odd circumstance. A payment
-    is judged without itself, so that an extreme one cannot make itself look usual.
+    is left out of its own yardstick, so an extreme one cannot make itself look usual.
     """
     payments = materialize(_described(open_source(spark, source), rules))
     overall = payments.agg(
@@ -49,9 +49,9 @@ def payment_anomaly_scores(
         *[F.avg(F.col(name).cast("int")).alias(name) for name in ODDITIES],
     ).first()
 
-    judged = payments
+    profiled = payments
     for party, column in PARTIES.items():
-        judged = lookup(judged, _habits(payments, party, column), column)
+        profiled = lookup(profiled, _habits(payments, party, column), column)
     reasons = [
         F.greatest(*[_deviation(habit, party, overall) for party in PARTIES]) for habit in HABITS
     ]
@@ -59,7 +59,7 @@ def payment_anomaly_scores(
         reasons.append(_reason(name, F.when(F.col(name), -math.log(overall[name] or 1))))
 
     worst = F.array_max("reasons")
-    scored = judged.withColumn("reasons", F.array(*reasons)).select(
+    scored = profiled.withColumn("reasons", F.array(*reasons)).select(
         F.col("id").alias("shop_transaction_id"),
         *PARTIES.values(),
         "amount",

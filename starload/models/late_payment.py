@@ -18,7 +18,7 @@ from starload.sources.scratch import materialize, scratch_path, store
 
 PARTIES = ("distributor_shop_id", "shop_id", "dist_center_id")
 FEATURES = ("log_amount", *(f"{party}_{kind}" for party in PARTIES for kind in ("late", "weight")))
-# A party with this many past orders is judged half by them and half by everyone's.
+# A party with this many past orders is rated half by them and half by everyone's.
 PRIOR_ORDERS = 5
 
 
@@ -83,7 +83,7 @@ def late_payment_risk(
 def _with_features(
     orders: DataFrame, records: DataFrame, own_outcome: Column | None = None
 ) -> DataFrame:
-    """A training order's ``own_outcome`` is taken out of the records that it is judged by."""
+    """A training order's ``own_outcome`` is taken out of the records that describe it."""
     orders = orders.withColumn("log_amount", or_zero(F.log1p("order_amount_to_pay")))
     for party in PARTIES:
         count, late = F.col("orders"), F.col("late")

@@ -37,7 +37,7 @@ def as_of_join(
 ) -> DataFrame:
     """Add the struct ``name``: the latest event with the row's ``key`` at or before its ``time``.
 
-    ``events`` has the key, then the event's time, then a numeric id that breaks ties, then
+    ``events`` has distinct rows of the key, the event's time, a numeric id that breaks ties, and
     anything else; all but the key go into the struct. It is null without such an event, or if the
     row's key or time is null. Rows and events are sorted into one sequence and the latest event is
     carried along it, so no pairs are formed however many of both a key has.
