@@ -3,7 +3,7 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -137,6 +137,14 @@ def _rules(options: argparse.Namespace) -> Rules:
     )
 
 
+def _offer(parser: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    """Let a command take the name of a job, and list what each does in its help."""
+    parser.add_argument("job", choices=choices, metavar="job", help="one of the jobs below")
+    summaries = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in choices.items()]
+    parser.epilog = "\n".join(["jobs:", *summaries]).replace("``", "")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
 def _parser() -> argparse.ArgumentParser:
     source, warehouse, folder, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     settings_help = "JSON file with a database's options, connections and identifier_quote"
@@ -163,7 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description=__doc__)
     commands = parser.add_subparsers(dest="command_name", required=True)
 
-    def add(name: str, command, summary: str, *parents) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Callable, summary: str, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, parents=parents)
         added.set_defaults(command=command)
         return added
@@ -172,20 +182,20 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, "check keys and reconcile payments", source, warehouse, rules)
 
     maintain = add("maintain", _maintain, "update stored rows", source, folder, rules)
-    maintain.add_argument("job", choices=jobs.UPKEEP)
+    _offer(maintain, jobs.UPKEEP)
 
     compact = add("compact", _compact, "merge the warehouse's small files", folder)
     compact.add_argument("--list-unused", action="store_true", help="print files no longer read")
 
     report = add("report", _report, "run a report, audit or model", source, rules)
-    report.add_argument("job", choices=jobs.REPORTS, metavar="job", help=", ".join(jobs.REPORTS))
+    _offer(report, jobs.REPORTS)
     report.add_argument("--output", help="folder of the table to publish the result in")
     report.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
     )
 
     stream = add("stream", _stream, "follow arriving files", rules)
-    stream.add_argument("job", choices=jobs.STREAMS)
+    _offer(stream, {name: starts[0] for name, (_, starts) in jobs.STREAMS.items()})
     stream.add_argument("--landing", required=True, help="folder with a subfolder per table")
     stream.add_argument("--state", required=True, help="folder for checkpoints and result tables")
     stream.add_argument("--warehouse", help=LOCATION_HELP)

@@ -70,6 +70,7 @@ def _k_means(positions: DataFrame, zones: int) -> Centres:
 
 
 def _measure(positions: DataFrame, zone: Column) -> Zoning:
+    """Aggregate the shops by ``zone``; only one row per zone is collected."""
     spread = F.count("*") * (F.var_pop("lat") + F.var_pop("lon"))
     zoned = positions.withColumn("zone", zone)
     zones = zoned.groupBy("zone").agg(F.avg("lat"), F.avg("lon"), spread).collect()

@@ -8,7 +8,7 @@ so the loss of an executor repeats one pass at most.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lookup
+from starload.operators.joins import lacking, lookup
 from starload.sources.scratch import materialize
 
 # How many parents up an edge moves in one pass.
@@ -61,7 +61,8 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     arcs = arcs.where("node != target").withColumn("hops", F.lit(1).cast("long"))
     # A route either leads on to a target node, or has no target and ends at a labelled source.
     arrivals = sources.toDF("node", "label").withColumn("hops", F.lit(0))
-    routes = arcs.unionByName(arrivals, allowMissingColumns=True)
+    routes = lacking(arcs, arrivals.select("node").distinct(), "node")
+    routes = routes.unionByName(arrivals, allowMissingColumns=True)
     routes = materialize(_shortest(routes.withColumn("is_new", F.isnull("target"))))
     while not routes.where("is_new").isEmpty():
         routes = materialize(_shortest(_extended(routes)))

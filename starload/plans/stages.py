@@ -51,7 +51,7 @@ def officer_grants(
 def officer_accounts(
     spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The accounts with at least one such grant, once each."""
+    """The accounts with at least one grant of the sales officer role, once each."""
     return entities.officers(open_source(spark, source), rules).select("id", "user_name")
 
 
@@ -84,7 +84,7 @@ def signed_up_codes(
 def shop_code_matches(
     spark: SparkSession, source: SourceLike, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every shop and whether its code is one of those."""
+    """Every shop and whether its code is that of a shop whose owner has an account."""
     source = open_source(spark, source)
     shops = entities.with_sign_up(source["shops"], source, rules)
     return shops.select("id", "shop_code", "signed_up")

@@ -56,7 +56,10 @@ class Table(Target):
         return self._read(self._files_of([section]))
 
     def read_tagged(self) -> DataFrame:
-        """The rows with ``FILE_TAG``, a number that tells :meth:`rewrite` where each is stored."""
+        """The rows with ``FILE_TAG``, a number that tells :meth:`rewrite` where each is stored.
+
+        There is one tag per file, so any set of them is small enough to collect.
+        """
         tag = F.crc32("_metadata.file_name") if self.files else F.lit(None).cast("long")
         return self.read().withColumn(FILE_TAG, tag)
 

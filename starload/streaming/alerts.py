@@ -35,10 +35,10 @@ SHORTFALLS = schema_of(
 def watch_unpaid_orders(
     job: StreamJob, orders: DataFrame, payments: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep a table of the orders whose timely payments fall short; see :func:`unpaid_alerts`.
+    """Keep a table of the orders whose timely payments fall short of what is due.
 
-    A batch works out afresh just the orders that it mentions. So a timely payment that arrives
-    late corrects or withdraws an alert, and a refund can raise one.
+    Read it with :func:`unpaid_alerts`. A batch works out afresh just the orders that it mentions,
+    so a timely payment that arrives late corrects or withdraws an alert. A refund can raise one.
     """
 
     def handle(batch: Source) -> Written:

@@ -31,7 +31,7 @@ _SUMS = ["payment_count", "collected"]
 def track_collection_rounds(
     job: StreamJob, payments: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep :func:`collection_rounds` current. A late payment extends or joins earlier ones.
+    """Keep a table of each badge's bursts of payments. A late one extends or joins bursts.
 
     Each payment is first stored once in a table of scans, under that table's version. The result
     records the version up to which it includes them, so no payment is counted twice or missed,
@@ -74,7 +74,10 @@ def _fold_in(result: Table, scans: DataFrame, version: int) -> None:
 
 
 def _within_reach(stored: DataFrame, scans: DataFrame) -> DataFrame:
-    """The stored rows that lie within a pause of a day on which their badge has a new scan."""
+    """The stored rows that lie within a pause of a day on which their badge has a new scan.
+
+    A badge's set of days is bounded by the calendar, however many scans it has.
+    """
     scan_day = F.unix_date(day_of("created_date"))
     active = scans.groupBy("qr_code").agg(F.collect_set(scan_day).alias("days"))
     first_day = day_of(plus_seconds("round_start", -LONGEST_PAUSE))

@@ -34,7 +34,7 @@ HOURLY_TOTALS = schema_of(
 def total_by_hour(
     job: StreamJob, payments: DataFrame, rules: Rules = DEFAULT_RULES, disorder_hours: int = 24
 ) -> StreamingQuery:
-    """Keep :func:`hourly_totals` current, counting each timely paid payment once.
+    """Keep a table of paid money per hour and payment type, counting each timely payment once.
 
     The stream has to deliver payments in order of ``synced_at``, give or take ``disorder_hours``.
     A copy may come at any time: it is either still remembered or already behind the watermark.

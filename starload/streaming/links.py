@@ -27,7 +27,7 @@ def repair_shop_keys(job: StreamJob, edits: DataFrame, warehouse: Warehouse) ->
     def handle(batch: DataFrame) -> Written:
         dimension, winners = warehouse.open(DIM_DISTRIBUTOR_SHOP), winning_edits(job)
         edited = IdSet.of(batch, RECORD)
-        usable = attach(batch, warehouse.keys(DIM_SHOP), "shop_id")
+        usable = attach(batch, warehouse.narrowed_to(batch).keys(DIM_SHOP), "shop_id")
         usable = having(usable, edited.pick(dimension.read()), RECORD).select(*WINNING_EDITS.names)
         contenders = usable.union(edited.pick(winners.read()))
         outdated = edited.pick(winners.read_tagged())

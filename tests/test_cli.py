@@ -68,3 +68,9 @@ def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     assert run("stream load_orders --landing ~/in --state ~/state") == 1
     assert run("stream load_orders --landing ~/in --state ~/state --warehouse ~/dwh") == 0
     assert Table(spark, tmp_path / "dwh/fact_shop_orders").read().count() == 3
+
+
+def test_the_help_says_what_each_job_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "--help"])
+    assert "order_settlement\n      Each order with what was collected" in capsys.readouterr().out
