@@ -15,6 +15,7 @@ from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.star import LOAD_RUN
 from starload.sources.frames import BIGINT, INT, MONEY, TEXT, schema_of
 from starload.sources.operational import Source, SourceLike, open_source
+from starload.sources.scratch import cached
 from starload.sources.table import output_table
 from starload.sources.target import Target
 
@@ -38,8 +39,8 @@ def load_confirmed(source: Source, target: Target, run: int, rules: Rules = DEFA
     paid = with_known_order(paid_payments(with_current_statuses(source), rules, *columns), source)
     loadable = having(paid, badges(source, rules), "badge", by=rules.key("delivery_qr_code"))
     batch = loadable.drop("delivery_qr_code").withColumnsRenamed(PAYMENT_COLUMN_NAMES)
-    batch = batch.withColumn(LOAD_RUN, F.lit(run))
-    return append_new(target, batch, "shop_transaction_id")
+    with cached(batch.withColumn(LOAD_RUN, F.lit(run))) as confirmed:
+        return append_new(target, confirmed, "shop_transaction_id")
 
 
 def replay_confirmations(

@@ -48,15 +48,11 @@ def watch_unpaid_orders(
         append_new(dues, new_dues, ORDER, small_batch=True)
         append_new(receipts, new_receipts, "id", small_batch=True)
 
-        mentioned = IdSet.of(new_dues.select(ORDER).union(new_receipts.select(ORDER)), ORDER)
-        short = (
-            with_paid_in_time(mentioned.pick(dues.read()), mentioned.pick(receipts.read()))
-            .withColumn("shortfall", as_total(F.col("order_amount_to_pay") - F.col("paid_in_time")))
-            .where(F.col("shortfall") > 0)
-            .select(*SHORTFALLS.names)
-        )
         shortfalls = job.table("shortfalls", SHORTFALLS)
-        replace_rows(shortfalls, [ORDER], mentioned.pick(shortfalls.read_tagged()), short)
+        order_ids = new_dues.select(ORDER).union(batch["shop_order_transactions"].select(ORDER))
+        with IdSet.kept(order_ids, ORDER) as mentioned:
+            short = _shortfalls(mentioned.pick(dues.read()), mentioned.pick(receipts.read()))
+            replace_rows(shortfalls, [ORDER], mentioned.pick(shortfalls.read_tagged()), short)
         return [dues, receipts, shortfalls]
 
     streams = {"shop_orders": orders, "shop_order_transactions": payments.where(rules.is_paid())}
@@ -66,3 +62,12 @@ def watch_unpaid_orders(
 def unpaid_alerts(job: StreamJob, now: date) -> DataFrame:
     """The stored shortfalls that were due before ``now``. Falling due needs no new batch."""
     return job.table("shortfalls", SHORTFALLS).read().where(F.col("due_at") < moment(now))
+
+
+def _shortfalls(dues: DataFrame, receipts: DataFrame) -> DataFrame:
+    return (
+        with_paid_in_time(dues, receipts)
+        .withColumn("shortfall", as_total(F.col("order_amount_to_pay") - F.col("paid_in_time")))
+        .where(F.col("shortfall") > 0)
+        .select(*SHORTFALLS.names)
+    )
