@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from starload import RefreshFailed, Rules, TextMode, Warehouse, refresh
 from starload.errors import SchemaMismatch
 from starload.plans import star
+from starload.plans.loads import Run
+from starload.plans.replay import Replay, together
 from starload.quality.integrity import check_integrity
 from tests.builders import bag, files_under, mapping, source_of
 from tests.small_business import FIRST_DAY, FIRST_DAY_COUNTS, NEXT_DAY, NEXT_DAY_COUNTS
@@ -132,3 +134,11 @@ def test_a_source_with_wrong_columns_is_refused_before_any_write(spark, tmp_path
     with pytest.raises(SchemaMismatch, match="shop_id is missing; net_sales is double"):
         refresh(source.replacing(shop_orders=orders), Warehouse.in_folder(spark, tmp_path))
     assert files_under(tmp_path) == set()
+
+
+def test_a_failure_among_loads_run_side_by_side_is_raised(spark):
+    def failing(run: Run) -> int:
+        raise OSError("stopped")
+
+    with pytest.raises(OSError, match="stopped"):
+        Replay().perform(spark, source_of(spark), together(Run.load_agents, failing))

@@ -1,5 +1,6 @@
-"""The streaming jobs under late, repeated and disordered rows, with a stop in every test."""
+"""The streaming jobs under late, repeated and disordered rows, and with stops in mid-batch."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -34,11 +35,19 @@ class Rig:
         for load in loads:
             load(Run(source_of(spark, **FIRST_DAY), self.warehouse))
 
+    def land(self, *batches: list[dict]) -> None:
+        for table, rows in zip(STREAMS[self.name][0], batches, strict=True):
+            folder = self.landing / table
+            folder.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(table, rows), folder / "_unfinished")
+            (folder / "_unfinished").rename(folder / f"{uuid4()}.parquet")
+
+    def start(self) -> list:
+        return start_stream(self.name, self.job, self.landing, self.warehouse, DEFAULT_RULES)
+
     def deliver(self, *batches: list[dict], stop_after: str | None = None) -> None:
         """With ``stop_after``, the batch dies once it has changed that table, and is replayed."""
-        for table, rows in zip(STREAMS[self.name][0], batches, strict=True):
-            (self.landing / table).mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(table, rows), self.landing / table / f"{uuid4()}.parquet")
+        self.land(*batches)
         if stop_after:
             publish = Folder.publish_text
 
@@ -54,8 +63,7 @@ class Rig:
         self._catch_up()
 
     def _catch_up(self) -> None:
-        queries = start_stream(self.name, self.job, self.landing, self.warehouse, DEFAULT_RULES)
-        for query in reversed(queries):
+        for query in reversed(self.start()):
             query.awaitTermination()
 
 
@@ -81,6 +89,24 @@ def test_orders_load_once_with_lasting_keys(spark, tmp_path):
     assert len(rig.warehouse.open(FACT_SHOP_ORDERS).files) == 1
 
 
+def test_a_running_load_sees_dimension_rows_that_were_added_meanwhile(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "load_orders")
+    rig.job = replace(rig.job, interval="100 milliseconds")
+    rig.land([{"id": 1, "shop_id": 2}])
+    (query,) = rig.start()
+    try:
+        query.processAllAvailable()
+        Run(source_of(spark, **FIRST_DAY), rig.warehouse).load_shops()
+        rig.land([{"id": 2, "shop_id": 2}])
+        # The first call can end on a look at the folder that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    keys = mapping(rig.warehouse.read(FACT_SHOP_ORDERS), "shop_order_id", "shop_key")
+    assert keys == {1: None, 2: 2}
+
+
 @pytest.mark.parametrize("stop_after", ["fact_shop_orders", "waiting_payments"])
 def test_payments_wait_for_their_order(spark, tmp_path, stop_after):
     rig = Rig(spark, tmp_path, "load_payments", Run.load_agents)
