@@ -51,9 +51,9 @@ def running_max(value: ColumnOrName, *, include_row: bool = True) -> Running:
     return Running(as_column(value), F.max, F.greatest, Window.currentRow if include_row else -1)
 
 
-def task_count(spark: SparkSession, row_count: int) -> int:
+def task_count(spark: SparkSession, row_count: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
     """How many tasks should share ``row_count`` rows: all the session has, if each gets enough."""
-    fewest_rows = int(spark.conf.get(MIN_ROWS_PER_TASK_SETTING, str(MIN_ROWS_PER_TASK)))
+    fewest_rows = int(spark.conf.get(MIN_ROWS_PER_TASK_SETTING, str(min_rows)))
     available = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(available, row_count // fewest_rows), ceil(row_count / MAX_ROWS_PER_TASK))
 
@@ -66,6 +66,7 @@ def cumulate(
     *,
     outline: DataFrame | None = None,
     row_count: int | None = None,
+    min_rows_per_task: int = MIN_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add running ``figures`` per group, in ascending order with nulls first.
 
@@ -76,7 +77,7 @@ def cumulate(
     """
     outline = rows if outline is None else outline
     row_count = outline.count() if row_count is None else row_count
-    slices = task_count(rows.sparkSession, row_count)
+    slices = task_count(rows.sparkSession, row_count, min_rows_per_task)
     if slices == 1 and group_by:
         return _windowed(rows, figures, order_by, group_by)
     if slices == 1:

@@ -20,6 +20,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and return its URI, complete with the file system."""
+        self._files.mkdirs(self._at(""))
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
