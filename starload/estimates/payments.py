@@ -47,7 +47,7 @@ def approx_payment_quantiles(
         return F.min(F.when(F.col("rough") >= F.col("estimates")[position], F.col("amount")))
 
     return (
-        attach(paid, estimates, "group")
+        attach(paid, estimates, "group", skewed=True)
         .groupBy("group.payment_month", "group.payment_type")
         .agg(
             F.max("payments").alias("payment_count"),

@@ -17,13 +17,13 @@ def shop_identity_groups(
     holdings = _holdings(shops)
     # Each shop is joined to the first holder of its value, not to all the others.
     first_holders = holdings.groupBy("tie").agg(F.min("shop_id").alias("first_holder"))
-    edges = attach(holdings, first_holders, "tie").select("shop_id", "first_holder")
+    edges = attach(holdings, first_holders, "tie", skewed=True).select("shop_id", "first_holder")
     members = connected_components(edges)
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("group_size"))
     grouped = lookup(shops, members, "node", by="shop_id").select(
         "shop_id", F.coalesce("component", "shop_id").alias("group_id")
     )
-    return lookup(grouped, sizes, "component", by="group_id").fillna({"group_size": 1})
+    return lookup(grouped, sizes, "component", by="group_id", skewed=True).fillna({"group_size": 1})
 
 
 def signup_link_distance(
@@ -37,11 +37,12 @@ def signup_link_distance(
     source = open_source(spark, source)
     shops = _ties(source["shops"], rules)
     accounts = source["app_users"].groupBy(_owner(rules).alias("owner"))
-    direct = attach(shops, accounts.agg(F.min("id").alias("user_id")), "owner")
+    direct = attach(shops, accounts.agg(F.min("id").alias("user_id")), "owner", skewed=True)
 
     shared = _holdings(shops).groupBy("tie").count().where("count > 1")
-    bridges = having(having(shops, shared, "tie", by="code"), shared, "tie", by="owner")
-    starts = having(_holdings(direct), shared, "tie").select("tie", "shop_id")
+    bridges = having(shops, shared, "tie", by="code", skewed=True)
+    bridges = having(bridges, shared, "tie", by="owner", skewed=True)
+    starts = having(_holdings(direct), shared, "tie", skewed=True).select("tie", "shop_id")
     reached = nearest_source(bridges.select("code", "owner"), starts)
 
     through_ties = attach(_holdings(shops), reached, "node", by="tie")

@@ -33,10 +33,12 @@ def nearby_duplicate_shops(
     homes = visits.where("is_home")
 
     names = similar_texts(*(rows.select("group", "text").distinct() for rows in (homes, visits)))
-    hosts = attach(homes.selectExpr("group", "text", "shop AS a"), names, ["group", "text"])
+    hosts = attach(
+        homes.selectExpr("group", "text", "shop AS a"), names, ["group", "text"], skewed=True
+    )
     guests = visits.selectExpr("group", "text AS probe", "shop AS b")
     return (
-        attach(hosts, guests, ["group", "probe"])
+        attach(hosts, guests, ["group", "probe"], skewed=True)
         # Names of equal length find each other from both sides.
         .where("length(text) < length(probe) OR a.id < b.id")
         .select(

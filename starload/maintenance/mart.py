@@ -30,7 +30,9 @@ def mart_rows(source: Source, rules: Rules) -> DataFrame:
     shops = source["shops"].select("id", "shop_name", "area")
     centers = loadable_centers(source, rules).select("dist_center_id", *CENTER_DETAILS)
 
-    rows = attach(paid, badges(source, rules), "badge", by=rules.key("delivery_qr_code"))
+    rows = attach(
+        paid, badges(source, rules), "badge", by=rules.key("delivery_qr_code"), skewed=True
+    )
     rows = attach(rows, orders, "id", by="shop_order_id")
     rows = lookup(rows, shops, "id", by="shop_id")
     return lookup(rows, centers, "dist_center_id").select(

@@ -37,7 +37,9 @@ def load_confirmed(source: Source, target: Target, run: int, rules: Rules = DEFA
     """
     columns = ["shop_order_id", "amount", "order_status", "delivery_qr_code"]
     paid = with_known_order(paid_payments(with_current_statuses(source), rules, *columns), source)
-    loadable = having(paid, badges(source, rules), "badge", by=rules.key("delivery_qr_code"))
+    loadable = having(
+        paid, badges(source, rules), "badge", by=rules.key("delivery_qr_code"), skewed=True
+    )
     batch = loadable.drop("delivery_qr_code").withColumnsRenamed(PAYMENT_COLUMN_NAMES)
     with cached(batch.withColumn(LOAD_RUN, F.lit(run))) as confirmed:
         return append_new(target, confirmed, "shop_transaction_id")

@@ -51,7 +51,7 @@ def payment_anomaly_scores(
 
     profiled = payments
     for party, column in PARTIES.items():
-        profiled = lookup(profiled, _habits(payments, party, column), column)
+        profiled = lookup(profiled, _habits(payments, party, column), column, skewed=True)
     reasons = [
         F.greatest(*[_deviation(habit, party, overall) for party in PARTIES]) for habit in HABITS
     ]
@@ -80,7 +80,7 @@ def _described(source: Source, rules: Rules) -> DataFrame:
     details = ["shop_order_id", "amount", "created_date", "till_id", "delivery_qr_code"]
     paid = paid_payments(source, rules, *details).withColumn("till_id", non_blank("till_id"))
     agents = holders.agg(F.min("id").alias("agent_id"))
-    paid = lookup(paid, agents, "badge", by=non_blank("delivery_qr_code"))
+    paid = lookup(paid, agents, "badge", by=non_blank("delivery_qr_code"), skewed=True)
     return lookup(paid, orders, "id", by="shop_order_id").selectExpr(
         "id",
         *PARTIES.values(),

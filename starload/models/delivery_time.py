@@ -105,6 +105,6 @@ def _add_effects(orders: DataFrame, effects: DataFrame, factors: Iterable[str])
     added = F.col("predicted_hours") + or_zero("effect")
     for name in factors:
         of_factor = effects.where(F.col("factor") == name).select("level", "effect")
-        orders = lookup(orders, of_factor, "level", by=_level(name))
+        orders = lookup(orders, of_factor, "level", by=_level(name), skewed=True)
         orders = orders.withColumn("predicted_hours", added).drop("effect")
     return orders

@@ -94,6 +94,6 @@ def _with_features(
             f"{party}_weight": or_zero(count / (count + PRIOR_ORDERS)),
         }
         record = records.where(F.col("party") == party)
-        orders = lookup(orders, record, "party_id", by=party).withColumns(features)
+        orders = lookup(orders, record, "party_id", by=party, skewed=True).withColumns(features)
         orders = orders.drop("party", "orders", "late")
     return orders

@@ -42,9 +42,9 @@ def _towards_roots(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy(F.col("high").alias("child")).agg(F.min("low").alias("parent"))
     climbed = edges.withColumn("ancestor", F.col("low"))
     for _ in range(CLIMB):
-        climbed = lookup(climbed, parents, "child", by="ancestor")
+        climbed = lookup(climbed, parents, "child", by="ancestor", skewed=True)
         climbed = climbed.withColumn("ancestor", F.coalesce("parent", "ancestor")).drop("parent")
-    climbed = lookup(climbed, parents, "child", by="high")
+    climbed = lookup(climbed, parents, "child", by="high", skewed=True)
     to_parent = F.col("low") == F.col("parent")
     start = F.when(to_parent, F.col("high")).otherwise(F.col("parent"))
     return _oriented(climbed, start, "ancestor", ~to_parent | (F.col("ancestor") != F.col("low")))
@@ -61,7 +61,7 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     arcs = arcs.where("node != target").withColumn("hops", F.lit(1).cast("long"))
     # A route either leads on to a target node, or has no target and ends at a labelled source.
     arrivals = sources.toDF("node", "label").withColumn("hops", F.lit(0))
-    routes = lacking(arcs, arrivals.select("node").distinct(), "node")
+    routes = lacking(arcs, arrivals.select("node").distinct(), "node", skewed=True)
     routes = routes.unionByName(arrivals, allowMissingColumns=True)
     routes = materialize(_shortest(routes.withColumn("is_new", F.isnull("target"))))
     while not routes.where("is_new").isEmpty():
@@ -99,7 +99,7 @@ def _extended(routes: DataFrame) -> DataFrame:
     skipped = route(way["target"], hops + way["hops"], None, False)
     adopted = route(None, hops + arrival["hops"], arrival["label"], True)
     return (
-        lookup(routes, choices, "node", by="target")
+        lookup(routes, choices, "node", by="target", skewed=True)
         .withColumn("onward", onward)
         .select("node", F.inline(F.array(F.when(skips, skipped).otherwise(kept), adopted)))
         .where(hops < MAX_HOPS)

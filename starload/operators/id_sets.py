@@ -90,7 +90,8 @@ class IdSet:
             shift = max(0, ((self._high - self._low) // 64).bit_length() - BROADCAST_BITS + 1)
             blocks = words.select(F.shiftright("_word", shift).alias("block")).distinct()
             near = having(near, F.broadcast(blocks), "block", by=F.shiftright(_word(key), shift))
-        return attach(near, words, "_word", by=_word(key)).where(_is_set(key)).drop("_bits")
+        in_words = attach(near, words, "_word", by=_word(key), skewed=True)
+        return in_words.where(_is_set(key)).drop("_bits")
 
 
 def _word(key: str) -> Column:

@@ -1,12 +1,12 @@
-"""Joins from many rows to a table of keys, safe when one key holds much of the data.
-
-Spark broadcasts the table of keys if it measures it as small. Otherwise both sides are shuffled,
-and adaptive execution splits the partition of a hot key, or of null, over many tasks. It does so
-only if each side has a shuffle of its own and no later step relies on the join's partitioning.
-These joins make sure of both.
+"""Joins from many rows to a table of keys.
 
 In all of them ``key`` names the key columns of the table, and ``by`` says how to get the same
 values from ``rows`` if they have no columns of those names. Null keys match nothing.
+
+They are plain joins, so filters on a key reach both scans and partitionings are reused. Spark
+broadcasts a table that it measures as small, and otherwise splits the partition of a hot key over
+many tasks, unless a step next to the join groups by the same key. Say ``skewed`` where that happens
+with a key that can be hot, such as a badge: the join then gets shuffles of its own.
 """
 
 from collections.abc import Sequence
@@ -14,36 +14,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.columns import ColumnOrName
+from starload.functions.columns import ColumnOrName, as_column
 
 Key = str | Sequence[str]
 By = ColumnOrName | Sequence[ColumnOrName] | None
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Key, by: By = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Key, by: By = None, *, skewed: bool = False
+) -> DataFrame:
     """Add the other columns of ``table`` to every row; null where nothing matches."""
-    return _join(rows, table, key, by, "left")
+    return _join(rows, table, key, by, "left", skewed)
 
 
-def attach(rows: DataFrame, table: DataFrame, key: Key, by: By = None) -> DataFrame:
+def attach(
+    rows: DataFrame, table: DataFrame, key: Key, by: By = None, *, skewed: bool = False
+) -> DataFrame:
     """Add the other columns of ``table``, once per match, dropping rows without one."""
-    return _join(rows, table, key, by, "inner")
+    return _join(rows, table, key, by, "inner", skewed)
 
 
-def having(rows: DataFrame, table: DataFrame, key: Key, by: By = None) -> DataFrame:
+def having(
+    rows: DataFrame, table: DataFrame, key: Key, by: By = None, *, skewed: bool = False
+) -> DataFrame:
     """The rows with a match, each once. Make ``table`` distinct first if keys repeat heavily."""
-    return _join(rows, table, key, by, "left_semi")
+    return _join(rows, table.select(_listed(key)), key, by, "left_semi", skewed)
 
 
-def lacking(rows: DataFrame, table: DataFrame, key: Key, by: By = None) -> DataFrame:
+def lacking(
+    rows: DataFrame, table: DataFrame, key: Key, by: By = None, *, skewed: bool = False
+) -> DataFrame:
     """The rows without a match, which includes all with a null key."""
-    return _join(rows, table, key, by, "left_anti")
+    return _join(rows, table.select(_listed(key)), key, by, "left_anti", skewed)
 
 
-def flag(rows: DataFrame, table: DataFrame, key: Key, by: By = None, *, name: str) -> DataFrame:
+def flag(
+    rows: DataFrame, table: DataFrame, key: Key, by: By = None, *, name: str, skewed: bool = False
+) -> DataFrame:
     """Add the boolean column ``name``: whether ``table``, whose keys are unique, has a match."""
     marked = table.select(*_listed(key), F.lit(True).alias(name))
-    return lookup(rows, marked, key, by).withColumn(name, F.isnotnull(name))
+    return lookup(rows, marked, key, by, skewed=skewed).withColumn(name, F.isnotnull(name))
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -51,18 +61,18 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _join(rows: DataFrame, table: DataFrame, key: Key, by: By, how: str) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, key: Key, by: By, how: str, skewed: bool) -> DataFrame:
     key = _listed(key)
     names = [f"_join_key_{position}" for position in range(len(key))]
-
-    def keyed(side: DataFrame, values: Sequence[ColumnOrName]) -> DataFrame:
+    values = [as_column(value) for value in (key if by is None else _listed(by))]
+    keys = [F.col(name) for name in names]
+    if skewed:
         # coalesce(x, x) is x, but the planner cannot tell, and so shares no partitioning on x
         # between this join and the steps around it.
-        copies = [F.coalesce(value, value) for value in values]
-        return side.withColumns(dict(zip(names, copies, strict=True)))
-
-    left = keyed(rows, key if by is None else _listed(by))
-    return left.join(keyed(table, key).drop(*key), names, how).drop(*names)
+        values, keys = ([F.coalesce(column, column) for column in side] for side in (values, keys))
+    table = table.withColumnsRenamed(dict(zip(key, names)))
+    matches = [value == other for value, other in zip(values, keys, strict=True)]
+    return rows.join(table, matches, how).drop(*names)
 
 
 def _listed(columns: ColumnOrName | Sequence[ColumnOrName]) -> list:

@@ -46,7 +46,7 @@ def update_from(
             name: F.when(stale[name], F.col("_mapped")[name]).otherwise(F.col(name))
             for name in columns
         }
-        mapped = lookup(rows, values.select(key, "_mapped"), key)
+        mapped = lookup(rows, values.select(key, "_mapped"), key, skewed=True)
         return mapped.withColumns({CHANGED: any_of(stale.values()), **revised}).drop("_mapped")
 
     with cached(_values_per_key(mapping, key, columns)) as values:

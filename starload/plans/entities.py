@@ -74,7 +74,7 @@ def shops_of_users(source: Source, rules: Rules) -> DataFrame:
     pairing them up.
     """
     held = source["app_users"].select(rules.key("national_id").alias("national_id")).distinct()
-    return having(source["shops"], held, "national_id", by=rules.key("national_id"))
+    return having(source["shops"], held, "national_id", by=rules.key("national_id"), skewed=True)
 
 
 def signed_up_codes(source: Source, rules: Rules) -> DataFrame:
@@ -86,7 +86,7 @@ def signed_up_codes(source: Source, rules: Rules) -> DataFrame:
 def with_sign_up(shops: DataFrame, source: Source, rules: Rules) -> DataFrame:
     """Add the boolean ``signed_up``, which all registrations under one code share."""
     codes = signed_up_codes(source, rules)
-    return flag(shops, codes, "shop_code", by=rules.key("shop_code"), name="signed_up")
+    return flag(shops, codes, "shop_code", by=rules.key("shop_code"), name="signed_up", skewed=True)
 
 
 def with_current_links(source: Source) -> Source:

@@ -52,7 +52,9 @@ def payment_rows(payments: DataFrame) -> DataFrame:
 
 def with_collectors(payments: DataFrame, agents: DataFrame, rules: Rules) -> DataFrame:
     """One row per payment and different ``delivery_agent_name`` among its badge's holders."""
-    return attach(payments, badge_names(agents, rules), "badge", by=rules.key("delivery_qr_code"))
+    return attach(
+        payments, badge_names(agents, rules), "badge", by=rules.key("delivery_qr_code"), skewed=True
+    )
 
 
 def resolve_payments(payments: DataFrame, warehouse: Warehouse, rules: Rules) -> DataFrame:

@@ -29,7 +29,7 @@ def held_back_payments(
 
     details = ["shop_order_id", "delivery_qr_code", "amount", "created_date"]
     paid = paid_payments(source, rules, *details)
-    paid = lookup(paid, holders, "badge", by=rules.key("delivery_qr_code"))
+    paid = lookup(paid, holders, "badge", by=rules.key("delivery_qr_code"), skewed=True)
     paid = flag(paid, source["shop_orders"], "id", by="shop_order_id", name="has_order")
     order_problems = {"missing": F.isnull("shop_order_id"), "unknown": ~F.col("has_order")}
     agent_problems = {
@@ -79,7 +79,7 @@ def _waits(source: Source, rules: Rules) -> DataFrame:
     )
     orders = source["shop_orders"].selectExpr("id", "synced_at AS order_at")
     paid = paid_payments(source, rules, "shop_order_id", "delivery_qr_code", "amount", "synced_at")
-    paid = lookup(paid, badges, "badge", by=rules.key("delivery_qr_code"))
+    paid = lookup(paid, badges, "badge", by=rules.key("delivery_qr_code"), skewed=True)
     complete = F.isnotnull("order_at") & F.isnotnull("badge_at")
     return lookup(paid, orders, "id", by="shop_order_id").select(
         "amount",

@@ -46,6 +46,6 @@ def _repeats(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _dangling(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     set_keys = rows.where(F.isnotnull(key))
-    return flag(set_keys, parents.select(key).distinct(), key, name="found").agg(
+    return flag(set_keys, parents.select(key).distinct(), key, name="found", skewed=True).agg(
         F.count("*").alias("rows_checked"), F.count_if(~F.col("found")).alias("violations")
     )

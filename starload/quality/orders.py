@@ -25,7 +25,9 @@ def with_problems(source: Source) -> DataFrame:
         .agg(F.min("id").alias("first_use"), F.count("*").alias("uses"))
         .where(F.col("uses") > 1)
     )
-    rows = lookup(orders, reused, ["dist_center_id", "invoice"], by=["dist_center_id", invoice])
+    rows = lookup(
+        orders, reused, ["dist_center_id", "invoice"], by=["dist_center_id", invoice], skewed=True
+    )
     rows = flag(rows, source["dist_centers"], "id", by="dist_center_id", name="has_center")
     rows = flag(rows, source["distributor_shops"], "id", by="distributor_shop_id", name="has_shop")
     checks = {

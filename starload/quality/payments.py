@@ -32,7 +32,9 @@ def payment_fanout_audit(
         .where(F.col("agent_count") > 1)
     )
     paid = source["shop_order_transactions"].where(rules.is_paid())
-    on_shared = having(paid.withColumn("qr_code", rules.key("delivery_qr_code")), shared, "qr_code")
+    on_shared = having(
+        paid.withColumn("qr_code", rules.key("delivery_qr_code")), shared, "qr_code", skewed=True
+    )
     collected = (
         with_known_order(payments_once(on_shared, "qr_code", "shop_order_id", "amount"), source)
         .groupBy("qr_code")
@@ -64,7 +66,7 @@ def duplicate_payments(
     gap = F.floor(seconds_between("original.created_date", "created_date")).cast("long")
     # Redelivered copies change no original, so they are removed last, from far fewer rows.
     return (
-        attach(paid, originals, booking)
+        attach(paid, originals, booking, skewed=True)
         .where(F.col("id") != F.col("original.id"))
         .select(
             F.col("id").alias("shop_transaction_id"),

@@ -71,7 +71,7 @@ def _figures(source: Source, rules: Rules) -> list[DataFrame]:
     """Three single rows, which between them have all of ``MODE_FIGURES``."""
     names = badge_names(agents(source), rules).groupBy("badge").agg(F.count("*").alias("names"))
     paid = paid_payments(source, rules, "shop_order_id", "delivery_qr_code")
-    paid = lookup(paid, names, "badge", by=rules.key("delivery_qr_code"))
+    paid = lookup(paid, names, "badge", by=rules.key("delivery_qr_code"), skewed=True)
     paid = flag(paid, source["shop_orders"], "id", by="shop_order_id", name="has_order")
     rows_in_fact = F.when(F.col("has_order"), F.col("names"))
     shops = with_sign_up(source["shops"], source, rules)

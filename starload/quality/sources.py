@@ -112,7 +112,7 @@ def source_orphan_report(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def _followed(source: Source, child: str, column: str, parent: str) -> DataFrame:
     parents = source[parent].selectExpr("id", "synced_at AS parent_synced_at")
-    return lookup(source[child], parents, "id", by=column).selectExpr(
+    return lookup(source[child], parents, "id", by=column, skewed=True).selectExpr(
         f"'{child}' AS child_table",
         f"'{column}' AS child_column",
         f"IF(parent_synced_at IS NULL, {column}, NULL) AS orphan_id",
@@ -149,7 +149,7 @@ def late_arrival_report(spark: SparkSession, source: SourceLike) -> DataFrame:
     marks = daily.select(*day, F.max("highest").over(earlier).alias("high_id"))
     rows = of_both(payments_once(payments, "created_date", "synced_at"))
     return (
-        lookup(rows, marks, day)
+        lookup(rows, marks, day, skewed=True)
         .groupBy(*day)
         .agg(
             F.count("*").alias("row_count"),

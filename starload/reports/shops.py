@@ -71,7 +71,7 @@ def shop_signup_rates(
     breakdowns = F.lit(["area_category", "area", "category", "total"])
     counts = ["shop_count", "signed_up", "placeholder_only"]
     return (
-        lookup(source["shops"], codes, "shop_code", by=rules.key("shop_code"))
+        lookup(source["shops"], codes, "shop_code", by=rules.key("shop_code"), skewed=True)
         .withColumns({"area": normalise("area"), "shop_category": normalise("shop_category")})
         .cube("area", "shop_category")
         .agg(

@@ -23,7 +23,9 @@ def agent_daily_collections(
     source = open_source(spark, source)
     details = ["shop_order_id", "amount", "created_date", "payment_type", "delivery_qr_code"]
     paid = paid_payments(source, rules, *details)
-    paid = attach(paid, badges(source, rules), "badge", by=rules.key("delivery_qr_code"))
+    paid = attach(
+        paid, badges(source, rules), "badge", by=rules.key("delivery_qr_code"), skewed=True
+    )
     orders = source["shop_orders"].select("id", "delivery_agent_id")
     return (
         attach(paid, orders, "id", by="shop_order_id")

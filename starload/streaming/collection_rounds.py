@@ -83,4 +83,5 @@ def _within_reach(stored: DataFrame, scans: DataFrame) -> DataFrame:
     first_day = day_of(plus_seconds("round_start", -LONGEST_PAUSE))
     last_day = day_of(plus_seconds("round_end", LONGEST_PAUSE))
     reach = F.sequence(F.unix_date(first_day), F.unix_date(last_day))
-    return attach(stored, active, "qr_code").where(F.arrays_overlap(reach, "days")).drop("days")
+    of_badges = attach(stored, active, "qr_code", skewed=True)
+    return of_badges.where(F.arrays_overlap(reach, "days")).drop("days")
