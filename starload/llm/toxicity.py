@@ -6,11 +6,13 @@ Classification", 2017). A misspelt insult shares most of its n-grams with the ri
 scores high without ever having been seen.
 
 Only n-grams that go with a label more than by chance get a vector of their own; all others count as
-zero. Without that, a small sample is learnt by heart from its rare words.
+zero. Without that, a small sample is learnt by heart from its rare words. And a long text scores as
+its worst passage, since an average over all of it would drown a few toxic lines.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from starload.llm.arrays import (
     PORTION_BYTES,
     by_portion,
     code_points,
+    offsets_of,
     portions,
     run_offsets,
 )
@@ -37,6 +40,7 @@ MIN_ASSOCIATION = 10.83
 DIMENSIONS = 16
 EPOCHS = 200
 LEARNING_RATE = 0.1
+PASSAGE_CHARACTERS = 2000
 # Characters of a text whose n-grams are listed at once.
 BLOCK = 1 << 20
 
@@ -84,6 +88,13 @@ class ToxicityModel:
         powers = np.exp(logits - logits.max(axis=1, keepdims=True))
         return powers / powers.sum(axis=1, keepdims=True)
 
+    def scores(self, texts: pa.Array) -> pa.Array:
+        """The chance that each text is toxic: that of its most toxic passage."""
+        passages = [_passages(text) for text in texts.to_pylist()]
+        chances = self.chances(bags_of(pa.array(chain.from_iterable(passages)), self.buckets))
+        firsts = offsets_of([len(own) for own in passages])[:-1]
+        return pa.array(np.maximum.reduceat(chances[:, 1], firsts))
+
 
 def train_toxicity_model(
     documents: DataFrame,
@@ -117,11 +128,7 @@ def score_toxicity(
     text_column: str = "text",
 ) -> DataFrame:
     """Add ``score``, the chance that the text is toxic. A text without words is the zero vector."""
-
-    def compute(texts: pa.Array) -> pa.Array:
-        return pa.array(model.chances(bags_of(texts, model.buckets))[:, 1])
-
-    score = by_portion(compute, "double")("text")
+    score = by_portion(model.scores, "double")("text")
     return restored(keyed(documents, id_column, text_column), score=score)
 
 
@@ -165,6 +172,14 @@ def bags_of(texts: pa.Array, buckets: np.ndarray) -> Bags:
     return Bags(len(texts), cells >> 32, cells & _LOW_HALF, counts / totals[cells >> 32])
 
 
+def _passages(text: str) -> list[str]:
+    """All of a text in even parts, each ending at the last space that is near."""
+    count = len(text) // PASSAGE_CHARACTERS + 1
+    marks = [part * len(text) // count for part in range(1, count)]
+    cuts = [max(text.rfind(" ", mark - 100, mark), mark - 100) for mark in marks]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text and the bucket of every n-gram within a word and the spaces around it, in blocks."""
     first_row = 0
