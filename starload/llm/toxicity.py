@@ -35,12 +35,16 @@ from starload.sources.scratch import materialize
 NGRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 24
 MAX_VECTORS = 20_000
-# The likelihood-ratio statistic that chance exceeds once in a thousand times.
-MIN_ASSOCIATION = 10.83
+# The likelihood-ratio statistic from which an n-gram is taken to go with a label.
+MIN_ASSOCIATION = 25
 DIMENSIONS = 16
 EPOCHS = 200
 LEARNING_RATE = 0.1
 PASSAGE_CHARACTERS = 2000
+# Zero vectors added to every text, so that one stray n-gram cannot decide a very short one.
+PADDING = 500
+# Uses of an n-gram within one text are not independent, and count as evidence up to this many.
+MAX_USES = 8
 # Characters of a text whose n-grams are listed at once.
 BLOCK = 1 << 20
 
@@ -161,7 +165,7 @@ def bags_of(texts: pa.Array, buckets: np.ndarray) -> Bags:
     """Count the n-grams of ``texts`` that fall into ``buckets``, as shares of all their n-grams."""
     is_near = np.zeros(2**BUCKET_BITS >> 4, bool)
     is_near[buckets >> 4] = True
-    totals, found = np.zeros(len(texts)), [np.zeros((2, 0), np.int64)]
+    totals, found = np.full(len(texts), PADDING), [np.zeros((2, 0), np.int64)]
     for rows, grams in _ngrams(texts):
         totals += np.diff(np.searchsorted(rows, np.arange(len(texts) + 1)))
         near = np.flatnonzero(is_near[grams >> 4])
@@ -203,12 +207,13 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _telling_buckets(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets most associated with a label, and how far, from 0 to 1, each leans towards it."""
-    using = np.zeros((2, 2**BUCKET_BITS), np.min_scalar_type(len(texts) + 2**15))
+    using = np.zeros((2, 2**BUCKET_BITS), np.min_scalar_type(MAX_USES * len(texts) + 2**14))
     for rows, grams in _ngrams(texts):
         cells = np.sort(rows << 32 | grams)
-        cells = cells[run_offsets(cells)[:-1]]
+        runs = run_offsets(cells)
+        cells, uses = cells[runs[:-1]], np.minimum(np.diff(runs), MAX_USES)
         places = labels[cells >> 32] << BUCKET_BITS | cells & _LOW_HALF
-        np.add.at(using.ravel(), places, using.dtype.type(1))
+        np.add.at(using.ravel(), places, uses.astype(using.dtype))
     exposure = (using.sum(axis=1, keepdims=True) + 1) / (using.sum() + 2)
     buckets = np.flatnonzero(using.max(axis=0) > 1)
     seen = using[:, buckets].astype(float)
