@@ -9,7 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starload.sources.schemas import SOURCE_SCHEMAS
 from tests.builders import executed_plan
 
 
@@ -19,8 +18,8 @@ def sample_folder(scale: str) -> str:
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
