@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import month_of
 from starload.sources.operational import SourceLike, open_source
-from starload.sources.table import publish
+from starload.sources.outputs import publish
 
 # 2**14 buckets: at most 16 KiB per summary, and a standard error of about 0.8%.
 SKETCH_BITS = 14

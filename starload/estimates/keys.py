@@ -12,7 +12,7 @@ from starload.functions.text import normalise
 from starload.operators.bloom import build_filter, might_contain
 from starload.plans.replay import FIRST_LOAD
 from starload.sources.operational import SourceLike, open_source
-from starload.sources.table import publish
+from starload.sources.outputs import publish
 
 TEXT_JOIN_KEYS = (
     ("shop_order_transactions", "delivery_qr_code"),

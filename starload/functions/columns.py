@@ -24,6 +24,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def compound_key(*parts: ColumnOrName) -> Column:
+    """One number to join on instead of several columns; null, which matches nothing, if any is."""
+    return F.when(all_of(map(F.isnotnull, parts)), F.xxhash64(*parts))
+
+
 def first_label(conditions: Mapping[str, Column], default: str | None = None) -> Column:
     """The label of the first condition that is true, else ``default``."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]

@@ -26,6 +26,16 @@ def day_of(time: ColumnOrName) -> Column:
     return F.to_date(time)
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """Days since 1970. Scans can skip files by a number, which they cannot by a zoneless time."""
+    return F.unix_date(day_of(time))
+
+
+def hour_of(time: ColumnOrName) -> Column:
+    """The start of the clock hour."""
+    return plus_seconds(day_of(time).cast("timestamp_ntz"), F.hour(time) * HOUR)
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(time), "month")
@@ -57,13 +67,3 @@ def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:
 
 def epoch_seconds(time: ColumnOrName) -> Column:
     return seconds_between(moment(EPOCH), time)
-
-
-def to_instant(time: ColumnOrName) -> Column:
-    """Read a zoneless time as UTC, for watermarks, which only accept instants."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
-def from_instant(instant: ColumnOrName) -> Column:
-    """The inverse of :func:`to_instant`, to the whole second."""
-    return plus_seconds(moment(EPOCH), F.unix_seconds(instant))

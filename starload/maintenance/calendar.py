@@ -10,7 +10,7 @@ from starload.operators.series import fill_days
 from starload.plans.entities import officer_ids
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.operational import SourceLike, open_source
-from starload.sources.table import publish
+from starload.sources.outputs import publish
 
 
 def signup_calendar(

@@ -11,8 +11,8 @@ from starload.operators.history import as_of_join
 from starload.operators.joins import attach, having, lookup
 from starload.operators.running import cumulate, running_count, running_max
 from starload.sources.operational import SourceLike, open_source
+from starload.sources.outputs import publish
 from starload.sources.scratch import materialize
-from starload.sources.table import publish
 
 RECORD = "distributor_shop_id"
 

@@ -3,18 +3,18 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.columns import any_of
 from starload.functions.dates import month_of
 from starload.operators.joins import attach, lookup
 from starload.plans.dimensions import loadable_centers
 from starload.plans.entities import badges, paid_payments
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.operational import Source, SourceLike, open_source
-from starload.sources.table import output_table
+from starload.sources.outputs import publish
 
-UNDATED = "undated"
 CENTER_DETAILS = ["dist_center_name", "distributor_name", "principal_name"]
 
 
@@ -56,24 +56,17 @@ def export_payment_mart(
     months: Collection[date | None] | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Write the mart with a folder per month and one for undated payments, and read it back.
+    """Write the mart as plain Parquet with a ``payment_month=`` folder per month, and read it back.
 
-    With ``months``, in which None stands for the undated payments, only those are computed and
-    replaced. The folders of all other months stay as they are.
+    Undated payments have a folder too. With ``months``, in which None stands for those, only the
+    named months are computed and replaced. The folders of all others stay as they are.
     """
     source = open_source(spark, source)
-    folders = None
     if months is not None:
-        folders = [month.replace(day=1).isoformat() if month else UNDATED for month in months]
-        chosen = _folder_name("created_date").isin(folders)
+        months = [month and date(month.year, month.month, 1) for month in months]
+        chosen = any_of(month_of("created_date").eqNullSafe(month) for month in months)
         payments = source["shop_order_transactions"].where(chosen)
         source = source.replacing(shop_order_transactions=payments)
     # Rebalancing gathers each month into few files, yet splits a large month over many tasks.
     rows = mart_rows(source, rules).hint("rebalance", "payment_month")
-    table = output_table(spark, output)
-    table.replace_sections(rows, _folder_name("payment_month"), only=folders)
-    return table.read()
-
-
-def _folder_name(time: str) -> Column:
-    return F.coalesce(month_of(time).cast("string"), F.lit(UNDATED))
+    return publish(rows, output, partition_by="payment_month", only=months)

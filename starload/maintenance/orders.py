@@ -64,14 +64,19 @@ def merge_edits(run: Run) -> MergeCounts:
     The payments of a removed order then leave the payment fact, and are held back like any others
     without an order. Refresh from a source with its edits applied, or the order is loaded again.
     """
-    orders = resolve_orders(order_rows(edited_orders(run.source)), run.warehouse)
+
+    def complete(new_orders: DataFrame) -> DataFrame:
+        return resolve_orders(new_orders, run.warehouse).withColumn(LOAD_RUN, F.lit(run.number))
+
     counts = merge(
         run.warehouse.open(FACT_SHOP_ORDERS),
-        orders.withColumn(LOAD_RUN, F.lit(run.number)),
+        order_rows(edited_orders(run.source)),
         ["shop_order_id"],
         update=EDITABLE,
         delete_where=F.col("is_deleted"),
+        complete=complete,
         surrogate_key=FACT_SHOP_ORDERS.surrogate_key,
+        marks={LOAD_RUN: run.number},
     )
     payments = run.warehouse.open(FACT_SHOP_TRANSACTIONS)
     remaining = run.warehouse.keys(FACT_SHOP_ORDERS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.merge import MergeCounts, describe_merge, merge
-from starload.plans.dimensions import shop_rows, with_shop_attributes
+from starload.plans.dimensions import with_shop_attributes
 from starload.plans.loads import Run
 from starload.plans.replay import FIRST_LOAD, Replay
 from starload.plans.star import DIM_SHOP, LOAD_RUN
@@ -16,13 +16,14 @@ ONE_RUN = Replay(cutoffs=(FIRST_LOAD,))
 
 def upsert_shops(run: Run) -> MergeCounts:
     """Add new shops and update the flag and officer name of stored ones, which keep their keys."""
-    shops = with_shop_attributes(shop_rows(run.source), run.source, run.rules)
+    shops = with_shop_attributes(run.offered(DIM_SHOP), run.source, run.rules)
     return merge(
         run.warehouse.open(DIM_SHOP),
         shops.withColumn(LOAD_RUN, F.lit(run.number)),
         ["shop_id"],
         update=DERIVED_ATTRIBUTES,
         surrogate_key=DIM_SHOP.surrogate_key,
+        marks={LOAD_RUN: run.number},
     )
 
 

@@ -4,12 +4,13 @@ The stored ids are the only state, so a late row is found however old its id, an
 again adds nothing. New ids are worked out from as few columns as possible, and only then are whole
 rows picked from the batch. The batch must therefore give the same rows each time it is read.
 
-``small_batch`` says that a batch holds only recent rows, as in a stream. Its range of ids is then
-measured first, and stored files outside that range are skipped.
+``small_batch`` says that a batch holds only recent rows, as in a stream. Its ranges of ids are then
+measured first, and stored files outside them are skipped. A caller that knows the batch's
+``unstored`` ids already can pass them, and ``marks`` go to the target with the new rows.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,8 @@ def append_new(
     surrogate_key: str | None = None,
     text_mode: TextMode = TextMode.RELAXED,
     small_batch: bool = False,
+    unstored: IdSet | None = None,
+    marks: Mapping[str, int] | None = None,
 ) -> int:
     """Append the rows of ``batch`` whose id ``target`` lacks, and return their number.
 
@@ -45,7 +48,8 @@ def append_new(
     Args:
         complete: gives new rows the target's columns, so that its lookups are spent on those
             alone. It must return one row for each.
-        surrogate_key: a column to add, numbered on from the highest value stored.
+        surrogate_key: a column to add, numbered on from the highest value stored, unless the
+            target generates it.
         text_mode: how ids are compared if they are text.
 
     Raises:
@@ -53,19 +57,20 @@ def append_new(
     """
     if complete is None:
         batch = _conformed(batch, target, surrogate_key)
-    with _new_rows(target, batch, business_id, text_mode, small_batch) as new:
+    with _new_rows(target, batch, business_id, text_mode, small_batch, unstored) as new:
         if new.count == 0:
             return 0
         rows = _conformed(complete(new.rows), target, surrogate_key) if complete else new.rows
-        if surrogate_key:
+        if surrogate_key not in (None, target.generated_key):
             last = target.highest(surrogate_key)
             rows = assign_keys(
                 rows, surrogate_key, business_id, after=last, ids=new.ids, row_count=new.count
             )
-            target.append(rows, marks={surrogate_key: last + new.count})
+            target.append(rows, {**(marks or {}), surrogate_key: last + new.count})
         else:
             # A few new rows from each of many input files would otherwise make as many tiny ones.
-            target.append(rows.hint("rebalance") if target.exists and not small_batch else rows)
+            is_scattered = target.exists and not small_batch
+            target.append(rows.hint("rebalance") if is_scattered else rows, marks)
         return new.count
 
 
@@ -76,6 +81,8 @@ def append_derived(
     derive: Transform,
     *,
     small_batch: bool = False,
+    unstored: IdSet | None = None,
+    marks: Mapping[str, int] | None = None,
 ) -> int:
     """Append what ``derive`` makes of the unstored rows, and return how many rows that is.
 
@@ -84,14 +91,18 @@ def append_derived(
     """
     if not target.exists:
         rows = derive(batch)
-        return 0 if rows.isEmpty() else target.append_counted(rows)
-    stored = _stored(target, batch, business_id, small_batch)
-    with IdSet.kept(batch, business_id, without=stored) as unstored:
-        # Rows that are dropped every time lie all over the batch, so they are screened out first.
-        # Asking only for ids lets Spark prune every column that does not decide which rows stay.
-        loadable = derive(unstored.pick(batch)).select(business_id).distinct()
-        with IdSet.kept(loadable, business_id) as new:
-            return target.append_counted(derive(new.pick(batch))) if new.size else 0
+        return 0 if rows.isEmpty() else target.append_counted(rows, marks)
+    with _unstored_ids(target, batch, business_id, small_batch, unstored) as new:
+        if not new.size:
+            return 0
+        with cached(derive(new.pick(batch))) as rows:
+            return 0 if rows.isEmpty() else target.append_counted(rows.hint("rebalance"), marks)
+
+
+def unstored_rows(target: Target, batch: DataFrame, business_id: str) -> DataFrame:
+    """The rows that :func:`append_new` would add, by a whole-number id, without adding them."""
+    new = IdSet.stored(batch, business_id, without=target.read())
+    return _rows_of(new, batch, business_id).rows
 
 
 class _NewRows(NamedTuple):
@@ -108,24 +119,28 @@ class _NewRows(NamedTuple):
 
 @contextmanager
 def _new_rows(
-    target: Target, batch: DataFrame, business_id: str, text_mode: TextMode, small_batch: bool
+    target: Target,
+    batch: DataFrame,
+    business_id: str,
+    text_mode: TextMode,
+    small_batch: bool,
+    unstored: IdSet | None,
 ) -> Iterator[_NewRows]:
     id_type = batch.schema[business_id].dataType
     if not target.exists:
         yield _NewRows.counted(batch, business_id)
     elif isinstance(id_type, IntegralType):
-        stored = _stored(target, batch, business_id, small_batch)
-        with IdSet.kept(batch, business_id, without=stored) as new:
+        with _unstored_ids(target, batch, business_id, small_batch, unstored) as new:
             yield _rows_of(new, batch, business_id)
     else:
         compared = text_mode.key(business_id) if id_type == StringType() else F.col(business_id)
         stored = target.read().select(compared.alias(business_id)).distinct()
-        with cached(lacking(batch, stored, business_id, by=compared)) as unstored:
-            yield _NewRows.counted(unstored, business_id)
+        with cached(lacking(batch, stored, business_id, by=compared, skewed=True)) as rows:
+            yield _NewRows.counted(rows, business_id)
 
 
 def _rows_of(new: IdSet, batch: DataFrame, business_id: str) -> _NewRows:
-    rows = new.pick(batch)
+    rows = new.pick(batch) if new.size else batch.limit(0)
     if new.is_regular:
         return _NewRows(rows, new.ids(), new.size)
     if new.has_null:
@@ -133,11 +148,15 @@ def _rows_of(new: IdSet, batch: DataFrame, business_id: str) -> _NewRows:
     return _NewRows.counted(rows, business_id)
 
 
-def _stored(target: Target, batch: DataFrame, business_id: str, small_batch: bool) -> DataFrame:
-    if not small_batch:
-        return target.read()
-    low, high = batch.agg(F.min(business_id), F.max(business_id)).first()
-    return target.read().where(F.col(business_id).between(low, high))
+def _unstored_ids(
+    target: Target, batch: DataFrame, business_id: str, small_batch: bool, known: IdSet | None
+) -> AbstractContextManager[IdSet]:
+    if known is not None:
+        return nullcontext(known)
+    stored = target.read()
+    if small_batch:
+        stored = stored.where(IdSet.of(batch, business_id).is_near)
+    return IdSet.kept(batch, business_id, without=stored)
 
 
 def _conformed(rows: DataFrame, target: Target, surrogate_key: str | None) -> DataFrame:

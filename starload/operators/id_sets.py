@@ -5,69 +5,86 @@ broadcast therefore moves up to 64 times fewer rows, and an id that repeats cost
 Scattered ids gain nothing, but the sets are exact whatever the ids are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import attach, having
-from starload.sources.scratch import cached
+from starload.operators.ranges import collect_cells, overlaps, ranges_of
+from starload.sources.scratch import cached, materialize
 
 # At most 2**20 rows of two whole numbers, 16 MiB, are ever broadcast.
 BROADCAST_BITS = 20
+# A gap of fewer words than this is too short for a scan to skip.
+SKIPPABLE_WORDS = 16
 
-
-def pack_ids(rows: DataFrame, key: str, without: DataFrame | None = None) -> DataFrame:
-    """The ids of ``rows``, less those of ``without``, as ``_bits`` per ``_word``, in one shuffle.
-
-    ``_irregular`` marks the words in which an id repeats, and the null word of any null ids.
-    """
-    marks = rows.select(_word(key).alias("_word"), _bit(key).alias("held"))
-    if without is None:
-        remaining = F.bit_or("held")
-    else:
-        taken = without.select(_word(key).alias("_word"), _bit(key).alias("taken")).dropna()
-        marks = marks.unionByName(taken, allowMissingColumns=True)
-        remaining = F.expr("bit_or(held) & ~coalesce(bit_or(taken), 0)")
-    irregular = F.expr("NOT count(held) <=> bit_count(bit_or(held)) AS _irregular")
-    words = marks.groupBy("_word").agg(remaining.alias("_bits"), irregular)
-    return words.where("_bits != 0 OR _word IS NULL")
+# Rows, the column with their ids, and rows whose ids are to be left out.
+Difference = tuple[DataFrame, str, DataFrame | None]
 
 
 class IdSet:
     """Packed ids, measured once, for finding their rows in tables that are far larger.
 
     ``size`` is the number of different ids other than null. ``is_regular`` says that each came
-    from exactly one row, and that no row had a null.
+    from exactly one row, and that no row had a null. ``is_near`` holds for all of the ids and few
+    others, in a form that lets a scan skip files.
     """
 
-    def __init__(self, words: DataFrame, key: str):
+    def __init__(self, words: DataFrame, key: str, cells: Sequence[dict]):
         self._words, self._key = words.select("_word", "_bits"), key
-        measures = words.selectExpr(
-            "count(_word) AS words",
-            "coalesce(sum(bit_count(_bits)), 0) AS size",
-            "min(_word) * 64 AS low",
-            "max(_word) * 64 + 63 AS high",
-            "count_if(_irregular) = 0 AS is_regular",
-            "count(*) > count(_word) AS has_null",
-        ).first()
-        self._word_count, self._low, self._high = measures.words, measures.low, measures.high
-        self.size, self.has_null = measures.size, measures.has_null
-        self.is_regular = measures.is_regular
+        self._word_count = sum(cell["words"] for cell in cells)
+        self._ranges = ranges_of(cells, SKIPPABLE_WORDS)
+        self.size = sum(cell["size"] for cell in cells)
+        self.is_regular = not any(cell["irregular"] for cell in cells)
+        self.has_null = any(cell["low"] is None for cell in cells)
+        self.is_near = overlaps([(low * 64, high * 64 + 63) for low, high in self._ranges], key)
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
         """The ids of rows that are cheap to read again."""
-        return cls(pack_ids(rows, key), key)
+        return cls._measured(pack_ids([(rows, key, None)]), [key])[0]
+
+    @classmethod
+    def stored(cls, rows: DataFrame, key: str, without: DataFrame | None = None) -> Self:
+        """The ids of ``rows``, less those of ``without``, kept as long as the application runs."""
+        return cls._measured(materialize(pack_ids([(rows, key, without)])), [key])[0]
 
     @classmethod
     @contextmanager
     def kept(cls, rows: DataFrame, key: str, without: DataFrame | None = None) -> Iterator[Self]:
         """The ids of ``rows``, less those of ``without``, cached for the length of a block."""
-        with cached(pack_ids(rows, key, without)) as words:
-            yield cls(words, key)
+        with cls.kept_together([(rows, key, without)]) as (ids,):
+            yield ids
+
+    @classmethod
+    @contextmanager
+    def kept_together(cls, differences: Sequence[Difference]) -> Iterator[list[Self]]:
+        """Like :meth:`kept`, for any number of sets in a single shuffle."""
+        if not differences:
+            yield []
+            return
+        with cached(pack_ids(differences)) as words:
+            yield cls._measured(words, [key for _, key, _ in differences])
+
+    @classmethod
+    def _measured(cls, words: DataFrame, keys: Sequence[str]) -> list[Self]:
+        each_word = words.selectExpr(
+            "_set",
+            "_word AS low",
+            "_word AS high",
+            "1 AS words",
+            "coalesce(bit_count(_bits), 0) AS size",
+            "int(_irregular) AS irregular",
+        )
+        cells = collect_cells(each_word, "_set")
+        return [
+            cls(words.where(f"_set = {at}"), key, [cell for cell in cells if cell["_set"] == at])
+            for at, key in enumerate(keys)
+        ]
 
     def ids(self) -> DataFrame:
         """The ids, one per row."""
@@ -78,22 +95,46 @@ class IdSet:
     def pick(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the ids, found without shuffling the others.
 
-        The range of the ids goes to the scan, which skips the files outside it. A set that is too
+        The ranges of the ids go to the scan, which skips the files outside them. A set that is too
         large to broadcast is cut into a bounded number of blocks, and only the rows in an occupied
         block go on to a join.
         """
         key, words = self._key, self._words
-        near = table.where(F.col(key).between(self._low, self._high))
+        near = table.where(self.is_near)
         if self._word_count <= 2**BROADCAST_BITS:
             words = F.broadcast(words)
         else:
-            shift = max(0, ((self._high - self._low) // 64).bit_length() - BROADCAST_BITS + 1)
+            span = self._ranges[-1][1] - self._ranges[0][0]
+            shift = max(0, span.bit_length() - BROADCAST_BITS + 1)
             blocks = words.select(F.shiftright("_word", shift).alias("block")).distinct()
             near = having(near, F.broadcast(blocks), "block", by=F.shiftright(_word(key), shift))
         in_words = attach(near, words, "_word", by=_word(key), skewed=True)
         return in_words.where(_is_set(key)).drop("_bits")
 
 
+def pack_ids(differences: Sequence[Difference]) -> DataFrame:
+    """``_bits`` per ``_word`` of each ``_set``, which is numbered by its place in the list.
+
+    ``_irregular`` marks the words in which an id repeats, and the null word of any null ids.
+    """
+    marks = []
+    for number, (rows, key, without) in enumerate(differences):
+        place, nothing = [F.lit(number), _word(key)], F.lit(None).cast("long")
+        marks.append(rows.select(*place, _bit(key), nothing))
+        if without is not None:
+            marks.append(without.where(F.isnotnull(key)).select(*place, nothing, _bit(key)))
+    return (
+        reduce(DataFrame.union, marks)
+        .toDF("_set", "_word", "held", "taken")
+        .groupBy("_set", "_word")
+        .agg(
+            F.expr("bit_or(held) & ~coalesce(bit_or(taken), 0) AS _bits"),
+            F.expr("NOT count(held) <=> bit_count(bit_or(held)) AS _irregular"),
+        )
+        .where("_bits != 0 OR _word IS NULL")
+    )
+
+
 def _word(key: str) -> Column:
     return F.expr(f"bigint(`{key}`) >> 6")
 

@@ -4,7 +4,7 @@ Only the files that hold an affected row are rewritten, and all changes appear t
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,17 +12,14 @@ from pyspark.sql import functions as F
 
 from starload.errors import AmbiguousChange
 from starload.functions.columns import first_label
-from starload.operators.joins import lacking
 from starload.operators.keys import assign_keys
-from starload.operators.running import task_count
 from starload.sources.scratch import cached
 from starload.sources.table import FILE_TAG, Table
 
 log = logging.getLogger(__name__)
 
 _ACTION = "_action"
-_KEY = "_merge_key"
-_STORED = "_stored"
+_VALUES = "_values"
 
 
 class MergeCounts(NamedTuple):
@@ -38,42 +35,53 @@ def merge(
     *,
     update: Sequence[str],
     delete_where: Column | None = None,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     surrogate_key: str | None = None,
+    marks: Mapping[str, int] | None = None,
 ) -> MergeCounts:
-    """Merge ``changes``, one whole row per ``key``, into a table with a known schema.
+    """Merge ``changes``, one row per ``key``, into a table with a known schema.
+
+    A row is inserted if its key is not stored. Only then does ``complete`` give it the table's
+    other columns, whose highest values ``marks`` may state, and it gets the next ``surrogate_key``.
 
-    A row is inserted if its key is not stored, and gets the next ``surrogate_key`` if there is
-    one. A stored row takes the ``update`` columns if any differs and keeps its others. Where
+    A stored row takes the ``update`` columns if any differs and keeps its others. Where
     ``delete_where`` holds, the row is removed or never inserted. Keys and values are compared
     exactly, with null equal to null. Nothing is written if nothing changes.
 
     Raises:
         AmbiguousChange: several changes would affect one key. The table is left as it was.
     """
-    with cached(_classify(table, changes, key, update, delete_where, surrogate_key)) as effective:
+    with cached(_classify(table, changes, key, update, delete_where)) as effective:
         counts, tags = _count(effective, key)
         log.info("%s: inserting %d, updating %d and deleting %d rows", table.name, *counts)
         if not any(counts):
             return counts
 
-        def rows_for(action: str) -> DataFrame:
-            return effective.where(F.col(_ACTION) == action).select(*table.schema.names)
-
-        def in_ranges(rows: DataFrame, count: int) -> DataFrame:
-            return rows.repartitionByRange(task_count(table.spark, count), *key)
-
-        if surrogate_key:
-            (business_id,), last = key, table.highest(surrogate_key)
-            unkeyed = rows_for("inserted").drop(surrogate_key)
-            inserted = assign_keys(
-                unkeyed, surrogate_key, business_id, after=last, row_count=counts.inserted
-            )
-            marks = {surrogate_key: last + counts.inserted}
-        else:
-            inserted, marks = in_ranges(rows_for("inserted"), counts.inserted), {}
-        updated = in_ranges(rows_for("updated"), counts.updated)
-        outdated = effective.where(F.col(_ACTION) != "inserted")
-        _exchange(table, tags, key, outdated, updated.unionByName(inserted), marks)
+        action, inserted, new_marks = F.col(_ACTION), table.read().limit(0), {}
+        if counts.inserted:
+            new_marks = table.raised_marks(marks)
+            own = [name for name in table.schema.names if name != surrogate_key]
+            inserted = complete(effective.where(action == "inserted")).select(own)
+            if surrogate_key:
+                (business_id,), last = key, table.highest(surrogate_key)
+                inserted = assign_keys(
+                    inserted, surrogate_key, business_id, after=last, row_count=counts.inserted
+                )
+                new_marks[surrogate_key] = last + counts.inserted
+            else:
+                inserted = table.in_order(inserted)
+        edits = effective.where(action != "inserted")
+        edits = edits.select(*key, _ACTION, F.struct(*update).alias(_VALUES))
+        edited = {
+            name: F.when(action == "updated", F.col(_VALUES)[name]).otherwise(F.col(name))
+            for name in update
+        }
+
+        def change(rows: DataFrame) -> DataFrame:
+            staying = _matched(rows, edits, key, "left").where(~action.eqNullSafe("deleted"))
+            return staying.withColumns(edited).select(rows.columns).unionByName(inserted)
+
+        table.rewrite(tags, change, new_marks)
     return counts
 
 
@@ -97,8 +105,13 @@ def replace_rows(
 ) -> None:
     """Take out ``outdated``, rows picked from ``table.read_tagged()``, and add others instead."""
     tags = outdated.agg(F.collect_set(FILE_TAG)).first()[0] if table.exists else ()
+
+    def exchange(rows: DataFrame) -> DataFrame:
+        staying = _matched(rows, outdated.select(*key), key, "left_anti")
+        return staying.unionByName(table.in_order(replacements))
+
     if tags or marks or not replacements.isEmpty():
-        _exchange(table, tags, key, outdated, replacements.hint("rebalance"), marks)
+        table.rewrite(tags, exchange, marks)
 
 
 def _classify(
@@ -107,36 +120,16 @@ def _classify(
     key: Sequence[str],
     update: Sequence[str],
     delete_where: Column | None,
-    surrogate_key: str | None,
 ) -> DataFrame:
-    """The changes that have an effect, each with its action, its file and the row to store."""
-    whole_row = F.struct("*").alias(_STORED)
-    stored_rows = table.read_tagged().select(F.struct(*key).alias(_KEY), whole_row)
-    stored = F.col(_STORED)
-    is_new = stored.isNull()
+    """The changes that have an effect, each with its action and the file of its stored row."""
+    stored = table.read_tagged().select(*key, FILE_TAG, F.struct(*update).alias(_VALUES))
+    is_new, differs = F.isnull(_VALUES), F.struct(*update) != F.col(_VALUES)
     doomed = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-    differs = F.struct(*update) != F.struct(*[stored[name].alias(name) for name in update])
     action = first_label(
         {"inserted": is_new & ~doomed, "deleted": ~is_new & doomed, "updated": ~is_new & differs}
     )
-
-    def value(name: str) -> Column:
-        if name == surrogate_key:
-            return stored[name]
-        if name in update:
-            return F.col(name)
-        return F.when(is_new, F.col(name)).otherwise(stored[name])
-
-    return (
-        changes.withColumn(_KEY, F.struct(*key))
-        .join(stored_rows, _KEY, "left")
-        .select(
-            action.alias(_ACTION),
-            stored[FILE_TAG].alias(FILE_TAG),
-            *[value(name).alias(name) for name in table.schema.names],
-        )
-        .where(F.isnotnull(_ACTION))
-    )
+    compared = _matched(changes, stored, key, "left").withColumn(_ACTION, action)
+    return compared.where(F.isnotnull(_ACTION)).drop(_VALUES)
 
 
 def _count(effective: DataFrame, key: Sequence[str]) -> tuple[MergeCounts, list[int]]:
@@ -150,17 +143,8 @@ def _count(effective: DataFrame, key: Sequence[str]) -> tuple[MergeCounts, list[
     return MergeCounts(*counts), tags
 
 
-def _exchange(
-    table: Table,
-    tags: Collection[int],
-    key: Sequence[str],
-    outdated: DataFrame,
-    replacements: DataFrame,
-    marks: Mapping[str, int] | None,
-) -> None:
-    gone = outdated.select(F.struct(*key).alias(_KEY))
-
-    def exchange(rows: DataFrame) -> DataFrame:
-        return lacking(rows, gone, _KEY, by=F.struct(*key)).unionByName(replacements)
-
-    table.rewrite(tags, exchange, marks)
+def _matched(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on ``key``, with null equal to null."""
+    names = {name: f"_other_{name}" for name in key}
+    same_key = [F.equal_null(name, other) for name, other in names.items()]
+    return rows.join(others.withColumnsRenamed(names), same_key, how).drop(*names.values())

@@ -20,13 +20,15 @@ def update_from(
     key: str,
     columns: Sequence[str],
     text_mode: TextMode = TextMode.RELAXED,
+    among: Column | None = None,
 ) -> int:
     """Bring ``columns`` in line with ``mapping`` and return the number of rows that changed.
 
     The mapping has the ``key`` and the ``columns`` under the target's names; the key may repeat
     in the target. A stored value is replaced if it is null or differs from the mapped one. A null
     in the mapping offers no value, so nothing is ever cleared. The update is applied wholly or not
-    at all, and nothing is written if no row changes.
+    at all, and nothing is written if no row changes. ``among`` is a condition that every mapped row
+    meets, and lets the search for them skip files.
 
     Raises:
         AmbiguousChange: the mapping gives one key several values. The target is left as it was.
@@ -47,7 +49,8 @@ def update_from(
             for name in columns
         }
         mapped = lookup(rows, values.select(key, "_mapped"), key, skewed=True)
-        return mapped.withColumns({CHANGED: any_of(stale.values()), **revised}).drop("_mapped")
+        changed = any_of(stale.values()) if among is None else among & any_of(stale.values())
+        return mapped.withColumns({CHANGED: changed, **revised}).drop("_mapped")
 
     with cached(_values_per_key(mapping, key, columns)) as values:
         conflict = values.where("_ambiguous").agg(F.min(key)).first()[0]

@@ -1,13 +1,19 @@
 """The steps that write to the warehouse."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starload.operators.append import Transform, append_derived, append_new
-from starload.operators.update import update_from
+from starload.operators.id_sets import IdSet
+from starload.operators.joins import attach
+from starload.operators.update import missing_or_different, update_from
 from starload.plans import dimensions, facts, star
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.star import LOAD_RUN, StarTable, Warehouse
@@ -34,71 +40,110 @@ class Run:
     number: int = 1
     rules: Rules = DEFAULT_RULES
     small_batch: bool = False
+    _unstored: Mapping[StarTable, IdSet] = field(default_factory=dict)
+    _new_tables: Collection[StarTable] = ()
+
+    @contextmanager
+    def looking_ahead(self) -> Iterator[Self]:
+        """This run with the new ids of all tables found in one pass, to perform each step once.
+
+        No step changes which ids another table lacks, only what becomes of their rows.
+        """
+        targets = {table: self.warehouse.open(table) for table in star.STAR_TABLES}
+        wanted = {
+            table: (self.offered(table), table.business_id, target.read())
+            for table, target in targets.items()
+            if target.exists
+        }
+        with IdSet.kept_together(list(wanted.values())) as found:
+            unstored = dict(zip(wanted, found, strict=True))
+            yield replace(self, _unstored=unstored, _new_tables=targets.keys() - wanted.keys())
+
+    def offered(self, table: StarTable) -> DataFrame:
+        """The source rows that qualify for a table, whether it has them or not."""
+        source, rules = self.source, self.rules
+        match table:
+            case star.DIM_DIST_CENTER:
+                return dimensions.loadable_centers(source, rules)
+            case star.DIM_USER:
+                return dimensions.officer_rows(source, rules)
+            case star.DIM_DELIVERY_AGENT:
+                return dimensions.agent_rows(source)
+            case star.DIM_SHOP:
+                return self.warehouse.without_retired(dimensions.shop_rows(source))
+            case star.DIM_DISTRIBUTOR_SHOP:
+                return dimensions.record_rows(source)
+            case star.FACT_SHOP_ORDERS:
+                return facts.order_rows(source["shop_orders"])
+        return facts.payment_rows(source["shop_order_transactions"].where(facts.can_load(rules)))
 
     def load_centers(self) -> int:
-        centers = dimensions.loadable_centers(self.source, self.rules)
-        return self._load(star.DIM_DIST_CENTER, centers)
+        return self._load(star.DIM_DIST_CENTER)
 
     def load_officers(self) -> int:
-        return self._load(star.DIM_USER, dimensions.officer_rows(self.source, self.rules))
+        return self._load(star.DIM_USER)
 
     def load_agents(self) -> int:
-        return self._load(star.DIM_DELIVERY_AGENT, dimensions.agent_rows(self.source))
+        return self._load(star.DIM_DELIVERY_AGENT)
 
     def load_shops(self) -> int:
         describe = partial(dimensions.with_shop_attributes, source=self.source, rules=self.rules)
-        return self._load(star.DIM_SHOP, dimensions.shop_rows(self.source), describe)
+        return self._load(star.DIM_SHOP, describe)
 
     def load_distributor_shops(self) -> int:
         """Needs the centres, officers and shops."""
         resolve = partial(dimensions.resolve_records, warehouse=self.warehouse)
-        return self._load(star.DIM_DISTRIBUTOR_SHOP, dimensions.record_rows(self.source), resolve)
+        return self._load(star.DIM_DISTRIBUTOR_SHOP, resolve)
 
     def repair_shop_keys(self) -> int:
         """Fill missing shop keys and correct those whose link has moved. None is ever cleared."""
-        dimension = self.warehouse.open(star.DIM_DISTRIBUTOR_SHOP)
+        records = star.DIM_DISTRIBUTOR_SHOP
+        if records in self._new_tables:
+            return 0
+        dimension, record = self.warehouse.open(records), records.business_id
         keys = dimensions.current_shop_keys(self.source, self.warehouse)
-        count = update_from(dimension, keys, "distributor_shop_id", ["shop_key"])
+        both = attach(keys, dimension.read().selectExpr(record, "shop_key AS stored"), record)
+        stale = both.where(missing_or_different(F.col("stored"), F.col("shop_key")))
+        count = 0 if stale.isEmpty() else update_from(dimension, keys, record, ["shop_key"])
         log.info("run %d: repaired %d shop keys", self.number, count)
         return count
 
     def load_orders(self) -> int:
         """Needs the centres, shops and distributor shops."""
-        orders = facts.order_rows(self.source["shop_orders"])
-        resolve = partial(facts.resolve_orders, warehouse=self._keys_for(orders))
-        return self._load(star.FACT_SHOP_ORDERS, orders, resolve)
+        fact = star.FACT_SHOP_ORDERS
+        return self._load(fact, partial(facts.resolve_orders, warehouse=self._keys_for(fact)))
 
     def load_payments(self) -> int:
         """Needs the agents and orders. A payment that lacks either is tried again next run."""
         fact = star.FACT_SHOP_TRANSACTIONS
-        paid = self.source["shop_order_transactions"].where(facts.can_load(self.rules))
-        warehouse = self._keys_for(paid)
-
-        def resolve(payments: DataFrame) -> DataFrame:
-            return self._stamped(fact, facts.resolve_payments(payments, warehouse, self.rules))
-
+        resolve = partial(facts.resolve_payments, warehouse=self._keys_for(fact), rules=self.rules)
         count = append_derived(
             self.warehouse.open(fact),
-            facts.payment_rows(paid),
+            self.offered(fact),
             fact.business_id,
-            resolve,
+            lambda payments: self._stamped(fact, resolve(payments)),
             small_batch=self.small_batch,
+            unstored=self._unstored.get(fact),
+            marks={LOAD_RUN: self.number},
         )
         return self._logged(fact, count)
 
-    def _load(self, table: StarTable, rows: DataFrame, add_columns: Transform = _as_it_is) -> int:
+    def _load(self, table: StarTable, add_columns: Transform = _as_it_is) -> int:
         count = append_new(
             self.warehouse.open(table),
-            rows,
+            self.offered(table),
             table.business_id,
             complete=lambda new_rows: self._stamped(table, add_columns(new_rows)),
             surrogate_key=table.surrogate_key,
             small_batch=self.small_batch,
+            unstored=self._unstored.get(table),
+            marks={LOAD_RUN: self.number},
         )
         return self._logged(table, count)
 
-    def _keys_for(self, rows: DataFrame) -> Warehouse:
-        return self.warehouse.narrowed_to(rows) if self.small_batch else self.warehouse
+    def _keys_for(self, fact: StarTable) -> Warehouse:
+        warehouse = self.warehouse
+        return warehouse.narrowed_to(self.offered(fact)) if self.small_batch else warehouse
 
     def _stamped(self, table: StarTable, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*table.columns, f"{self.number} AS {LOAD_RUN}")

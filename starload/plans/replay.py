@@ -23,7 +23,7 @@ from starload.plans.refresh import refresh, report_frame
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.star import LOAD_RUN, Warehouse, WarehouseLike, open_warehouse
 from starload.sources.frames import BIGINT, INT, schema_of
-from starload.sources.operational import SourceLike, open_source
+from starload.sources.operational import Source, SourceLike, open_source
 from starload.sources.table import output_table
 
 # When the warehouse is taken to have been filled first, unless a job is told otherwise.
@@ -69,6 +69,10 @@ class Replay:
     warehouse: WarehouseLike = None
     rules: Rules = DEFAULT_RULES
 
+    def states(self, source: Source) -> list[Source]:
+        """The source as each run saw it, and then with the latest links and payment statuses."""
+        return [*map(source.as_of, self.cutoffs), with_current_statuses(with_current_links(source))]
+
     def perform(self, spark: SparkSession, source: SourceLike, *steps: Step) -> Warehouse:
         source, warehouse = open_source(spark, source), open_warehouse(spark, self.warehouse)
         for number, cutoff in enumerate(self.cutoffs, start=1):
@@ -150,11 +154,9 @@ def refreshes(spark: SparkSession, source: SourceLike, replay: Replay = TWO_RUNS
     The first of those two repairs moved links and releases payments confirmed since. The second
     shows that the warehouse has settled.
     """
-    source, warehouse = open_source(spark, source), open_warehouse(spark, replay.warehouse)
-    edited = with_current_statuses(with_current_links(source))
-    states = [*map(source.as_of, replay.cutoffs), edited, edited]
-    reports = []
-    for number, state in enumerate(states, start=1):
+    states = replay.states(open_source(spark, source))
+    warehouse, reports = open_warehouse(spark, replay.warehouse), []
+    for number, state in enumerate([*states, states[-1]], start=1):
         report = report_frame(spark, refresh(state, warehouse, replay.rules, number))
         reports.append(report.select(F.lit(number).alias(LOAD_RUN), "*"))
     return reduce(DataFrame.unionByName, reports)

@@ -5,22 +5,23 @@ derived column made of the source. They call the same code as the loads.
 """
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import moment
 from starload.functions.text import full_name
-from starload.operators.joins import attach, lacking
+from starload.operators.append import append_new, unstored_rows
+from starload.operators.joins import attach
 from starload.operators.update import missing_or_different
 from starload.plans import dimensions, entities, facts
 from starload.plans.loads import Run
 from starload.plans.replay import FIRST_LOAD, Replay
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.star import DIM_SHOP, FACT_SHOP_ORDERS
+from starload.sources.frames import BIGINT, BOOLEAN, TEXT, schema_of, small_frame
 from starload.sources.operational import SourceLike, open_source
 from starload.sources.schemas import OPERATIONAL_TABLES
+from starload.sources.table import output_table
 
 
 def records_of_real_distributors(
@@ -134,8 +135,9 @@ def unloaded_orders(
 ) -> DataFrame:
     """The orders absent from an order fact loaded at ``loaded_at``, which the next run adds."""
     source = open_source(spark, source)
-    loaded = source.as_of(loaded_at)["shop_orders"]
-    return lacking(source["shop_orders"], loaded, "id").select("id", "order_date", "synced_at")
+    fact = Replay([loaded_at]).perform(spark, source, Run.load_orders).open(FACT_SHOP_ORDERS)
+    new = unstored_rows(fact, facts.order_rows(source["shop_orders"]), "shop_order_id")
+    return new.selectExpr("shop_order_id AS id", "order_date", "synced_at")
 
 
 def distinct_payments(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -193,14 +195,18 @@ def payment_order_keys(
 def rows_arrived_since(
     spark: SparkSession, source: SourceLike, loaded_at: date = FIRST_LOAD
 ) -> DataFrame:
-    """Per operational table, the rows that a run at ``loaded_at`` did not see: the next batch."""
-    source = open_source(spark, source)
-    is_new = F.col("synced_at") >= moment(loaded_at)
-    counts = [
-        source[name].where(is_new).selectExpr(f"'{name}' AS table_name", "count(*) AS new_rows")
-        for name in OPERATIONAL_TABLES
-    ]
-    return reduce(DataFrame.union, counts).withColumn("is_empty", F.col("new_rows") == 0)
+    """Per operational table, the rows that an append adds to a copy made at ``loaded_at``.
+
+    The copies hold only ids, or a hash of each row where a table has none.
+    """
+    source, counts = open_source(spark, source), []
+    for name in OPERATIONAL_TABLES:
+        copy = output_table(spark, None)
+        row_id = "id" if "id" in source[name].columns else "xxhash64(*) AS id"
+        append_new(copy, source.as_of(loaded_at)[name].selectExpr(row_id), "id")
+        added = append_new(copy, source[name].selectExpr(row_id), "id")
+        counts.append((name, added, added == 0))
+    return small_frame(spark, counts, schema_of(table_name=TEXT, new_rows=BIGINT, is_empty=BOOLEAN))
 
 
 STAGES = (

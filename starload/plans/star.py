@@ -8,8 +8,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
+from starload.errors import StarloadError
 from starload.operators.id_sets import IdSet
-from starload.operators.joins import lookup
+from starload.operators.joins import lacking, lookup
 from starload.sources.catalog import CatalogTable
 from starload.sources.frames import BIGINT, DOUBLE, INT, MONEY, TEXT, TIME, schema_of
 from starload.sources.jdbc import Database, JdbcTable
@@ -18,7 +19,7 @@ from starload.sources.table import Table
 from starload.sources.target import Target
 
 LOAD_RUN = "load_run"
-LARGE_TABLE_KEYS = 1_000_000
+RETIRED_SHOPS = schema_of(shop_id=BIGINT, survivor_id=BIGINT, shop_key=BIGINT)
 
 
 @dataclass(frozen=True)
@@ -181,12 +182,17 @@ class Warehouse:
 
     spark: SparkSession
     open: Callable[[StarTable], Target]
+    folder: str | None = None
     _batch: DataFrame | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
         """One Parquet table per subfolder."""
-        return cls(spark, lambda table: Table(spark, f"{folder}/{table.name}", table.schema))
+
+        def open_table(table: StarTable) -> Target:
+            return Table(spark, f"{folder}/{table.name}", table.schema)
+
+        return cls(spark, open_table, folder)
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> Self:
@@ -194,31 +200,62 @@ class Warehouse:
         return cls(spark, lambda table: CatalogTable(spark, database, table.name, table.schema))
 
     @classmethod
-    def in_database(cls, spark: SparkSession, database: Database, prefix: str = "") -> Self:
-        """Tables of a relational database; ``prefix`` can name a schema, as in ``'dwh.'``."""
+    def in_database(
+        cls,
+        spark: SparkSession,
+        database: Database,
+        prefix: str = "",
+        *,
+        fills_columns: bool = False,
+        generates_keys: bool = False,
+    ) -> Self:
+        """Tables of a relational database; ``prefix`` can name a schema, as in ``'dwh.'``.
+
+        Say ``fills_columns`` if they have further columns, such as defaults and audit stamps, and
+        ``generates_keys`` if their surrogate keys are identity columns.
+        """
 
         def open_table(table: StarTable) -> Target:
-            return JdbcTable(spark, database, prefix + table.name, table.business_id, table.schema)
+            return JdbcTable(
+                spark,
+                database,
+                prefix + table.name,
+                table.business_id,
+                table.schema,
+                fills_columns=fills_columns,
+                generated_key=table.surrogate_key if generates_keys else None,
+            )
 
         return cls(spark, open_table)
 
     def narrowed_to(self, batch: DataFrame) -> Self:
-        """The same warehouse, but taking from a large table only the keys that ``batch`` names.
+        """The same warehouse, but taking from each table only the keys that ``batch`` names.
 
-        A small batch can then get its keys without the large table being shuffled.
+        A small batch can then get its keys without a large table being read or shuffled.
         """
         return replace(self, _batch=batch)
 
     def read(self, table: StarTable) -> DataFrame:
         return self.open(table).read()
 
+    def retired_shops(self) -> Table:
+        """The shops that were merged away, each with the id and the key of its survivor."""
+        if self.folder is None:
+            raise StarloadError("only a warehouse in a folder can merge shops")
+        return Table(self.spark, f"{self.folder}/retired_shops", RETIRED_SHOPS)
+
+    def without_retired(self, shops: DataFrame) -> DataFrame:
+        """The rows whose ``shop_id`` has not been merged away."""
+        if self.folder is None or not (retired := self.retired_shops()).exists:
+            return shops
+        return lacking(shops, retired.read(), "shop_id")
+
     def keys(self, table: StarTable) -> DataFrame:
-        """The business id and surrogate key of every stored row."""
-        stored = self.open(table)
-        keys = stored.read().select(table.business_id, table.surrogate_key)
-        if self._batch is None or stored.highest(table.surrogate_key) < LARGE_TABLE_KEYS:
-            return keys
-        return IdSet.of(self._batch, table.business_id).pick(keys)
+        """Every loaded business id with its surrogate key. A retired shop has its survivor's."""
+        keys = self._own_keys(table)
+        if table == DIM_SHOP and self.folder and (retired := self.retired_shops()).exists:
+            keys = self.without_retired(keys).union(retired.read().select(keys.columns))
+        return keys if self._batch is None else IdSet.of(self._batch, table.business_id).pick(keys)
 
     def with_keys(self, rows: DataFrame, *tables: StarTable) -> DataFrame:
         """Add the surrogate keys for the business ids in ``rows``; null for ids not stored."""
@@ -226,11 +263,15 @@ class Warehouse:
             rows = lookup(rows, self.keys(table), table.business_id)
         return rows
 
+    def with_ids(self, rows: DataFrame, *tables: StarTable) -> DataFrame:
+        """Add the business ids that the surrogate keys in ``rows`` lead to."""
+        for table in tables:
+            rows = lookup(rows, self._own_keys(table), table.surrogate_key)
+        return rows
+
     def read_resolved(self, table: StarTable) -> DataFrame:
         """A table with the business ids that its foreign keys lead to, before ``load_run``."""
-        rows = self.read(table)
-        for parent in table.points_to:
-            rows = lookup(rows, self.keys(parent), parent.surrogate_key)
+        rows = self.with_ids(self.read(table), *table.points_to)
         return rows.select(*[name for name in rows.columns if name != LOAD_RUN], LOAD_RUN)
 
     def row_counts(self) -> DataFrame:
@@ -245,6 +286,9 @@ class Warehouse:
         """One more than the last run that stored a row."""
         return 1 + max(self.open(table).highest(LOAD_RUN) for table in STAR_TABLES)
 
+    def _own_keys(self, table: StarTable) -> DataFrame:
+        return self.read(table).select(table.business_id, table.surrogate_key)
+
 
 WarehouseLike = Warehouse | str | None
 

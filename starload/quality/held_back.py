@@ -11,8 +11,8 @@ from starload.operators.running import cumulate, running_sum
 from starload.plans.entities import paid_payments
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.operational import Source, SourceLike, open_source
+from starload.sources.outputs import publish
 from starload.sources.scratch import materialize
-from starload.sources.table import publish
 
 
 def held_back_payments(
@@ -28,7 +28,7 @@ def held_back_payments(
     )
 
     details = ["shop_order_id", "delivery_qr_code", "amount", "created_date"]
-    paid = paid_payments(source, rules, *details)
+    paid = source["shop_order_transactions"].where(rules.is_paid())
     paid = lookup(paid, holders, "badge", by=rules.key("delivery_qr_code"), skewed=True)
     paid = flag(paid, source["shop_orders"], "id", by="shop_order_id", name="has_order")
     order_problems = {"missing": F.isnull("shop_order_id"), "unknown": ~F.col("has_order")}
@@ -43,7 +43,8 @@ def held_back_payments(
         first_label(order_problems).alias("order_problem"),
         first_label(agent_problems).alias("agent_problem"),
     )
-    return publish(checked.dropna(how="all", subset=["order_problem", "agent_problem"]), output)
+    held_back = checked.dropna(how="all", subset=["order_problem", "agent_problem"])
+    return publish(held_back.distinct(), output)
 
 
 def held_back_backlog_daily(

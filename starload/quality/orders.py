@@ -10,7 +10,7 @@ from starload.operators.history import latest
 from starload.operators.joins import flag, lookup
 from starload.plans.entities import EDITABLE
 from starload.sources.operational import Source, SourceLike, open_source
-from starload.sources.table import output_table
+from starload.sources.outputs import publish
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -48,13 +48,13 @@ def validate_orders(
 ) -> DataFrame:
     """Sort the orders into sound ones and a quarantine, and return the verdict on each.
 
-    Both are sections of one table and are published together, so every order is in exactly one.
-    ``Table.read_section`` gives the whole rows of either.
+    The whole rows go to ``<output>/verdict=accepted`` and ``<output>/verdict=quarantine``, which
+    are published together, so every order is in exactly one.
     """
-    table = output_table(spark, output)
-    destination = F.when(F.col("accepted"), ACCEPTED).otherwise(QUARANTINE)
-    table.replace_sections(with_problems(open_source(spark, source)), destination)
-    return table.read().select(F.col("id").alias("shop_order_id"), "problems", "accepted")
+    verdict = F.when(F.col("accepted"), ACCEPTED).otherwise(QUARANTINE)
+    checked = with_problems(open_source(spark, source)).withColumn("verdict", verdict)
+    stored = publish(checked, output, partition_by="verdict")
+    return stored.select(F.col("id").alias("shop_order_id"), "problems", "accepted")
 
 
 def stale_order_drift(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import MINUTE, day_of, month_of, quarter_of, seconds_between
 from starload.functions.money import as_total, share, total
 from starload.functions.text import normalise
-from starload.operators.joins import attach, lookup
+from starload.operators.joins import attach, having, lookup
 from starload.operators.series import fill_days
 from starload.plans.dimensions import loadable_centers
 from starload.plans.rules import DEFAULT_RULES, Rules
@@ -94,12 +94,12 @@ def top_shops_per_center(spark: SparkSession, source: SourceLike, top: int = 10)
         .groupBy(*period, "distributor_shop_id")
         .agg(F.count("*").alias("order_count"), total("net_sales").alias("net_sales"))
     )
-    names = records.select("id", "shop_name")
-    known = materialize(attach(per_shop, names, "id", by="distributor_shop_id"))
+    known = materialize(having(per_shop, records, "id", by="distributor_shop_id"))
     # A limit on row_number is applied before the shuffle too, so each task sends only its best.
     ranking = Window.partitionBy(*period).orderBy(F.desc("net_sales"), "distributor_shop_id")
     ranked = known.withColumn("sales_rank", F.row_number().over(ranking))
     best = ranked.where(F.col("sales_rank") <= top)
+    best = attach(best, records.select("id", "shop_name"), "id", by="distributor_shop_id")
     totals = known.groupBy(*period).agg(F.sum("net_sales").alias("all_sales"))
     return best.join(totals, period).select(
         *period,

@@ -15,11 +15,23 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The entries that Spark does not treat as hidden; none if the folder is missing."""
-        if not self._files.exists(self._at(subfolder)):
+        if not self.has(subfolder):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def move(self, name: str, destination: "Folder") -> None:
+        """Move an entry, if there is one, to the same name in a folder that does not have it."""
+        if not self.has(name):
+            return
+        target = destination._at(name)
+        self._files.mkdirs(target.getParent())
+        if destination.has(name) or not self._files.rename(self._at(name), target):
+            raise OSError(f"cannot move {self.path}/{name} to {destination.path}")
+
     def create(self) -> str:
         """Make the folder if it is missing, and return its URI, complete with the file system."""
         self._files.mkdirs(self._at(""))
@@ -44,12 +56,25 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make_temporary(self, label: str) -> str:
-        """Create a uniquely named subfolder that goes away when this application ends."""
-        name = f"{label}-{uuid4().hex}"
-        self._files.mkdirs(self._at(name))
-        self._files.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
-
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder of ``parent`` that goes away when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/work-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._at(""))
+        self._issued: set[str] = set()
+
+    def new_path(self, label: str) -> str:
+        path = f"{self.path}/{label}-{uuid4().hex}"
+        self._issued.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Free a path that :meth:`new_path` gave out. Any other raises ``KeyError``."""
+        self._issued.remove(path)
+        self._files.delete(self._hadoop_path(path), True)

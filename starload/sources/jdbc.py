@@ -1,7 +1,7 @@
 """Relational databases as sources and load targets."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from uuid import uuid4
@@ -10,9 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starload.errors import IncompleteWrite
-from starload.sources.frames import empty_frame
-from starload.sources.scratch import materialize
+from starload.errors import IncompleteWrite, UnreadableTable
+from starload.sources.frames import conform, empty_frame
+from starload.sources.scratch import materialize, release
 from starload.sources.target import CHANGED, Revision, Target
 
 # The SQLSTATEs for "no such table": ODBC and MySQL, SQL Server, PostgreSQL, Derby, Db2.
@@ -35,6 +35,9 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     identifier_quote: str = '"'
+    _cuts: dict[tuple[str, str], list[int]] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def quote(self, column: str) -> str:
         mark = self.identifier_quote
@@ -83,7 +86,9 @@ class Database:
         return True
 
     def _pieces(self, spark: SparkSession, relation: str, column: str) -> list[str] | None:
-        cuts = self._even_cuts(spark, relation, column)
+        # Any cuts give every row once, so those found for an earlier read are kept.
+        cuts = self._cuts.get((relation, column)) or self._even_cuts(spark, relation, column)
+        self._cuts[relation, column] = cuts
         if not cuts:
             return None
         inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
@@ -140,6 +145,9 @@ class JdbcTable(Target):
     Spark's JDBC writer commits task by task, so a failed job leaves part of its rows and a
     repeated task doubles some. Rows therefore go to a staging table first, are counted there, and
     reach the real table in one statement.
+
+    With ``fills_columns`` the table may have columns beyond ``schema``, such as defaults and audit
+    stamps, which are neither written nor read. A ``generated_key`` is read but never written.
     """
 
     def __init__(
@@ -149,17 +157,23 @@ class JdbcTable(Target):
         name: str,
         row_id: str | None = None,
         schema: StructType | None = None,
+        *,
+        fills_columns: bool = False,
+        generated_key: str | None = None,
     ):
         self.spark, self.name, self.schema = spark, name, schema
         self._database, self._row_id = database, row_id
+        self._fills_columns, self.generated_key = fills_columns, generated_key
         self.exists = database.has_table(spark, name)
         if self.exists:
-            self.schema = self._accept(database.read(spark, name)).schema
+            self.schema = self._declared_part(database.read(spark, name)).schema
+        elif fills_columns or generated_key:
+            raise UnreadableTable(f"{name} is to fill columns of its own, but does not exist")
 
     def read(self) -> DataFrame:
         if not self.exists:
             return self._no_rows()
-        return self._accept(self._database.read(self.spark, self.name, self._row_id))
+        return self._declared_part(self._database.read(self.spark, self.name, self._row_id))
 
     def highest(self, column: str) -> int:
         query = f"SELECT MAX({self._database.quote(column)}) FROM {self.name}"
@@ -171,7 +185,9 @@ class JdbcTable(Target):
         self.exists, self.schema = True, schema
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        rows = self._accept(rows)
+        if self.schema is not None:
+            written = [column for column in self.schema if column.name != self.generated_key]
+            rows = conform(rows, StructType(written), self.name)
         if not self.exists:
             self.create(rows.schema)
         columns = ", ".join(map(self._database.quote, rows.columns))
@@ -197,20 +213,28 @@ class JdbcTable(Target):
             update = f"UPDATE {self.name} SET {assignments} WHERE EXISTS (SELECT 1 {new_row})"
             return self._database.execute(self.spark, update)
 
+    def _declared_part(self, stored: DataFrame) -> DataFrame:
+        if self.schema is None:
+            return stored
+        return conform(stored, self.schema, self.name, allow_extra=self._fills_columns)
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """A new table that holds exactly ``rows`` for the length of a block."""
-        rows = materialize(rows)
-        expected = rows.count()
-        for _ in range(STAGING_ATTEMPTS):
-            staging = f"{self.name}_{uuid4().hex[:12]}"
-            try:
+        with ExitStack() as cleanup:
+            rows = materialize(rows)
+            cleanup.callback(release, rows)
+            expected = rows.count()
+            for _ in range(STAGING_ATTEMPTS):
+                staging = f"{self.name}_{uuid4().hex[:12]}"
+                cleanup.callback(self._drop_staging, staging)
                 self._database.write(rows, staging)
                 (arrived,) = self._database.numbers(self.spark, f"SELECT COUNT(*) FROM {staging}")
                 if arrived == expected:
                     yield staging
                     return
-            finally:
-                if self._database.has_table(self.spark, staging):
-                    self._database.execute(self.spark, f"DROP TABLE {staging}")
         raise IncompleteWrite(f"{self.name}: sent {expected} rows, but {arrived} arrived")
+
+    def _drop_staging(self, staging: str) -> None:
+        if self._database.has_table(self.spark, staging):
+            self._database.execute(self.spark, f"DROP TABLE {staging}")

@@ -3,15 +3,16 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.errors import StarloadError
-from starload.sources.folder import Folder
+from starload.sources.folder import TemporaryFolder
 
 # This process's own subfolder, per Spark application and shared folder.
-_own_folders: dict[tuple[str, str], str] = {}
+_own_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_copies: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder, which lasts as long as this application."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _own_folders:
-        _own_folders[owner] = Folder(spark, shared).make_temporary("work")
-    return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
+    return _own_folder(spark).new_path(label)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -47,7 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts their lineage in a way that survives the loss of executors, and gives the planner
     their true size.
     """
-    return store(rows, scratch_path(rows.sparkSession, "rows"))
+    folder = _own_folder(rows.sparkSession)
+    path = folder.new_path("rows")
+    copy = store(rows, path)
+    _copies[copy] = folder, path
+    return copy
+
+
+def release(copy: DataFrame) -> None:
+    """Free the files behind a result of :func:`materialize` that nothing will read again."""
+    folder, path = _copies.pop(copy)
+    folder.discard(path)
 
 
 @contextmanager
@@ -58,3 +65,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _own_folders:
+        _own_folders[owner] = TemporaryFolder(spark, shared)
+    return _own_folders[owner]

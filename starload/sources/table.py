@@ -8,11 +8,12 @@ never published, and there is nothing to roll back. No file is ever changed or r
 
 import json
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +23,6 @@ from starload.sources.scratch import scratch_path
 from starload.sources.target import CHANGED, Revision, Target
 
 FILE_TAG = "_file_tag"
-SECTION = "section"
 
 
 class Table(Target):
@@ -30,10 +30,18 @@ class Table(Target):
 
     If another writer publishes first, the next change raises :class:`ConcurrentWrite`. DataFrames
     that were read before a change keep showing the rows of their version.
+
+    With ``sorted_by``, new rows are written in ranges of that column, for scans to skip files by.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self._folder = Folder(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        sorted_by: str | None = None,
+    ):
+        self._folder, self._sorted_by = Folder(spark, path), sorted_by
         self.spark, self.name, self.schema = spark, self._folder.path, schema
         self.files: list[str] = []
         self.marks: dict[str, int] = {}
@@ -51,10 +59,6 @@ class Table(Target):
     def read(self) -> DataFrame:
         return self._read(self.files)
 
-    def read_section(self, section: str) -> DataFrame:
-        """The rows of one named subfolder; see :meth:`replace_sections`."""
-        return self._read(self._files_of([section]))
-
     def read_tagged(self) -> DataFrame:
         """The rows with ``FILE_TAG``, a number that tells :meth:`rewrite` where each is stored.
 
@@ -66,12 +70,21 @@ class Table(Target):
     def highest(self, column: str) -> int:
         return self.marks[column] if column in self.marks else super().highest(column)
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The rows in ranges of the column that the table is sorted by, or else of its first."""
+        return rows.sort(self._sorted_by or self.schema.names[0])
+
+    def raised_marks(self, marks: Mapping[str, int] | None) -> dict[str, int]:
+        """The highest values of columns once rows with these highest values have been added."""
+        return {name: max(value, self.highest(name)) for name, value in (marks or {}).items()}
+
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        self._commit(rows, retired=(), marks=marks or {})
+        rows = self.in_order(rows) if self._sorted_by else rows
+        self._commit(rows, retired=(), marks=self.raised_marks(marks))
 
-    def append_counted(self, rows: DataFrame) -> int:
+    def append_counted(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> int:
         before = set(self.files)
-        self.append(rows)
+        self.append(rows, marks)
         # Counting the written files reads only their footers.
         return self._read([file for file in self.files if file not in before]).count()
 
@@ -79,16 +92,6 @@ class Table(Target):
         """Make ``rows`` the whole table."""
         self._commit(rows, retired=self.files, marks={})
 
-    def replace_sections(
-        self, rows: DataFrame, section: Column, only: Collection[str] | None = None
-    ) -> None:
-        """Write one subfolder per value of ``section``, in place of all or ``only`` those named.
-
-        No other change keeps rows in their sections, so do not mix the two on one table.
-        """
-        retired = self.files if only is None else self._files_of(only)
-        self._commit(rows, retired, marks={}, section=section)
-
     def rewrite(
         self,
         tags: Collection[int],
@@ -111,14 +114,14 @@ class Table(Target):
         return count
 
     def compact(self, small_bytes: int = 32 * 2**20) -> int:
-        """Merge small files into ranges of the first column, and return how many there were."""
+        """Merge small files into sorted ones, and return how many there were."""
         if len(self.files) < 2:
             return 0
         small = self.read_tagged().where(F.col("_metadata.file_size") < small_bytes)
         tags = small.agg(F.collect_set(FILE_TAG)).first()[0]
         if len(tags) < 2:
             return 0
-        self.rewrite(tags, lambda rows: rows.sort(rows.columns[0]))
+        self.rewrite(tags, self.in_order)
         return len(tags)
 
     def unused_files(self) -> list[str]:
@@ -131,7 +134,15 @@ class Table(Target):
         foreign = set(self._folder.names()) - {"data", "versions"}
         if foreign:
             raise UnreadableTable(f"{self.name} holds {min(foreign)}, which is no part of a table")
-        return max((int(name.split(".")[0]) for name in self._folder.names("versions")), default=0)
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_version_file(version))
+
+        # Versions have no gaps, so a search finds the last in a few looks, without any listing.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 4
+        return bisect_left(range(beyond), True, lo=beyond // 4 + 1, key=is_missing) - 1
 
     def _describe(self) -> tuple[StructType, list[str], dict[str, int]]:
         try:
@@ -140,10 +151,6 @@ class Table(Target):
         except (ValueError, KeyError) as error:
             raise UnreadableTable(f"version {self.version} of {self.name} is damaged") from error
 
-    def _files_of(self, sections: Collection[str]) -> list[str]:
-        folders = {f"{SECTION}={section}" for section in sections}
-        return [file for file in self.files if file.split("/")[-2] in folders]
-
     def _read(self, files: Sequence[str]) -> DataFrame:
         if not files:
             return self._no_rows()
@@ -155,20 +162,10 @@ class Table(Target):
         found = reader.load(f"{self.name}/{subfolder}").inputFiles()
         return sorted("data/" + unquote(uri).rpartition("/data/")[2] for uri in found)
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        retired: Collection[str],
-        marks: Mapping[str, int],
-        section: Column | None = None,
-    ) -> None:
+    def _commit(self, rows: DataFrame, retired: Collection[str], marks: Mapping[str, int]) -> None:
         rows = self._accept(rows)
         subfolder = f"data/{uuid4().hex}"
-        if section is None:
-            writer = rows.write
-        else:
-            writer = rows.withColumn(SECTION, section).write.partitionBy(SECTION)
-        writer.parquet(f"{self.name}/{subfolder}")
+        rows.write.parquet(f"{self.name}/{subfolder}")
         files = sorted(set(self.files) - set(retired)) + self._list(subfolder)
         self._publish(rows.schema.toNullable(), files, dict(marks))
 
@@ -187,12 +184,5 @@ def output_table(spark: SparkSession, path: str | None, schema: StructType | Non
     return Table(spark, path or scratch_path(spark, "table"), schema)
 
 
-def publish(rows: DataFrame, path: str | None) -> DataFrame:
-    """Make ``rows`` the contents of an output table and return them as read back."""
-    table = output_table(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
-
-
 def _version_file(version: int) -> str:
     return f"versions/{version:010d}.json"

@@ -21,13 +21,15 @@ class Target(ABC):
     """A stored table. A missing one reads as empty and is created by its first write.
 
     ``schema`` is the declared schema, else the stored one; it is None while a table is missing
-    and undeclared, and the first write then decides it.
+    and undeclared, and the first write then decides it. ``generated_key`` is a column of the schema
+    that the table fills by itself, and that appended rows therefore lack.
     """
 
     spark: SparkSession
     name: str
     schema: StructType | None
     exists: bool
+    generated_key: str | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -37,15 +39,14 @@ class Target(ABC):
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         """Add rows, matching columns by name.
 
-        ``marks`` gives the highest values that columns hold afterwards, for a table to remember
-        if it can.
+        ``marks`` gives the highest values of columns among them, for a table to remember if it can.
         """
 
-    def append_counted(self, rows: DataFrame) -> int:
+    def append_counted(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> int:
         """Add rows of unknown number and return that number."""
         with cached(rows):
             count = rows.count()
-            self.append(rows)
+            self.append(rows, marks)
         return count
 
     @abstractmethod

@@ -1,14 +1,16 @@
 """Building small inputs by hand and reading results back."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,3 +79,35 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``watch`` every DataFrame that is about to be written as Parquet within a block."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        watch(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield
+
+
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def spoil_rows(file: Path) -> None:
+    """Overwrite a Parquet file's pages but not its footer: a scan may skip it, but not read it."""
+    data = file.read_bytes()
+    footer = 8 + int.from_bytes(data[-8:-4], "little")
+    file.write_bytes(data[:4] + b"\xff" * (len(data) - 4 - footer) + data[-footer:])
+    file.with_name(f".{file.name}.crc").write_bytes(b"")

@@ -6,17 +6,17 @@ All people, identity numbers and badges here are made up for the tests.
 from copy import deepcopy
 
 
-def _rows(columns: str, *rows: tuple) -> list[dict]:
+def rows_of(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
 FIRST_DAY = {
-    "brand_principals": _rows("id principal_name", (1, "Tea")),
-    "distributors": _rows("id distributor_name", (1, "Good"), (2, "BIOTECHNICA"), (3, None)),
-    "dist_centers": _rows(
+    "brand_principals": rows_of("id principal_name", (1, "Tea")),
+    "distributors": rows_of("id distributor_name", (1, "Good"), (2, "BIOTECHNICA"), (3, None)),
+    "dist_centers": rows_of(
         "id distributor_id principal_id", (1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 1, 9), (5, None, 1)
     ),
-    "app_users": _rows(
+    "app_users": rows_of(
         "id first_name last_name national_id qr_code dist_center_id created_date",
         (1, "Ann", "Lee", "N-1", None, None, "2024-12-30 23:59:59.997"),
         (2, "Bo", None, "n-1 ", None, None, None),
@@ -26,15 +26,15 @@ FIRST_DAY = {
         (6, "Ed", None, None, "SHARED", 1, None),
         (7, "Flo", "Moe", None, "LATER", 9, None),
     ),
-    "user_roles": _rows("user_id role_id", (1, 4), (1, 4), (1, 2), (2, 4), (3, 2), (99, 4)),
-    "shops": _rows(
+    "user_roles": rows_of("user_id role_id", (1, 4), (1, 4), (1, 2), (2, 4), (3, 2), (99, 4)),
+    "shops": rows_of(
         "id shop_code national_id rso_id",
         (1, "A", "N-1", 1),
         (2, "a ", "N-8", 2),
         (3, None, "N-1", 3),
         (4, "B", "N-9", 99),
     ),
-    "distributor_shops": _rows(
+    "distributor_shops": rows_of(
         "id shop_id dist_center_id induction_rso_id",
         (1, None, 1, 1),
         (2, 1, 2, 3),
@@ -42,13 +42,13 @@ FIRST_DAY = {
         (4, 1, 1, None),
         (5, 1, 1, None),
     ),
-    "shop_orders": _rows(
+    "shop_orders": rows_of(
         "id distributor_shop_id dist_center_id shop_id order_status delivery_agent_id",
         (11, 1, 1, 1, "Pending", 3),
         (12, 9, 2, 0, "Pending", 6),
         (13, 1, 1, 1, "Pending", None),
     ),
-    "shop_order_transactions": _rows(
+    "shop_order_transactions": rows_of(
         "id shop_order_id order_status delivery_qr_code amount",
         (1, 11, "paid ", "Same", 10),
         (1, 11, "paid ", "Same", 10),

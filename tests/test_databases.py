@@ -9,12 +9,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from starload import Database, Source, Table, Warehouse, refresh
+from starload import Database, Source, Warehouse, refresh
 from starload.cli import main
-from starload.errors import IncompleteWrite
+from starload.errors import IncompleteWrite, SchemaMismatch
 from starload.operators.append import append_new
 from starload.plans.star import DIM_DISTRIBUTOR_SHOP, FACT_SHOP_ORDERS
 from starload.sources.catalog import CatalogTable
+from starload.sources.frames import BIGINT, schema_of
 from starload.sources.jdbc import JdbcTable
 from tests.builders import bag, frame, mapping, source_of
 from tests.small_business import FIRST_DAY, FIRST_DAY_COUNTS, NEXT_DAY, NEXT_DAY_COUNTS
@@ -76,6 +77,26 @@ def test_appending_matches_columns_by_name_and_leaves_no_staging_table(spark, da
     assert user_tables(spark, database) == 1
 
 
+def test_a_table_may_fill_its_own_key_and_defaults_if_that_is_asked_for(spark, database):
+    identity = '"k" BIGINT GENERATED ALWAYS AS IDENTITY (START WITH 1000, INCREMENT BY 10)'
+    database.execute(spark, f'CREATE TABLE t ({identity}, "id" BIGINT, "origin" INT DEFAULT 7)')
+    declared = spark, database, "t", "id", schema_of(k=BIGINT, id=BIGINT)
+    with pytest.raises(SchemaMismatch, match="origin is not expected"):
+        JdbcTable(*declared)
+    table = JdbcTable(*declared, fills_columns=True, generated_key="k")
+    assert [append_new(table, spark.range(n), "id", surrogate_key="k") for n in (1, 2)] == [1, 1]
+    assert bag(database.read(spark, "t")) == bag([(1000, 0, 7), (1010, 1, 7)])
+    assert table.read().columns == ["k", "id"]
+
+
+def test_cuts_are_looked_for_once_and_still_cover_later_rows(spark, database, monkeypatch):
+    database.write(spark.range(30), "t")
+    database.read(spark, "t", "id")
+    database.write(spark.range(-99, 100, 198), "t")
+    monkeypatch.delattr(Database, "numbers")
+    assert database.read(spark, "t", "id").count() == 32
+
+
 def test_a_batch_that_the_database_rejects_leaves_no_rows(spark, database):
     database.execute(spark, 'CREATE TABLE t ("id" BIGINT CHECK ("id" < 99))')
     with pytest.raises(Py4JJavaError, match="check constraint"):
@@ -132,7 +153,7 @@ def test_the_command_line_reads_from_both_kinds(spark, database, catalog_databas
         output = f"{tmp_path}/{number}"
         arguments = ["report", "user_names", "--source", location, "--output", output, *files]
         assert main(arguments, spark) == 0
-        assert Table(spark, output).read().count() == users.count()
+        assert spark.read.parquet(output).count() == users.count()
 
 
 @pytest.mark.parametrize("kind", ["relational", "catalog"])

@@ -4,6 +4,7 @@ import pytest
 
 from starload.operators import id_sets
 from starload.operators.id_sets import IdSet, pack_ids
+from starload.operators.ranges import MAX_RANGES, occupied_ranges
 from starload.sources.scratch import materialize
 from tests.builders import bag, executed_plan, frame
 
@@ -39,6 +40,18 @@ def test_repeats_and_nulls_are_noticed(spark, ids, measures):
 
 
 def test_consecutive_ids_shrink_and_their_range_reaches_the_scan(spark):
-    assert pack_ids(spark.range(6_400), "id").count() == 100
+    assert pack_ids([(spark.range(6_400), "id", None)]).count() == 100
     picked = IdSet.of(spark.range(64, 128), "id").pick(materialize(spark.range(1_000)))
     assert "GreaterThanOrEqual(id,64), LessThanOrEqual(id,127)" in executed_plan(picked)
+
+
+def test_one_old_id_does_not_widen_the_range_of_the_recent_ones(spark):
+    batch = IdSet.of(ids_frame(spark, [70, *range(99_000, 99_100)]), "id")
+    assert spark.range(100_000).where(batch.is_near).count() == 4 * 64
+
+
+def test_many_scattered_numbers_are_covered_by_few_ranges(spark):
+    numbers = [at**3 - 2**40 for at in range(10_000)] + [2**62]
+    ranges = occupied_ranges(ids_frame(spark, [*numbers, None]))
+    assert len(ranges) == MAX_RANGES and ranges[-1] == (2**62, 2**62)
+    assert all(any(low <= number <= high for low, high in ranges) for number in numbers)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.history import apply_latest, as_of_join
 from starload.operators.joins import attach, flag, having, lacking, lookup
+from starload.sources.scratch import materialize
 from tests.builders import bag, executed_plan, frame, mapping, settings
 
 AS_IF_LARGE = {
@@ -10,6 +11,7 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
@@ -29,11 +31,21 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, join):
     rows = spark.range(60_000).selectExpr("nullif(IF(id % 3 = 0, 0, id), 1) AS k", "xxhash64(id) v")
     table = spark.range(1_000).selectExpr("nullif(id, 1) AS k").groupBy("k").count()
     with settings(spark, AS_IF_LARGE):
-        result = join(rows, table, "k").groupBy("k").agg(F.max(F.struct("*")))
+        result = join(rows, table, "k", skewed=True).groupBy("k").agg(F.max(F.struct("*")))
         result.collect()
     assert "skew=true" in executed_plan(result)
 
 
+def test_a_plain_join_passes_a_key_range_on_and_lends_its_partitioning(spark):
+    payments = materialize(spark.range(100).selectExpr("id % 20 AS order_id"))
+    orders = materialize(spark.range(20))
+    with settings(spark, AS_IF_LARGE):
+        recent = attach(payments.where("order_id >= 15"), orders, "id", by="order_id")
+        plan = executed_plan(recent.groupBy("order_id").count())
+    assert "GreaterThanOrEqual(id,15)" in plan
+    assert plan.count("Exchange") == 2
+
+
 def test_the_latest_edit_wins_with_its_nulls(spark):
     rows = frame(spark, "id bigint, v string", [(1, "own"), (2, "own"), (3, "own")])
     edits = [(9, 1, 1, "early"), (5, 1, 2, "tied"), (6, 1, 2, "won")]

@@ -3,13 +3,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starload import RefreshFailed, Rules, TextMode, Warehouse, refresh
+from starload import RefreshFailed, Rules, Source, TextMode, Warehouse, refresh
 from starload.errors import SchemaMismatch
 from starload.plans import star
 from starload.plans.loads import Run
 from starload.plans.replay import Replay, together
 from starload.quality.integrity import check_integrity
-from tests.builders import bag, files_under, mapping, source_of
+from tests.builders import bag, files_under, jobs_run_by, mapping, source_of
+from tests.comparison import sample_folder
 from tests.small_business import FIRST_DAY, FIRST_DAY_COUNTS, NEXT_DAY, NEXT_DAY_COUNTS
 
 
@@ -102,6 +103,15 @@ def test_a_repeated_refresh_writes_nothing(spark, days):
     assert files_under(days.folder) == written
 
 
+def test_a_refresh_with_nothing_new_takes_few_jobs_and_its_number_none(spark, tmp_path):
+    warehouse = Warehouse.in_folder(spark, tmp_path)
+    *_, edited = Replay().states(Source.from_parquet(spark, sample_folder("sf0.001")))
+    refresh(edited, warehouse, run=7)
+    assert jobs_run_by(spark, warehouse.next_run) == 0
+    assert jobs_run_by(spark, lambda: refresh(edited, warehouse)) <= 23
+    assert warehouse.next_run() == 8
+
+
 def test_the_rules_are_parameters(spark, tmp_path):
     patterns = ("Go%", "%tech%")
     rules = Rules(patterns, officer_role=9, paid_status="Pending", text_mode=TextMode.EXACT)

@@ -1,14 +1,16 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from starload import Table
 from starload.errors import ConcurrentWrite, SchemaMismatch, StarloadError, UnreadableTable
+from starload.sources.folder import Folder
 from starload.sources.frames import BIGINT, TEXT, schema_of
-from starload.sources.scratch import materialize, shared_folder
-from tests.builders import bag, files_under, frame
+from starload.sources.outputs import publish
+from starload.sources.scratch import materialize, release, shared_folder
+from tests.builders import bag, files_under
 
 IDS = schema_of(id=BIGINT)
 
@@ -74,12 +76,33 @@ def test_a_stored_table_must_have_the_declared_schema(spark, tmp_path):
         Table(spark, tmp_path, schema_of(id=TEXT))
 
 
-def test_sections_are_replaced_one_by_one(spark, tmp_path):
-    table, columns = Table(spark, tmp_path), "id bigint, part string"
-    table.replace_sections(frame(spark, columns, [(1, "a"), (2, "b"), (3, "c")]), F.col("part"))
-    table.replace_sections(frame(spark, columns, [(4, "a")]), F.col("part"), only=["a", "b"])
-    assert ids(table) == [3, 4]
-    assert bag(table.read_section("c")) == bag([(3, "c")])
+@pytest.mark.parametrize("versions", [1, 3, 4, 16, 10_080])
+def test_opening_takes_a_few_looks_however_many_versions_there_are(
+    spark, tmp_path, monkeypatch, versions
+):
+    Table(spark, tmp_path).append(spark.range(1))
+    listing = (tmp_path / "versions/0000000001.json").read_text()
+    for version in range(2, versions + 1):
+        (tmp_path / f"versions/{version:010d}.json").write_text(listing)
+    looks, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: looks.append(name) or has(folder, name))
+    assert Table(spark, tmp_path).version == versions
+    assert len(looks) < 30 and "versions" not in looks
+
+
+def test_published_results_are_plain_parquet_and_replace_only_results(spark, tmp_path):
+    for count in (5, 2):
+        publish(spark.range(count), tmp_path / "out")
+    assert sorted(pq.read_table(tmp_path / "out")["id"].to_pylist()) == [0, 1]
+    (replaced,) = tmp_path.glob("out.history/*/replaced")
+    assert pq.read_table(replaced).num_rows == 5
+
+    failing = spark.range(100, numPartitions=4).where("assert_true(id < 99) IS NULL")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        publish(failing, tmp_path / "out")
+    with pytest.raises(UnreadableTable):
+        publish(spark.range(1), tmp_path)
+    assert pq.read_table(tmp_path / "out").num_rows == 2
 
 
 def test_compaction_keeps_rows_and_marks(spark, tmp_path):
@@ -97,6 +120,15 @@ def test_working_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_working_data_can_be_released(spark):
+    copy = materialize(spark.range(1, numPartitions=1))
+    (file,) = copy.inputFiles()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(file))
+    release(copy)
+    assert not Folder(spark, file).has("")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
