@@ -1,6 +1,6 @@
 """Continuous versions of the loads, and live figures on payments.
 
-Rows can be months late here, so most jobs keep their state in stored tables instead of in Spark's
+Rows can be months late here, so the jobs keep their state in stored tables instead of in Spark's
 state store, where it could never be evicted. Every step of a batch can be repeated without effect,
 which makes the jobs exact across restarts and lost executors.
 """

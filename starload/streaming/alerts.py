@@ -39,18 +39,22 @@ def watch_unpaid_orders(
 
     Read it with :func:`unpaid_alerts`. A batch works out afresh just the orders that it mentions,
     so a timely payment that arrives late corrects or withdraws an alert. A refund can raise one.
+    All three tables are stored by order id, so only the ranges of those orders are read.
     """
 
     def handle(batch: Source) -> Written:
-        dues, receipts = job.table("dues", DUES), job.table("receipts", RECEIPTS)
+        dues, receipts = job.table("dues", DUES), job.table("receipts", RECEIPTS, sorted_by=ORDER)
+        shortfalls = job.table("shortfalls", SHORTFALLS)
         new_dues = orders_with_terms(batch, rules).select(*DUES.names)
         new_receipts = dated_receipts(batch, rules)
-        append_new(dues, new_dues, ORDER, small_batch=True)
-        append_new(receipts, new_receipts, "id", small_batch=True)
-
-        shortfalls = job.table("shortfalls", SHORTFALLS)
         order_ids = new_dues.select(ORDER).union(batch["shop_order_transactions"].select(ORDER))
         with IdSet.kept(order_ids, ORDER) as mentioned:
+            # A payment that comes again names the same order, so it is looked for only there.
+            offers = [(new_dues, ORDER, dues), (new_receipts, "id", receipts)]
+            wanted = [(rows, key, to.read().where(mentioned.is_near)) for rows, key, to in offers]
+            with IdSet.kept_together(wanted) as new_ids:
+                for (rows, key, table), unstored in zip(offers, new_ids, strict=True):
+                    append_new(table, rows, key, small_batch=True, unstored=unstored)
             short = _shortfalls(mentioned.pick(dues.read()), mentioned.pick(receipts.read()))
             replace_rows(shortfalls, [ORDER], mentioned.pick(shortfalls.read_tagged()), short)
         return [dues, receipts, shortfalls]

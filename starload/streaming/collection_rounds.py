@@ -1,30 +1,41 @@
 """Collection rounds: the bursts of payments on one badge whose takings are handed in together."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.functions.dates import HOUR, day_of, plus_seconds
+from starload.functions.dates import HOUR, day_number, plus_seconds
 from starload.functions.money import as_total
 from starload.functions.text import non_blank
-from starload.operators.append import append_new
 from starload.operators.joins import attach
 from starload.operators.merge import replace_rows
+from starload.operators.ranges import occupied_ranges, overlaps
 from starload.operators.sessions import join_sessions, to_fragments
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.frames import BIGINT, INT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from starload.sources.scratch import cached
 from starload.sources.table import Table
+from starload.streaming.folding import fold_once
 from starload.streaming.runner import StreamJob, Written
 
 LONGEST_PAUSE = 2 * HOUR
 
 SCANS = schema_of(id=BIGINT, qr_code=TEXT, created_date=TIME, amount=MONEY, version=INT)
+# The two day numbers say from when to when a new scan could still extend the burst.
 COLLECTION_ROUNDS = schema_of(
-    qr_code=TEXT, round_start=TIME, round_end=TIME, payment_count=BIGINT, collected=MONEY_TOTAL
+    first_day=INT,
+    last_day=INT,
+    qr_code=TEXT,
+    round_start=TIME,
+    round_end=TIME,
+    payment_count=BIGINT,
+    collected=MONEY_TOTAL,
 )
 
-_FOLDED = "scans_version"
+_SHOWN = COLLECTION_ROUNDS.names[2:]
 _SUMS = ["payment_count", "collected"]
 
 
@@ -33,19 +44,13 @@ def track_collection_rounds(
 ) -> StreamingQuery:
     """Keep a table of each badge's bursts of payments. A late one extends or joins bursts.
 
-    Each payment is first stored once in a table of scans, under that table's version. The result
-    records the version up to which it includes them, so no payment is counted twice or missed,
-    wherever a batch stops.
+    The table is stored in order of time, and a batch reads only the days on which it has scans.
     """
 
     def handle(batch: DataFrame) -> Written:
-        stored, result = job.table("scans", SCANS), collection_rounds(job)
-        stamped = batch.distinct().withColumn("version", F.lit(stored.version + 1))
-        append_new(stored, stamped, "id", small_batch=True)
-        folded = result.marks.get(_FOLDED, 0)
-        if stored.version > folded:
-            _fold_in(result, stored.read().where(F.col("version") > folded), stored.version)
-        return [stored, result]
+        seen, result = job.table("scans", SCANS), _stored(job)
+        fold_once(batch, seen, result, partial(_fold_in, result))
+        return [seen, result]
 
     scans = (
         payments.where(rules.is_paid())
@@ -56,21 +61,28 @@ def track_collection_rounds(
     return job.start("collection_rounds", scans, handle)
 
 
-def collection_rounds(job: StreamJob) -> Table:
+def collection_rounds(job: StreamJob) -> DataFrame:
+    """The bursts as they now stand."""
+    return _stored(job).read().select(_SHOWN)
+
+
+def _stored(job: StreamJob) -> Table:
     return job.table("collection_rounds", COLLECTION_ROUNDS)
 
 
-def _fold_in(result: Table, scans: DataFrame, version: int) -> None:
+def _fold_in(result: Table, scans: DataFrame, marks: Mapping[str, int]) -> None:
     counted = scans.withColumns({"payment_count": F.lit(1), "collected": F.col("amount")})
     fragments = to_fragments(counted, "qr_code", "created_date", LONGEST_PAUSE, _SUMS)
     with cached(_within_reach(result.read_tagged(), scans)) as nearby:
-        parts = fragments.union(nearby.select(*COLLECTION_ROUNDS.names))
-        merged = (
-            join_sessions(parts, "qr_code", LONGEST_PAUSE, _SUMS)
-            .withColumn("collected", as_total("collected"))
-            .toDF(*COLLECTION_ROUNDS.names)
-        )
-        replace_rows(result, ["qr_code", "round_start"], nearby, merged, marks={_FOLDED: version})
+        parts = fragments.union(nearby.select(_SHOWN))
+        merged = join_sessions(parts, "qr_code", LONGEST_PAUSE, _SUMS).toDF(*_SHOWN)
+        to_store = {
+            "collected": as_total("collected"),
+            "first_day": day_number(plus_seconds("round_start", -LONGEST_PAUSE)),
+            "last_day": day_number(plus_seconds("round_end", LONGEST_PAUSE)),
+        }
+        key = ["qr_code", "round_start"]
+        replace_rows(result, key, nearby, merged.withColumns(to_store), marks)
 
 
 def _within_reach(stored: DataFrame, scans: DataFrame) -> DataFrame:
@@ -78,10 +90,9 @@ def _within_reach(stored: DataFrame, scans: DataFrame) -> DataFrame:
 
     A badge's set of days is bounded by the calendar, however many scans it has.
     """
-    scan_day = F.unix_date(day_of("created_date"))
+    scan_day = day_number("created_date")
+    days = occupied_ranges(scans.select(scan_day))
     active = scans.groupBy("qr_code").agg(F.collect_set(scan_day).alias("days"))
-    first_day = day_of(plus_seconds("round_start", -LONGEST_PAUSE))
-    last_day = day_of(plus_seconds("round_end", LONGEST_PAUSE))
-    reach = F.sequence(F.unix_date(first_day), F.unix_date(last_day))
-    of_badges = attach(stored, active, "qr_code", skewed=True)
-    return of_badges.where(F.arrays_overlap(reach, "days")).drop("days")
+    on_those_days = stored.where(overlaps(days, "first_day", "last_day"))
+    is_reached = F.arrays_overlap(F.sequence("first_day", "last_day"), "days")
+    return attach(on_those_days, active, "qr_code").where(is_reached).drop("days")

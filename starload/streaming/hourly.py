@@ -1,28 +1,36 @@
 """Hourly totals of paid money by payment type.
 
-A payment counts if it reached the database within 72 hours of its date. That bounds how late a
-counted one can be, so this job can leave de-duplication and totals to Spark's state store, which
-forgets an hour once the watermark has passed it.
+A payment counts if it reached the database within 72 hours of its date. Its file may still land at
+any time after that, so no hour is ever closed.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.functions.dates import EPOCH, HOUR, from_instant, moment, seconds_between, to_instant
+from starload.functions.dates import HOUR, day_number, hour_of, seconds_between
 from starload.functions.money import total
 from starload.functions.text import normalise
 from starload.operators.append import append_new
-from starload.operators.merge import merge
+from starload.operators.joins import having
+from starload.operators.merge import replace_rows
+from starload.operators.ranges import occupied_ranges, overlaps
 from starload.plans.rules import DEFAULT_RULES, Rules
-from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
+from starload.sources.frames import BIGINT, INT, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from starload.sources.schemas import SOURCE_SCHEMAS
-from starload.sources.table import Table
+from starload.sources.scratch import cached
+from starload.sources.table import FILE_TAG, Table
+from starload.streaming.folding import fold_once
 from starload.streaming.runner import StreamJob, Written
 
 TIMELY_HOURS = 72
 
+COUNTED = schema_of(id=BIGINT, window_start=TIME, payment_type=TEXT, amount=MONEY, version=INT)
 HOURLY_TOTALS = schema_of(
+    day=INT,
     window_start=TIME,
     payment_type=TEXT,
     payment_count=BIGINT,
@@ -32,61 +40,58 @@ HOURLY_TOTALS = schema_of(
 
 
 def total_by_hour(
-    job: StreamJob, payments: DataFrame, rules: Rules = DEFAULT_RULES, disorder_hours: int = 24
+    job: StreamJob, payments: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep a table of paid money per hour and payment type, counting each timely payment once.
 
-    The stream has to deliver payments in order of ``synced_at``, give or take ``disorder_hours``.
-    A copy may come at any time: it is either still remembered or already behind the watermark.
+    Every other paid payment goes to :func:`set_aside_payments`. Files may land in any order.
     """
-    # One payment can be dated 72 hours after its arrival and the next 72 hours before.
-    delay = 2 * TIMELY_HOURS + disorder_hours
-    totals = (
-        payments.where(rules.is_paid() & _is_timely())
-        .select("id", to_instant("created_date").alias("paid_at"), "payment_type", "amount")
-        .withWatermark("paid_at", f"{delay} hours 1 second")
-        .dropDuplicates(["id", "paid_at"])
-        .groupBy(F.window("paid_at", "1 hour"), normalise("payment_type").alias("payment_type"))
-        .agg(
-            F.count("*").alias("payment_count"),
-            total("amount").alias("collected"),
-            F.max("amount").alias("largest_amount"),
-        )
-        .withColumn("window_start", from_instant("window.start"))
-    )
-    key, figures = HOURLY_TOTALS.names[:2], HOURLY_TOTALS.names[2:]
-
-    def handle(changed: DataFrame) -> Written:
-        table = hourly_totals(job)
-        merge(table, changed, key, update=figures)
-        return [table]
-
-    return job.start("hourly_totals", totals, handle, output_mode="update")
-
-
-def set_untimely_aside(
-    job: StreamJob, payments: DataFrame, rules: Rules = DEFAULT_RULES
-) -> StreamingQuery:
-    """Keep the paid payments that the totals leave out in :func:`set_aside_payments`."""
 
     def handle(batch: DataFrame) -> Written:
-        table = set_aside_payments(job)
-        append_new(table, batch.distinct(), "id", small_batch=True)
-        return [table]
+        counted, totals = job.table("counted", COUNTED), _totals(job)
+        aside = set_aside_payments(job)
+        append_new(aside, batch.where(~_is_timely()).distinct(), "id", small_batch=True)
+        timely = batch.where(_is_timely()).select(
+            "id",
+            hour_of("created_date").alias("window_start"),
+            normalise("payment_type").alias("payment_type"),
+            "amount",
+        )
+        fold_once(timely, counted, totals, partial(_add, totals))
+        return [counted, totals, aside]
 
-    return job.start("set_aside", payments.where(rules.is_paid() & ~_is_timely()), handle)
+    return job.start("hourly_totals", payments.where(rules.is_paid()), handle)
 
 
-def hourly_totals(job: StreamJob) -> Table:
-    return job.table("hourly_totals", HOURLY_TOTALS)
+def hourly_totals(job: StreamJob) -> DataFrame:
+    """The totals as they now stand."""
+    return _totals(job).read().drop("day")
 
 
 def set_aside_payments(job: StreamJob) -> Table:
+    """The paid payments that are undated, or that arrived too long before or after their date."""
     return job.table("set_aside_payments", SOURCE_SCHEMAS["shop_order_transactions"])
 
 
+def _totals(job: StreamJob) -> Table:
+    return job.table("hourly_totals", HOURLY_TOTALS)
+
+
 def _is_timely() -> Column:
     delay = F.abs(seconds_between("created_date", "synced_at"))
-    # Spark's watermark starts in 1970 and would drop anything older without a trace.
-    is_plausible = F.col("created_date") > moment(EPOCH)
-    return F.isnotnull("created_date") & is_plausible & (delay <= TIMELY_HOURS * HOUR)
+    return (delay <= TIMELY_HOURS * HOUR).eqNullSafe(True)
+
+
+def _add(totals: Table, payments: DataFrame, marks: Mapping[str, int]) -> None:
+    group = ["day", "window_start", "payment_type"]
+    payments = payments.withColumn("day", day_number("window_start"))
+    hours = payments.select("window_start").distinct()
+    on_their_days = overlaps(occupied_ranges(payments.select("day")), "day")
+    with cached(having(totals.read_tagged().where(on_their_days), hours, "window_start")) as old:
+        parts = old.drop(FILE_TAG).union(payments.selectExpr(*group, "1L", "amount", "amount"))
+        new = parts.groupBy(group).agg(
+            F.sum("payment_count").alias("payment_count"),
+            total("collected").alias("collected"),
+            F.max("largest_amount").alias("largest_amount"),
+        )
+        replace_rows(totals, group, old, new, marks)

@@ -32,7 +32,8 @@ def repair_shop_keys(job: StreamJob, edits: DataFrame, warehouse: Warehouse) ->
         contenders = usable.union(edited.pick(winners.read()))
         outdated = edited.pick(winners.read_tagged())
         replace_rows(winners, [RECORD], outdated, latest(contenders, RECORD, ["shop_key"]))
-        update_from(dimension, edited.pick(winners.read()), RECORD, ["shop_key"])
+        keys = edited.pick(winners.read())
+        update_from(dimension, keys, RECORD, ["shop_key"], among=edited.is_near)
         return [dimension, winners]
 
     return job.start("shop_keys", edits, handle)

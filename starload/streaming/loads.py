@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.operators.id_sets import IdSet
 from starload.operators.joins import having, lacking
 from starload.operators.merge import replace_rows
 from starload.plans.facts import can_load
@@ -46,7 +47,9 @@ def load_payments(
     def handle(batch: Source) -> Written:
         waiting = waiting_payments(job)
         arrived = batch[PAYMENTS]
-        released = having(waiting.read_tagged(), batch[ORDERS], "id", by="shop_order_id")
+        order_ids = arrived.select("shop_order_id").union(batch[ORDERS].select("id"))
+        concerned = waiting.read_tagged().where(IdSet.of(order_ids, "shop_order_id").is_near)
+        released = having(concerned, batch[ORDERS], "id", by="shop_order_id")
         due = batch.replacing(**{PAYMENTS: arrived.unionByName(released.drop(FILE_TAG))})
         loads = Run(due, warehouse, run, rules, small_batch=True)
         loads.load_orders()
@@ -54,7 +57,7 @@ def load_payments(
 
         # Payments leave the waiting table only after they are in the fact, so none can be lost.
         known = warehouse.narrowed_to(arrived).keys(FACT_SHOP_ORDERS)
-        early = lacking(lacking(arrived, known, "shop_order_id"), waiting.read(), "id")
+        early = lacking(lacking(arrived, known, "shop_order_id"), concerned, "id")
         replace_rows(waiting, ["id"], released, early.distinct())
         return [waiting, warehouse.open(FACT_SHOP_ORDERS), warehouse.open(FACT_SHOP_TRANSACTIONS)]
 
@@ -64,4 +67,4 @@ def load_payments(
 
 def waiting_payments(job: StreamJob) -> Table:
     """The paid payments whose order has not arrived yet."""
-    return job.table("waiting_payments", SOURCE_SCHEMAS[PAYMENTS])
+    return job.table("waiting_payments", SOURCE_SCHEMAS[PAYMENTS], sorted_by="shop_order_id")

@@ -38,15 +38,12 @@ class StreamJob:
     interval: str | None = None
     compact_every: int = 50
 
-    def table(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema)
+    def table(self, name: str, schema: StructType, sorted_by: str | None = None) -> Table:
+        """One of the job's tables, kept in ranges of a column: by default, of its first."""
+        return Table(self.spark, f"{self.folder}/{name}", schema, sorted_by or schema.names[0])
 
     def start(
-        self,
-        name: str,
-        rows: DataFrame,
-        handle: Callable[[DataFrame], Written],
-        output_mode: str = "append",
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame], Written]
     ) -> StreamingQuery:
         """Hand each batch of ``rows`` to ``handle``, which returns the tables that it writes to.
 
@@ -62,8 +59,7 @@ class StreamJob:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+            rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .trigger(**trigger)
             .foreachBatch(handle_cached)
             .start()

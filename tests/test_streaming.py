@@ -1,15 +1,16 @@
 """The streaming jobs under late, repeated and disordered rows, and with stops in mid-batch."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
-from starload import Warehouse
+from starload import Table, Warehouse
 from starload.jobs import STREAMS, start_stream
 from starload.plans.loads import Run
 from starload.plans.rules import DEFAULT_RULES
@@ -21,7 +22,7 @@ from starload.streaming.hourly import hourly_totals, set_aside_payments
 from starload.streaming.links import links_with_their_edits
 from starload.streaming.loads import waiting_payments
 from starload.streaming.runner import StreamJob
-from tests.builders import arrow_table, bag, mapping, source_of
+from tests.builders import arrow_table, bag, mapping, settings, source_of, spoil_rows
 from tests.small_business import FIRST_DAY
 
 
@@ -42,7 +43,7 @@ class Rig:
             pq.write_table(arrow_table(table, rows), folder / "_unfinished")
             (folder / "_unfinished").rename(folder / f"{uuid4()}.parquet")
 
-    def start(self) -> list:
+    def start(self) -> StreamingQuery:
         return start_stream(self.name, self.job, self.landing, self.warehouse, DEFAULT_RULES)
 
     def deliver(self, *batches: list[dict], stop_after: str | None = None) -> None:
@@ -63,13 +64,7 @@ class Rig:
         self._catch_up()
 
     def _catch_up(self) -> None:
-        for query in reversed(self.start()):
-            query.awaitTermination()
-
-
-@pytest.fixture(autouse=True)
-def every_table_counts_as_large(monkeypatch):
-    monkeypatch.setattr("starload.plans.star.LARGE_TABLE_KEYS", 1)
+        self.start().awaitTermination()
 
 
 def paid(payment_id: int, at: str | None = "2024-03-10 02:30", **columns) -> dict:
@@ -93,7 +88,7 @@ def test_a_running_load_sees_dimension_rows_that_were_added_meanwhile(spark, tmp
     rig = Rig(spark, tmp_path, "load_orders")
     rig.job = replace(rig.job, interval="100 milliseconds")
     rig.land([{"id": 1, "shop_id": 2}])
-    (query,) = rig.start()
+    query = rig.start()
     try:
         query.processAllAvailable()
         Run(source_of(spark, **FIRST_DAY), rig.warehouse).load_shops()
@@ -138,23 +133,29 @@ def test_the_latest_usable_link_edit_wins_in_any_order(spark, tmp_path):
     assert bag(links, "distributor_shop_id", "shop_id", "change_id") == bag(expected)
 
 
-def test_hourly_totals_count_timely_payments_once(spark, tmp_path):
+@pytest.mark.parametrize(("step", "stop_after"), [(1, "hourly_totals"), (-1, "counted")])
+def test_hourly_totals_count_timely_payments_once_in_any_order(spark, tmp_path, step, stop_after):
     rig = Rig(spark, tmp_path, "hourly_collections")
     first, undated = paid(1, payment_type="Cash"), paid(2, None)
     ahead = paid(3, "2024-03-16 02:00", synced_at="2024-03-13 02:00", amount=None)
-    rig.deliver([first, first, undated, ahead, paid(7, "1970-01-01")])
     just_in_time = paid(4, "2024-03-10 02:00", synced_at="2024-03-13 02:00", payment_type="CASH ")
     too_late = paid(5, "2024-03-10 02:00", synced_at="2024-03-13 02:00:00.000001")
-    rig.deliver([first, just_in_time, too_late, paid(6, "2025-01-01")], stop_after="hourly_totals")
-    rig.deliver([first, undated])
-    assert bag(hourly_totals(rig.job).read()) == bag(
+    files = [
+        [first, first, undated, ahead, paid(7, "1969-12-31 23:59")],
+        [first, just_in_time, too_late],
+        [undated, paid(6, "2025-01-01")],
+    ]
+    for rows, stop in zip(files[::step], [None, stop_after, None]):
+        rig.deliver(rows, stop_after=stop)
+    assert bag(hourly_totals(rig.job)) == bag(
         [
+            (datetime(1969, 12, 31, 23), None, 1, 10, 10),
             (datetime(2024, 3, 10, 2), "cash", 2, 20, 10),
             (datetime(2024, 3, 16, 2), None, 1, 0, None),
             (datetime(2025, 1, 1), None, 1, 10, 10),
         ]
     )
-    assert bag(set_aside_payments(rig.job).read(), "id") == bag([(2,), (5,), (7,)])
+    assert bag(set_aside_payments(rig.job).read(), "id") == bag([(2,), (5,)])
 
 
 def test_alerts_are_raised_corrected_and_withdrawn(spark, tmp_path):
@@ -189,13 +190,47 @@ def test_a_late_payment_joins_earlier_bursts(spark, tmp_path, stop_after):
     early = [paid(1, at(0)), paid(2, at(4)), paid(3, at(6, 1))]
     early += [paid(4, at(5), delivery_qr_code=" ")]
     rig.deliver(early)
-    assert collection_rounds(rig.job).read().count() == 3
+    assert collection_rounds(rig.job).count() == 3
     bridge = paid(5, at(2), delivery_qr_code="same ", amount=None)
     rig.deliver([*early, bridge], stop_after=stop_after)
     expected = [("same", at(0), at(4), 3, 20), ("same", at(6, 1), at(6, 1), 1, 10)]
-    assert bag(collection_rounds(rig.job).read()) == bag(expected)
+    assert bag(collection_rounds(rig.job)) == bag(expected)
 
     day_before = datetime(2024, 3, 9, 22)
     rig.deliver([bridge, paid(6, day_before)])
     expected[0] = ("same", day_before, at(4), 4, 30)
-    assert bag(collection_rounds(rig.job).read()) == bag(expected)
+    assert bag(collection_rounds(rig.job)) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "result", "others"),
+    [
+        ("collection_rounds", "collection_rounds", ["scans"]),
+        ("hourly_collections", "hourly_totals", ["counted"]),
+        ("unpaid_order_alerts", "shortfalls", ["dues", "receipts"]),
+    ],
+)
+def test_a_batch_with_one_very_late_row_leaves_the_rest_of_two_years_unread(
+    spark, tmp_path, name, result, others
+):
+    def deliver(hours: list[int], copy: int) -> None:
+        times = {hour: datetime(2024, 1, 1) + timedelta(hours=hour) for hour in hours}
+        orders = [{"id": h, "order_date": at, "order_amount_to_pay": 50} for h, at in times.items()]
+        payments = [paid(2 * h + copy, at, shop_order_id=h) for h, at in times.items()]
+        rig.deliver(*[orders, payments][-len(STREAMS[name][0]) :])
+
+    def files(table: str) -> list[str]:
+        return Table(spark, f"{rig.job.folder}/{table}").files
+
+    rig = Rig(spark, tmp_path, name)
+    rig.job = replace(rig.job, compact_every=50)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        deliver(list(range(0, 17_520, 5)), copy=0)
+    before = files(result)
+    for table in (result, *others):
+        assert len(files(table)) == 8
+        for file in files(table)[1:-1]:
+            spoil_rows(Path(rig.job.folder, table, file))
+
+    deliver([5, 17_515, 17_516], copy=1)
+    assert set(before) - set(files(result)) == {before[0], before[-1]}
