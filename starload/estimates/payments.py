@@ -1,6 +1,6 @@
 """The spread of paid amounts, and a sample of payments for auditors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import month_of
@@ -8,7 +8,7 @@ from starload.functions.money import as_total
 from starload.functions.text import normalise
 from starload.operators.joins import attach
 from starload.operators.running import cumulate, running_sum
-from starload.plans.entities import paid_payments, payments_once
+from starload.plans.entities import paid_payments
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.sources.operational import SourceLike, open_source
 from starload.sources.scratch import materialize
@@ -23,38 +23,46 @@ def approx_payment_quantiles(
 ) -> DataFrame:
     """Typical and extreme paid amounts per month and payment type, for setting limits.
 
-    Spark's quantile sketch holds doubles, which cannot tell very large amounts apart. A second
-    scan therefore turns each estimate back into an amount that was really paid.
+    Spark's quantile sketch holds doubles, which cannot tell very large amounts apart. So the
+    amounts that share an estimate's double are then counted exactly, and the one at the right rank
+    is taken. Payments are shuffled only to drop their copies.
     """
     group = F.struct(
         month_of("created_date").alias("payment_month"),
         normalise("payment_type").alias("payment_type"),
     )
-    paid = (
-        open_source(spark, source)["shop_order_transactions"]
-        .where(rules.is_paid())
-        .where("amount IS NOT NULL AND created_date IS NOT NULL")
-        .withColumns({"group": group, "rough": F.col("amount").cast("double")})
-    )
+    columns = ["created_date", "payment_type", "amount"]
+    paid = paid_payments(open_source(spark, source), rules, *columns)
+    paid = paid.dropna(subset=["created_date", "amount"]).select(group.alias("group"), "amount")
+    paid = materialize(paid).withColumn("rough", F.col("amount").cast("double"))
     sketch = F.percentile_approx("rough", list(QUANTILES.values()), RANK_ACCURACY)
-    estimates = (
-        payments_once(paid, "group", "rough")
-        .groupBy("group")
-        .agg(F.count("*").alias("payments"), sketch.alias("estimates"))
+    estimates = materialize(paid.groupBy("group").agg(sketch.alias("estimates")))
+
+    # A step is one amount that an estimate may stand for, or all amounts between two estimates.
+    passed = F.size(F.filter("estimates", lambda estimate: estimate < F.col("rough")))
+    candidate = F.when(F.array_contains("estimates", F.col("rough")), F.col("amount"))
+    steps = (
+        attach(paid, estimates, "group")
+        .groupBy("group", "estimates", passed, candidate.alias("candidate"))
+        .agg(F.count("*").alias("n"), F.min("amount").alias("low"), F.max("amount").alias("high"))
+    )
+    in_group = Window.partitionBy("group")
+    ranked = steps.withColumns(
+        {"rank": F.sum("n").over(in_group.orderBy("low")), "payments": F.sum("n").over(in_group)}
     )
 
-    def amount_at(position: int) -> Column:
-        return F.min(F.when(F.col("rough") >= F.col("estimates")[position], F.col("amount")))
+    def amount_at(position: int, quantile: float) -> Column:
+        amount = F.col("candidate")
+        is_meant = amount.cast("double") == F.col("estimates")[position]
+        is_far_enough = F.col("rank") >= quantile * F.col("payments")
+        first = F.min(F.when(is_meant & is_far_enough, amount))
+        return F.coalesce(first, F.max(F.when(is_meant, amount)))
 
-    return (
-        attach(paid, estimates, "group", skewed=True)
-        .groupBy("group.payment_month", "group.payment_type")
-        .agg(
-            F.max("payments").alias("payment_count"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-            *[amount_at(position).alias(name) for position, name in enumerate(QUANTILES)],
-        )
+    return ranked.groupBy("group.payment_month", "group.payment_type").agg(
+        F.max("payments").alias("payment_count"),
+        F.min("low").alias("min_amount"),
+        F.max("high").alias("max_amount"),
+        *[amount_at(at, QUANTILES[name]).alias(name) for at, name in enumerate(QUANTILES)],
     )
 
 

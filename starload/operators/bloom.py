@@ -1,7 +1,7 @@
-"""A Bloom filter kept as a table, so that it can grow beyond any one machine.
+"""Bloom filters over ranges of ids, kept as a table that can grow beyond any one machine.
 
-Each id sets a few bits in one 64-bit word. Building the filter is an aggregation by word, and
-asking it is one join on the word's number.
+The ids are cut, in order, into shards of a bounded size, each with a filter of its own. A batch of
+recent ids then needs only the few filters of its own ranges.
 """
 
 from math import ceil
@@ -10,37 +10,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup
+from starload.operators.ranges import greatest_up_to
+from starload.operators.running import cumulate, running_count
+from starload.sources.scratch import materialize
 
-# A word and its number take 16 bytes, so an id takes 3.2. About 1% of absent ids then pass.
-IDS_PER_WORD = 5
+# An id sets a few bits of one 64-bit word. It takes 2.7 bytes, and about 0.2% of absent ids pass.
+IDS_PER_WORD = 3
 BITS_PER_ID = 6
+# A filter has 512 KiB at most, so a broadcast has 32 MiB at most.
+WORDS_PER_SHARD = 2**16
+BROADCAST_SHARDS = 64
 
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
-    """Summarise ``column`` as rows of ``word`` and ``bits``.
-
-    The last word is always there, set or not, so that the filter states its own size.
-    """
-    words = max(1, ceil(rows.count() / IDS_PER_WORD))
-    marks = rows.select(_word(column, words).alias("word"), _bits(column).alias("bits"))
-    last = rows.sparkSession.range(words - 1, words, numPartitions=1).withColumn("bits", F.lit(0))
-    return marks.union(last).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    """Summarise ``column`` as a row per shard: the ``low`` end of its range, and its ``words``."""
+    ids = materialize(rows.select(F.col(column).cast("long").alias("id")).dropna().distinct())
+    count = ids.count()
+    all_words = ceil(count / IDS_PER_WORD)
+    ranked = cumulate(ids, {"rank": running_count()}, ["id"], row_count=count)
+    first_word = F.expr(f"(rank - 1) DIV {IDS_PER_WORD * WORDS_PER_SHARD} * {WORDS_PER_SHARD}")
+    own_words = F.least(all_words - first_word, F.lit(WORDS_PER_SHARD))
+    word = first_word + _word(F.col("id"), own_words)
+    marks = ranked.select(word.alias("word"), _bits(F.col("id")).alias("bits"), "id")
+    blanks = rows.sparkSession.range(all_words).selectExpr("id", "0L", "NULL")
+    words = marks.union(blanks).groupBy("word")
+    return (
+        words.agg(F.bit_or("bits").alias("bits"), F.min("id").alias("low"))
+        .groupBy(F.expr(f"word DIV {WORDS_PER_SHARD}"))
+        .agg(
+            F.min("low").alias("low"),
+            F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"),
+        )
+        .select("low", "words")
+        .sort("low")
+    )
 
 
 def might_contain(rows: DataFrame, summary: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the boolean ``name``, which is false only for ids that the summary has never seen."""
-    words = summary.agg(F.max("word")).first()[0] + 1
-    stored = summary.withColumnRenamed("bits", "_bits")
-    unset = _bits(column).bitwiseAND(F.bitwise_not("_bits"))
-    screened = lookup(rows, stored, "word", by=_word(column, words))
-    return screened.withColumn(name, unset.eqNullSafe(0)).drop("_bits")
+    """Add the boolean ``name``, which is false only for ids that the summary has never seen.
+
+    The shards that the rows touch are broadcast if they are few. Otherwise the rows go to them.
+    """
+    id_ = F.col(column).cast("long")
+    shard = greatest_up_to(sorted(row.low for row in summary.select("low").collect()), id_)
+    touched = rows.agg(F.collect_set(shard)).first()[0]
+    filters = summary.where(f"low IN ({', '.join(map(str, touched)) or 'NULL'})")
+    if len(touched) <= BROADCAST_SHARDS:
+        filters = F.broadcast(filters)
+    stored = F.get("_words", _word(id_, F.size("_words")).cast("int"))
+    unset = _bits(id_).bitwiseAND(F.bitwise_not(stored))
+    screened = lookup(rows, filters.toDF("low", "_words"), "low", by=shard)
+    return screened.withColumn(name, unset.eqNullSafe(0)).drop("_words")
 
 
-def _word(column: str, words: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(words))
+def _word(id_: Column, words: Column) -> Column:
+    return F.pmod(F.xxhash64(id_), words)
 
 
-def _bits(column: str) -> Column:
+def _bits(id_: Column) -> Column:
     """Each six bits of a second hash choose one bit of the word."""
-    chosen = [f"int(xxhash64(`{column}`, 1) >> {6 * at} & 63)" for at in range(BITS_PER_ID)]
-    return F.expr(" | ".join(f"shiftleft(1L, {bit})" for bit in chosen))
+    one, bits = F.lit(1).cast("long"), F.lit(0).cast("long")
+    for at in range(BITS_PER_ID):
+        place = F.shiftright(F.xxhash64(id_, one), 6 * at).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    return bits

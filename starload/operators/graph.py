@@ -5,11 +5,13 @@ adds edges or gathers a node's neighbours in one place, and each is written to t
 so the loss of an executor repeats one pass at most.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lacking, lookup
-from starload.sources.scratch import materialize
+from starload.operators.joins import having, lacking, lookup
+from starload.sources.scratch import materialize, release
 
 # How many parents up an edge moves in one pass.
 CLIMB = 3
@@ -18,13 +20,14 @@ MAX_HOPS = 2**31
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected ``edges`` of two numeric columns: each ``node`` and its ``component``.
+    """For undirected ``edges`` of two columns of one type: each ``node`` and its ``component``.
 
     A component is named after its smallest node, which itself gets no row.
     """
     edges = materialize(_oriented(edges, *edges.columns, moved=F.lit(True)))
     while not edges.where("moved").isEmpty():
-        edges = materialize(_towards_roots(edges))
+        before, edges = edges, materialize(_towards_roots(edges))
+        release(before)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -54,7 +57,8 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that can reach a source: the fewest ``hops``, and that source's ``label``.
 
     ``edges`` are undirected pairs of nodes, and ``sources`` has a node and its label. Among
-    equally near sources the smallest label wins.
+    equally near sources the smallest label wins. A component in which a pass finds nothing new
+    takes no part in the later passes.
     """
     one, other = edges.columns
     arcs = edges.select(one, other).union(edges.select(other, one)).toDF("node", "target")
@@ -63,15 +67,21 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     arrivals = sources.toDF("node", "label").withColumn("hops", F.lit(0))
     routes = lacking(arcs, arrivals.select("node").distinct(), "node", skewed=True)
     routes = routes.unionByName(arrivals, allowMissingColumns=True)
-    routes = materialize(_shortest(routes.withColumn("is_new", F.isnull("target"))))
-    while not routes.where("is_new").isEmpty():
-        routes = materialize(_shortest(_extended(routes)))
-    return routes.where("target IS NULL").select("node", "hops", "label")
+    routes = lookup(routes, connected_components(edges), "node").withColumns(
+        {"component": F.coalesce("component", "node"), "is_new": F.isnull("target")}
+    )
+    routes = materialize(_shortest(routes))
+    finds = [routes.where("is_new")]
+    while not finds[-1].isEmpty():
+        moving = having(routes, finds[-1].select("component").distinct(), "component", skewed=True)
+        routes = materialize(_shortest(_extended(moving)))
+        finds.append(routes.where("is_new"))
+    return _shortest(reduce(DataFrame.union, finds)).select("node", "hops", "label")
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
-    best = F.min(F.struct("hops", "label", "is_new")).alias("best")
-    return routes.groupBy("node", "target").agg(best).select("node", "target", "best.*")
+    ends, best = ["component", "node", "target"], F.min(F.struct("hops", "label", "is_new"))
+    return routes.groupBy(ends).agg(best.alias("best")).select(*ends, "best.*")
 
 
 def _extended(routes: DataFrame) -> DataFrame:
@@ -98,9 +108,10 @@ def _extended(routes: DataFrame) -> DataFrame:
     kept = route(target, hops, F.col("label"), False)
     skipped = route(way["target"], hops + way["hops"], None, False)
     adopted = route(None, hops + arrival["hops"], arrival["label"], True)
+    both = F.array(F.when(skips, skipped).otherwise(kept), adopted)
     return (
         lookup(routes, choices, "node", by="target", skewed=True)
         .withColumn("onward", onward)
-        .select("node", F.inline(F.array(F.when(skips, skipped).otherwise(kept), adopted)))
+        .select("component", "node", F.inline(both))
         .where(hops < MAX_HOPS)
     )

@@ -3,13 +3,16 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from starload.estimates.active_shops import approx_active_shops
 from starload.estimates.keys import approx_loaded_order_screen
 from starload.estimates.payments import QUANTILES, approx_payment_quantiles, payment_audit_sample
-from tests.builders import files_under, mapping, source_of
+from starload.operators import bloom
+from starload.sources.scratch import materialize
+from tests.builders import executed_plan, files_under, mapping, source_of, watching_writes
 from tests.comparison import run_sql, sample_folder
 
 
@@ -61,6 +64,31 @@ def test_quantiles_are_real_amounts_near_the_true_rank(spark, messy_folder, tabl
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
+def test_amounts_that_share_a_double_are_ranked_exactly_after_one_shuffle(spark):
+    amounts = [9 * 10**14 + Decimal(at) / 10_000 for at in range(1, 501)]
+    paid = {"order_status": "Paid", "created_date": "2024-01-01"}
+    payments = [{**paid, "id": at, "amount": amount} for at, amount in enumerate(amounts)]
+    plans = []
+    with watching_writes(lambda rows: plans.append(executed_plan(rows))):
+        found = approx_payment_quantiles(spark, source_of(spark, shop_order_transactions=payments))
+    assert [amounts.index(amount) + 1 for amount in found.first()[-3:]] == [250, 450, 495]
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    assert "partial_percentile_approx" in plans[1] and "SortMergeJoin" not in executed_plan(found)
+
+
+@pytest.mark.parametrize("broadcast_shards", [0, 2])
+def test_a_small_batch_is_screened_by_its_own_shards_alone(spark, monkeypatch, broadcast_shards):
+    monkeypatch.setattr(bloom, "WORDS_PER_SHARD", 100)
+    monkeypatch.setattr(bloom, "BROADCAST_SHARDS", broadcast_shards)
+    summary = materialize(bloom.build_filter(spark.range(0, 20_000, 2), "id"))
+    batch = spark.range(19_900, 20_100).union(spark.range(-1, 1))
+    screened = bloom.might_contain(batch, summary, "id", "maybe")
+    passed = {row.id for row in screened.collect() if row.maybe}
+    assert passed >= {0, *range(19_900, 20_000, 2)} and len(passed) <= 51 + 3
+    assert "In(low, [0,19800])" in executed_plan(screened)
+    assert not broadcast_shards or "hashpartitioning" not in executed_plan(screened)
+
+
 @pytest.mark.parametrize(("loaded", "spacing"), [(0, 1), (7, 1), (20_000, 1), (20_000, 2**47)])
 def test_the_order_screen_is_small_and_misses_no_loaded_order(spark, tmp_path, loaded, spacing):
     orders = [

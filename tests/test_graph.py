@@ -71,4 +71,16 @@ def test_nearest_sources_match_a_search_and_take_few_passes(spark, passes):
         frame(spark, "node bigint, label bigint", [*sources.items(), (999, 50)]),
     )
     assert bag(found) == bag((node, *route) for node, route in search(edges, sources).items())
-    assert len(passes) <= 15
+    assert len([rows for rows in passes if "hops" in rows.columns]) <= 15
+
+
+def test_later_passes_over_a_long_ladder_write_only_that_ladder(spark, passes):
+    ladder = [(node, node + 2) for node in range(16)] + [(n, n + 1) for n in range(0, 18, 2)]
+    rings = [(n + at, n + (at + 1) % 5) for n in range(100, 9_900, 100) for at in range(5)]
+    sources = {node: node for node in range(0, 9_900, 100)}
+    found = nearest_source(
+        frame(spark, "a bigint, b bigint", ladder + rings),
+        frame(spark, "node bigint, label bigint", sources.items()),
+    )
+    assert bag(found) == bag((n, *route) for n, route in search(ladder + rings, sources).items())
+    assert all(rows.where("node >= 100").isEmpty() for rows in passes[-5:])
