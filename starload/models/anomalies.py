@@ -16,11 +16,14 @@ from starload.sources.scratch import materialize
 
 # Whose habits are learned, and the column that names them.
 PARTIES = {"agent": "agent_id", "till": "till_id", "shop": "distributor_shop_id"}
-# What is learned about each, as SQL on a payment.
+_CLOCK_ANGLE = "radians(15 * hour(created_date) + minute(created_date) / 4)"
+# What is learned about each, as SQL for a payment's coordinates. The hour is a point on a circle,
+# so that times on both sides of midnight are close.
 HABITS = {
-    "amount": "log1p(abs(amount))",
-    "hour": "hour(created_date) + minute(created_date) / 60",
+    "amount": {"magnitude": "log1p(abs(amount))"},
+    "hour": {"clock_x": f"cos({_CLOCK_ANGLE})", "clock_y": f"sin({_CLOCK_ANGLE})"},
 }
+AXES = {axis: sql for axes in HABITS.values() for axis, sql in axes.items()}
 # Circumstances that count against a payment by how rare they are.
 ODDITIES = {
     "unknown_badge": "delivery_qr_code IS NOT NULL AND agent_id IS NULL",
@@ -44,8 +47,8 @@ def payment_anomaly_scores(
     """
     payments = materialize(_described(open_source(spark, source), rules))
     overall = payments.agg(
-        *[F.avg(f"{habit}_value").alias(f"{habit}_sum") for habit in HABITS],
-        *[F.avg(F.pow(f"{habit}_value", 2)).alias(f"{habit}_squares") for habit in HABITS],
+        *[F.avg(axis).alias(f"{axis}_sum") for axis in AXES],
+        *[F.avg(F.pow(axis, 2)).alias(f"{axis}_squares") for axis in AXES],
         *[F.avg(F.col(name).cast("int")).alias(name) for name in ODDITIES],
     ).first()
 
@@ -85,7 +88,7 @@ def _described(source: Source, rules: Rules) -> DataFrame:
         "id",
         *PARTIES.values(),
         "amount",
-        *[f"{measure} AS {habit}_value" for habit, measure in HABITS.items()],
+        *[f"{sql} AS {axis}" for axis, sql in AXES.items()],
         *[f"({condition}) IS TRUE AS {name}" for name, condition in ODDITIES.items()],
     )
 
@@ -93,25 +96,28 @@ def _described(source: Source, rules: Rules) -> DataFrame:
 def _habits(payments: DataFrame, party: str, column: str) -> DataFrame:
     """Per value of ``column``, a struct called ``party`` with the moments of every habit."""
     moments = ", ".join(
-        f"count({habit}_value) AS {habit}_count, sum({habit}_value) AS {habit}_sum, "
-        f"sum(pow({habit}_value, 2)) AS {habit}_squares"
-        for habit in HABITS
+        f"count({axis}) AS {axis}_count, sum({axis}) AS {axis}_sum, "
+        f"sum(pow({axis}, 2)) AS {axis}_squares"
+        for axis in AXES
     )
     return payments.groupBy(column).agg(F.expr(f"struct({moments}) AS {party}"))
 
 
 def _deviation(habit: str, party: str, overall: Row) -> Column:
     """A reason worth half the squared z-score of a payment among the party's other payments."""
-    value = F.col(f"{habit}_value")
-    others = F.col(f"{party}.{habit}_count") - 1 + PRIOR_PAYMENTS
 
-    def mean(moment: str, own: Column) -> Column:
-        prior = PRIOR_PAYMENTS * (overall[f"{habit}_{moment}"] or 0.0)
-        return (F.col(f"{party}.{habit}_{moment}") - own + prior) / others
-
-    usual = mean("sum", value)
-    variance = F.greatest(mean("squares", value * value) - usual * usual, F.lit(0.01))
-    return _reason(f"{habit}_for_{party}", F.pow(value - usual, 2) / (2 * variance))
+    def mean(axis: str, moment: str, own: Column) -> Column:
+        prior = PRIOR_PAYMENTS * (overall[f"{axis}_{moment}"] or 0.0)
+        others = F.col(f"{party}.{axis}_count") - 1 + PRIOR_PAYMENTS
+        return (F.col(f"{party}.{axis}_{moment}") - own + prior) / others
+
+    distance = variance = F.lit(0.0)
+    for axis in HABITS[habit]:
+        value = F.col(axis)
+        usual = mean(axis, "sum", value)
+        distance += F.pow(value - usual, 2)
+        variance += mean(axis, "squares", value * value) - usual * usual
+    return _reason(f"{habit}_for_{party}", distance / (2 * F.greatest(variance, F.lit(0.01))))
 
 
 def _reason(name: str, surprise: Column) -> Column:

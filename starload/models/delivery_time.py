@@ -27,7 +27,6 @@ FACTORS = {
 # the stage's number gets half of its measured effect.
 STAGES = ((("center",), 2), (("weekday", "hour", "size"), 20))
 
-MAX_HOURS = 365 * 24
 TYPICAL_HOURS_FILE = "typical_hours.json"
 
 
@@ -92,9 +91,12 @@ def delivery_time_estimate(
 
 
 def _median(hours: Column) -> Column:
-    """The median from counts per tenth of an hour, so bounded in size and free of row order."""
-    clipped = F.least(F.greatest(hours, F.lit(-MAX_HOURS)), F.lit(MAX_HOURS))
-    return F.median(F.rint(clipped * 10)) / 10
+    """The median from counts per step, so bounded in size and free of row order.
+
+    A step is a tenth of an hour, and from a thousand hours on the fourth significant digit.
+    """
+    step = F.pow(10.0, F.greatest(F.floor(F.log10(F.abs(hours))) - 3, F.lit(-1)))
+    return F.median(F.rint(hours / step) * step)
 
 
 def _level(factor: str) -> Column:

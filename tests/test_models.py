@@ -11,11 +11,13 @@ from starload import Source
 from starload.models.anomalies import payment_anomaly_scores
 from starload.models.delivery_time import DeliveryTimeModel, delivery_time_estimate
 from starload.models.late_payment import LatePaymentModel, late_payment_risk
+from starload.models.payment_orders import match_unapplied_payments
 from starload.models.sales_forecast import center_sales_forecast
 from starload.models.shop_links import suggest_shop_links
 from starload.models.zones import shop_delivery_zones
-from tests.builders import mapping, source_of
-from tests.comparison import assert_scalable_plan, run_sql, sample_folder
+from starload.sql import statement
+from tests.builders import mapping, source_of, watching_writes
+from tests.comparison import assert_matches_sql, assert_scalable_plan, run_sql, sample_folder
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +67,13 @@ def test_delivery_estimates_beat_the_median_without_seeing_outcomes(spark, sampl
     assert mapping(again, "id", "predicted_hours") == pytest.approx(expected)
 
 
+def test_deliveries_that_take_years_are_not_cut_short(spark):
+    slow = {"order_date": "2022-01-01", "order_delivery_date": "2024-01-01"}
+    orders = [{"id": at, **slow} for at in range(3)] + [{"id": 9, "order_date": "2025-08-01"}]
+    (found,) = delivery_time_estimate(spark, source_of(spark, shop_orders=orders)).collect()
+    assert found.predicted_hours == pytest.approx(730 * 24)
+
+
 def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark, sample):
     def forecast(source: Source) -> pd.DataFrame:
         return center_sales_forecast(spark, source).sort("dist_center_id", "sales_date").toPandas()
@@ -110,6 +119,45 @@ def test_suggestions_beat_equal_names_without_seeing_the_links(spark, sample):
     assert mapping(blind, *columns) == mapping(found, *columns)
 
 
+def test_officer_and_place_decide_among_very_many_namesakes_without_pairing_them_all(spark):
+    def shop(at: int, name: str = "ali store") -> dict:
+        place = {"rso_id": at % 200, "lat": 10.0 + 5 * (at // 200), "lon": 70.0}
+        made = datetime(2022, 1, 1) + timedelta(hours=at * 7 % 600)
+        return {"id": at, "shop_name": name, "created_date": made, **place}
+
+    def record(at: int, name: str = "Ali Store") -> dict:
+        link = {"shop_id": at, "induction_rso_id": at % 200, "dist_center_id": at // 200}
+        return {"id": at, "shop_name": name, "synced_at": datetime(2024 + at % 2, 6, 1), **link}
+
+    long_word = "".join(chr(0x4E00 + at) for at in range(60))
+    shops = [*map(shop, range(600)), shop(601, long_word), shop(603, "茶叶店")]
+    typos = [record(601, long_word[:30] + long_word[31:]), record(603, "茶页店")]
+    source = source_of(spark, shops=shops, distributor_shops=[*map(record, range(600)), *typos])
+    sizes = []
+    with watching_writes(lambda rows: "is_link" in rows.columns and sizes.append(rows.count())):
+        found = mapping(suggest_shop_links(spark, source), "known_shop_id", "suggested_shop_id")
+    assert found == {at: at for at in range(1, 604, 2)}
+    assert 0 < max(sizes) < 40 * len(shops)
+
+
+def test_payment_matches_beat_equal_amounts_without_seeing_the_links(spark, sample):
+    later = "synced_at >= '2025-07-01'"
+    payments = blanked(sample["shop_order_transactions"], later, "shop_order_id")
+    found = match_unapplied_payments(spark, sample.replacing(shop_order_transactions=payments))
+    known = exactly("""
+        SELECT p.id AS shop_transaction_id, p.shop_order_id,
+               first(o.id ORDER BY o.order_date DESC, o.id) AS same_amount
+        FROM shop_order_transactions p
+        LEFT JOIN shop_orders o
+          ON o.order_amount_to_pay = p.amount AND o.order_date <= p.created_date
+        WHERE p.shop_order_id IN (SELECT id FROM shop_orders)
+        GROUP BY 1, 2
+    """).merge(found.toPandas())
+    misses = (known.suggested_order_id != known.shop_order_id).sum()
+    assert len(known) > 1_000
+    assert misses < 0.4 * (known.same_amount != known.shop_order_id).sum()
+
+
 @pytest.mark.parametrize("tables", ["sample", "messy", "one spot", "lattice"])
 def test_zones_are_settled_and_no_worse_than_a_grid(spark, sample, messy_folder, tables):
     lattice = [{"id": at, "lat": 1.0 + at // 18, "lon": 1.0 + at % 18} for at in range(18 * 18)]
@@ -152,7 +200,30 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark):
     assert [reasons[at].split("_")[0] for at in range(3)] == ["amount", "hour", "unknown"]
 
 
+def test_noon_is_the_most_unusual_hour_for_a_till_that_works_around_midnight(spark):
+    times = [datetime(2024, 5, 1, 23, 30) + timedelta(seconds=15 * at) for at in range(240)]
+    paid = {"order_status": "Paid", "amount": 100, "till_id": "T1"}
+    payments = [
+        {"id": at, "created_date": time, **paid}
+        for at, time in enumerate([*times, datetime(2024, 5, 1, 12)])
+    ]
+    scores = payment_anomaly_scores(spark, source_of(spark, shop_order_transactions=payments))
+    first = scores.where("review_rank = 1").first()
+    assert (first.shop_transaction_id, first.main_reason) == (240, "hour_for_till")
+
+
+# The SQL for the rows that a model returns, and for those of their columns that are no prediction.
+OUTCOMES = {
+    late_payment_risk: "late_orders",
+    delivery_time_estimate: "delivery_hours",
+    center_sales_forecast: "actual_sales",
+    suggest_shop_links: "known_shop_links",
+    match_unapplied_payments: "known_payment_orders",
+}
+PREDICTIONS = "risk predicted_hours forecast_sales suggested_shop_id suggested_order_id confidence"
+
 SOUND_OUTPUT = {
+    match_unapplied_payments: "nvl2(suggested_order_id, confidence <= 1, confidence IS NULL)",
     late_payment_risk: "risk BETWEEN 0 AND 1",
     delivery_time_estimate: "predicted_hours BETWEEN 0 AND 1e9",
     center_sales_forecast: "forecast_sales BETWEEN 0 AND 1e30",
@@ -167,6 +238,9 @@ def test_messy_tables_give_sound_predictions_and_empty_ones_none(spark, messy_fo
     found = model(spark, messy_folder)
     assert_scalable_plan(found)
     assert found.selectExpr(f"every(({SOUND_OUTPUT[model]}) IS TRUE)").first()[0]
+    if model in OUTCOMES:
+        facts = found.drop(*PREDICTIONS.split())
+        assert_matches_sql(facts, statement("models", OUTCOMES[model]), messy_folder)
     assert model(spark, source_of(spark)).collect() == []
 
 
