@@ -17,11 +17,13 @@ from starload.plans.loads import Run
 from starload.plans.refresh import RefreshFailed, refresh, report_frame
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.star import STAR_TABLES, Warehouse
+from starload.quality.differences import compare_stars
 from starload.quality.integrity import check_integrity
 from starload.quality.payments import source_warehouse_reconciliation
 from starload.session import build_session
 from starload.sources.jdbc import Database
 from starload.sources.operational import Source
+from starload.sources.outputs import publish
 from starload.sources.scratch import cached
 from starload.streaming.runner import StreamJob
 
@@ -79,6 +81,14 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     months.orderBy("payment_month", ascending=False).show(truncate=False)
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    stars = _warehouse(spark, options), _warehouse(spark, options, options.against)
+    differences = publish(compare_stars(spark, *stars), options.output)
+    differences.groupBy("table_name", "difference", "changed_columns").count().show(truncate=False)
+    if not differences.isEmpty():
+        raise StarloadError("the warehouses differ")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     source, rules = _source(spark, options), _rules(options)
     jobs.run_report(options.job, source, rules, options.output, options.set).show()
@@ -87,17 +97,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options) if options.warehouse else None
     job = StreamJob(spark, options.state, options.interval)
-    spark.streams.resetTerminated()
-    queries = jobs.start_stream(options.job, job, options.landing, warehouse, _rules(options))
+    query = jobs.start_stream(options.job, job, options.landing, warehouse, _rules(options))
     try:
-        if options.interval:
-            spark.streams.awaitAnyTermination()
-        else:
-            for query in queries:
-                query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def _database(url: str, settings_file: Path | None) -> Database:
@@ -118,14 +122,19 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     return with_all_edits(source) if options.apply_edits else source
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    kind, _, name = options.warehouse.partition(":")
+def _warehouse(spark: SparkSession, options: argparse.Namespace, other: str = "") -> Warehouse:
+    location = other or options.warehouse
+    kind, _, name = location.partition(":")
     if kind == "jdbc":
-        database = _database(options.warehouse, options.warehouse_settings)
-        return Warehouse.in_database(spark, database)
+        return Warehouse.in_database(
+            spark,
+            _database(location, options.warehouse_settings),
+            fills_columns="columns" in options.database_fills,
+            generates_keys="keys" in options.database_fills,
+        )
     if kind == "catalog":
         return Warehouse.in_catalog(spark, name)
-    return Warehouse.in_folder(spark, options.warehouse)
+    return Warehouse.in_folder(spark, location)
 
 
 def _rules(options: argparse.Namespace) -> Rules:
@@ -146,15 +155,23 @@ def _offer(parser: argparse.ArgumentParser, choices: Mapping[str, Callable]) ->
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, warehouse, folder, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, database, folder, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     settings_help = "JSON file with a database's options, connections and identifier_quote"
     source.add_argument("--source", required=True, help=LOCATION_HELP)
     source.add_argument("--source-settings", type=Path, help=settings_help)
     source.add_argument("--source-queries", type=Path, help="JSON file with a SELECT per table")
     source.add_argument("--as-of", type=datetime.fromisoformat, help="see only earlier arrivals")
     source.add_argument("--apply-edits", action="store_true", help="apply the change feeds first")
+    database.add_argument("--warehouse-settings", type=Path, help=settings_help)
+    database.add_argument(
+        "--database-fills",
+        nargs="+",
+        default=(),
+        choices=["keys", "columns"],
+        help="a relational warehouse generates its surrogate keys, or has further columns",
+    )
+    warehouse = argparse.ArgumentParser(add_help=False, parents=[database])
     warehouse.add_argument("--warehouse", required=True, help=LOCATION_HELP)
-    warehouse.add_argument("--warehouse-settings", type=Path, help=settings_help)
     folder.add_argument("--warehouse", required=True, help="the warehouse's folder")
     rules.add_argument(
         "--exclude",
@@ -181,6 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "load what the warehouse lacks", source, warehouse, rules)
     add("check", _check, "check keys and reconcile payments", source, warehouse, rules)
 
+    diff = add("diff", _diff, "compare two warehouses row by row", warehouse)
+    diff.add_argument("--against", required=True, help=f"the new warehouse: {LOCATION_HELP}")
+    diff.add_argument("--output", help="folder to publish the differences in")
+
     maintain = add("maintain", _maintain, "update stored rows", source, folder, rules)
     _offer(maintain, jobs.UPKEEP)
 
@@ -189,16 +210,15 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _report, "run a report, audit or model", source, rules)
     _offer(report, jobs.REPORTS)
-    report.add_argument("--output", help="folder of the table to publish the result in")
+    report.add_argument("--output", help="folder to publish the result in, as plain Parquet")
     report.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
     )
 
-    stream = add("stream", _stream, "follow arriving files", rules)
-    _offer(stream, {name: starts[0] for name, (_, starts) in jobs.STREAMS.items()})
+    stream = add("stream", _stream, "follow arriving files", database, rules)
+    _offer(stream, {name: start for name, (_, start) in jobs.STREAMS.items()})
     stream.add_argument("--landing", required=True, help="folder with a subfolder per table")
     stream.add_argument("--state", required=True, help="folder for checkpoints and result tables")
     stream.add_argument("--warehouse", help=LOCATION_HELP)
-    stream.add_argument("--warehouse-settings", type=Path, help=settings_help)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     return parser

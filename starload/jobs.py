@@ -14,13 +14,16 @@ from starload.estimates.payments import approx_payment_quantiles, payment_audit_
 from starload.identity.chains import shop_identity_groups, signup_link_distance
 from starload.identity.nearby import nearby_duplicate_shops
 from starload.maintenance.calendar import signup_calendar
+from starload.maintenance.closing import month_end_close
+from starload.maintenance.consolidation import consolidate_shops
 from starload.maintenance.links import orders_with_link_in_force, shop_link_history
-from starload.maintenance.mart import UNDATED, export_payment_mart
+from starload.maintenance.mart import export_payment_mart
 from starload.maintenance.orders import backfill_keys, merge_edits, update_agent_names
 from starload.maintenance.shops import upsert_shops
 from starload.models.anomalies import payment_anomaly_scores
 from starload.models.delivery_time import delivery_time_estimate
 from starload.models.late_payment import late_payment_risk
+from starload.models.payment_orders import match_unapplied_payments
 from starload.models.sales_forecast import center_sales_forecast
 from starload.models.shop_links import suggest_shop_links
 from starload.models.zones import shop_delivery_zones
@@ -31,7 +34,7 @@ from starload.plans.star import Warehouse
 from starload.quality import held_back, orders, payments, rule_impact, sources
 from starload.reports import receivables, sales, shops, takings
 from starload.sources.operational import Source
-from starload.sources.table import publish
+from starload.sources.outputs import publish
 from starload.streaming import alerts, collection_rounds, hourly, links, loads
 from starload.streaming.runner import StreamJob, read_stream
 
@@ -41,6 +44,7 @@ UPKEEP = {
     "merge_order_edits": merge_edits,
     "update_agent_names": update_agent_names,
     "upsert_shops": upsert_shops,
+    "consolidate_shops": consolidate_shops,
 }
 
 REPORTS = {
@@ -64,6 +68,7 @@ REPORTS = {
         shop_link_history,
         orders_with_link_in_force,
         export_payment_mart,
+        month_end_close,
         orders.validate_orders,
         orders.stale_order_drift,
         sources.source_column_profile,
@@ -88,24 +93,25 @@ REPORTS = {
         center_sales_forecast,
         shop_delivery_zones,
         suggest_shop_links,
+        match_unapplied_payments,
         payment_anomaly_scores,
         *STAGES,
     )
 }
 
-# The tables that each streaming job follows, and the queries that it consists of.
+# The tables that each streaming job follows, and how it is started.
 STREAMS = {
-    "load_orders": ([loads.ORDERS], [loads.load_orders]),
-    "load_payments": ([loads.ORDERS, loads.PAYMENTS], [loads.load_payments]),
-    "repair_shop_keys": (["shop_link_changes"], [links.repair_shop_keys]),
-    "hourly_collections": ([loads.PAYMENTS], [hourly.total_by_hour, hourly.set_untimely_aside]),
-    "unpaid_order_alerts": ([loads.ORDERS, loads.PAYMENTS], [alerts.watch_unpaid_orders]),
-    "collection_rounds": ([loads.PAYMENTS], [collection_rounds.track_collection_rounds]),
+    "load_orders": ([loads.ORDERS], loads.load_orders),
+    "load_payments": ([loads.ORDERS, loads.PAYMENTS], loads.load_payments),
+    "repair_shop_keys": (["shop_link_changes"], links.repair_shop_keys),
+    "hourly_collections": ([loads.PAYMENTS], hourly.total_by_hour),
+    "unpaid_order_alerts": ([loads.ORDERS, loads.PAYMENTS], alerts.watch_unpaid_orders),
+    "collection_rounds": ([loads.PAYMENTS], collection_rounds.track_collection_rounds),
 }
 
 
 def _parse_months(text: str) -> list[date | None]:
-    return [None if month == UNDATED else date.fromisoformat(month) for month in text.split(",")]
+    return [None if month == "undated" else date.fromisoformat(month) for month in text.split(",")]
 
 
 # How to read a job's parameter from text, by its declared type.
@@ -113,6 +119,7 @@ PARAMETER_PARSERS = {
     int: int,
     float: float,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     str | None: str,
     Collection[date | None] | None: _parse_months,
 }
@@ -125,7 +132,7 @@ def run_report(
     output: str | None = None,
     assignments: Sequence[str] = (),
 ) -> DataFrame:
-    """Run one of ``REPORTS``, and publish its result as the table at ``output`` if given.
+    """Run one of ``REPORTS``, and publish its result as Parquet at ``output`` if given.
 
     ``assignments`` set the job's own parameters, as in ``top=5`` or ``start=2026-03-01``.
     """
@@ -138,16 +145,13 @@ def run_report(
 
 def start_stream(
     name: str, job: StreamJob, landing: str, warehouse: Warehouse | None, rules: Rules
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Start one of ``STREAMS`` on the files that arrive under ``landing``."""
-    tables, starts = STREAMS[name]
-    if warehouse is None and any(_accepted_by(start, warehouse=None) for start in starts):
+    tables, start = STREAMS[name]
+    if warehouse is None and _accepted_by(start, warehouse=None):
         raise StarloadError(f"{name} needs a warehouse")
     streams = [read_stream(job.spark, landing, table) for table in tables]
-    return [
-        start(job, *streams, **_accepted_by(start, warehouse=warehouse, rules=rules))
-        for start in starts
-    ]
+    return start(job, *streams, **_accepted_by(start, warehouse=warehouse, rules=rules))
 
 
 def _accepted_by(job: Callable, **settings) -> dict:

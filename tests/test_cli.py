@@ -1,3 +1,5 @@
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -32,6 +34,9 @@ def test_refresh_maintain_compact_and_check(spark, run, tmp_path, capsys):
     assert mapping(shops.read(), "shop_id", "load_run")[0] == 2
 
     assert run("check --source ~/first --warehouse ~/dwh") == 0
+    shutil.copytree(tmp_path / "dwh", tmp_path / "copy", ignore=shutil.ignore_patterns("dim_user"))
+    assert run("diff --warehouse ~/dwh --against ~/copy --output ~/diff") == 1
+    assert pq.read_table(tmp_path / "diff")["difference"].to_pylist() == ["only_old"] * 2
     shops.append(shops.read())
     assert run("check --source ~/first --warehouse ~/dwh") == 1
 
@@ -43,23 +48,23 @@ def test_a_refresh_into_an_unreadable_warehouse_exits_with_an_error(run, tmp_pat
 
 def test_reports_take_the_rules_and_publish_their_result(spark, run, tmp_path):
     assert run("report rso_scorecard --source ~/first --officer-role 2 --output ~/a") == 0
-    assert mapping(Table(spark, tmp_path / "a").read(), "user_id", "order_count") == {1: 2, 3: 0}
+    assert mapping(spark.read.parquet(f"{tmp_path}/a"), "user_id", "order_count") == {1: 2, 3: 0}
     assert run("report held_back_payments --source ~/next --apply-edits --output ~/b") == 0
-    assert bag(Table(spark, tmp_path / "b").read(), "shop_transaction_id") == bag([(6,)])
+    assert bag(spark.read.parquet(f"{tmp_path}/b"), "shop_transaction_id") == bag([(6,)])
     assert run("report user_names --source ~/first --as-of 2023-12-31 --output ~/c") == 0
-    assert Table(spark, tmp_path / "c").read().isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/c").isEmpty()
 
 
 def test_a_jobs_own_parameters_can_be_set(spark, run, tmp_path):
     export = "report export_payment_mart --source ~/first --output ~/mart"
     for months, payments in [("2024-01-01", 0), ("2024-01-01,undated", 2)]:
         assert run(f"{export} --set months={months}") == 0
-        assert Table(spark, tmp_path / "mart").read().count() == payments
+        assert pq.read_table(tmp_path / "mart", partitioning=None).num_rows == payments
     assert run(f"{export} --set month=2024-01-01") == 1
 
     settings = "--set loaded_at=2024-02-01 --set summary_table=~/summary"
     assert run(f"report approx_loaded_order_screen --source ~/first {settings}") == 0
-    assert Table(spark, tmp_path / "summary").exists
+    assert pq.read_table(tmp_path / "summary").num_rows == 1
 
 
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path):

@@ -6,19 +6,29 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from starload import Table, Warehouse, refresh
+from starload import Warehouse, refresh
 from starload.errors import OutOfBalance
+from starload.maintenance.closing import month_end_close
+from starload.maintenance.consolidation import consolidate_shops, consolidated_shops
 from starload.maintenance.mart import export_payment_mart
 from starload.maintenance.orders import backfill_keys, merge_edits, update_agent_names
 from starload.maintenance.shops import upsert_shops
 from starload.plans.entities import with_all_edits
 from starload.plans.loads import Run
-from starload.plans.star import DIM_SHOP, FACT_SHOP_ORDERS, FACT_SHOP_TRANSACTIONS
+from starload.plans.star import (
+    DIM_DISTRIBUTOR_SHOP,
+    DIM_SHOP,
+    FACT_SHOP_ORDERS,
+    FACT_SHOP_TRANSACTIONS,
+)
+from starload.quality.differences import compare_stars
 from starload.quality.held_back import held_back_payments
 from starload.quality.integrity import check_integrity
 from starload.quality.orders import ACCEPTED, QUARANTINE, validate_orders
 from starload.quality.payments import source_warehouse_reconciliation
+from starload.sources.folder import Folder
 from starload.sources.operational import Source
+from starload.sources.outputs import NULL_PARTITION
 from tests.builders import bag, files_under, mapping, source_of
 from tests.small_business import FIRST_DAY, NEXT_DAY
 
@@ -105,12 +115,14 @@ def test_reconciliation_fails_on_a_fact_that_the_source_does_not_explain(spark,
 def test_the_held_back_list_replaces_the_last_one(spark, tmp_path):
     for tables, waiting in [(FIRST_DAY, [4, 5, 6]), (NEXT_DAY, [6])]:
         held_back_payments(spark, source_of(spark, **tables), tmp_path)
-        assert bag(Table(spark, tmp_path).read(), "shop_transaction_id") == bag(zip(waiting))
+        assert bag(spark.read.parquet(str(tmp_path)), "shop_transaction_id") == bag(zip(waiting))
 
 
 def test_every_order_is_stored_whole_as_accepted_or_in_quarantine(spark, messy_folder, tmp_path):
     validate_orders(spark, messy_folder, tmp_path)
-    accepted, quarantine = map(Table(spark, tmp_path).read_section, (ACCEPTED, QUARANTINE))
+    accepted, quarantine = (
+        spark.read.parquet(f"{tmp_path}/verdict={verdict}") for verdict in (ACCEPTED, QUARANTINE)
+    )
     orders = Source.from_parquet(spark, messy_folder)["shop_orders"]
     assert bag(accepted.union(quarantine), *orders.columns) == bag(orders)
     assert set(bag(accepted, "problems")) == {("",)}
@@ -129,7 +141,101 @@ def test_exporting_a_month_again_replaces_that_month_alone(spark, tmp_path):
 
     may, june, july = (date(2024, month, 1) for month in (5, 6, 7))
     export(1, ["2024-05-31", "2024-06-01", None, "2024-07-04"])
-    folders = {file.split("/")[-2].partition("=")[2] for file in Table(spark, tmp_path).files}
-    assert folders == {"2024-05-01", "2024-06-01", "2024-07-01", "undated"}
+    months = ["2024-05-01", "2024-06-01", "2024-07-01", NULL_PARTITION]
+    folders = [tmp_path / f"payment_month={month}" for month in months]
+    assert sorted(path for path in tmp_path.iterdir() if path.is_dir()) == folders
+    of_june = files_under(folders[1])
+
     again = export(2, ["2024-05-31", "2024-06-01", None], months=[may, july, None])
     assert again == {may: 2, june: 1, None: 2}
+    assert mapping(spark.read.parquet(str(tmp_path)), "payment_month", "amount_paid") == again
+    assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == 3
+    assert files_under(folders[1]) == of_june and not folders[2].exists()
+
+
+@pytest.mark.parametrize("stop_at", ["dim_distributor_shop", "dim_shop"])
+def test_merged_shops_stay_merged_through_a_stop_and_later_refreshes(
+    spark, warehouse, tmp_path, monkeypatch, stop_at
+):
+    shops = [*NEXT_DAY["shops"][:-1], {"id": 0, "shop_code": "A", "shop_name": "Late"}]
+    orders = [*NEXT_DAY["shop_orders"], {"id": 20, "shop_id": 2, "net_sales": 5}]
+    tables = NEXT_DAY | {"shops": shops, "shop_orders": orders}
+    run = Run(source_of(spark, **tables), warehouse, 2)
+    refresh(run.source, warehouse)
+    publish_text = Folder.publish_text
+
+    def stop(folder: Folder, *arguments) -> None:
+        if folder.path.endswith(stop_at):
+            raise OSError("stopped")
+        publish_text(folder, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "publish_text", stop)
+        consolidate_shops(run)
+    assert check_integrity(warehouse).where("rule = 'known shop_key' AND violations > 0").isEmpty()
+    assert consolidate_shops(run) == 2
+
+    orders.append({"id": 21, "shop_id": 0, "net_sales": 7})
+    run = Run(source_of(spark, **tables), warehouse, 3)
+    assert [step.rows_affected for step in refresh(run.source, warehouse)] == [0] * 6 + [1, 0]
+    written = files_under(tmp_path)
+    assert consolidate_shops(run) == 0 and files_under(tmp_path) == written
+    assert bag(consolidated_shops(warehouse)) == bag(
+        [
+            (1, "Late", "N-1", None, 3, 5, 4, 12),
+            (3, None, "N-1", None, 1, 0, 0, 0),
+            (4, None, "N-9", None, 1, 0, 0, 0),
+        ]
+    )
+
+
+def test_stars_differ_by_their_values_and_links_but_not_by_their_keys(
+    spark, first_day_folder, warehouse
+):
+    def alter(table, keep: str = "true", **columns: str) -> None:
+        stored = warehouse.open(table)
+        altered = {name: F.expr(sql) for name, sql in columns.items()}
+        stored.replace(stored.read().where(keep).withColumns(altered))
+
+    alter(DIM_SHOP, shop_key="shop_key + 50", load_run="9")
+    alter(DIM_DISTRIBUTOR_SHOP, shop_key="shop_key + 50")
+    alter(
+        FACT_SHOP_ORDERS,
+        keep="shop_order_id != 12",
+        shop_key="shop_key + IF(shop_order_id = 13, 51, 50)",
+        order_status="IF(shop_order_id = 13, 'pending', order_status)",
+    )
+    alter(FACT_SHOP_TRANSACTIONS, delivery_agent_name="coalesce(delivery_agent_name, 'Ed Loe')")
+    assert bag(compare_stars(spark, first_day_folder, warehouse)) == bag(
+        [
+            ("fact_shop_orders", 12, None, "only_old", None),
+            ("fact_shop_orders", 13, None, "changed", "order_status,shop_key"),
+            ("fact_shop_transactions", 2, None, "only_old", None),
+            ("fact_shop_transactions", 2, "Ed Loe", "only_new", None),
+        ]
+    )
+
+
+def test_a_closed_month_never_changes(spark, tmp_path):
+    def edit(edit_id: int, made: str, arrived: str, **columns) -> dict:
+        times = {"changed_at": f"2024-{made}", "synced_at": f"2024-{arrived}"}
+        return {"id": edit_id, "shop_order_id": 1, **times, **columns}
+
+    def close(month: int | None) -> list[tuple]:
+        source = source_of(spark, shop_orders=orders, shop_order_changes=edits * 2)
+        journal = month_end_close(spark, source, month and date(2024, month, 1), tmp_path)
+        shown = ["month(posting_month)", "source_id", "posted_amount", "booked_amount"]
+        return sorted(journal.selectExpr(*shown).collect())
+
+    orders = [{"id": 1, "net_sales": 100, "synced_at": "2024-02-29 23:59:59"}]
+    edits = [
+        edit(1, "01-20", "01-20", net_sales=90),
+        edit(2, "01-10", "03-01", net_sales=5),
+        edit(3, "04-01", "04-01", is_deleted=True),
+        edit(4, "04-01", "12-31", net_sales=70),
+    ]
+    assert close(3) == [(2, 1, 90, 90)]
+    written = files_under(tmp_path)
+    orders.append({"id": 2, "net_sales": 8, "synced_at": "2024-01-05"})
+    assert close(3) == [(2, 1, 90, 90)] and files_under(tmp_path) == written
+    assert close(None) == [(2, 1, 90, 90), (4, 1, -90, 0), (4, 2, 8, 8), (12, 1, 70, 70)]
