@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import (
@@ -34,6 +34,7 @@ from starload.llm.arrays import (
     ranges,
     run_offsets,
 )
+from starload.llm.parcels import delivered, packed, unpacked
 from starload.llm.rows import KEY, broadcast_if_few, bucket_count, keyed, restored
 from starload.operators.joins import attach, lookup
 from starload.sources.scratch import materialize
@@ -137,27 +138,27 @@ def _level(texts: DataFrame, lengths: Sequence[int], windows: int, only_later: b
     probe_count = 2 * windows // (lengths[0] // 2 + 2) if len(lengths) > 1 else windows
     buckets = bucket_count(texts.sparkSession, probe_count, PROBES_PER_TASK)
 
+    def parcelled(probes: np.ndarray, hits: np.ndarray) -> pa.RecordBatch:
+        return packed(buckets, probes=(probes, "hash"), hits=(hits, "version"))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, PORTION_BYTES):
-            yield _parcels(*_compare(_probes(portion, lengths), only_later), buckets)
+            yield parcelled(*_compare(_probes(portion, lengths), only_later))
 
     def compare(parcels: pa.Table) -> pa.Table:
-        probes, hits = _compare(_unpacked(parcels["probes"], _PROBE), only_later)
-        hits = np.concatenate([hits, _unpacked(parcels["hits"], _SPAN)])
-        return pa.table(_parcels(probes[:0], hits, buckets))
+        probes, hits = _compare(unpacked(parcels["probes"], _PROBE), only_later)
+        hits = np.concatenate([hits, unpacked(parcels["hits"], _SPAN)])
+        return pa.table(parcelled(probes[:0], hits))
 
     def gather(parcels: pa.Table) -> pa.Table:
-        spans = _joined(_unpacked(parcels["hits"], _SPAN))
+        spans = _joined(unpacked(parcels["hits"], _SPAN))
         offsets = run_offsets(spans["id"], spans["version"])
         starts, ends = (pa.ListArray.from_arrays(offsets, spans[edge]) for edge in ("start", "end"))
         key = {name: spans[name][offsets[:-1]] for name in KEY}
         return pa.table(key | {"starts": starts, "ends": ends})
 
-    def dealt(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
-
-    by_hash = dealt(texts.select(*KEY, "text", "starts", "ends").mapInArrow(send, _PARCELS))
-    by_text = dealt(by_hash.applyInArrow(compare, _PARCELS))
+    sent = texts.select(*KEY, "text", "starts", "ends").mapInArrow(send, _PARCELS)
+    by_text = delivered(delivered(sent, buckets).applyInArrow(compare, _PARCELS), buckets)
     return by_text.applyInArrow(gather, "id long, version long, starts array<int>, ends array<int>")
 
 
@@ -232,22 +233,6 @@ def _unions(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return firsts, np.maximum.reduceat(ends, firsts)
 
 
-def _parcels(probes: np.ndarray, hits: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A row per bucket that gets anything: probes go by their hash, and hits by their text."""
-    places = [(probes["hash"] % buckets).view(np.int64), hits["version"] % buckets]
-    used = np.unique(np.concatenate(places))
-    columns = [used.astype(np.int32)]
-    for records, place in zip((probes, hits), places):
-        order = np.argsort(place.astype(np.min_scalar_type(buckets)), kind="stable")
-        offsets = np.searchsorted(place[order], np.append(used, buckets))
-        columns.append(binary_array(records.take(order), offsets))
-    return pa.record_batch(columns, ["bucket", "probes", "hits"])
-
-
-def _unpacked(parcels: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels.to_pylist()), layout)
-
-
 def _spans_of(starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, ...]:
     """The row, start and end of every span in two columns of lists."""
     return owners_of(list_offsets(starts)), starts.flatten().to_numpy(), ends.flatten().to_numpy()

@@ -52,8 +52,8 @@ ODD_ROWS = [
 def odd_documents(spark: SparkSession) -> DataFrame:
     """``ODD_ROWS`` with null and repeated sources and languages, and the ``CLASHING`` columns."""
     extras = {name: F.lit(f"own {name}") for name in CLASHING}
-    sites = {"source": F.expr("IF(doc_id > 4, 'a', NULL)"), "lang": F.expr("nullif(doc_id, 4) || ''")}
-    return documents(spark, ODD_ROWS).withColumns(sites | extras)
+    source, lang = F.expr("IF(doc_id > 4, 'a', NULL)"), F.expr("string(nullif(doc_id, 4))")
+    return documents(spark, ODD_ROWS).withColumns({"source": source, "lang": lang} | extras)
 
 
 def assert_columns_survive(result: DataFrame, *replaced: str) -> None:

@@ -33,7 +33,8 @@ def test_a_parse_does_not_depend_on_the_texts_beside_it():
 
 def test_likeness_follows_the_share_of_common_text(spark):
     a, b, c = (prose(1_500, seed) for seed in "abc")
-    pairs = [(a, a, 1), (None, "", 1), (a + b, b + a, 1), (a + b, b + c, 1 / 3), (a, b, 0), (a, "", 0)]
+    pairs = [(a, a, 1), (None, "", 1), (a + b, b + a, 1), (a + b, b + c, 1 / 3)]
+    pairs += [(a, b, 0), (a, "", 0)]
     rows = frame(spark, "one string, other string, share double", pairs)
     found = rows.select(likeness(fingerprint("one"), fingerprint("other")), "share").collect()
     assert [row[0] for row in found] == pytest.approx([row.share for row in found], abs=0.1)

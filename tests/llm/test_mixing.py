@@ -1,7 +1,5 @@
 from collections import defaultdict
 
-import pytest
-
 from starload.llm.mixing import Level, leaf_quotas, mix_sources
 from tests.builders import bag, frame
 from tests.comparison import assert_scalable_plan
@@ -39,8 +37,8 @@ def test_a_budget_beyond_all_epochs_takes_all_but_what_has_no_weight(spark):
 def test_each_leaf_gives_whole_epochs_and_then_the_shortest_prefix(spark, as_if_large):
     sources = ["hot"] * 7 + ["small", None, None]
     rows = [(at, "w " * (1 + at % 9), sources[at % 10]) for at in range(600)]
-    table, levels = frame(spark, "doc_id bigint, text string, source string", rows), [Level("source")]
-    expected, taken = [], defaultdict(int)
+    table = frame(spark, "doc_id bigint, text string, source string", rows)
+    levels, expected, taken = [Level("source")], [], defaultdict(int)
     for row in mix_sources(table, levels, share=3, max_epochs=3).sort("epoch", "draw").collect():
         if taken[row.source] < 800:
             taken[row.source] += len(row.text.split())

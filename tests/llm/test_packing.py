@@ -63,12 +63,14 @@ def test_instructions_stay_whole_and_within_all_three_limits(spark):
     # The prompts and answers are made up for this test.
     rows = [(at, prose(at * 7 % 30, -at), prose(at * 11 % 20, at)) for at in range(300)]
     rows += [(300, prose(200, "long prompt"), prose(200, "long answer")), (301, None, None)]
-    examples, limits = frame(spark, "doc_id bigint, ask string, text string", rows), Limits(256, 4, 96)
+    examples = frame(spark, "doc_id bigint, ask string, text string", rows)
+    limits = Limits(tokens=256, segments=4, loss_tokens=96)
     pieces = pack_examples(examples, VOCABULARY, 1, limits, prompt_column="ask").collect()
     sequences_of(pieces, limits)
     for doc_id, prompt, answer in rows:
         own = sorted((piece for piece in pieces if piece.doc_id == doc_id), key=lambda p: p.start)
-        assert unpacked(b"".join(piece.ids for piece in own)) == ids_of(prompt) + ids_of(answer) + [1]
+        ids = unpacked(b"".join(piece.ids for piece in own))
+        assert ids == ids_of(prompt) + ids_of(answer) + [1]
         assert sum(piece.loss_tokens for piece in own) == len(ids_of(answer)) + 1
         assert len(own) == 1 or doc_id == 300
 

@@ -35,7 +35,8 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, monkeypatch):
 
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_odd_and_empty_tables_go_through_all_stages(spark, tmp_path, rows):
-    spark.range(0).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    no_labels = spark.range(0).selectExpr("id AS doc_id", "1 AS quality")
+    no_labels.write.parquet(f"{tmp_path}/labels.parquet")
     docs = odd_documents(spark).where(str(rows == "odd"))
     *filters, (_, pack) = corpus_pipeline.STAGES
     for _, stage in filters:

@@ -60,7 +60,8 @@ def test_sites_that_differ_only_by_chance_are_shrunk_to_the_corpus(spark):
 def test_the_sample_is_bounded_and_skips_labels_that_teach_nothing(spark):
     labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 0), (6, 1)]
     tables = odd_documents(spark), frame(spark, LABELS, labels)
-    assert bag(labelled_sample(*tables, "quality", 9, "doc_id", "text"), "label") == {(0,): 1, (1,): 2}
+    sample = labelled_sample(*tables, "quality", 9, "doc_id", "text")
+    assert bag(sample, "label") == bag(zip([1, 0, 1]))
     assert labelled_sample(*tables, "quality", 2, "doc_id", "text").count() == 2
 
 

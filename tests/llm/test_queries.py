@@ -41,7 +41,8 @@ def test_packed_pieces_have_the_right_checksums_and_little_padding(spark, folder
 
 
 def test_shard_places_describe_every_text(spark, folder, texts):
-    expected = [(at, len(text.encode()) + 8, zlib.crc32(text.encode())) for at, text in texts.items()]
+    encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded.items()]
     assert bag(queries.shard_places(spark, folder), "doc_id", "size", "text_crc32") == bag(expected)
 
 

@@ -12,7 +12,10 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     def windows(own: list[bytes]) -> list[tuple]:
         return [tuple(own[at : at + window]) for at in range(len(own) - window + 1)]
 
-    split = [(2**63 if id_ is None else id_, id_, (text or "").encode().split()) for id_, text in rows]
+    split = [
+        (2**63 if doc_id is None else doc_id, doc_id, (text or "").encode().split())
+        for doc_id, text in rows
+    ]
     first = defaultdict(lambda: 2**63)
     for rank, _, own in split:
         for run in windows(own):
@@ -63,7 +66,7 @@ def test_a_whole_window_goes_and_what_stays_keeps_its_spacing(spark):
 
 def test_doubling_goes_on_until_no_candidate_survives(spark):
     lengths = [49, 50, 99, 100, 450]
-    rows = [(2 * n + copy, " ".join([f"c{copy}", *words(n, n)])) for n in lengths for copy in (0, 1)]
+    rows = [(2 * n + at, " ".join([f"c{at}", *words(n, n)])) for n in lengths for at in (0, 1)]
     found = mapping(longest_repeats(documents(spark, rows)), "doc_id", "repeat_words")
     assert [found[2 * n + copy] for copy in (0, 1) for n in lengths] == [0, 50, 50, 100, 400] * 2
 

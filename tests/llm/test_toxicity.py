@@ -27,7 +27,8 @@ def test_held_out_documents_are_classified_without_their_labels_being_seen(spark
 
     flipped = labels.join(scores, "doc_id").selectExpr("doc_id", "toxic ^ int(held_out) AS toxic")
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, folder, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    reordered = read_table(spark, folder, "documents").repartition(3)
+    reordered.write.parquet(f"{tmp_path}/documents.parquet")
     again = toxicity_scores(spark, str(tmp_path))
     assert mapping(again, "doc_id", "score") == pytest.approx(mapping(scores, "doc_id", "score"))
 
@@ -62,4 +63,5 @@ def test_odd_rows_are_all_scored(spark, model):
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (4, 0), (6, None)], 0)])
 def test_labels_without_both_kinds_give_one_score_to_all(spark, labels, score):
     model = train_toxicity_model(odd_documents(spark), frame(spark, LABELS, labels))
-    assert model.scores(pa.array(["", HARMLESS])).to_pylist() == pytest.approx([score] * 2, abs=0.01)
+    scores = model.scores(pa.array(["", HARMLESS])).to_pylist()
+    assert scores == pytest.approx([score] * 2, abs=0.01)

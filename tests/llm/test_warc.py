@@ -73,7 +73,8 @@ def test_equal_payloads_are_stored_once_and_revisited(spark, as_if_large, tmp_pa
             (5, None, "response", b"b", None),
         ]
     )
-    equal = records.where(F.col("payload_digest") == b32encode(sha1(html.encode()).digest()).decode())
+    digest = b32encode(sha1(html.encode()).digest()).decode()
+    equal = records.where(F.col("payload_digest") == digest)
     targets = equal.selectExpr("coalesce(headers['warc-refers-to'], headers['warc-record-id']) id")
     assert list(bag(targets).values()) == [3]
     with pytest.raises(FileExistsError):
