@@ -156,7 +156,7 @@ def _offer(parser: argparse.ArgumentParser, choices: Mapping[str, Callable]) ->
 
 def _parser() -> argparse.ArgumentParser:
     source, database, folder, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    settings_help = "JSON file with a database's options, connections and identifier_quote"
+    settings_help = "JSON file with a database's options, connections and other settings"
     source.add_argument("--source", required=True, help=LOCATION_HELP)
     source.add_argument("--source-settings", type=Path, help=settings_help)
     source.add_argument("--source-queries", type=Path, help="JSON file with a SELECT per table")

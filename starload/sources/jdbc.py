@@ -1,5 +1,6 @@
 """Relational databases as sources and load targets."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
@@ -8,6 +9,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.errors import IncompleteWrite, UnreadableTable
@@ -28,13 +30,15 @@ class Database:
     """How to reach a database.
 
     ``options`` are Spark JDBC options and connection properties, such as ``user`` and
-    ``password``. ``connections`` is how many the database is asked to serve at once.
+    ``password``. ``connections`` is how many the database is asked to serve at once. Set
+    ``finite_only`` for a database that refuses NaN and infinity, to store them as null.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     identifier_quote: str = '"'
+    finite_only: bool = False
     _cuts: dict[tuple[str, str], list[int]] = field(
         default_factory=dict, init=False, repr=False, compare=False
     )
@@ -59,6 +63,10 @@ class Database:
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Insert rows over several connections, each of which commits on its own."""
+        if self.finite_only:
+            floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+            finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in floats}
+            rows = rows.withColumns(finite)
         options = {**self._options(), "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, mode="append", properties=options)
 
