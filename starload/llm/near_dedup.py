@@ -9,6 +9,7 @@ Pairs are never listed, so that a huge group of copies costs about as much as it
 1. Equal bags of shingles become one node.
 2. Each node is verified against one pivot of its buckets. That already connects most copies.
 3. Buckets that still hold several classes are searched by signature for classes that may be linked.
+   A crowded one first loses the nodes that have too many shingles of their own to be linked at all.
 4. Those classes form neighbourhoods, in which the texts are compared exactly.
 
 The last two steps work on tiles of bounded size, skip whatever is connected already, and return
@@ -27,14 +28,15 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import binary_array, by_portion
 from starload.llm.bag_minhash import SLOTS, BagIndex, Bags
+from starload.llm.isolation import isolated_nodes
 from starload.llm.rows import KEY, broadcast_if_few, joinable, keyed, restored
 from starload.operators.graph import connected_components
-from starload.operators.joins import attach, having, lacking, lookup
-from starload.sources.scratch import materialize
+from starload.operators.joins import attach, flag, having, lacking, lookup
+from starload.sources.scratch import materialize, release
 
 # How often the bands, and the comparison of signatures, may each miss a pair at the threshold.
 MISS_CHANCE = 4e-6
-SIGNATURES_PER_BLOCK = 2048
+SIGNATURES_PER_BLOCK = 512
 TEXT_PER_BLOCK = 1 << 20
 # So many links are connected within a task; more take several passes over the cluster.
 LINKS_PER_TASK = 1_000_000
@@ -114,7 +116,7 @@ def _classes(rows: DataFrame, nearness: Nearness) -> DataFrame:
 
     by_pivot = _components(_pivot_links(members, texts, nearness))
     buckets = _relabelled(members, by_pivot, "node", "label").withColumn("size", F.lit(1))
-    signatures = nodes.select("node", "signature")
+    buckets, signatures = _thinned(buckets, texts, nearness), nodes.select("node", "signature")
     maybe = _links_within(buckets, signatures, SIGNATURES_PER_BLOCK, _by_signature(nearness))
 
     labelled = _relabelled(texts.select("node", "size"), by_pivot, "node", "label")
@@ -123,6 +125,8 @@ def _classes(rows: DataFrame, nearness: Nearness) -> DataFrame:
 
     nodes = _relabelled(nodes.drop("signature"), by_pivot, "node", "label")
     nodes = _relabelled(nodes, _components(sure), "label", "label")
+    release(members)
+    release(texts)
     classes = nodes.groupBy("label").agg(
         F.min(F.struct(*KEY, "node", "doc_id")).alias("keeper"), F.sum("copies").alias("class_size")
     )
@@ -175,6 +179,21 @@ def _pivot_links(members: DataFrame, texts: DataFrame, nearness: Nearness) -> Da
     return both.where(is_near).select("node", "pivot")
 
 
+def _thinned(buckets: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
+    """Take isolated nodes out of the buckets whose tiles would otherwise grow with the square."""
+    crowded = _group_sizes(buckets).where(f"total - main.size > {SIGNATURES_PER_BLOCK}")
+    crowded = joinable(crowded.select("group"))
+    if crowded.isEmpty():
+        return buckets
+    buckets = flag(buckets, crowded, "group", name="is_crowded", skewed=True)
+    crowd = joinable(buckets.where("is_crowded").select("node", "label").distinct())
+    texts = attach(texts, crowd, "node")
+    text_bytes = texts.agg(F.sum("size")).first()[0]
+    isolated = isolated_nodes(texts, text_bytes, nearness.shingle_words, nearness.threshold)
+    buckets = flag(buckets, joinable(isolated), "node", name="is_isolated")
+    return buckets.where("NOT (is_crowded AND is_isolated)")
+
+
 def _by_signature(nearness: Nearness) -> Comparison:
     enough = nearness.agreeing_slots
 
@@ -214,11 +233,8 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     A small group is one tile. A large one is cut into blocks by ``size``, and a tile is two blocks.
     The group's main label has blocks of its own, which need not meet each other.
     """
-    sizes = members.groupBy("group", "label").agg(F.sum("size").alias("size"))
-    groups = sizes.groupBy("group").agg(
-        F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("total")
-    )
-    mixed = groups.where("total > main.size").selectExpr(
+    mixed = _group_sizes(members).where("total > main.size")
+    layouts = mixed.selectExpr(
         "`group`",
         "main.label AS main_label",
         f"ceil((total - main.size) / {block_size}) AS open_blocks",
@@ -230,7 +246,7 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
     partners = F.expr("sequence(0, open_blocks + if(block < open_blocks, main_blocks, 0) - 1)")
     return (
-        attach(members, joinable(mixed), "group", skewed=True)
+        attach(members, joinable(layouts), "group", skewed=True)
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -238,6 +254,13 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _group_sizes(members: DataFrame) -> DataFrame:
+    """Each group's ``total`` size, and the size and label of its ``main`` class."""
+    sizes = members.groupBy("group", "label").agg(F.sum("size").alias("size"))
+    main = F.max(F.struct("size", "label")).alias("main")
+    return sizes.groupBy("group").agg(main, F.sum("size").alias("total"))
+
+
 def _spanning_links(
     labels: np.ndarray, linked_to: Callable[[int], np.ndarray]
 ) -> Iterator[tuple[int, int]]:

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from starload.llm.bag_minhash import BagIndex, Bags
+from starload.llm.isolation import isolated_nodes
 from starload.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicate_classes
-from tests.builders import bag, mapping
+from tests.builders import bag, frame, mapping
 from tests.llm.corpora import assert_columns_survive, documents, odd_documents, words
 
 
@@ -73,6 +74,14 @@ def test_the_index_gives_exact_similarities(hard_corpus):
         assert index.similarities(at).tolist() == [similarity(bags[at], other) for other in bags]
 
 
+def test_only_texts_with_over_a_fifth_of_their_own_are_isolated(spark):
+    rows = [(own, own, " ".join(words(84, "notice") + words(own, own))) for own in range(10, 40)]
+    rows.append((99, 99, rows[-1][2] + " more"))
+    texts = frame(spark, "node bigint, label bigint, text string", rows).repartition(3)
+    found = {row.node for row in isolated_nodes(texts, 0, 5, 0.8).collect()}
+    assert set(range(23, 39)) <= found <= set(range(21, 39))
+
+
 @pytest.mark.parametrize("plans", ["small", "large"])
 def test_classes_are_those_of_comparing_all_pairs(spark, request, hard_corpus, plans):
     if plans == "large":
