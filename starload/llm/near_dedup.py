@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from starload.llm.arrays import binary_array, by_portion
 from starload.llm.bag_minhash import SLOTS, BagIndex, Bags
 from starload.llm.isolation import isolated_nodes
-from starload.llm.rows import KEY, broadcast_if_few, joinable, keyed, restored
+from starload.llm.rows import KEY, available_tasks, broadcast_if_few, joinable, keyed, restored
 from starload.operators.graph import connected_components
 from starload.operators.joins import attach, flag, having, lacking, lookup
 from starload.sources.scratch import materialize, release
@@ -217,14 +217,23 @@ def _links_within(
 ) -> DataFrame:
     """Enough links between labels to connect all that ``comparison`` connects within a group."""
 
-    def search(tile: pa.Table) -> pa.Table:
-        linked_to = comparison(tile["payload"].combine_chunks())
-        links = list(_spanning_links(tile["label"].to_numpy(), linked_to))
-        one, other = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"one": one, "other": other})
-
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [
+                link
+                for labels, own in zip(batch["label"], batch["payload"])
+                for link in _spanning_links(labels.values.to_numpy(), comparison(own.values))
+            ]
+            one, other = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"one": one, "other": other})
+
+    # Tiles take far longer than their bytes suggest, so Spark must not merge them into few tasks.
+    tile, tasks = ["group", "low", "high"], available_tasks(members.sparkSession)
     loaded = attach(_tiles(members, block_size), payloads.toDF("node", "payload"), "node")
-    return loaded.groupBy("group", "low", "high").applyInArrow(search, "one long, other long")
+    together = F.collect_list(F.struct("label", "payload")).alias("members")
+    tiles = loaded.repartition(tasks, *tile).groupBy(tile).agg(together)
+    found = tiles.select("members.label", "members.payload")
+    return found.mapInArrow(search, "one long, other long")
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:

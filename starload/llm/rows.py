@@ -64,7 +64,10 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def available_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bucket_count(spark: SparkSession, items: int, items_per_bucket: int) -> int:
     """Enough buckets to keep each within a task's memory and the whole cluster busy."""
-    available = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(available, -(-items // items_per_bucket))
+    return max(available_tasks(spark), -(-items // items_per_bucket))
