@@ -47,10 +47,14 @@ def consolidate_shops(run: Run) -> int:
     append_new(retired, retirements, "shop_id")
 
     def to_survivors(rows: DataFrame) -> DataFrame:
-        moves = lookup(rows, leaving.select("shop_key", "survivor_key"), "shop_key")
-        key, has_moved = F.coalesce("survivor_key", "shop_key"), F.isnotnull("survivor_key")
-        return moves.withColumns({"shop_key": key, CHANGED: has_moved})
-
+        heirs = leaving.selectExpr("shop_key", "struct(survivor_key AS shop_key, survivor_id) heir")
+        links = [name for name in ("shop_key", "survivor_id") if name in rows.columns]
+        moved = {name: F.coalesce(f"heir.{name}", name) for name in links}
+        return lookup(rows, heirs, "shop_key").withColumns({**moved, CHANGED: F.isnotnull("heir")})
+
+    # A former survivor can leave too, if codes are now compared less strictly.
+    if retired.exists:
+        retired.update(to_survivors, ["shop_key", "survivor_id"])
     for table in (DIM_DISTRIBUTOR_SHOP, FACT_SHOP_ORDERS):
         moved = run.warehouse.open(table).update(to_survivors, ["shop_key"])
         log.info("run %d: moved %d rows of %s to surviving shops", run.number, moved, table.name)
