@@ -21,6 +21,9 @@ from starload.operators.joins import attach, lookup
 from starload.operators.running import cumulate, running_sum
 from starload.sources.scratch import materialize
 
+# One leaf may hold much of a corpus, so even a small corpus is ordered in even slices.
+MIN_ROWS_PER_TASK = 100
+
 
 @dataclass(frozen=True)
 class Level:
@@ -88,8 +91,9 @@ def mix_sources(
 
     last_epoch = attach(outline, parts, "path", skewed=True).where("due > 0")
     last_epoch = last_epoch.select("path", "due", "tokens", draw("whole_epochs").alias("draw"))
+    so_far = {"so_far": running_sum("tokens")}
     last_draws = (
-        cumulate(last_epoch, {"so_far": running_sum("tokens")}, ["draw"], ["path"])
+        cumulate(last_epoch, so_far, ["draw"], ["path"], min_rows_per_task=MIN_ROWS_PER_TASK)
         .where("so_far - tokens < due")
         .groupBy("path")
         .agg(F.max("draw").alias("last_draw"))
