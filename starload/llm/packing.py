@@ -89,6 +89,7 @@ def pack_examples(
             sequences = list(fill_sequences(whole, limits, max_padding))
             yield _piece_rows(pool["doc_id"], ids, whole, sequences, next_id)
             next_id += len(sequences)
+            pa.default_memory_pool().release_unused()
 
     rows = keyed(examples, id_column, text_column, prompt=or_empty(prompt_column or F.lit("")))
     ordered = rows.select("doc_id", *KEY, "prompt", "text").sortWithinPartitions(*KEY, "prompt")
