@@ -13,7 +13,7 @@ from starload.llm.mixing import mix_sources
 from starload.llm.near_dedup import drop_near_duplicates
 from starload.llm.quality import drop_low_quality, train_quality_model
 from starload.llm.queries import HOST, PATH, mixture_levels, pack_documents, read_table
-from starload.sources.scratch import materialize
+from starload.sources.scratch import materialize, release
 
 # The share of the cleaned corpus's words that the mixture takes. What it leaves out is its room to
 # reach the target weights without repeating a document.
@@ -58,7 +58,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing what each keeps as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = given = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if before is not given:
+            release(before)
     return STAGES[-1][1](spark, docs, sf_dir)
