@@ -4,6 +4,7 @@ Tasks stream their archives through Arrow's file systems, so none is ever held i
 """
 
 import hashlib
+import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starload.llm.rows import joinable, keyed, or_empty
-from starload.operators.joins import lookup
+from starload.operators.joins import having, lookup
 from starload.sources.folder import Folder
 from starload.sources.scratch import materialize
 
@@ -138,6 +139,25 @@ def read_archives(
     )
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit among ``records`` the payload of its response. Other records stay as is.
+
+    The response is the one whose id the revisit refers to or, if it names none, one with the digest
+    that it states. A revisit whose response is missing or damaged keeps a null payload, and gets a
+    ``problem``. The records are read three times, so store them first if the archives are remote.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    reference = F.coalesce(F.col("headers")["warc-refers-to"], "payload_digest")
+    revisits = materialize(records.where(is_revisit).drop("payload").withColumn("name", reference))
+    names = F.explode(F.array(F.col("headers")["warc-record-id"], "payload_digest")).alias("name")
+    responses = records.where("record_type = 'response'").select(names, "payload")
+    revisited = having(responses, joinable(revisits.select("name").distinct()), "name", skewed=True)
+    payloads = revisited.groupBy("name").agg(F.min("payload").alias("payload"))
+    problem = F.when(F.isnull("payload"), "the revisited response is missing")
+    resolved = lookup(revisits, payloads, "name", skewed=True).withColumn("problem", problem)
+    return records.where(~is_revisit).union(resolved.select(records.columns))
+
+
 def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
     """The records of one archive, from first to last."""
     members = _Members(stream)
@@ -198,8 +218,8 @@ def _parse(record: bytes) -> dict:
         raise DamagedRecord("not a WARC record")
     headers, rest = _split_headers(record)
     block = rest.removesuffix(_BLANK_LINE)
-    stated_length = headers.get("content-length", "")
-    if len(block) == len(rest) or not stated_length.isdecimal() or int(stated_length) != len(block):
+    stated = re.fullmatch(r"0*([0-9]{1,19})", headers.get("content-length", ""))
+    if len(block) == len(rest) or not stated or int(stated[1]) != len(block):
         raise DamagedRecord("Content-Length does not frame the block")
     _verify(headers, "warc-block-digest", block)
 

@@ -7,7 +7,7 @@ from io import BytesIO
 import pytest
 from pyspark.sql import functions as F
 
-from starload.llm.warc import read_archives, read_records, write_archives
+from starload.llm.warc import read_archives, read_records, resolve_revisits, write_archives
 from tests.builders import bag, frame
 from tests.llm.corpora import ODD_ROWS, odd_documents
 
@@ -56,6 +56,42 @@ def test_a_damaged_record_is_reported_and_its_neighbours_are_read(problem):
     assert problem in damaged["problem"]
 
 
+def test_a_length_of_thousands_of_digits_is_judged_by_its_value():
+    # Both lengths are made up for this test.
+    lengths = ["9" * 5_000, "0" * 5_000 + "3"]
+    absurd, padded = read(*[member(b"abc", Content_Length=length) for length in lengths])
+    assert "Content-Length" in absurd["problem"]
+    assert padded["payload"] == b"abc"
+
+
+def test_resolved_revisits_give_every_page_back(spark, as_if_large, tmp_path):
+    rows = [(at, "u", f"<p>{at % 20 if at % 3 else 'hot'}</p>") for at in range(90)]
+    rows += [(90, "u", None), (91, "u", ""), (None, "u", "<p>hot</p>"), rows[0], rows[3]]
+    write_archives(frame(spark, PAGES, rows).repartition(3), str(tmp_path))
+    resolved = summary(resolve_revisits(read_archives(spark, str(tmp_path))))
+    assert bag((page_id, payload, problem) for page_id, _, _, payload, problem in resolved) == bag(
+        (page_id, (html or "").encode(), None) for page_id, _, html in rows
+    )
+
+
+def test_a_revisit_falls_back_on_its_digest_and_reports_a_missing_response(spark, tmp_path):
+    digest = f"sha1:{b32encode(sha1(b'abc').digest()).decode()}"
+    members = [
+        member(b"abc", WARC_Type="response"),
+        member(b"", WARC_Type="revisit", WARC_Payload_Digest=digest),
+        member(b"", WARC_Type="revisit", WARC_Refers_To="<urn:elsewhere>"),
+        DAMAGE["not a WARC"],
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    resolved = resolve_revisits(read_archives(spark, str(tmp_path))).sort("offset")
+    assert resolved.select("payload", "problem").collect() == [
+        (b"abc", None),
+        (b"abc", None),
+        (None, "the revisited response is missing"),
+        (None, "not a WARC record"),
+    ]
+
+
 @pytest.mark.parametrize("streamed", [True, False])
 def test_equal_payloads_are_stored_once_and_revisited(spark, as_if_large, tmp_path, streamed):
     # The pages are made up, and so is the attempt to smuggle in a header.
