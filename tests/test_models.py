@@ -158,6 +158,29 @@ def test_payment_matches_beat_equal_amounts_without_seeing_the_links(spark, samp
     assert misses < 0.4 * (known.same_amount != known.shop_order_id).sum()
 
 
+def test_an_old_order_is_found_behind_many_of_its_amount_and_many_of_its_agent(spark):
+    agents = [{"id": at, "qr_code": f"QR-{at}"} for at in range(20)]
+    orders, payments = [], []
+    for at in range(400):
+        agent, amount = at % 20, 100 + at // 20
+        order = {"id": at, "order_date": datetime(2025, 1, 1) + timedelta(hours=at)}
+        orders.append(order | {"delivery_agent_id": agent, "order_amount_to_pay": amount})
+        payments.append(
+            {
+                "id": at,
+                "shop_order_id": at,
+                "order_status": "Paid",
+                "amount": amount,
+                "delivery_qr_code": f"QR-{agent}",
+                "synced_at": "2025-06-01" if at % 3 else "2025-08-01",
+            }
+        )
+    tables = {"app_users": agents, "shop_orders": orders, "shop_order_transactions": payments}
+    found = match_unapplied_payments(spark, source_of(spark, **tables))
+    suggested = mapping(found, "shop_transaction_id", "suggested_order_id")
+    assert suggested == {at: at for at in range(0, 400, 3)}
+
+
 @pytest.mark.parametrize("tables", ["sample", "messy", "one spot", "lattice"])
 def test_zones_are_settled_and_no_worse_than_a_grid(spark, sample, messy_folder, tables):
     lattice = [{"id": at, "lat": 1.0 + at // 18, "lon": 1.0 + at % 18} for at in range(18 * 18)]
