@@ -60,6 +60,7 @@ def mix_sources(
     share: float = 1.0,
     max_epochs: float = 1.0,
     tokens: ColumnOrName | None = None,
+    columns: Sequence[str] | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     seed: int = 0,
@@ -72,12 +73,17 @@ def mix_sources(
 
     A row with null or no tokens costs nothing and is drawn like any other, but a leaf without any
     tokens gives no rows. Rows with the same id and text are drawn together. Only ids and counts are
-    ordered; the texts are then filtered where they lie.
+    ordered; the texts are then filtered where they lie. For a manifest, name the few ``columns`` to
+    return: they are stored beside the counts, and the texts are read just once.
     """
     count = word_count(text_column) if tokens is None else F.greatest(tokens, F.lit(0))
     path = F.array(*[as_column(level.key).cast("string") for level in levels])
     rows = keyed(documents, id_column, text_column, path=path, tokens=count.cast("long"))
-    outline = materialize(rows.select("path", "version", "tokens"))
+    if columns is None:
+        outline = materialize(rows.select("path", "version", "tokens"))
+    else:
+        narrowed = F.struct(*[F.col("row")[name].alias(name) for name in columns]).alias("row")
+        outline = rows = materialize(rows.select("path", "version", "tokens", narrowed))
     supplies = materialize(outline.groupBy("path").agg(F.sum("tokens").alias("supply")))
     quotas = leaf_quotas(supplies, levels, budget=budget, share=share, max_epochs=max_epochs)
     parts = joinable(

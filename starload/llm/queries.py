@@ -87,7 +87,8 @@ def mixture_levels() -> list[Level]:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """As many words as the corpus has, at the target weights, with no document more than twice."""
-    mixture = mix_sources(read_table(spark, folder, "documents"), mixture_levels(), max_epochs=2)
+    documents, listed = read_table(spark, folder, "documents"), ["doc_id", "lang", "source"]
+    mixture = mix_sources(documents, mixture_levels(), max_epochs=2, columns=listed)
     branch = [domain().alias("domain"), "lang", "source"]
     return mixture.select("doc_id", *branch, "tokens", "epoch", "draw")
 

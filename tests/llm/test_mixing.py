@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 from starload.llm.mixing import Level, leaf_quotas, mix_sources
+from starload.sources.scratch import store
 from tests.builders import bag, frame
 from tests.comparison import assert_scalable_plan
 from tests.llm.corpora import ODD_ROWS, assert_columns_survive, documents, odd_documents
@@ -60,5 +61,16 @@ def test_odd_rows_are_mixed_like_any_other(spark):
     assert bag(without_empty_leaves, "doc_id", "text") == bag(ODD_ROWS[3:])
 
 
+def test_a_manifest_lists_the_same_draws_without_going_back_to_the_texts(spark, tmp_path):
+    rows = store(odd_documents(spark), f"{tmp_path}/documents")
+    levels, listed = [Level("source")], ["doc_id", "source", "row"]
+    mixture = mix_sources(rows, levels, share=1.5, max_epochs=2)
+    manifest = mix_sources(rows, levels, share=1.5, max_epochs=2, columns=listed)
+    assert manifest.columns == [*listed, "tokens", "epoch", "draw"]
+    assert bag(manifest) == bag(mixture, *manifest.columns)
+    assert set(rows.inputFiles()) <= set(mixture.inputFiles())
+    assert set(rows.inputFiles()).isdisjoint(manifest.inputFiles())
+
+
 def test_an_empty_table_gives_an_empty_mixture(spark):
     assert mix_sources(documents(spark, []), [Level("text")], budget=10).collect() == []
