@@ -56,3 +56,10 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_exactly_the_six_ascii_blanks_are_ignored(spark):
+    points = [*range(0x100), 0x2003, 0x2020, 0x2028, 0x3000]
+    rows = [(-1, "ab"), *[(point, f" a{chr(point) * 2} b{chr(point)}") for point in points]]
+    groups = exact_duplicate_groups(documents(spark, rows)).where("group_size > 1")
+    assert {row.doc_id for row in groups.collect()} == {-1, *range(0x09, 0x0E), 0x20}
