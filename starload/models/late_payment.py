@@ -14,7 +14,7 @@ from starload.operators.joins import lookup
 from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.terms import dated_receipts, orders_with_terms, with_paid_in_time
 from starload.sources.operational import SourceLike, open_source
-from starload.sources.scratch import materialize, scratch_path, store
+from starload.sources.scratch import cached, materialize, scratch_path, store
 
 PARTIES = ("distributor_shop_id", "shop_id", "dist_center_id")
 FEATURES = ("log_amount", *(f"{party}_{kind}" for party in PARTIES for kind in ("late", "weight")))
@@ -43,7 +43,8 @@ class LatePaymentModel:
         )
         records = store(per_party, f"{path}/records")
         examples = _with_features(orders, records, own_outcome=F.col("was_late").cast("int"))
-        regression = Logistic.fit(examples, FEATURES, "was_late")
+        with cached(examples.select("was_late", *FEATURES)) as kept:
+            regression = Logistic.fit(kept, FEATURES, "was_late")
         regression.save(orders.sparkSession, path)
         return cls(records, regression)
 
