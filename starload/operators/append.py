@@ -21,12 +21,15 @@ from starload.functions.text import TextMode
 from starload.operators.id_sets import IdSet
 from starload.operators.joins import lacking
 from starload.operators.keys import assign_keys
+from starload.operators.running import task_count
 from starload.sources.frames import conform
 from starload.sources.scratch import cached
 from starload.sources.target import Target
 
 Transform = Callable[[DataFrame], DataFrame]
 
+MIN_ROWS_PER_FILE = 100_000
+
 
 def append_new(
     target: Target,
@@ -96,7 +99,11 @@ def append_derived(
         if not new.size:
             return 0
         with cached(derive(new.pick(batch))) as rows:
-            return 0 if rows.isEmpty() else target.append_counted(rows.hint("rebalance"), marks)
+            if rows.isEmpty():
+                return 0
+            count = rows.count()
+            target.append(rows.coalesce(task_count(target.spark, count, MIN_ROWS_PER_FILE)), marks)
+            return count
 
 
 def unstored_rows(target: Target, batch: DataFrame, business_id: str) -> DataFrame:

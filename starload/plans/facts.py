@@ -58,7 +58,11 @@ def with_collectors(payments: DataFrame, agents: DataFrame, rules: Rules) -> Dat
 
 
 def resolve_payments(payments: DataFrame, warehouse: Warehouse, rules: Rules) -> DataFrame:
-    """The fact's rows for the payments whose order and agent are stored, without copies."""
-    of_order = attach(payments, warehouse.keys(FACT_SHOP_ORDERS), "shop_order_id")
-    collected = with_collectors(of_order, warehouse.read(DIM_DELIVERY_AGENT), rules)
-    return collected.select(*FACT_SHOP_TRANSACTIONS.columns).distinct()
+    """The fact's rows for the payments whose order and agent are stored, without copies.
+
+    Copies name the same order. So orders are joined last, and one shuffle serves both steps.
+    """
+    order = FACT_SHOP_ORDERS.business_id
+    collected = with_collectors(payments, warehouse.read(DIM_DELIVERY_AGENT), rules)
+    of_order = attach(collected, warehouse.keys(FACT_SHOP_ORDERS), order)
+    return of_order.select(order, *FACT_SHOP_TRANSACTIONS.columns).distinct().drop(order)

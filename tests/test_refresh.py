@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from starload import RefreshFailed, Rules, Source, TextMode, Warehouse, refresh
 from starload.errors import SchemaMismatch
-from starload.plans import star
+from starload.plans import facts, star
 from starload.plans.loads import Run
 from starload.plans.replay import Replay, together
 from starload.quality.integrity import check_integrity
-from tests.builders import bag, files_under, jobs_run_by, mapping, source_of
+from tests.builders import (
+    bag,
+    executed_plan,
+    files_under,
+    jobs_run_by,
+    mapping,
+    settings,
+    source_of,
+)
 from tests.comparison import sample_folder
 from tests.small_business import FIRST_DAY, FIRST_DAY_COUNTS, NEXT_DAY, NEXT_DAY_COUNTS
 
@@ -152,3 +160,15 @@ def test_a_failure_among_loads_run_side_by_side_is_raised(spark):
 
     with pytest.raises(OSError, match="stopped"):
         Replay().perform(spark, source_of(spark), together(Run.load_agents, failing))
+
+
+def test_copies_of_payments_are_dropped_without_a_shuffle_of_their_own(spark, tmp_path):
+    run = Run(source_of(spark, **FIRST_DAY), Warehouse.in_folder(spark, tmp_path))
+    run.load_agents()
+    run.load_orders()
+    offered = run.offered(star.FACT_SHOP_TRANSACTIONS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = facts.resolve_payments(offered.union(offered), run.warehouse, run.rules)
+        after_last_join = executed_plan(rows).partition("Join")[0]
+        assert "Exchange" not in after_last_join
+        assert rows.count() == FIRST_DAY_COUNTS[-1]
