@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.id_sets import IdSet
 from starload.operators.joins import lookup
 from starload.operators.running import cumulate, running_max
 from starload.sources.scratch import materialize
 
 EDIT_ORDER = ("changed_at", "id")
+# The edits of so few rows are simply joined to the whole table.
+FEW_EDITED = 20_000
 
 
 def latest(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -25,11 +28,21 @@ def latest(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 def apply_latest(
     rows: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Give each row the ``columns``, nulls included, of the latest edit whose ``key`` is its id."""
+    """Give each row the ``columns``, nulls included, of the latest edit whose ``key`` is its id.
+
+    Where many rows are edited, a bitmap of their ids keeps the others out of the join's shuffle.
+    """
     edits = latest(changes, key, columns).select(key, F.struct(*columns).alias("_edit"))
     edit = F.col("_edit")
     edited = {name: F.when(edit.isNull(), F.col(name)).otherwise(edit[name]) for name in columns}
-    return lookup(rows, edits, key, by="id").withColumns(edited).drop("_edit")
+
+    def revised(some: DataFrame) -> DataFrame:
+        return lookup(some, edits, key, by="id").withColumns(edited).drop("_edit")
+
+    ids = IdSet.of(changes.select(F.col(key).alias("id")), "id")
+    if ids.size <= FEW_EDITED or not ids.is_broadcast:
+        return revised(rows)
+    return revised(ids.pick(rows)).unionByName(ids.omit(rows))
 
 
 def as_of_join(

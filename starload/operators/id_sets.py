@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import attach, having
+from starload.operators.joins import attach, having, lookup
 from starload.operators.ranges import collect_cells, overlaps, ranges_of
 from starload.sources.scratch import cached, materialize
 
@@ -31,12 +31,13 @@ class IdSet:
 
     ``size`` is the number of different ids other than null. ``is_regular`` says that each came
     from exactly one row, and that no row had a null. ``is_near`` holds for all of the ids and few
-    others, in a form that lets a scan skip files.
+    others, in a form that lets a scan skip files. ``is_broadcast`` says that the set is small
+    enough to be sent to the rows.
     """
 
     def __init__(self, words: DataFrame, key: str, cells: Sequence[dict]):
         self._words, self._key = words.select("_word", "_bits"), key
-        self._word_count = sum(cell["words"] for cell in cells)
+        self.is_broadcast = sum(cell["words"] for cell in cells) <= 2**BROADCAST_BITS
         self._ranges = ranges_of(cells, SKIPPABLE_WORDS)
         self.size = sum(cell["size"] for cell in cells)
         self.is_regular = not any(cell["irregular"] for cell in cells)
@@ -101,7 +102,7 @@ class IdSet:
         """
         key, words = self._key, self._words
         near = table.where(self.is_near)
-        if self._word_count <= 2**BROADCAST_BITS:
+        if self.is_broadcast:
             words = F.broadcast(words)
         else:
             span = self._ranges[-1][1] - self._ranges[0][0]
@@ -111,6 +112,12 @@ class IdSet:
         in_words = attach(near, words, "_word", by=_word(key), skewed=True)
         return in_words.where(_is_set(key)).drop("_bits")
 
+    def omit(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that :meth:`pick` leaves, which includes all with a null id."""
+        words = F.broadcast(self._words) if self.is_broadcast else self._words
+        beside = lookup(table, words, "_word", by=_word(self._key), skewed=True)
+        return beside.where(~_is_set(self._key).eqNullSafe(True)).drop("_bits")
+
 
 def pack_ids(differences: Sequence[Difference]) -> DataFrame:
     """``_bits`` per ``_word`` of each ``_set``, which is numbered by its place in the list.

@@ -2,10 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.columns import first_label
+from starload.operators.id_sets import IdSet
 from starload.plans.refresh import refresh
 from starload.plans.replay import TWO_RUNS, Replay
 from starload.plans.star import (
@@ -44,14 +45,17 @@ def rebuild_differences(
 def _differences(table: StarTable, old: Warehouse, new: Warehouse) -> DataFrame:
     leads_to = {parent.surrogate_key: parent.business_id for parent in table.points_to}
     compared = sorted(set(table.columns) - {table.business_id})
-    is_per_agent = table == FACT_SHOP_TRANSACTIONS
+    in_doubt = _ids_in_doubt(table, old, new)
 
     def side(warehouse: Warehouse, name: str) -> DataFrame:
         values = [F.col(leads_to.get(column, column)).alias(column) for column in compared]
-        agent = F.col("delivery_agent_name") if is_per_agent else F.lit(None).cast("string")
-        return warehouse.read_resolved(table).select(
+        stored = warehouse.read(table)
+        rows = in_doubt.pick(stored) if in_doubt.size else stored.limit(0)
+        if in_doubt.has_null:
+            rows = rows.union(stored.where(F.isnull(table.business_id)))
+        return warehouse.with_ids(rows, *table.points_to).select(
             F.col(table.business_id).alias(f"{name}_id"),
-            agent.alias(f"{name}_agent"),
+            _agent(table).alias(f"{name}_agent"),
             F.struct(*values).alias(name),
         )
 
@@ -66,3 +70,43 @@ def _differences(table: StarTable, old: Warehouse, new: Warehouse) -> DataFrame:
         difference.alias("difference"),
         F.when(difference == "changed", F.concat_ws(",", *changed)).alias("changed_columns"),
     )
+
+
+def _ids_in_doubt(table: StarTable, old: Warehouse, new: Warehouse) -> IdSet:
+    """The ids of all rows that may differ, found from keys and digests instead of whole rows."""
+    keys = [parent.surrogate_key for parent in table.points_to]
+    digest = _digest([name for name in table.columns if name not in keys])
+
+    def side(warehouse: Warehouse, name: str) -> DataFrame:
+        return warehouse.read(table).select(
+            F.col(table.business_id).alias(f"{name}_id"),
+            # The digest covers the name, so names with the same hash only add to the doubts.
+            F.hash(_agent(table)).alias(f"{name}_agent"),
+            digest.alias(name),
+            *[F.col(key).alias(f"{name}_{key}") for key in keys],
+        )
+
+    same_row = [F.equal_null("old_id", "new_id"), F.col("old_agent") == F.col("new_agent")]
+    pairs = side(old, "old").join(side(new, "new"), same_row, "full")
+    pairs = pairs.withColumn("alike", F.equal_null("old", "new"))
+    for parent in table.points_to:
+        key = parent.surrogate_key
+        for name, warehouse in {"old": old, "new": new}.items():
+            pairs = warehouse.with_ids(pairs.withColumn(key, F.col(f"{name}_{key}")), parent)
+            pairs = pairs.withColumnRenamed(parent.business_id, f"{name}_parent")
+        alike = F.col("alike") & F.equal_null("old_parent", "new_parent")
+        pairs = pairs.withColumn("alike", alike).drop("old_parent", "new_parent")
+    ids = pairs.where("NOT alike").select(F.coalesce("old_id", "new_id").alias(table.business_id))
+    return IdSet.stored(ids, table.business_id)
+
+
+def _agent(table: StarTable) -> Column:
+    is_per_agent = table == FACT_SHOP_TRANSACTIONS
+    return F.col("delivery_agent_name") if is_per_agent else F.lit(None).cast("string")
+
+
+def _digest(columns: list[str]) -> Column:
+    """The SHA-256 of the values as text, each after its length so that no two can run together."""
+    texts = [F.col(name).cast("string") for name in columns]
+    parts = [part for text in texts for part in (F.nvl(F.octet_length(text), F.lit(-1)), text)]
+    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starload.operators import history
 from starload.operators.history import apply_latest, as_of_join
 from starload.operators.joins import attach, flag, having, lacking, lookup
 from starload.sources.scratch import materialize
@@ -73,3 +74,15 @@ def test_as_of_join_matches_a_search_of_all_events(spark):
         return max(usable)[2] if usable else None
 
     assert mapping(joined, "id", "last.event") == {at: search(key, time) for at, key, time in rows}
+
+
+def test_rows_without_edits_bypass_the_join_with_many_edits(spark, monkeypatch):
+    monkeypatch.setattr(history, "FEW_EDITED", 2)
+    ids, values = [None, 3, 4, *range(-70, 200)], {-65: "a", 3: "b", 64: None, 999: "c"}
+    rows = frame(spark, "id bigint, v string", [(at, "own") for at in ids])
+    edits = [(1, at, 1, value) for at, value in [*values.items(), (None, "of no row")]]
+    edits = frame(spark, "id bigint, row_id bigint, changed_at int, v string", edits)
+    with settings(spark, AS_IF_LARGE):
+        edited = apply_latest(rows, edits, "row_id", ["v"])
+        assert "Union" in executed_plan(edited).partition("Exchange")[0]
+        assert bag(edited) == bag((at, values.get(at, "own")) for at in ids)

@@ -21,6 +21,7 @@ from starload.plans.star import (
     FACT_SHOP_ORDERS,
     FACT_SHOP_TRANSACTIONS,
 )
+from starload.quality import differences
 from starload.quality.differences import compare_stars
 from starload.quality.held_back import held_back_payments
 from starload.quality.integrity import check_integrity
@@ -239,3 +240,21 @@ def test_a_closed_month_never_changes(spark, tmp_path):
     orders.append({"id": 2, "net_sales": 8, "synced_at": "2024-01-05"})
     assert close(3) == [(2, 1, 90, 90)] and files_under(tmp_path) == written
     assert close(None) == [(2, 1, 90, 90), (4, 1, -90, 0), (4, 2, 8, 8), (12, 1, 70, 70)]
+
+
+def test_only_rows_that_differ_are_compared_whole(spark, warehouse, tmp_path):
+    shop = warehouse.read(DIM_SHOP).where("shop_id = 1").drop("shop_id", "locality", "area")
+
+    def star(name: str, rows: str) -> Warehouse:
+        made = Warehouse.in_folder(spark, tmp_path / name)
+        shops = shop.selectExpr("*", f"stack(5, {rows}) AS (shop_id, locality, area, micros)")
+        time = F.expr("timestampadd(MICROSECOND, micros, TIMESTAMP_NTZ '2024-01-01')")
+        made.open(DIM_SHOP).append(shops.withColumn("modified_date", time).drop("micros"))
+        return made
+
+    same = "1L, 'a', 'b', 0"
+    old = star("old", f"{same}, 2L,'a:','b',0, 3L,'a','',0, 4L,'a','b',0, NULL,'a','b',0")
+    new = star("new", f"{same}, 2L,'a',':b',0, 3L,'a',NULL,0, 4L,'a','b',1, NULL,'A','b',0")
+    assert bag(differences._ids_in_doubt(DIM_SHOP, old, new).ids()) == bag(zip([2, 3, 4]))
+    found = mapping(compare_stars(spark, old, new), "source_id", "changed_columns")
+    assert found == {2: "area,locality", 3: "area", 4: "modified_date", None: "locality"}
