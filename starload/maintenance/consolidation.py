@@ -1,6 +1,7 @@
 """Merging the repeated registrations of a shop in the stored star."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from starload.operators.joins import attach, lookup
 from starload.operators.merge import merge
 from starload.plans.loads import Run
 from starload.plans.refresh import refresh
-from starload.plans.replay import TWO_RUNS, Replay
+from starload.plans.replay import TWO_RUNS, Replay, together
 from starload.plans.star import (
     DIM_DISTRIBUTOR_SHOP,
     DIM_SHOP,
     FACT_SHOP_ORDERS,
+    StarTable,
     Warehouse,
     open_warehouse,
 )
@@ -52,12 +54,15 @@ def consolidate_shops(run: Run) -> int:
         moved = {name: F.coalesce(f"heir.{name}", name) for name in links}
         return lookup(rows, heirs, "shop_key").withColumns({**moved, CHANGED: F.isnotnull("heir")})
 
+    def move(table: StarTable, run: Run) -> int:
+        moved = run.warehouse.open(table).update(to_survivors, ["shop_key"])
+        log.info("run %d: moved %d rows of %s to surviving shops", run.number, moved, table.name)
+        return moved
+
     # A former survivor can leave too, if codes are now compared less strictly.
     if retired.exists:
         retired.update(to_survivors, ["shop_key", "survivor_id"])
-    for table in (DIM_DISTRIBUTOR_SHOP, FACT_SHOP_ORDERS):
-        moved = run.warehouse.open(table).update(to_survivors, ["shop_key"])
-        log.info("run %d: moved %d rows of %s to surviving shops", run.number, moved, table.name)
+    together(partial(move, DIM_DISTRIBUTOR_SHOP), partial(move, FACT_SHOP_ORDERS))(run)
     return merge(dimension, members, ["shop_id"], update=INHERITED, delete_where=is_leaving).deleted
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.running import cumulate, running_count
+from starload.operators.running import number_rows
 
 
 def assign_keys(
@@ -21,7 +21,5 @@ def assign_keys(
     comes in ranges of ids, so that files written from it can be skipped by id or key. ``ids`` is a
     cheaper DataFrame with the business id of every row, if there is one.
     """
-    numbered = cumulate(
-        rows, {key: running_count()}, [business_id], outline=ids, row_count=row_count
-    )
+    numbered = number_rows(rows, key, [business_id], outline=ids, row_count=row_count)
     return numbered.select((F.col(key) + after).alias(key), *rows.columns)

@@ -8,6 +8,7 @@ earlier slices gets their totals carried in.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -90,6 +91,34 @@ def cumulate(
     return _carry_in(own, cuts.with_slice(outline), cuts.slice_end(), figures, group_by)
 
 
+def number_rows(
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    *,
+    outline: DataFrame | None = None,
+    row_count: int | None = None,
+) -> DataFrame:
+    """Add the position of each row, counted from 1, as :func:`cumulate` would.
+
+    A sorted slice needs only the sizes of those before it, so no window has to buffer its rows.
+    """
+    outline = rows if outline is None else outline
+    row_count = outline.count() if row_count is None else row_count
+    slices = task_count(rows.sparkSession, row_count)
+    if slices == 1:
+        return cumulate(rows, {name: running_count()}, order_by, row_count=row_count)
+
+    cuts = _Cuts(outline.select(*order_by), row_count, slices)
+    sizes = dict(cuts.with_slice(outline).groupBy(_SLICE).count().collect())
+    firsts = list(accumulate((sizes.get(at, 0) for at in range(slices)), initial=1))
+    first = F.get(F.from_json(F.lit(str(firsts)), "array<bigint>"), F.col(_SLICE))
+    # The lower 33 bits of this id count the rows of a partition.
+    within = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    sliced = cuts.with_slice(rows).repartitionById(slices, F.col(_SLICE))
+    return sliced.sortWithinPartitions(*order_by).withColumn(name, first + within).drop(_SLICE)
+
+
 def _windowed(
     rows: DataFrame,
     figures: Mapping[str, Running],
