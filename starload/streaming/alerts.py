@@ -1,5 +1,6 @@
 """Alerts for orders that were not paid in full on time."""
 
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,14 @@ from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.terms import dated_receipts, orders_with_terms, with_paid_in_time
 from starload.sources.frames import BIGINT, MONEY, MONEY_TOTAL, TIME, schema_of
 from starload.sources.operational import Source
+from starload.sources.scratch import cached
 from starload.streaming.runner import StreamJob, Written
 
 ORDER = "shop_order_id"
+USED_COLUMNS = {
+    "shop_orders": ["id", "distributor_shop_id", "order_date", "order_amount_to_pay"],
+    "shop_order_transactions": ["id", ORDER, "amount", "created_date", "order_status"],
+}
 
 DUES = schema_of(
     shop_order_id=BIGINT, distributor_shop_id=BIGINT, due_at=TIME, order_amount_to_pay=MONEY
@@ -47,8 +53,7 @@ def watch_unpaid_orders(
         shortfalls = job.table("shortfalls", SHORTFALLS)
         new_dues = orders_with_terms(batch, rules).select(*DUES.names)
         new_receipts = dated_receipts(batch, rules)
-        order_ids = new_dues.select(ORDER).union(batch["shop_order_transactions"].select(ORDER))
-        with IdSet.kept(order_ids, ORDER) as mentioned:
+        with cached(new_receipts), _orders_named(new_dues, new_receipts) as mentioned:
             # A payment that comes again names the same order, so it is looked for only there.
             offers = [(new_dues, ORDER, dues), (new_receipts, "id", receipts)]
             wanted = [(rows, key, to.read().where(mentioned.is_near)) for rows, key, to in offers]
@@ -56,11 +61,12 @@ def watch_unpaid_orders(
                 for (rows, key, table), unstored in zip(offers, new_ids, strict=True):
                     append_new(table, rows, key, small_batch=True, unstored=unstored)
             short = _shortfalls(mentioned.pick(dues.read()), mentioned.pick(receipts.read()))
-            replace_rows(shortfalls, [ORDER], mentioned.pick(shortfalls.read_tagged()), short)
+            with cached(short):
+                replace_rows(shortfalls, [ORDER], mentioned.pick(shortfalls.read_tagged()), short)
         return [dues, receipts, shortfalls]
 
     streams = {"shop_orders": orders, "shop_order_transactions": payments.where(rules.is_paid())}
-    return job.start_on_tables("unpaid_orders", streams, handle)
+    return job.start_on_tables("unpaid_orders", streams, handle, USED_COLUMNS)
 
 
 def unpaid_alerts(job: StreamJob, now: date) -> DataFrame:
@@ -68,6 +74,10 @@ def unpaid_alerts(job: StreamJob, now: date) -> DataFrame:
     return job.table("shortfalls", SHORTFALLS).read().where(F.col("due_at") < moment(now))
 
 
+def _orders_named(dues: DataFrame, receipts: DataFrame) -> AbstractContextManager[IdSet]:
+    return IdSet.kept(dues.select(ORDER).union(receipts.select(ORDER)), ORDER)
+
+
 def _shortfalls(dues: DataFrame, receipts: DataFrame) -> DataFrame:
     return (
         with_paid_in_time(dues, receipts)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +66,31 @@ class StreamJob:
         )
 
     def start_on_tables(
-        self, name: str, streams: Mapping[str, DataFrame], handle: Callable[[Source], Written]
+        self,
+        name: str,
+        streams: Mapping[str, DataFrame],
+        handle: Callable[[Source], Written],
+        columns: Mapping[str, Sequence[str]] | None = None,
     ) -> StreamingQuery:
-        """Follow operational tables under one checkpoint; each batch comes as a small source."""
+        """Follow operational tables under one checkpoint; each batch comes as a small source.
+
+        ``columns`` may name, for each table, those that the job uses. The others are then neither
+        read nor cached, and are null in the batch.
+        """
+        if columns:
+            streams = {table: rows.select(*columns[table]) for table, rows in streams.items()}
         tagged = [rows.withColumn(_TABLE, F.lit(table)) for table, rows in streams.items()]
         together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
+        def rows_of(batch: DataFrame, table: str) -> DataFrame:
+            rows = batch.where(F.col(_TABLE) == table)
+            if not columns:
+                return rows
+            unread = [field for field in SOURCE_SCHEMAS[table] if field.name not in columns[table]]
+            nulls = {field.name: F.lit(None).cast(field.dataType) for field in unread}
+            return rows.withColumns(nulls)
+
         def handle_batch(batch: DataFrame) -> Written:
-            return handle(Source(self.spark, lambda table: batch.where(F.col(_TABLE) == table)))
+            return handle(Source(self.spark, partial(rows_of, batch)))
 
         return self.start(name, together, handle_batch)

@@ -16,6 +16,7 @@ from starload.plans.loads import Run
 from starload.plans.rules import DEFAULT_RULES
 from starload.plans.star import FACT_SHOP_ORDERS, FACT_SHOP_TRANSACTIONS
 from starload.sources.folder import Folder
+from starload.streaming import runner
 from starload.streaming.alerts import unpaid_alerts
 from starload.streaming.collection_rounds import collection_rounds
 from starload.streaming.hourly import hourly_totals, set_aside_payments
@@ -234,3 +235,19 @@ def test_a_batch_with_one_very_late_row_leaves_the_rest_of_two_years_unread(
 
     deliver([5, 17_515, 17_516], copy=1)
     assert set(before) - set(files(result)) == {before[0], before[-1]}
+
+
+def test_alerts_cache_only_the_columns_that_they_use(spark, tmp_path, monkeypatch):
+    keep, kept = runner.cached, set()
+
+    def watched(batch):
+        kept.update(batch.columns)
+        return keep(batch)
+
+    monkeypatch.setattr(runner, "cached", watched)
+    rig = Rig(spark, tmp_path, "unpaid_order_alerts")
+    order = {"id": 1, "order_date": "2024-03-01", "order_amount_to_pay": 20}
+    rig.deliver([order], [paid(1, shop_order_id=1)])
+    assert "amount" in kept and not kept & {"invoice_number", "net_sales", "till_id"}
+    alerts = unpaid_alerts(rig.job, date(2024, 4, 1))
+    assert mapping(alerts, "shop_order_id", "shortfall") == {1: 10}
