stream_load_payments: read each batch and its order keys once

Symptom: Every batch read its landed files almost twice, repeated the join that releases waiting payments, and read the order keys up to four times.
Evidence: At ten times sf0.1 the first query of a batch filled the cache twice at once, and finding early payments shuffled all arrived ones, 28 to 34 MB a batch.
Fix: Load orders first so the cache fills once, keep the released payments and the batch's order keys until the batch ends, pick early payments by id, and do not narrow tables that do not exist.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3220 -> 3112 s, shuffle 3.36 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 149.81 -> 48.01 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11323 -> 10042 s, shuffle 24.49 -> 17.87 GB, spill 0.43 -> 0.30 GB, read 805.26 -> 290.13 GB, longest task 32 -> 44 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 3188 -> 2909 s, shuffle 3.09 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 97.47 -> 47.57 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,6 +1,7 @@
 """The tables of the warehouse: five dimensions and two facts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Self
@@ -14,7 +15,7 @@ from starload.operators.joins import lacking, lookup
 from starload.sources.catalog import CatalogTable
 from starload.sources.frames import BIGINT, DOUBLE, INT, MONEY, TEXT, TIME, schema_of
 from starload.sources.jdbc import Database, JdbcTable
-from starload.sources.scratch import scratch_path
+from starload.sources.scratch import cached, scratch_path
 from starload.sources.table import Table
 from starload.sources.target import Target
 
@@ -184,6 +185,7 @@ class Warehouse:
     open: Callable[[StarTable], Target]
     folder: str | None = None
     _batch: DataFrame | None = None
+    _kept_keys: Mapping[StarTable, DataFrame] = field(default_factory=dict, compare=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -235,6 +237,16 @@ class Warehouse:
         """
         return replace(self, _batch=batch)
 
+    @contextmanager
+    def keeping_keys(self, table: StarTable, batch: DataFrame) -> Iterator[Self]:
+        """Like :meth:`narrowed_to`, but reading the keys of ``table`` only once for a block.
+
+        The block must not change that table, or ask for keys that ``batch`` does not name.
+        """
+        narrowed = self.narrowed_to(batch)
+        with cached(narrowed.keys(table)) as keys:
+            yield replace(narrowed, _kept_keys={table: keys})
+
     def read(self, table: StarTable) -> DataFrame:
         return self.open(table).read()
 
@@ -255,7 +267,11 @@ class Warehouse:
         keys = self._own_keys(table)
         if table == DIM_SHOP and self.folder and (retired := self.retired_shops()).exists:
             keys = self.without_retired(keys).union(retired.read().select(keys.columns))
-        return keys if self._batch is None else IdSet.of(self._batch, table.business_id).pick(keys)
+        if self._batch is None or not self.open(table).exists:
+            return keys
+        if table in self._kept_keys:
+            return self._kept_keys[table]
+        return IdSet.of(self._batch, table.business_id).pick(keys)
 
     def with_keys(self, rows: DataFrame, *tables: StarTable) -> DataFrame:
         """Add the surrogate keys for the business ids in ``rows``; null for ids not stored."""

@@ -12,6 +12,7 @@ from starload.plans.rules import DEFAULT_RULES, Rules
 from starload.plans.star import FACT_SHOP_ORDERS, FACT_SHOP_TRANSACTIONS, Warehouse
 from starload.sources.operational import Source
 from starload.sources.schemas import SOURCE_SCHEMAS
+from starload.sources.scratch import cached
 from starload.sources.table import FILE_TAG, Table
 from starload.streaming.runner import StreamJob, Written
 
@@ -45,20 +46,23 @@ def load_payments(
     run = warehouse.next_run()
 
     def handle(batch: Source) -> Written:
+        # Orders go first. A query over both tables would fill the batch's cache twice at once.
+        Run(batch, warehouse, run, rules, small_batch=True).load_orders()
+
         waiting = waiting_payments(job)
         arrived = batch[PAYMENTS]
         order_ids = arrived.select("shop_order_id").union(batch[ORDERS].select("id"))
         concerned = waiting.read_tagged().where(IdSet.of(order_ids, "shop_order_id").is_near)
-        released = having(concerned, batch[ORDERS], "id", by="shop_order_id")
-        due = batch.replacing(**{PAYMENTS: arrived.unionByName(released.drop(FILE_TAG))})
-        loads = Run(due, warehouse, run, rules, small_batch=True)
-        loads.load_orders()
-        loads.load_payments()
-
-        # Payments leave the waiting table only after they are in the fact, so none can be lost.
-        known = warehouse.narrowed_to(arrived).keys(FACT_SHOP_ORDERS)
-        early = lacking(lacking(arrived, known, "shop_order_id"), concerned, "id")
-        replace_rows(waiting, ["id"], released, early.distinct())
+        with cached(having(concerned, batch[ORDERS], "id", by="shop_order_id")) as released:
+            due = batch.replacing(**{PAYMENTS: arrived.unionByName(released.drop(FILE_TAG))})
+            with warehouse.keeping_keys(FACT_SHOP_ORDERS, due[PAYMENTS]) as narrowed:
+                Run(due, narrowed, run, rules, small_batch=True).load_payments()
+
+                # Payments leave the waiting table only once they are in the fact, so none is lost.
+                known = narrowed.keys(FACT_SHOP_ORDERS)
+                with IdSet.kept(arrived, "shop_order_id", without=known) as awaited:
+                    early = lacking(awaited.pick(arrived), concerned, "id")
+                    replace_rows(waiting, ["id"], released, early.distinct())
         return [waiting, warehouse.open(FACT_SHOP_ORDERS), warehouse.open(FACT_SHOP_TRANSACTIONS)]
 
     paid = payments.where(can_load(rules))

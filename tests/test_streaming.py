@@ -23,7 +23,15 @@ from starload.streaming.hourly import hourly_totals, set_aside_payments
 from starload.streaming.links import links_with_their_edits
 from starload.streaming.loads import waiting_payments
 from starload.streaming.runner import StreamJob
-from tests.builders import arrow_table, bag, mapping, settings, source_of, spoil_rows
+from tests.builders import (
+    arrow_table,
+    bag,
+    mapping,
+    settings,
+    source_of,
+    spoil_rows,
+    watching_writes,
+)
 from tests.small_business import FIRST_DAY
 
 
@@ -119,6 +127,29 @@ def test_payments_wait_for_their_order(spark, tmp_path, stop_after):
     assert bag(waiting_payments(rig.job).read(), "id") == bag([(3,), (5,)])
 
 
+def test_holding_payments_back_does_not_read_the_order_fact_again(spark, tmp_path):
+    rig, read = Rig(spark, tmp_path, "load_payments", Run.load_agents), []
+    rig.job = replace(rig.job, compact_every=50)
+    with watching_writes(lambda rows: read.extend(rows.inputFiles())):
+        rig.deliver([{"id": 1}], [paid(1, shop_order_id=1), paid(2, shop_order_id=2)])
+    assert bag(waiting_payments(rig.job).read(), "id") == bag([(2,)])
+    assert [file for file in read if FACT_SHOP_ORDERS.name in file] == []
+
+
+def test_payments_wait_among_null_and_repeated_ids_and_empty_batches(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "load_payments", Run.load_agents)
+    early = [paid(1, shop_order_id=-1), paid(2, shop_order_id=2**40), paid(None, shop_order_id=7)]
+    early += [paid(3, shop_order_id=-1, delivery_qr_code="nobody's")]
+    unusable = [paid(4, shop_order_id=None), paid(5, shop_order_id=-1, delivery_qr_code=None)]
+    rig.deliver([], early * 2 + unusable)
+    assert bag(waiting_payments(rig.job).read(), "id") == bag(zip([1, 2, None, 3]))
+
+    rig.deliver([{"id": -1}, {"id": -1}, {"id": None}], [])
+    fact = rig.warehouse.read_resolved(FACT_SHOP_TRANSACTIONS)
+    assert bag(fact, "shop_transaction_id", "shop_order_id") == bag([(1, -1), (1, -1)])
+    assert bag(waiting_payments(rig.job).read(), "id") == bag(zip([2, None]))
+
+
 def test_the_latest_usable_link_edit_wins_in_any_order(spark, tmp_path):
     def edit(edit_id: int, record: int, shop: int | None, day: int) -> dict:
         link = {"distributor_shop_id": record, "shop_id": shop}
