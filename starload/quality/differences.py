@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.columns import first_label
+from starload.functions.columns import any_of, first_label
 from starload.operators.id_sets import IdSet
+from starload.operators.joins import attach
 from starload.plans.refresh import refresh
 from starload.plans.replay import TWO_RUNS, Replay
 from starload.plans.star import (
@@ -17,6 +18,7 @@ from starload.plans.star import (
     open_warehouse,
 )
 from starload.sources.operational import SourceLike, open_source
+from starload.sources.scratch import materialize
 
 
 def compare_stars(spark: SparkSession, old: Warehouse | str, new: Warehouse | str) -> DataFrame:
@@ -43,61 +45,97 @@ def rebuild_differences(
 
 
 def _differences(table: StarTable, old: Warehouse, new: Warehouse) -> DataFrame:
-    leads_to = {parent.surrogate_key: parent.business_id for parent in table.points_to}
-    compared = sorted(set(table.columns) - {table.business_id})
-    in_doubt = _ids_in_doubt(table, old, new)
-
-    def side(warehouse: Warehouse, name: str) -> DataFrame:
-        values = [F.col(leads_to.get(column, column)).alias(column) for column in compared]
-        stored = warehouse.read(table)
-        rows = in_doubt.pick(stored) if in_doubt.size else stored.limit(0)
-        if in_doubt.has_null:
-            rows = rows.union(stored.where(F.isnull(table.business_id)))
-        return warehouse.with_ids(rows, *table.points_to).select(
-            F.col(table.business_id).alias(f"{name}_id"),
-            _agent(table).alias(f"{name}_agent"),
-            F.struct(*values).alias(name),
-        )
-
-    same_row = [F.equal_null("old_id", "new_id"), F.equal_null("old_agent", "new_agent")]
-    pairs = side(old, "old").join(side(new, "new"), same_row, "full")
-    difference = first_label({"only_old": F.isnull("new"), "only_new": F.isnull("old")}, "changed")
-    changed = [F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in compared]
-    return pairs.where(~F.equal_null("old", "new")).select(
+    if table.points_to:
+        # Following the keys is costly, so what was found out about them is kept.
+        pairs = _with_values(materialize(_unlike_pairs(table, old, new)), table, old, new)
+    else:
+        in_doubt = _ids_in_doubt(table, old, new)
+        sides = _rows_of(in_doubt, table, old), _rows_of(in_doubt, table, new)
+        pairs = _paired(table, *sides, F.struct(*_values(table)))
+
+    differs = {name: ~F.equal_null(f"old.{name}", f"new.{name}") for name in _values(table)}
+    differs |= {key: F.col(f"moved_{key}") for key in _keys(table)}
+    changed = F.concat_ws(",", *[F.when(differs[name], name) for name in sorted(differs)])
+    return pairs.where(F.isnotnull("unmatched") | any_of(differs.values())).select(
         F.lit(table.name).alias("table_name"),
-        F.coalesce("old_id", "new_id").alias("source_id"),
-        F.coalesce("old_agent", "new_agent").alias("agent_name"),
-        difference.alias("difference"),
-        F.when(difference == "changed", F.concat_ws(",", *changed)).alias("changed_columns"),
+        F.col(table.business_id).alias("source_id"),
+        "agent_name",
+        F.coalesce("unmatched", F.lit("changed")).alias("difference"),
+        F.when(F.isnull("unmatched"), changed).alias("changed_columns"),
     )
 
 
 def _ids_in_doubt(table: StarTable, old: Warehouse, new: Warehouse) -> IdSet:
-    """The ids of all rows that may differ, found from keys and digests instead of whole rows."""
-    keys = [parent.surrogate_key for parent in table.points_to]
-    digest = _digest([name for name in table.columns if name not in keys])
+    """The ids of all rows that may differ."""
+    return IdSet.stored(_unlike_pairs(table, old, new), table.business_id)
 
-    def side(warehouse: Warehouse, name: str) -> DataFrame:
-        return warehouse.read(table).select(
-            F.col(table.business_id).alias(f"{name}_id"),
-            # The digest covers the name, so names with the same hash only add to the doubts.
-            F.hash(_agent(table)).alias(f"{name}_agent"),
-            digest.alias(name),
-            *[F.col(key).alias(f"{name}_{key}") for key in keys],
-        )
 
-    same_row = [F.equal_null("old_id", "new_id"), F.col("old_agent") == F.col("new_agent")]
-    pairs = side(old, "old").join(side(new, "new"), same_row, "full")
-    pairs = pairs.withColumn("alike", F.equal_null("old", "new"))
+def _unlike_pairs(table: StarTable, old: Warehouse, new: Warehouse) -> DataFrame:
+    """The pairs that may differ, found from keys and digests instead of whole rows.
+
+    ``moved_<key>`` says that a key leads to different ids. ``old_digest`` and ``new_digest`` are
+    null unless both rows exist and the digests of their other values differ.
+    """
+    pairs = _paired(table, old.read(table), new.read(table), _digest(_values(table)))
+    stars, is_edited = {"old": old, "new": new}, F.col("old") != F.col("new")
+    pairs = pairs.withColumns({f"{name}_digest": F.when(is_edited, F.col(name)) for name in stars})
     for parent in table.points_to:
         key = parent.surrogate_key
-        for name, warehouse in {"old": old, "new": new}.items():
+        for name, warehouse in stars.items():
             pairs = warehouse.with_ids(pairs.withColumn(key, F.col(f"{name}_{key}")), parent)
             pairs = pairs.withColumnRenamed(parent.business_id, f"{name}_parent")
-        alike = F.col("alike") & F.equal_null("old_parent", "new_parent")
-        pairs = pairs.withColumn("alike", alike).drop("old_parent", "new_parent")
-    ids = pairs.where("NOT alike").select(F.coalesce("old_id", "new_id").alias(table.business_id))
-    return IdSet.stored(ids, table.business_id)
+        pairs = pairs.withColumn(f"moved_{key}", ~F.equal_null("old_parent", "new_parent"))
+        pairs = pairs.drop("old_parent", "new_parent")
+    moved = [F.col(f"moved_{key}") for key in _keys(table)]
+    return pairs.where(F.isnotnull("unmatched") | F.isnotnull("old_digest") | any_of(moved)).select(
+        table.business_id, "agent_name", "unmatched", "old_digest", "new_digest", *moved
+    )
+
+
+def _paired(table: StarTable, old: DataFrame, new: DataFrame, content: Column) -> DataFrame:
+    """Matching rows side by side, with their keys and their ``content`` as ``old`` and ``new``."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(
+            F.col(table.business_id).alias(f"{name}_id"),
+            _agent(table).alias(f"{name}_agent"),
+            content.alias(name),
+            *[F.col(key).alias(f"{name}_{key}") for key in _keys(table)],
+        )
+
+    same_row = [F.equal_null("old_id", "new_id"), F.equal_null("old_agent", "new_agent")]
+    shared = {
+        table.business_id: F.coalesce("old_id", "new_id"),
+        "agent_name": F.coalesce("old_agent", "new_agent"),
+        "unmatched": first_label({"only_old": F.isnull("new"), "only_new": F.isnull("old")}),
+    }
+    return side(old, "old").join(side(new, "new"), same_row, "full").withColumns(shared)
+
+
+def _with_values(pairs: DataFrame, table: StarTable, old: Warehouse, new: Warehouse) -> DataFrame:
+    """Add the values behind differing digests as ``old`` and ``new``. No other rows are fetched."""
+    edited = pairs.where(F.isnotnull("old_digest"))
+    ids, values = IdSet.stored(edited, table.business_id), _values(table)
+    for name, warehouse in {"old": old, "new": new}.items():
+        digest = f"{name}_digest"
+        rows = _rows_of(ids, table, warehouse)
+        rows = rows.select(_digest(values).alias(digest), F.struct(*values).alias(name))
+        edited = attach(edited, rows.dropDuplicates([digest]), digest)
+    return edited.unionByName(pairs.where(F.isnull("old_digest")), allowMissingColumns=True)
+
+
+def _rows_of(ids: IdSet, table: StarTable, warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.read(table)
+    rows = ids.pick(stored) if ids.size else stored.limit(0)
+    return rows.union(stored.where(F.isnull(table.business_id))) if ids.has_null else rows
+
+
+def _keys(table: StarTable) -> list[str]:
+    return [parent.surrogate_key for parent in table.points_to]
+
+
+def _values(table: StarTable) -> list[str]:
+    return [name for name in table.columns if name not in _keys(table)]
 
 
 def _agent(table: StarTable) -> Column:
@@ -109,4 +147,5 @@ def _digest(columns: list[str]) -> Column:
     """The SHA-256 of the values as text, each after its length so that no two can run together."""
     texts = [F.col(name).cast("string") for name in columns]
     parts = [part for text in texts for part in (F.nvl(F.octet_length(text), F.lit(-1)), text)]
-    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
+    # It is never null. Unless told so, Spark hashes a whole table to drop nulls ahead of a join.
+    return F.coalesce(F.unhex(F.sha2(F.concat_ws(":", *parts), 256)), F.lit(b""))

@@ -30,7 +30,7 @@ from starload.quality.payments import source_warehouse_reconciliation
 from starload.sources.folder import Folder
 from starload.sources.operational import Source
 from starload.sources.outputs import NULL_PARTITION
-from tests.builders import bag, files_under, mapping, source_of
+from tests.builders import bag, executed_plan, files_under, frame, mapping, source_of
 from tests.small_business import FIRST_DAY, NEXT_DAY
 
 
@@ -258,3 +258,42 @@ def test_only_rows_that_differ_are_compared_whole(spark, warehouse, tmp_path):
     assert bag(differences._ids_in_doubt(DIM_SHOP, old, new).ids()) == bag(zip([2, 3, 4]))
     found = mapping(compare_stars(spark, old, new), "source_id", "changed_columns")
     assert found == {2: "area,locality", 3: "area", 4: "modified_date", None: "locality"}
+
+
+def test_only_tables_with_other_values_are_read_a_second_time(spark, first_day_folder, warehouse):
+    orders, payments = warehouse.open(FACT_SHOP_ORDERS), warehouse.open(FACT_SHOP_TRANSACTIONS)
+    moved = F.expr("IF(shop_order_id = 13, shop_key + 1, shop_key)")
+    orders.replace(orders.read().where("shop_order_id != 12").withColumn("shop_key", moved))
+    payments.replace(payments.read().withColumn("amount_paid", F.expr("least(amount_paid, 10)")))
+    found = compare_stars(spark, first_day_folder, warehouse)
+    assert bag(found, "source_id", "changed_columns") == bag(
+        [(12, None), (13, "shop_key"), (2, "amount_paid"), (2, "amount_paid")]
+    )
+    read_again = {file.split("/")[-4] for file in found.inputFiles() if "/data/" in file}
+    assert read_again == {FACT_SHOP_TRANSACTIONS.name}
+    steps = executed_plan(found).splitlines()
+    assert [step for step in steps if "Filter" in step and "sha2" in step] == []
+
+
+def test_stars_with_null_and_repeated_ids_differ_once_per_pair(spark, warehouse, tmp_path):
+    columns = ["shop_transaction_id", "delivery_agent_name", "till_id", "shop_order_key"]
+    payment = warehouse.read(FACT_SHOP_TRANSACTIONS).where("shop_transaction_id = 1").drop(*columns)
+
+    def star(name: str, *rows: tuple) -> Warehouse:
+        made = Warehouse.in_folder(spark, tmp_path / name)
+        made.open(FACT_SHOP_ORDERS).append(warehouse.read(FACT_SHOP_ORDERS))
+        given = frame(spark, "id bigint, agent string, till string, key bigint", rows)
+        made.open(FACT_SHOP_TRANSACTIONS).append(given.toDF(*columns).crossJoin(payment))
+        return made
+
+    twice, alone = [(1, "a", "x", 1)] * 2, [(2, None, "x", 1)] * 2
+    old = star("old", *twice, *alone, (None, None, "", 1), (3, "a", "x", 99))
+    others = [(1, "a", "x", 1), (1, "a", "y", 1), (1, "a", "y", 2), (2, "", "x", 1)]
+    new = star("new", *others, (None, None, None, None), (3, "a", "x", None))
+    repeated = [
+        (1, "a", "changed", "till_id"),
+        (1, "a", "changed", "shop_order_key,till_id"),
+        (2, None, "only_old", None),
+    ]
+    single = [(2, "", "only_new", None), (None, None, "changed", "shop_order_key,till_id")]
+    assert bag(compare_stars(spark, old, new).drop("table_name")) == bag(repeated * 2 + single)
