@@ -29,6 +29,8 @@ from starload.sources.target import Target
 Transform = Callable[[DataFrame], DataFrame]
 
 MIN_ROWS_PER_FILE = 100_000
+# Whether there is anything to write is asked of so many rows before it is asked of all.
+LEADING_ROWS = 1_000
 
 
 def append_new(
@@ -93,8 +95,10 @@ def append_derived(
     whole numbers and never null.
     """
     if not target.exists:
+        # Even for one row, a join shuffles all of its input, and the write would do so again.
         rows = derive(batch)
-        return 0 if rows.isEmpty() else target.append_counted(rows, marks)
+        is_empty = derive(batch.limit(LEADING_ROWS)).isEmpty() and rows.isEmpty()
+        return 0 if is_empty else target.append_counted(rows, marks)
     with _unstored_ids(target, batch, business_id, small_batch, unstored) as new:
         if not new.size:
             return 0
@@ -134,7 +138,9 @@ def _new_rows(
     unstored: IdSet | None,
 ) -> Iterator[_NewRows]:
     id_type = batch.schema[business_id].dataType
-    if not target.exists:
+    if unstored and unstored.is_regular and not target.exists:
+        yield _NewRows(batch, unstored.ids(), unstored.size)
+    elif not target.exists:
         yield _NewRows.counted(batch, business_id)
     elif isinstance(id_type, IntegralType):
         with _unstored_ids(target, batch, business_id, small_batch, unstored) as new:

@@ -50,14 +50,16 @@ class Run:
         No step changes which ids another table lacks, only what becomes of their rows.
         """
         targets = {table: self.warehouse.open(table) for table in star.STAR_TABLES}
+        new_tables = {table for table, target in targets.items() if not target.exists}
+        # A first load counts and numbers its rows by their ids. That of payments does neither.
         wanted = {
             table: (self.offered(table), table.business_id, target.read())
             for table, target in targets.items()
-            if target.exists
+            if table not in new_tables or table != star.FACT_SHOP_TRANSACTIONS
         }
         with IdSet.kept_together(list(wanted.values())) as found:
             unstored = dict(zip(wanted, found, strict=True))
-            yield replace(self, _unstored=unstored, _new_tables=targets.keys() - wanted.keys())
+            yield replace(self, _unstored=unstored, _new_tables=new_tables)
 
     def offered(self, table: StarTable) -> DataFrame:
         """The source rows that qualify for a table, whether it has them or not."""

@@ -2,8 +2,8 @@ import pytest
 
 from starload import Table, TextMode
 from starload.errors import SchemaMismatch
-from starload.operators.append import append_derived, append_new
-from tests.builders import bag, files_under, frame, mapping
+from starload.operators.append import LEADING_ROWS, append_derived, append_new
+from tests.builders import bag, counting_reads, files_under, frame, mapping, settings
 
 
 @pytest.mark.parametrize("small_batch", [False, True])
@@ -64,6 +64,22 @@ def test_derived_rows_are_counted_as_stored(spark, tmp_path):
     assert append_derived(table, spark.range(5), "id", lambda new: new.union(new)) == 4
 
 
+def test_a_first_load_derives_the_whole_batch_once(spark, tmp_path):
+    batch, reads = counting_reads(spark.range(200_000, numPartitions=1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table, known = Table(spark, tmp_path), spark.range(50)
+        assert append_derived(table, batch, "id", lambda new: new.join(known, "id")) == 50
+    assert reads.value < 1.5 * 200_000
+
+
+def test_a_first_load_finds_a_last_row_and_writes_nothing_without_one(spark, tmp_path):
+    table, batch = Table(spark, tmp_path), spark.range(-2 * LEADING_ROWS, 1, numPartitions=1)
+    assert append_derived(table, batch.limit(0), "id", lambda new: new) == 0
+    assert append_derived(table, batch, "id", lambda new: new.where("id > 0")) == 0
+    assert files_under(tmp_path) == set()
+    assert append_derived(table, batch, "id", lambda new: new.where("id = 0")) == 1
+
+
 def test_keys_continue_from_the_highest_stored_whoever_stored_it(spark, tmp_path):
     append_new(Table(spark, tmp_path), spark.range(5, 7), "id", surrogate_key="key")
     append_new(Table(spark, tmp_path), spark.range(4, 8), "id", surrogate_key="key")

@@ -11,6 +11,7 @@ from starload.plans.replay import Replay, together
 from starload.quality.integrity import check_integrity
 from tests.builders import (
     bag,
+    counting_reads,
     executed_plan,
     files_under,
     jobs_run_by,
@@ -120,6 +121,26 @@ def test_a_refresh_with_nothing_new_takes_few_jobs_and_its_number_none(spark, tm
     assert warehouse.next_run() == 8
 
 
+def test_a_first_refresh_reads_orders_once_for_ids_and_once_for_rows(spark, tmp_path):
+    source = source_of(spark, shop_orders=[{"id": 7 * at} for at in range(-100, 100)])
+    orders, reads = counting_reads(source["shop_orders"])
+    warehouse = Warehouse.in_folder(spark, tmp_path)
+    refresh(source.replacing(shop_orders=orders), warehouse)
+    assert reads.value == 2 * 200
+    keys = mapping(warehouse.read(star.FACT_SHOP_ORDERS), "shop_order_key", "shop_order_id")
+    assert keys == dict(enumerate(range(-700, 700, 7), start=1))
+
+
+def test_a_first_refresh_keeps_null_and_repeated_ids_and_skips_empty_tables(spark, tmp_path):
+    shops, orders = [{"id": 5}, {"id": None}], [{"id": 3}, {"id": 2}, {"id": 3}]
+    warehouse = Warehouse.in_folder(spark, tmp_path)
+    report = refresh(source_of(spark, shops=shops, shop_orders=orders), warehouse)
+    assert counts(report) == [0, 0, 0, 2, 0, 0, 3, 0]
+    assert bag(warehouse.keys(star.DIM_SHOP)) == bag([(None, 1), (5, 2)])
+    assert bag(warehouse.keys(star.FACT_SHOP_ORDERS)) == bag([(2, 1), (3, 2), (3, 3)])
+    assert {folder.name for folder in tmp_path.iterdir()} == {"dim_shop", "fact_shop_orders"}
+
+
 def test_the_rules_are_parameters(spark, tmp_path):
     patterns = ("Go%", "%tech%")
     rules = Rules(patterns, officer_role=9, paid_status="Pending", text_mode=TextMode.EXACT)
